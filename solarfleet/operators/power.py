@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from solarfleet.functions import pv
 from solarfleet.functions.solar import with_sun_position
 
-ARRAY_COLUMNS = ["array_id", "site_id", "azimuth", "tilt", "capacity_w", "gamma_pdc"]
+ARRAY_COLUMNS = ["array_id", "site_id", "azimuth", "tilt", "area_m2", "capacity_w", "gamma_pdc"]
 
 
 def site_hour_sun(weather: DataFrame, sites: DataFrame) -> DataFrame:

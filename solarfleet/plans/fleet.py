@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from solarfleet.operators import arrays as arr
-from solarfleet.operators import metrics, power, weather
+from solarfleet.operators import metrics, power, results, weather
 from solarfleet.session import new_run_folder, use_utc
 from solarfleet.sources.tables import Tables
 
@@ -94,3 +94,31 @@ class Fleet:
 
     def daily(self, generation: DataFrame | None = None) -> DataFrame:
         return metrics.daily_energy(generation if generation is not None else self.generation())
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Assessable arrays with their site's location, as the inputs of a result record."""
+        return self.arrays.join(self.sites.select("site_id", "lat", "lon"), "site_id", "inner")
+
+    def weather_sites(self) -> DataFrame:
+        return self.typical.select("site_id").distinct()
+
+    def checked_requests(self) -> DataFrame:
+        """Every landed request with the message of its first failing check (NULL when assessable)."""
+        return arr.request_status(self.t.pv_arrays, self.sites, self.catalog, self.weather_sites(),
+                                  self.catalog_rows)
+
+    def status(self, annual: DataFrame | None = None) -> DataFrame:
+        return results.assessment_status(self.checked_requests(), annual if annual is not None else self.annual())
+
+    def results(self, generation: DataFrame | None = None) -> DataFrame:
+        gen = generation if generation is not None else self.generation_table
+        return results.result_documents(self.requests, gen, self.label_year)
+
+    def real_weather(self) -> DataFrame:
+        """Cleaned hourly weather of the real years in the window, 29 February kept, not averaged."""
+        return weather.clean_weather_window(self.t.weather_hourly, self.sites, self.end_year, self.num_years,
+                                           keep_leap_days=True)
+
+    def real_generation(self) -> DataFrame:
+        return power.generation(self.real_weather(), self.sites, self.arrays)

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarfleet.operators import arrays as arr
-from solarfleet.operators import metrics, power, weather
+from solarfleet.operators import history as history_ops
+from solarfleet.operators import metrics, portfolio, power, reshape, results, weather
 from solarfleet.plans.fleet import Fleet, write_table
 from solarfleet.schemas import MEASURES
-from solarfleet.session import use_utc
+from solarfleet.session import new_run_folder, use_utc
+from solarfleet.sources import history as history_src
 from solarfleet.sources.tables import Tables
 
 END_YEAR = 2023
@@ -175,3 +177,116 @@ def seasonal_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Peak of each seasonal day profile."""
     fleet = Fleet(spark, folder)
     return metrics.seasonal_peaks(metrics.seasonal_profiles(fleet.generation(), fleet.label_year))
+
+
+def multi_year_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Best day, worst day and worst three-day spell per array over the real weather years."""
+    fleet = Fleet(spark, folder)
+    gen = write_table(spark, fleet.real_generation(), "real_generation")
+    daily = metrics.daily_energy(gen)
+    ext = metrics.extreme_days(daily)
+    spell = metrics.worst_spell(metrics.rolling_energy(daily, 3), 3)
+    return ext.join(spell, "array_id", "left").select(
+        "array_id", "best_date", "best_kwh", "worst_date", "worst_kwh",
+        F.col("start_date").alias("spell_start"), F.col("end_date").alias("spell_end"),
+        F.col("total_kwh").alias("spell_kwh"))
+
+
+# ---------------------------------------------------------------- results and reports
+
+
+def assessment_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One success-or-error status per request, written as a table."""
+    fleet = Fleet(spark, folder)
+    return write_table(spark, fleet.status(fleet.annual(fleet.generation_table)), "assessment_status")
+
+
+def assessment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's rows per assessed array: location, panel, geometry and rounded headline figures."""
+    return results.assessment_table(Fleet(spark, folder).results())
+
+
+def align_generation_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical-year power beside the site's typical weather, hour by hour."""
+    fleet = Fleet(spark, folder)
+    typical = fleet.typical_table
+    gen = power.generation(typical, fleet.sites, fleet.arrays)
+    return gen.join(typical, ["site_id", "ts"], "inner").select(
+        "array_id", "site_id", "ts", *MEASURES, "ac_kw")
+
+
+def day_hour_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Generation pivoted to one row per array and date with 24 hour columns; duplicate series written aside."""
+    grid, duplicates = reshape.day_hour_grid(Fleet(spark, folder).generation(), "array_id", "ac_kw")
+    write_table(spark, duplicates, "day_hour_grid_duplicates")
+    return grid
+
+
+def export_metric_grids(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-by-hour CSV grids of the typical weather measures and of power, one folder per metric."""
+    fleet = Fleet(spark, folder)
+    typical = fleet.typical_table
+    long = reshape.metric_series(typical, power.generation(typical, fleet.sites, fleet.arrays), MEASURES)
+    grids, duplicates = reshape.metric_grids(long)
+    grids = write_table(spark, grids, "metric_grids")
+    write_table(spark, duplicates, "metric_grid_duplicates")
+    reshape.write_metric_grids(grids, new_run_folder(spark, "metric_grids_csv"))
+    return grids
+
+
+def panel_type_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What-if typical-year energy of each site's arrays under every catalog panel."""
+    fleet = Fleet(spark, folder)
+    return portfolio.panel_type_comparison(portfolio.panel_what_if(fleet.model_hours(), fleet.catalog))
+
+
+def specific_yield_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten arrays per project by kWh per kW."""
+    fleet = Fleet(spark, folder)
+    return portfolio.specific_yield_ranking(portfolio.specific_yield(fleet.annual(), fleet.arrays))
+
+
+def specific_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate specific-yield quantiles per panel type and fleet-wide."""
+    fleet = Fleet(spark, folder)
+    return portfolio.specific_yield_quantiles(portfolio.specific_yield(fleet.annual(), fleet.arrays))
+
+
+def project_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, successes, failures, capacity and energy per project."""
+    fleet = Fleet(spark, folder)
+    annual = fleet.annual(fleet.generation_table)
+    return portfolio.project_portfolio_summary(fleet.status(annual), fleet.t.pv_arrays, annual)
+
+
+# ---------------------------------------------------------------- history
+
+
+def read_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of the assessment history; blank lines skipped, corrupt lines fail the job."""
+    return history_src.read_run_history(Tables(spark, folder).run_log)
+
+
+def latest_runs_per_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Run count and most recent run of every project."""
+    return history_ops.latest_runs_per_project(history_src.read_run_history(Tables(spark, folder).run_log))
+
+
+def combine_project_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour-by-hour sum of every project's stored series with its annual and peak output."""
+    return history_ops.combine_project_arrays(history_src.read_run_history(Tables(spark, folder).run_log))
+
+
+def annual_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored series as 365 days by 24 hours; records with too few values written aside."""
+    surface, too_short = reshape.annual_surface(history_src.read_run_history(Tables(spark, folder).run_log))
+    write_table(spark, too_short, "annual_surface_too_short")
+    return surface
+
+
+def assign_run_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ids of the fleet's new assessments, numbered after the stored history per project."""
+    fleet = Fleet(spark, folder)
+    stored = history_src.read_run_history(fleet.t.run_log)
+    new_runs = fleet.annual().select("array_id").join(fleet.arrays, "array_id", "inner")
+    return history_ops.assign_run_ids(new_runs, stored)
