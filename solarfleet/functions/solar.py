@@ -236,37 +236,29 @@ def refraction(true_elevation: Column, pressure_hpa: Column, temp_c: Column) ->
     return F.when(e >= F.lit(REFRACTION_LIMIT), corr).otherwise(F.lit(0.0))
 
 
-def with_sun_position(df: DataFrame, ts: str = "ts", lat: str = "lat", lon: str = "lon",
-                      temp_air: Column | str | float | None = None,
-                      pressure_hpa: float = DEFAULT_PRESSURE_HPA,
-                      elevation_m: float = 0.0,
-                      delta_t: float = DEFAULT_DELTA_T,
-                      prefix: str = "") -> DataFrame:
-    """Add ``azimuth``, ``apparent_elevation`` and ``apparent_zenith`` (degrees) for each row.
+def _staged(df: DataFrame, stages: list[tuple[str, Column]]) -> DataFrame:
+    for name, expr in stages:
+        df = df.withColumn(name, expr)
+    return df
 
-    ``ts`` is the instant, ``lat``/``lon`` the observer in degrees. ``temp_air`` is a
-    column name, a Column or a constant in degrees Celsius (12 when omitted). Stages are
-    named columns so the optimiser evaluates each once; they are dropped at the end.
-    """
-    if temp_air is None:
-        temp_col = F.lit(12.0)
-    elif isinstance(temp_air, (int, float)):
-        temp_col = F.lit(float(temp_air))
-    elif isinstance(temp_air, str):
-        temp_col = F.col(temp_air)
-    else:
-        temp_col = temp_air
 
-    s = "_sp_"
-    stages = []
+def ephemeris(instants: DataFrame, ts: str = "ts", delta_t: float = DEFAULT_DELTA_T) -> DataFrame:
+    """Geocentric sun coordinates per instant: ``ts`` plus ``_eph_*`` columns.
+
+    Right ascension, declination, apparent sidereal time at Greenwich and the Earth-sun
+    distance depend only on the instant, so they are computed once per distinct
+    instant and shared by every site.
+    """
+    p = "_eph_"
 
     def c(name):
-        return F.col(s + name)
+        return F.col(p + name)
+
+    stages: list[tuple[str, Column]] = []
 
     def add(name, expr):
-        stages.append((s + name, expr))
+        stages.append((p + name, expr))
 
-    # Julian day, ephemeris century and millennium.
     add("jd", F.unix_micros(F.col(ts)).cast("double") / F.lit(86400e6) + F.lit(2440587.5))
     add("jc", (c("jd") - F.lit(2451545.0)) / F.lit(36525.0))
     add("jce", (c("jd") + F.lit(delta_t / 86400.0) - F.lit(2451545.0)) / F.lit(36525.0))
@@ -279,8 +271,7 @@ def with_sun_position(df: DataFrame, ts: str = "ts", lat: str = "lat", lon: str
     add("theta", _wrap360(c("l") + F.lit(180.0)))
     add("beta", -c("b"))
     # Nutation from its four largest terms (accurate to about 0.5 arcsecond).
-    add("omega", F.lit(125.04452) - F.lit(1934.136261) * c("jce")
-        + F.lit(0.0020708) * c("jce") * c("jce"))
+    add("omega", F.lit(125.04452) - F.lit(1934.136261) * c("jce") + F.lit(0.0020708) * c("jce") * c("jce"))
     add("lsun", F.lit(280.4665) + F.lit(36000.7698) * c("jce"))
     add("lmoon", F.lit(218.3165) + F.lit(481267.8813) * c("jce"))
     add("dpsi", (F.lit(-17.20) * _sind(c("omega")) - F.lit(1.32) * _sind(F.lit(2.0) * c("lsun"))
@@ -296,7 +287,7 @@ def with_sun_position(df: DataFrame, ts: str = "ts", lat: str = "lat", lon: str
             + F.lit(7.12) * F.pow(u, 7) + F.lit(27.87) * F.pow(u, 8) + F.lit(5.79) * F.pow(u, 9)
             + F.lit(2.45) * F.pow(u, 10))
     add("eps", eps0 / F.lit(3600.0) + c("deps"))
-    # Apparent sun longitude (aberration), apparent sidereal time at Greenwich.
+    # Apparent sun longitude (aberration) and apparent sidereal time at Greenwich.
     add("lam", c("theta") + c("dpsi") - F.lit(20.4898) / (F.lit(3600.0) * c("r")))
     add("nu", _wrap360(F.lit(280.46061837) + F.lit(360.98564736629) * (c("jd") - F.lit(2451545.0))
                        + F.lit(0.000387933) * c("jc") * c("jc") - c("jc") * c("jc") * c("jc") / F.lit(38710000.0))
@@ -307,18 +298,73 @@ def with_sun_position(df: DataFrame, ts: str = "ts", lat: str = "lat", lon: str
         _cosd(c("lam"))))))
     add("delta", F.degrees(F.asin(
         _sind(c("beta")) * _cosd(c("eps")) + _cosd(c("beta")) * _sind(c("eps")) * _sind(c("lam")))))
-    add("h", _wrap360(c("nu") + F.col(lon) - c("alpha")))
+    out = _staged(instants.select(ts).distinct(), stages)
+    return out.select(ts, c("alpha"), c("delta"), c("nu"), c("r"))
+
+
+def hourly_instants(spark, start: str, end: str, ts: str = "ts") -> DataFrame:
+    """Every whole UTC hour in ``[start, end)``: a calendar, so its size is known in advance."""
+    bounds = spark.range(1).select(F.to_timestamp(F.lit(start)).alias("_s"), F.to_timestamp(F.lit(end)).alias("_e"))
+    return bounds.select(F.explode(F.sequence("_s", F.col("_e") - F.expr("INTERVAL 1 HOUR"),
+                                              F.expr("INTERVAL 1 HOUR"))).alias(ts))
+
+
+def with_sun_position(df: DataFrame, ts: str = "ts", lat: str = "lat", lon: str = "lon",
+                      temp_air: Column | str | float | None = None,
+                      pressure_hpa: float = DEFAULT_PRESSURE_HPA,
+                      elevation_m: float = 0.0,
+                      delta_t: float = DEFAULT_DELTA_T,
+                      prefix: str = "",
+                      instants: DataFrame | None = None,
+                      broadcast_instants: bool = False) -> DataFrame:
+    """Add ``azimuth``, ``apparent_elevation`` and ``apparent_zenith`` (degrees) for each row.
+
+    ``ts`` is the instant, ``lat``/``lon`` the observer in degrees. ``temp_air`` is a
+    column name, a Column or a constant in degrees Celsius (12 when omitted).
+
+    The geocentric part is computed per distinct instant and joined back on ``ts``.
+    Pass ``instants`` when the set of instants is known without scanning ``df`` (for
+    example a calendar year of hours); ``broadcast_instants`` marks that set as small
+    enough to ship to every task. Only the observer's part (hour angle, parallax,
+    refraction) is evaluated per row.
+    """
+    if temp_air is None:
+        temp_col = F.lit(12.0)
+    elif isinstance(temp_air, (int, float)):
+        temp_col = F.lit(float(temp_air))
+    elif isinstance(temp_air, str):
+        temp_col = F.col(temp_air)
+    else:
+        temp_col = temp_air
+
+    eph = ephemeris(instants if instants is not None else df.select(ts), ts, delta_t)
+    if broadcast_instants:
+        eph = F.broadcast(eph)
+    joined = df.join(eph, ts, "inner")
+
+    s = "_sp_"
+
+    def c(name):
+        return F.col(s + name)
+
+    def e(name):
+        return F.col("_eph_" + name)
+
+    stages: list[tuple[str, Column]] = []
+
+    def add(name, expr):
+        stages.append((s + name, expr))
+
+    add("h", _wrap360(e("nu") + F.col(lon) - e("alpha")))
     # Topocentric parallax for an observer at elevation_m.
-    add("xi", F.lit(8.794) / (F.lit(3600.0) * c("r")))
+    add("xi", F.lit(8.794) / (F.lit(3600.0) * e("r")))
     add("u", F.atan(F.lit(0.99664719) * F.tan(F.radians(F.col(lat)))))
     add("x", F.cos(c("u")) + F.lit(elevation_m / 6378140.0) * _cosd(F.col(lat)))
     add("y", F.lit(0.99664719) * F.sin(c("u")) + F.lit(elevation_m / 6378140.0) * _sind(F.col(lat)))
-    add("dalpha", F.degrees(F.atan2(
-        -c("x") * _sind(c("xi")) * _sind(c("h")),
-        _cosd(c("delta")) - c("x") * _sind(c("xi")) * _cosd(c("h")))))
-    add("delta_p", F.degrees(F.atan2(
-        (_sind(c("delta")) - c("y") * _sind(c("xi"))) * _cosd(c("dalpha")),
-        _cosd(c("delta")) - c("x") * _sind(c("xi")) * _cosd(c("h")))))
+    add("den", _cosd(e("delta")) - c("x") * _sind(c("xi")) * _cosd(c("h")))
+    add("dalpha", F.degrees(F.atan2(-c("x") * _sind(c("xi")) * _sind(c("h")), c("den"))))
+    add("delta_p", F.degrees(F.atan2((_sind(e("delta")) - c("y") * _sind(c("xi"))) * _cosd(c("dalpha")),
+                                     c("den"))))
     add("h_p", c("h") - c("dalpha"))
     # Topocentric elevation, refraction, zenith and azimuth.
     add("e0", F.degrees(F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
@@ -329,15 +375,12 @@ def with_sun_position(df: DataFrame, ts: str = "ts", lat: str = "lat", lon: str
         _cosd(c("h_p")) * _sind(F.col(lat)) - F.tan(F.radians(c("delta_p"))) * _cosd(F.col(lat))))
         + F.lit(180.0)))
 
-    out = df
-    for name, expr in stages:
-        out = out.withColumn(name, expr)
-    out = out.withColumns({
+    out = _staged(joined, stages).withColumns({
         f"{prefix}azimuth": c("az"),
         f"{prefix}apparent_elevation": c("app_el"),
         f"{prefix}apparent_zenith": F.lit(90.0) - c("app_el"),
     })
-    return out.drop(*[name for name, _ in stages])
+    return out.drop(*[name for name, _ in stages], "_eph_alpha", "_eph_delta", "_eph_nu", "_eph_r")
 
 
 def day_of_year_angle(ts: Column) -> Column:

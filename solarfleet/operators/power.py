@@ -16,14 +16,17 @@ from solarfleet.functions.solar import with_sun_position
 ARRAY_COLUMNS = ["array_id", "site_id", "azimuth", "tilt", "area_m2", "capacity_w", "gamma_pdc"]
 
 
-def site_hour_sun(weather: DataFrame, sites: DataFrame) -> DataFrame:
+def site_hour_sun(weather: DataFrame, sites: DataFrame, instants: DataFrame | None = None) -> DataFrame:
     """Weather rows of known sites with the sun's azimuth, apparent elevation and zenith.
 
     The hour label is the instant (no half-hour shift); refraction uses the hour's
-    air temperature at standard pressure.
+    air temperature at standard pressure. ``instants`` is the calendar of hours the
+    weather can hold (a year has 8,760); it is broadcast, so the weather is not
+    shuffled to meet it.
     """
     located = weather.join(sites.select("site_id", "lat", "lon"), "site_id", "inner")
-    return with_sun_position(located, temp_air="temp_air", prefix="sun_")
+    return with_sun_position(located, temp_air="temp_air", prefix="sun_", instants=instants,
+                             broadcast_instants=instants is not None)
 
 
 def array_hours(site_hours: DataFrame, arrays: DataFrame) -> DataFrame:
@@ -59,12 +62,14 @@ def with_ac_power(hours: DataFrame) -> DataFrame:
     return hours.withColumn("ac_kw", pv.clean_kw(pv.ac_power_w(F.col("dc_w"), F.col("capacity_w"))))
 
 
-def model_hours(weather: DataFrame, sites: DataFrame, arrays: DataFrame) -> DataFrame:
+def model_hours(weather: DataFrame, sites: DataFrame, arrays: DataFrame,
+                instants: DataFrame | None = None) -> DataFrame:
     """Site weather through the whole model chain: every intermediate column kept."""
-    hours = array_hours(site_hour_sun(weather, sites), arrays)
+    hours = array_hours(site_hour_sun(weather, sites, instants), arrays)
     return with_ac_power(with_dc_power(with_cell_temperature(with_plane_irradiance(hours))))
 
 
-def generation(weather: DataFrame, sites: DataFrame, arrays: DataFrame) -> DataFrame:
+def generation(weather: DataFrame, sites: DataFrame, arrays: DataFrame,
+               instants: DataFrame | None = None) -> DataFrame:
     """Hourly AC output in kW per array: ``(array_id, site_id, ts, ac_kw)``."""
-    return model_hours(weather, sites, arrays).select("array_id", "site_id", "ts", "ac_kw")
+    return model_hours(weather, sites, arrays, instants).select("array_id", "site_id", "ts", "ac_kw")

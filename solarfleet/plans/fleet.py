@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from solarfleet.operators import arrays as arr
+from solarfleet.functions.solar import hourly_instants
 from solarfleet.operators import metrics, power, results, weather
 from solarfleet.session import new_run_folder, use_utc
 from solarfleet.sources.tables import Tables
@@ -74,15 +75,26 @@ class Fleet:
         """Typical weather written once, for plans with several branches over it."""
         return write_table(self.spark, self.typical, "typical_weather")
 
+    def typical_instants(self) -> DataFrame:
+        """The 8,760 hours of the label year: the calendar typical weather is written on."""
+        return hourly_instants(self.spark, f"{self.label_year}-01-01 00:00:00", f"{self.label_year + 1}-01-01 00:00:00")
+
+    def window_instants(self) -> DataFrame:
+        """Every hour of the real years in the window."""
+        start, end = weather.year_window_bounds(self.end_year, self.num_years)
+        return hourly_instants(self.spark, start, end)
+
     def site_hours(self, materialized: bool = False) -> DataFrame:
-        return power.site_hour_sun(self.typical_table if materialized else self.typical, self.sites)
+        return power.site_hour_sun(self.typical_table if materialized else self.typical, self.sites,
+                                   self.typical_instants())
 
     def model_hours(self, materialized: bool = False) -> DataFrame:
         typical = self.typical_table if materialized else self.typical
-        return power.model_hours(typical, self.sites, self.arrays)
+        return power.model_hours(typical, self.sites, self.arrays, self.typical_instants())
 
-    def generation(self) -> DataFrame:
-        return power.generation(self.typical, self.sites, self.arrays)
+    def generation(self, materialized: bool = False) -> DataFrame:
+        typical = self.typical_table if materialized else self.typical
+        return power.generation(typical, self.sites, self.arrays, self.typical_instants())
 
     @cached_property
     def generation_table(self) -> DataFrame:
@@ -121,4 +133,4 @@ class Fleet:
                                            keep_leap_days=True)
 
     def real_generation(self) -> DataFrame:
-        return power.generation(self.real_weather(), self.sites, self.arrays)
+        return power.generation(self.real_weather(), self.sites, self.arrays, self.window_instants())

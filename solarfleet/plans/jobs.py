@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from solarfleet.operators import arrays as arr
 from solarfleet.operators import history as history_ops
-from solarfleet.operators import metrics, portfolio, power, reshape, results, weather
+from solarfleet.operators import horizon as hz
+from solarfleet.operators import lidar, metrics, portfolio, power, reshape, results, sunpath, weather
 from solarfleet.plans.fleet import Fleet, write_table
+from solarfleet.plans.skyline import Skyline
 from solarfleet.schemas import MEASURES
 from solarfleet.session import new_run_folder, use_utc
 from solarfleet.sources import history as history_src
@@ -210,7 +212,7 @@ def align_generation_with_weather(spark: SparkSession, folder: str) -> DataFrame
     """Typical-year power beside the site's typical weather, hour by hour."""
     fleet = Fleet(spark, folder)
     typical = fleet.typical_table
-    gen = power.generation(typical, fleet.sites, fleet.arrays)
+    gen = fleet.generation(materialized=True)
     return gen.join(typical, ["site_id", "ts"], "inner").select(
         "array_id", "site_id", "ts", *MEASURES, "ac_kw")
 
@@ -226,7 +228,7 @@ def export_metric_grids(spark: SparkSession, folder: str) -> DataFrame:
     """Day-by-hour CSV grids of the typical weather measures and of power, one folder per metric."""
     fleet = Fleet(spark, folder)
     typical = fleet.typical_table
-    long = reshape.metric_series(typical, power.generation(typical, fleet.sites, fleet.arrays), MEASURES)
+    long = reshape.metric_series(typical, fleet.generation(materialized=True), MEASURES)
     grids, duplicates = reshape.metric_grids(long)
     grids = write_table(spark, grids, "metric_grids")
     write_table(spark, duplicates, "metric_grid_duplicates")
@@ -290,3 +292,122 @@ def assign_run_ids(spark: SparkSession, folder: str) -> DataFrame:
     stored = history_src.read_run_history(fleet.t.run_log)
     new_runs = fleet.annual().select("array_id").join(fleet.arrays, "array_id", "inner")
     return history_ops.assign_run_ids(new_runs, stored)
+
+
+# ---------------------------------------------------------------- LiDAR search
+
+
+def site_search_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Square 1 km search box around each site."""
+    return Skyline(spark, folder).boxes
+
+
+def pick_survey_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's first overlapping LiDAR survey and whether it can be used."""
+    return Skyline(spark, folder).picks
+
+
+def match_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetchable tiles of each site's survey touching its box."""
+    return Skyline(spark, folder).site_tiles
+
+
+def crop_points(spark: SparkSession, folder: str) -> DataFrame:
+    """LiDAR returns inside each site's box from its matched tiles."""
+    return Skyline(spark, folder).cropped
+
+
+def locate_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Geodesic bearing and distance from each site to its cropped returns."""
+    return Skyline(spark, folder).located
+
+
+def ground_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Ground height per site from nearby returns (exact percentile), else the lowest return."""
+    return Skyline(spark, folder).ground()
+
+
+def ground_level_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Ground height per site with a bounded-error percentile sketch, for very dense surveys."""
+    return Skyline(spark, folder).ground(approximate=True)
+
+
+def obstacle_angles(spark: SparkSession, folder: str) -> DataFrame:
+    """Elevation angle of every return seen from two metres above the ground."""
+    return Skyline(spark, folder).obstacles
+
+
+def lidar_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: survey, tiles, points and how ground was found."""
+    sky = Skyline(spark, folder)
+    return lidar.lidar_coverage_report(sky.sites, sky.picks, sky.tiles_seen, sky.cropped, sky.ground())
+
+
+# ---------------------------------------------------------------- horizon
+
+
+def load_horizon_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct terrain samples with azimuth relative to each site's view centre."""
+    return Skyline(spark, folder).profiles
+
+
+def resample_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Terrain horizon on the 1,000-bin view grid."""
+    return Skyline(spark, folder).terrain_bins
+
+
+def band_skyline(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest LiDAR obstacle per distance band and view bin."""
+    return Skyline(spark, folder).bands
+
+
+def dilate_skyline(spark: SparkSession, folder: str) -> DataFrame:
+    """Band skylines with gaps closed by a moving maximum."""
+    return Skyline(spark, folder).dilated
+
+
+def layer_skyline(spark: SparkSession, folder: str) -> DataFrame:
+    """Terrain and bands stacked far to near with lower and upper edges."""
+    return Skyline(spark, folder).layers
+
+
+def site_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Final horizon per site by compass azimuth, written sorted by site and azimuth."""
+    horizon = Skyline(spark, folder).horizon
+    return write_table(spark, horizon.repartition("site_id").sortWithinPartitions("site_id", "azimuth"),
+                       "site_horizon")
+
+
+def horizon_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Horizon elevation at the sun's azimuth for every site and typical hour, with the shade flag."""
+    sky = Skyline(spark, folder)
+    probes = sun_position(spark, folder)
+    marked = hz.horizon_at(probes, sky.horizon)
+    return marked.select("site_id", "ts", "azimuth", "horizon_elevation",
+                         (F.col("apparent_elevation") < F.col("horizon_elevation")).alias("shaded"))
+
+
+def seasonal_sun_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute sun paths of each site on the solstices and equinox, local time."""
+    use_utc(spark)
+    return sunpath.seasonal_sun_paths(Tables(spark, folder).sites)
+
+
+def hourly_shade_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly sun markers on the seasonal dates, shaded or not by the site's horizon."""
+    sky = Skyline(spark, folder)
+    return sunpath.hourly_shade_markers(sky.sites, sky.horizon)
+
+
+def classify_sun_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ten-minute sun path sample labelled visible or hidden by the horizon."""
+    sky = Skyline(spark, folder)
+    return sunpath.classify_sun_paths(sunpath.seasonal_sun_paths(sky.sites), sky.horizon)
+
+
+def shaded_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical-year energy per array with the beam cut behind the skyline, and the loss."""
+    fleet = Fleet(spark, folder)
+    sky = Skyline(spark, folder)
+    horizon = write_table(spark, sky.horizon, "site_horizon")
+    return sunpath.shaded_yield(fleet.model_hours(), horizon)
