@@ -14,12 +14,15 @@ from solarfleet.operators import arrays as arr
 from solarfleet.operators import history as history_ops
 from solarfleet.operators import horizon as hz
 from solarfleet.operators import lidar, metrics, portfolio, power, reshape, results, sunpath, weather
+from solarfleet.plans import assessment
 from solarfleet.plans.fleet import Fleet, write_table
 from solarfleet.plans.skyline import Skyline
 from solarfleet.schemas import MEASURES
-from solarfleet.session import new_run_folder, use_utc
+from solarfleet.session import new_run_folder, use_utc, work_dir
 from solarfleet.sources import history as history_src
+from solarfleet.sources import payloads
 from solarfleet.sources.tables import Tables
+from solarfleet.streaming import landing
 
 END_YEAR = 2023
 NUM_YEARS = 5
@@ -411,3 +414,76 @@ def shaded_yield(spark: SparkSession, folder: str) -> DataFrame:
     sky = Skyline(spark, folder)
     horizon = write_table(spark, sky.horizon, "site_horizon")
     return sunpath.shaded_yield(fleet.model_hours(), horizon)
+
+
+# ---------------------------------------------------------------- payload ingest
+
+
+def ingest_power_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather rows from keyed documents, written as a table; bad documents quarantined."""
+    use_utc(spark)
+    rows, rejects = payloads.ingest_power_payloads(Tables(spark, folder).power_payloads)
+    write_table(spark, rejects, "power_payload_quarantine")
+    return write_table(spark, rows.drop("received_at"), "power_weather")
+
+
+def ingest_meteo_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed weather rows from interval responses, wind in m/s, written as a table."""
+    use_utc(spark)
+    return write_table(spark, payloads.ingest_meteo_payloads(Tables(spark, folder).meteo_payloads)
+                       .drop("received_at"), "meteo_weather")
+
+
+def upsert_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Current hourly weather merged from landed readings and both payload sources, newest delivery winning."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    landed = weather.current_weather(t.weather_hourly)
+    power_rows, _ = payloads.ingest_power_payloads(t.power_payloads)
+    meteo_rows = payloads.ingest_meteo_payloads(t.meteo_payloads).filter(
+        F.unix_seconds(F.col("ts")) % 3600 == 0)
+    merged = payloads.merge_weather([(landed, "loaded_at", "landed", 0), (power_rows, "received_at", "power", 1),
+                                     (meteo_rows, "received_at", "meteo", 2)])
+    return write_table(spark, merged, "merged_weather")
+
+
+def save_assessment_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every new assessment to the run history under its assigned id; safe to rerun after a stop."""
+    fleet = Fleet(spark, folder, END_YEAR, NUM_YEARS)
+    return assessment.save_assessment_runs(fleet, assessment.history_path_for(spark, folder),
+                                           f"assess-{assessment.stable_key(folder, END_YEAR)}")
+
+
+def resume_fleet_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete the fleet's results table batch by batch, skipping arrays already committed."""
+    fleet = Fleet(spark, folder, END_YEAR, NUM_YEARS)
+    return assessment.resume_fleet_assessment(fleet, assessment.results_path_for(spark, folder, END_YEAR))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    base = f"{work_dir(spark)}/streams/{name}/{assessment.stable_key(folder)}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_weather_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Current weather table maintained from landed readings read as a stream; resumes from its checkpoint."""
+    use_utc(spark)
+    table, checkpoint = _stream_paths(spark, "weather_landing", folder)
+    return landing.stream_weather_landing(spark, folder, table, checkpoint)
+
+
+def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather table upserted from keyed documents read as a stream, with a quarantine."""
+    use_utc(spark)
+    table, checkpoint = _stream_paths(spark, "payload_ingest", folder)
+    return landing.stream_payload_ingest(spark, folder, table, f"{table}_quarantine", checkpoint)
+
+
+def stream_array_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy per array on real weather, kept current as readings and corrections land."""
+    fleet = Fleet(spark, folder)
+    table, checkpoint = _stream_paths(spark, "array_daily_energy", folder)
+    return landing.stream_array_daily_energy(spark, folder, fleet.sites, fleet.arrays, table, checkpoint)

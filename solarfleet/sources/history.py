@@ -19,6 +19,8 @@ HISTORY_COLUMNS = ["line_no", "project_id", "run_id", "timestamp", "latitude", "
                    "stc_capacity_kw", "annual_output_kwh", "max_hour_output_kw", "n_hourly", "raw_hourly_kw"]
 
 BLANK_LINE = r"^\s*$"
+# The history table: landed or appended JSON lines with the append batch they came in.
+HISTORY_TABLE = T.StructType(RUN_LOG.fields + [T.StructField("batch", T.StringType())])
 
 
 def parse_records(run_log: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ class RunHistory:
     def lines(self, exclude_batch: str | None = None) -> DataFrame:
         """All committed lines, optionally without one batch."""
         if not self.exists():
-            return self.spark.createDataFrame([], RUN_LOG.add("batch", T.StringType()))
-        df = self.spark.read.schema(RUN_LOG.add("batch", T.StringType())).parquet(self.path)
+            return self.spark.createDataFrame([], HISTORY_TABLE)
+        df = self.spark.read.schema(HISTORY_TABLE).parquet(self.path)
         if exclude_batch is not None:
             df = df.filter(F.col("batch") != F.lit(exclude_batch))
         return df
