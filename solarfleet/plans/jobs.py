@@ -52,7 +52,8 @@ def drop_leap_days(spark: SparkSession, folder: str) -> DataFrame:
 def clean_sentinels(spark: SparkSession, folder: str) -> DataFrame:
     """Current weather with fill values removed and missing irradiance zeroed."""
     use_utc(spark)
-    return weather.clean_sentinels(weather.current_weather(Tables(spark, folder).weather_hourly))
+    cleaned = weather.clean_sentinels(weather.current_weather(Tables(spark, folder).weather_hourly))
+    return cleaned.select("site_id", "ts", *MEASURES, "filled_irradiance")
 
 
 def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
