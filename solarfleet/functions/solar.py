@@ -197,22 +197,22 @@ DEFAULT_PRESSURE_HPA = 1013.25
 REFRACTION_LIMIT = -0.83337
 
 
-def _series(terms, jme: Column) -> Column:
-    acc = None
-    for a, b, c in terms:
-        term = F.lit(a) * F.cos(F.lit(b) + F.lit(c) * jme)
-        acc = term if acc is None else acc + term
-    return acc
+def _series_sql(terms, jme: str) -> str:
+    return " + ".join(f"{a!r}D * cos({b!r}D + {c!r}D * {jme})" for a, b, c in terms)
 
 
-def _poly(groups, jme: Column) -> Column:
-    acc = None
+def _poly(groups, jme: str) -> Column:
+    """Sum over powers p of ``jme**p * sum(A cos(B + C jme))``, divided by 1e8.
+
+    Written as one SQL expression, so the JVM builds the whole series from a single call.
+    """
+    parts = []
     for power, terms in enumerate(groups):
-        part = _series(terms, jme)
+        part = f"({_series_sql(terms, jme)})"
         if power:
-            part = part * F.pow(jme, F.lit(float(power)))
-        acc = part if acc is None else acc + part
-    return acc / F.lit(1e8)
+            part = f"{part} * power({jme}, {power})"
+        parts.append(part)
+    return F.expr(f"({' + '.join(parts)}) / 1e8D")
 
 
 def _wrap360(x: Column) -> Column:
@@ -264,9 +264,10 @@ def ephemeris(instants: DataFrame, ts: str = "ts", delta_t: float = DEFAULT_DELT
     add("jce", (c("jd") + F.lit(delta_t / 86400.0) - F.lit(2451545.0)) / F.lit(36525.0))
     add("jme", c("jce") / F.lit(10.0))
     # Heliocentric longitude, latitude (degrees) and radius (AU).
-    add("l", _wrap360(F.degrees(_poly([L0_TERMS, L1_TERMS, L2_TERMS, L3_TERMS, L4_TERMS, L5_TERMS], c("jme")))))
-    add("b", F.degrees(_poly([B0_TERMS, B1_TERMS], c("jme"))))
-    add("r", _poly([R0_TERMS, R1_TERMS, R2_TERMS, R3_TERMS, R4_TERMS], c("jme")))
+    jme = f"`{p}jme`"
+    add("l", _wrap360(F.degrees(_poly([L0_TERMS, L1_TERMS, L2_TERMS, L3_TERMS, L4_TERMS, L5_TERMS], jme))))
+    add("b", F.degrees(_poly([B0_TERMS, B1_TERMS], jme)))
+    add("r", _poly([R0_TERMS, R1_TERMS, R2_TERMS, R3_TERMS, R4_TERMS], jme))
     # Geocentric longitude and latitude.
     add("theta", _wrap360(c("l") + F.lit(180.0)))
     add("beta", -c("b"))
