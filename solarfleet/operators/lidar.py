@@ -31,6 +31,32 @@ FROM sites
 """
 
 
+PICK_SURVEY_DATASET_SQL = f"""
+WITH boxes AS ({SITE_SEARCH_BOXES_SQL})
+SELECT b.site_id, arg_min(d.dataset_id, (d.catalog_rank, d.dataset_id)) AS dataset_id,
+       arg_min(d.short_name, (d.catalog_rank, d.dataset_id)) AS short_name,
+       coalesce(arg_min(d.short_name, (d.catalog_rank, d.dataset_id)) <> '', false) AS usable
+FROM boxes b JOIN lidar_datasets d
+  ON d.min_lon <= b.max_lon AND d.max_lon >= b.min_lon AND d.min_lat <= b.max_lat AND d.max_lat >= b.min_lat
+GROUP BY b.site_id
+"""
+
+MATCH_TILES_SQL = f"""
+WITH boxes AS ({SITE_SEARCH_BOXES_SQL}), picked AS ({PICK_SURVEY_DATASET_SQL})
+SELECT b.site_id, t.tile_id, t.dataset_id, t.url
+FROM boxes b JOIN picked p ON b.site_id = p.site_id JOIN lidar_tiles t ON t.dataset_id = p.dataset_id
+WHERE p.usable AND t.url IS NOT NULL
+  AND t.min_lon <= b.max_lon AND t.max_lon >= b.min_lon AND t.min_lat <= b.max_lat AND t.max_lat >= b.min_lat
+"""
+
+CROP_POINTS_SQL = f"""
+WITH boxes AS ({SITE_SEARCH_BOXES_SQL}), mt AS ({MATCH_TILES_SQL})
+SELECT mt.site_id, p.tile_id, p.lon, p.lat, p.z
+FROM mt JOIN boxes b ON mt.site_id = b.site_id
+JOIN lidar_points p ON p.tile_id = mt.tile_id AND p.dataset_id = mt.dataset_id
+WHERE p.lon BETWEEN b.min_lon AND b.max_lon AND p.lat BETWEEN b.min_lat AND b.max_lat
+"""
+
 def site_search_boxes(sites: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """A square box in degrees around each site; no wrapping at the poles or the 180th meridian."""
     d_lat = F.lit(radius_m) / F.lit(METRES_PER_DEGREE)

@@ -60,6 +60,138 @@ FROM nulled
 """
 
 
+# Cleaned current weather without 29 February, gaps filled per site by row position.
+INTERPOLATE_GAPS_SQL = """
+WITH latest AS (
+  SELECT site_id, ts, max(loaded_at) AS loaded_at FROM weather_hourly GROUP BY site_id, ts
+), cur AS (
+  SELECT w.site_id, w.ts, max(w.ghi) AS ghi, max(w.dni) AS dni, max(w.dhi) AS dhi,
+         max(w.temp_air) AS temp_air, max(w.wind_speed) AS wind_speed
+  FROM weather_hourly w JOIN latest l
+    ON w.site_id = l.site_id AND w.ts = l.ts AND w.loaded_at = l.loaded_at
+  GROUP BY w.site_id, w.ts
+), cleaned AS (
+  SELECT site_id, ts, coalesce(nullif(ghi, -999.0), 0.0) AS ghi, coalesce(nullif(dni, -999.0), 0.0) AS dni,
+         coalesce(nullif(dhi, -999.0), 0.0) AS dhi, nullif(temp_air, -999.0) AS temp_air,
+         nullif(wind_speed, -999.0) AS wind_speed,
+         row_number() OVER (PARTITION BY site_id ORDER BY ts) AS r
+  FROM cur
+  WHERE NOT (month(ts AT TIME ZONE 'UTC') = 2 AND day(ts AT TIME ZONE 'UTC') = 29)
+), neighbours AS (
+  SELECT *,
+    last_value(temp_air IGNORE NULLS) OVER w_before AS t_pv,
+    last_value(CASE WHEN temp_air IS NOT NULL THEN r END IGNORE NULLS) OVER w_before AS t_pr,
+    first_value(temp_air IGNORE NULLS) OVER w_after AS t_nv,
+    first_value(CASE WHEN temp_air IS NOT NULL THEN r END IGNORE NULLS) OVER w_after AS t_nr,
+    last_value(wind_speed IGNORE NULLS) OVER w_before AS w_pv,
+    last_value(CASE WHEN wind_speed IS NOT NULL THEN r END IGNORE NULLS) OVER w_before AS w_pr,
+    first_value(wind_speed IGNORE NULLS) OVER w_after AS w_nv,
+    first_value(CASE WHEN wind_speed IS NOT NULL THEN r END IGNORE NULLS) OVER w_after AS w_nr
+  FROM cleaned
+  WINDOW w_before AS (PARTITION BY site_id ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_after AS (PARTITION BY site_id ORDER BY r ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT site_id, ts, ghi, dni, dhi,
+  CASE WHEN temp_air IS NOT NULL THEN temp_air
+       WHEN t_pr IS NOT NULL AND t_nr IS NOT NULL THEN t_pv + (t_nv - t_pv) * (r - t_pr) / (t_nr - t_pr)
+       WHEN t_pr IS NOT NULL THEN t_pv ELSE 15.0 END AS temp_air,
+  CASE WHEN wind_speed IS NOT NULL THEN wind_speed
+       WHEN w_pr IS NOT NULL AND w_nr IS NOT NULL THEN w_pv + (w_nv - w_pv) * (r - w_pr) / (w_nr - w_pr)
+       WHEN w_pr IS NOT NULL THEN w_pv ELSE 0.0 END AS wind_speed
+FROM neighbours
+"""
+
+# Per landed site: repeats, corrections, hours, missing hours, fill values, NULLs and late rows.
+WEATHER_QUALITY_REPORT_SQL = """
+WITH copies AS (
+  SELECT site_id, ts, ghi, dni, dhi, temp_air, wind_speed, loaded_at, count(*) AS n
+  FROM weather_hourly GROUP BY ALL
+), latest AS (
+  SELECT site_id, ts, max(loaded_at) AS loaded_at FROM weather_hourly GROUP BY site_id, ts
+), cur AS (
+  SELECT w.site_id, w.ts, max(w.ghi) AS ghi, max(w.dni) AS dni, max(w.dhi) AS dhi,
+         max(w.temp_air) AS temp_air, max(w.wind_speed) AS wind_speed
+  FROM weather_hourly w JOIN latest l
+    ON w.site_id = l.site_id AND w.ts = l.ts AND w.loaded_at = l.loaded_at
+  GROUP BY w.site_id, w.ts
+), per_hour AS (
+  SELECT site_id, ts, sum(n) AS rows_landed, sum(n - 1) AS repeats, count(*) AS versions,
+         sum(CASE WHEN loaded_at > ts + INTERVAL 7 DAY THEN n ELSE 0 END) AS late
+  FROM copies GROUP BY site_id, ts
+), per_site AS (
+  SELECT h.site_id, sum(rows_landed) AS rows_landed, sum(repeats) AS exact_repeats,
+         sum(CASE WHEN versions >= 2 THEN 1 ELSE 0 END) AS corrected_hours, count(*) AS hours,
+         sum(CASE WHEN h.ts BETWEEN TIMESTAMPTZ '2019-01-01 00:00:00+00' AND TIMESTAMPTZ '2024-06-30 23:00:00+00'
+                  THEN 1 ELSE 0 END) AS in_span,
+         sum(late) AS late_rows,
+         sum(coalesce((c.ghi = -999.0)::INT, 0) + coalesce((c.dni = -999.0)::INT, 0)
+             + coalesce((c.dhi = -999.0)::INT, 0) + coalesce((c.temp_air = -999.0)::INT, 0)
+             + coalesce((c.wind_speed = -999.0)::INT, 0)) AS fill_values,
+         sum((c.ghi IS NULL)::INT + (c.dni IS NULL)::INT + (c.dhi IS NULL)::INT + (c.temp_air IS NULL)::INT
+             + (c.wind_speed IS NULL)::INT) AS null_values
+  FROM per_hour h JOIN cur c ON h.site_id = c.site_id AND h.ts = c.ts
+  GROUP BY h.site_id
+)
+SELECT p.site_id, CAST(rows_landed AS BIGINT) AS rows_landed, CAST(exact_repeats AS BIGINT) AS exact_repeats,
+       CAST(corrected_hours AS BIGINT) AS corrected_hours, CAST(hours AS BIGINT) AS hours,
+       CAST(48192 - in_span AS BIGINT) AS missing_hours,
+       CAST(fill_values AS BIGINT) AS fill_values, CAST(null_values AS BIGINT) AS null_values,
+       CAST(late_rows AS BIGINT) AS late_rows, p.site_id IN (SELECT site_id FROM sites) AS known_site
+FROM per_site p
+"""
+
+# Typical 2023 year of each known site with all 8,760 month-day-hours, from 2019-2023.
+BUILD_TYPICAL_WEATHER_SQL = """
+WITH windowed AS (
+  SELECT * FROM weather_hourly
+  WHERE site_id IN (SELECT site_id FROM sites)
+    AND ts >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+), latest AS (
+  SELECT site_id, ts, max(loaded_at) AS loaded_at FROM windowed GROUP BY site_id, ts
+), cur AS (
+  SELECT w.site_id, w.ts, max(w.ghi) AS ghi, max(w.dni) AS dni, max(w.dhi) AS dhi,
+         max(w.temp_air) AS temp_air, max(w.wind_speed) AS wind_speed
+  FROM windowed w JOIN latest l ON w.site_id = l.site_id AND w.ts = l.ts AND w.loaded_at = l.loaded_at
+  GROUP BY w.site_id, w.ts
+), cleaned AS (
+  SELECT site_id, ts, coalesce(nullif(ghi, -999.0), 0.0) AS ghi, coalesce(nullif(dni, -999.0), 0.0) AS dni,
+         coalesce(nullif(dhi, -999.0), 0.0) AS dhi, nullif(temp_air, -999.0) AS temp_air,
+         nullif(wind_speed, -999.0) AS wind_speed,
+         row_number() OVER (PARTITION BY site_id ORDER BY ts) AS r
+  FROM cur
+  WHERE NOT (month(ts AT TIME ZONE 'UTC') = 2 AND day(ts AT TIME ZONE 'UTC') = 29)
+), neighbours AS (
+  SELECT *,
+    last_value(temp_air IGNORE NULLS) OVER w_before AS t_pv,
+    last_value(CASE WHEN temp_air IS NOT NULL THEN r END IGNORE NULLS) OVER w_before AS t_pr,
+    first_value(temp_air IGNORE NULLS) OVER w_after AS t_nv,
+    first_value(CASE WHEN temp_air IS NOT NULL THEN r END IGNORE NULLS) OVER w_after AS t_nr,
+    last_value(wind_speed IGNORE NULLS) OVER w_before AS w_pv,
+    last_value(CASE WHEN wind_speed IS NOT NULL THEN r END IGNORE NULLS) OVER w_before AS w_pr,
+    first_value(wind_speed IGNORE NULLS) OVER w_after AS w_nv,
+    first_value(CASE WHEN wind_speed IS NOT NULL THEN r END IGNORE NULLS) OVER w_after AS w_nr
+  FROM cleaned
+  WINDOW w_before AS (PARTITION BY site_id ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_after AS (PARTITION BY site_id ORDER BY r ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), filled AS (
+  SELECT site_id, ts, ghi, dni, dhi,
+    CASE WHEN temp_air IS NOT NULL THEN temp_air
+         WHEN t_pr IS NOT NULL AND t_nr IS NOT NULL THEN t_pv + (t_nv - t_pv) * (r - t_pr) / (t_nr - t_pr)
+         WHEN t_pr IS NOT NULL THEN t_pv ELSE 15.0 END AS temp_air,
+    CASE WHEN wind_speed IS NOT NULL THEN wind_speed
+         WHEN w_pr IS NOT NULL AND w_nr IS NOT NULL THEN w_pv + (w_nv - w_pv) * (r - w_pr) / (w_nr - w_pr)
+         WHEN w_pr IS NOT NULL THEN w_pv ELSE 0.0 END AS wind_speed
+  FROM neighbours
+), grouped AS (
+  SELECT site_id, month(ts AT TIME ZONE 'UTC') AS m, day(ts AT TIME ZONE 'UTC') AS d,
+         hour(ts AT TIME ZONE 'UTC') AS h, avg(ghi) AS ghi, avg(dni) AS dni, avg(dhi) AS dhi,
+         avg(temp_air) AS temp_air, avg(wind_speed) AS wind_speed
+  FROM filled GROUP BY ALL
+), complete AS (SELECT site_id FROM grouped GROUP BY site_id HAVING count(*) = 8760)
+SELECT site_id, make_timestamptz(2023, m, d, h, 0, 0, 'UTC') AS ts, ghi, dni, dhi, temp_air, wind_speed
+FROM grouped WHERE site_id IN (SELECT site_id FROM complete)
+"""
+
 def current_weather(weather_hourly: DataFrame) -> DataFrame:
     """One current row per ``(site_id, ts)``: the latest ``loaded_at`` wins.
 

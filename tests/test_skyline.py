@@ -114,3 +114,13 @@ def test_resampled_terrain_hits_the_grid_ends(spark):
 def test_sites_without_lidar_keep_terrain(spark, sf_small):
     horizon = jobs.site_horizon(spark, sf_small)
     assert horizon.groupBy("site_id").count().filter("count != 1000").count() == 0
+
+
+def test_survey_pick_tiles_and_crop_match_oracles(spark, sf_small):
+    assert_frames_match(to_pandas(jobs.pick_survey_dataset(spark, sf_small)),
+                        duck(lidar.PICK_SURVEY_DATASET_SQL, sf_small), ["site_id"])
+    assert_frames_match(to_pandas(jobs.match_tiles(spark, sf_small)),
+                        duck(lidar.MATCH_TILES_SQL, sf_small), ["site_id", "tile_id"])
+    got = to_pandas(jobs.crop_points(spark, sf_small))
+    want = duck(lidar.CROP_POINTS_SQL, sf_small)
+    assert_frames_match(got, want, ["site_id", "tile_id", "lon", "lat", "z"])

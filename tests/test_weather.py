@@ -95,3 +95,21 @@ def test_typical_year_has_8760_hours_per_site(spark, sf_small):
     counts = typical.groupBy("site_id").count().collect()
     assert counts and all(r["count"] == 8760 for r in counts)
     assert typical.filter(F.year("ts") != 2023).count() == 0
+
+
+def test_interpolate_gaps_matches_oracle(spark, odd_dir):
+    got = to_pandas(jobs.interpolate_gaps(spark, odd_dir))
+    want = duck(weather.INTERPOLATE_GAPS_SQL, odd_dir)
+    assert_frames_match(got, want, ["site_id", "ts"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_weather_quality_report_matches_oracle(spark, odd_dir):
+    got = to_pandas(jobs.weather_quality_report(spark, odd_dir))
+    want = duck(weather.WEATHER_QUALITY_REPORT_SQL, odd_dir)
+    assert_frames_match(got, want, ["site_id"])
+
+
+def test_typical_weather_matches_oracle(spark, odd_dir):
+    got = to_pandas(jobs.build_typical_weather(spark, odd_dir))
+    want = duck(weather.BUILD_TYPICAL_WEATHER_SQL, odd_dir)
+    assert_frames_match(got, want, ["site_id", "ts"], rel=1e-9, abs_tol=1e-9)
