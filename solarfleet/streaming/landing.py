@@ -116,7 +116,12 @@ def stream_array_daily_energy(spark: SparkSession, folder: str, sites: DataFrame
     current = current_weather(landed_stream(spark, folder, "weather_hourly", WEATHER_HOURLY))
 
     def commit(rows: DataFrame, batch_id: int) -> None:
-        table.write_batch(hourly_power_rows(rows, sites, arrays), batch_id)
+        # The batch is read twice (its instants and its rows), so it is held for the commit.
+        rows.persist()
+        try:
+            table.write_batch(hourly_power_rows(rows, sites, arrays), batch_id)
+        finally:
+            rows.unpersist()
 
     query = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(commit).trigger(availableNow=True).start())
