@@ -488,3 +488,9 @@ def stream_array_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     fleet = Fleet(spark, folder)
     table, checkpoint = _stream_paths(spark, "array_daily_energy", folder)
     return landing.stream_array_daily_energy(spark, folder, fleet.sites, fleet.arrays, table, checkpoint)
+
+
+def assess_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested assessment record per array: inputs, metrics, profiles and the 8,760-hour series."""
+    fleet = Fleet(spark, folder, END_YEAR, NUM_YEARS)
+    return fleet.results().drop("requested_at")
