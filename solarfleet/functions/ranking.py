@@ -53,3 +53,27 @@ def ordinal_within_group(df: DataFrame, group: list[str], order: list[str], out_
     joined = ranked.join(offsets.select("_part", *group, "_first", "_before"), ["_part", *group], "inner")
     return (joined.withColumn(out_col, F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1))
             .drop("_part", "_mid", "_first", "_before"))
+
+
+def exact_percentile(df: DataFrame, group: list[str], value: str, q: float, out_col: str = "percentile",
+                     count_col: str = "n") -> DataFrame:
+    """Exact ``q`` percentile of ``value`` per group, interpolating linearly between neighbours.
+
+    The position ``q (n - 1)`` is located with skew-safe ordinals, so only the one or
+    two rows at the neighbouring ranks are gathered per group; no task holds a whole
+    group's values. NULL values are ignored; ``count_col`` is the number of values.
+    """
+    vals = df.select(*group, value).filter(F.col(value).isNotNull())
+    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col))
+    ranked = ordinal_within_group(vals.withColumn("_tb", F.monotonically_increasing_id()), group,
+                                  [value, "_tb"], "_pos")
+    pos = F.lit(q) * (F.col(count_col) - F.lit(1)).cast("double")
+    lo, hi = F.floor(pos) + F.lit(1), F.ceil(pos) + F.lit(1)
+    picked = (ranked.join(counts, group, "inner")
+              .withColumns({"_lo": lo, "_hi": hi, "_frac": pos - F.floor(pos)})
+              .filter((F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi"))))
+    agg = picked.groupBy(*group, count_col, "_frac").agg(
+        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col(value))).alias("_vhi"))
+    return agg.select(*group, count_col,
+                      (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias(out_col))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.functions.geodesy import METRES_PER_DEGREE, forward_bearing, geodesic_distance
+from solarfleet.functions.ranking import exact_percentile
 
 SEARCH_RADIUS_M = 1000.0
 SENSOR_HEIGHT_M = 2.0
@@ -157,16 +158,21 @@ def locate_points(cropped: DataFrame, sites: DataFrame) -> DataFrame:
 def ground_level(located: DataFrame, approximate: bool = False) -> DataFrame:
     """Ground height per site: 5th percentile of heights within 10 m, else the lowest height.
 
-    The exact percentile interpolates between neighbours; it keeps per-site counts of
-    the near heights only (a few square metres of returns). The approximate form keeps
-    a bounded sketch instead, for very dense surveys.
+    The exact percentile interpolates between neighbouring ranks, found by a
+    range-partitioned ordinal, so a very dense survey is never gathered into one task.
+    The approximate form keeps a bounded sketch per site instead (rank error at most
+    1 / 10,000 of the near points).
     """
-    near = F.when(F.col("distance") < F.lit(NEAR_GROUND_M), F.col("z"))
-    pct = (F.percentile_approx(near, GROUND_PERCENTILE, APPROX_ACCURACY) if approximate
-           else F.percentile(near, F.lit(GROUND_PERCENTILE)))
-    agg = located.groupBy("site_id").agg(pct.alias("_p"), F.min("z").alias("_min"),
-                                         F.count(near).alias("near_points"))
-    return agg.select("site_id", F.when(F.col("near_points") > 0, F.col("_p")).otherwise(F.col("_min"))
+    near_z = F.when(F.col("distance") < F.lit(NEAR_GROUND_M), F.col("z"))
+    base = located.groupBy("site_id").agg(F.min("z").alias("_min"), F.count(near_z).alias("near_points"))
+    if approximate:
+        pct = located.groupBy("site_id").agg(
+            F.percentile_approx(near_z, GROUND_PERCENTILE, APPROX_ACCURACY).alias("_p"))
+    else:
+        near = located.filter(F.col("distance") < F.lit(NEAR_GROUND_M)).select("site_id", "z")
+        pct = exact_percentile(near, ["site_id"], "z", GROUND_PERCENTILE, "_p", "_n").drop("_n")
+    out = base.join(pct, "site_id", "left")
+    return out.select("site_id", F.when(F.col("near_points") > 0, F.col("_p")).otherwise(F.col("_min"))
                       .alias("ground_z"), F.col("near_points").cast("bigint").alias("near_points"))
 
 

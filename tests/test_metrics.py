@@ -108,3 +108,17 @@ def test_run_ids_after_earlier_records(spark):
     history = spark.createDataFrame([("B",)] * 2 + [("C",)] * 999, "project_id string")
     out = {r.project_id: r.run_id for r in assign_run_ids(new, history).collect()}
     assert out == {"A": "A-001", "B": "B-003", "C": "C-1000"}
+
+
+def test_exact_percentile_matches_numpy(spark):
+    import numpy as np
+
+    from solarfleet.functions.ranking import exact_percentile
+    rng = np.random.default_rng(7)
+    values = {1: rng.normal(100, 5, 997).round(2), 2: np.array([10.0, 11.0, 12.0, 20.0]), 3: np.array([4.0])}
+    rows = [(k, float(v)) for k, vs in values.items() for v in vs] + [(1, None)]
+    df = spark.createDataFrame(rows, "site_id long, z double").repartition(5)
+    out = {r.site_id: (r.p, r.n) for r in exact_percentile(df, ["site_id"], "z", 0.05, "p").collect()}
+    for k, vs in values.items():
+        assert out[k][1] == len(vs)
+        assert abs(out[k][0] - float(np.percentile(vs, 5))) < 1e-9
