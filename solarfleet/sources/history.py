@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from solarfleet.schemas import RUN_LOG, RUN_RECORD
 
-HISTORY_COLUMNS = ["line_no", "project_id", "run_id", "timestamp", "latitude", "longitude", "panel_type",
-                   "stc_capacity_kw", "annual_output_kwh", "max_hour_output_kw", "n_hourly", "raw_hourly_kw"]
-
 BLANK_LINE = r"^\s*$"
 # The history table: landed or appended JSON lines with the append batch they came in.
 HISTORY_TABLE = T.StructType(RUN_LOG.fields + [T.StructField("batch", T.StringType())])
