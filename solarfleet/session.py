@@ -16,31 +16,47 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _configured_checkpoint_base(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster configured, without Spark's per-context subfolder."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The checkpoint folder of this context, set from the cluster's ``spark.checkpoint.dir``.
 
-    Read from the session. Only a local-mode session without one gets a fresh
-    folder of its own; a cluster session without it is a configuration error,
-    since a machine-local folder would not survive the loss of an executor.
+    Only a local-mode session without one gets a fresh folder of its own; a cluster
+    session without it is a configuration error, since a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    folder = tempfile.mkdtemp(prefix="solarfleet-ckpt-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    base = _configured_checkpoint_base(spark)
+    if base is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        base = tempfile.mkdtemp(prefix="solarfleet-ckpt-")
+        spark.conf.set(WORK_DIR_CONF, f"{base}/solarfleet-tables")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for the tables jobs write: ``solarfleet.work.dir`` or a folder beside the checkpoints."""
+    """Folder for the tables jobs write and the state they resume from.
+
+    ``solarfleet.work.dir`` when set, else a fixed folder inside the configured
+    ``spark.checkpoint.dir``, so every session of a cluster finds the same tables.
+    """
+    explicit = spark.conf.get(WORK_DIR_CONF, None)
+    if explicit:
+        return explicit.rstrip("/")
+    checkpoint_dir(spark)
     explicit = spark.conf.get(WORK_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    folder = f"{base}/solarfleet-tables"
+    folder = f"{_configured_checkpoint_base(spark).rstrip('/')}/solarfleet-tables"
     spark.conf.set(WORK_DIR_CONF, folder)
     return folder
 
