@@ -98,8 +98,8 @@ class Fleet:
 
     @cached_property
     def generation_table(self) -> DataFrame:
-        """Hourly generation written once; the metrics branches all read it."""
-        return write_table(self.spark, self.generation(), "generation")
+        """Hourly generation written once from the written typical year; the branches all read it."""
+        return write_table(self.spark, self.generation(materialized=True), "generation")
 
     def annual(self, generation: DataFrame | None = None) -> DataFrame:
         return metrics.annual_summary(generation if generation is not None else self.generation(), self.arrays)
@@ -113,7 +113,8 @@ class Fleet:
         return self.arrays.join(self.sites.select("site_id", "lat", "lon"), "site_id", "inner")
 
     def weather_sites(self) -> DataFrame:
-        return self.typical.select("site_id").distinct()
+        """Sites with a complete typical year (read from the written typical table)."""
+        return self.typical_table.select("site_id").distinct()
 
     def checked_requests(self) -> DataFrame:
         """Every landed request with the message of its first failing check (NULL when assessable)."""

@@ -1,0 +1,83 @@
+"""A table committed batch by batch, with nothing ever deleted or rewritten.
+
+Each attempt to write a batch lands in its own folder; only after its data is written
+is a one-row commit record appended. Readers keep the data of committed attempts,
+one attempt per batch (the earliest committed), so a batch replayed after a stop is
+neither lost nor doubled, and a half-written attempt is never visible.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMITS = T.StructType([
+    T.StructField("batch", T.StringType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+class BatchTable:
+    """Rows under ``path/data/batch=B/attempt=A`` and commit records under ``path/commits``.
+
+    Batch and attempt names start with a letter, so partition discovery keeps them
+    as strings.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/commits"
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.commits_path)
+
+    def commits(self) -> DataFrame:
+        """The earliest committed attempt of every batch."""
+        if not self.exists():
+            return self.spark.createDataFrame([], "batch string, attempt string")
+        raw = self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        first = F.min(F.struct("committed_at", "attempt"))
+        return raw.groupBy("batch").agg(first.alias("_f")).select("batch", F.col("_f.attempt").alias("attempt"))
+
+    def is_committed(self, batch: str) -> bool:
+        return self.exists() and self.commits().filter(F.col("batch") == F.lit(batch)).limit(1).count() > 0
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        """Write ``rows`` as a new attempt of ``batch`` and then commit it."""
+        attempt = f"a{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.data_path}/batch={batch}/attempt={attempt}")
+        record = self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string")
+        (record.select("batch", "attempt", F.current_timestamp().alias("committed_at"))
+         .coalesce(1).write.mode("append").parquet(self.commits_path))
+
+    def write_once(self, rows: DataFrame, batch: str) -> bool:
+        """Write and commit ``batch`` unless it is already committed; True when written now."""
+        if self.is_committed(batch):
+            return False
+        self.write(rows, batch)
+        return True
+
+    def read(self) -> DataFrame | None:
+        """Rows of the committed attempts with their ``batch``; None before the first commit."""
+        if not self.exists():
+            return None
+        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
+        return data.join(self.commits(), ["batch", "attempt"], "left_semi").drop("attempt")

@@ -1,10 +1,9 @@
 """The append-only assessment history: parse landed JSON lines and append new records.
 
-The history table holds one JSON record per line, ``(line_no, line)``, partitioned by
-``batch``. An append writes exactly one new batch partition with dynamic partition
-overwrite, so a batch becomes visible whole at commit, and rerunning an append after a
-stop replaces that batch instead of adding it twice. Existing batches are never
-rewritten.
+The history table holds one JSON record per line, ``(line_no, line)``, committed batch
+by batch: an append becomes visible whole when its batch is committed, and rerunning
+an append after a stop finds the batch committed instead of adding it twice. Existing
+records are never rewritten or removed.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solarfleet.schemas import RUN_LOG, RUN_RECORD
+from solarfleet.sources.batches import BatchTable
 
 BLANK_LINE = r"^\s*$"
 # The history table: landed or appended JSON lines with the append batch they came in.
@@ -44,34 +44,32 @@ def read_run_history(run_log: DataFrame) -> DataFrame:
 
 
 class RunHistory:
-    """A history table at ``path``: JSON lines partitioned by append batch."""
+    """A history table at ``path``: JSON lines committed batch by batch, never rewritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        self.table = BatchTable(spark, path)
 
     def lines(self, exclude_batch: str | None = None) -> DataFrame:
-        """All committed lines, optionally without one batch."""
-        if not self.exists():
+        """All committed lines ``(line_no, line, batch)``, optionally without one batch."""
+        df = self.table.read()
+        if df is None:
             return self.spark.createDataFrame([], HISTORY_TABLE)
-        df = self.spark.read.schema(HISTORY_TABLE).parquet(self.path)
+        df = df.select("line_no", "line", "batch")
         if exclude_batch is not None:
             df = df.filter(F.col("batch") != F.lit(exclude_batch))
         return df
 
-    def write_batch(self, lines: DataFrame, batch: str) -> None:
-        """Commit ``(line_no, line)`` rows as batch ``batch``, replacing an earlier attempt of it."""
-        (lines.select("line_no", "line").withColumn("batch", F.lit(batch))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.path))
+    def batch_lines(self, batch: str) -> DataFrame:
+        return self.lines().filter(F.col("batch") == F.lit(batch))
+
+    def is_committed(self, batch: str) -> bool:
+        return self.table.is_committed(batch)
+
+    def write_batch(self, lines: DataFrame, batch: str) -> bool:
+        """Commit ``(line_no, line)`` rows as ``batch`` unless it is already committed."""
+        return self.table.write_once(lines.select("line_no", "line"), batch)
 
     def seed(self, run_log: DataFrame, batch: str = "landed") -> None:
         """Start the history from landed lines, once."""
-        if not self.exists():
-            self.write_batch(run_log, batch)
+        self.write_batch(run_log, batch)

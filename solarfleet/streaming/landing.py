@@ -3,9 +3,9 @@
 Each stream reduces rows with the same associative rule as its batch job (latest
 stamp wins, ties merged by greatest value), held in Spark's state store, so late rows
 of any age are applied and replayed input changes nothing. Updated keys of every
-micro-batch are committed by ``foreachBatch`` into a keyed table as one partition per
-batch id, replaced whole if the batch is replayed after a restart. Readers take, per
-key, the row of the highest committed batch.
+micro-batch are committed by ``foreachBatch`` into a keyed table, one commit per batch
+id; a batch replayed after a restart is found committed and skipped. Readers take,
+per key, the row of the highest committed batch.
 """
 
 from __future__ import annotations
@@ -18,26 +18,28 @@ from solarfleet.functions import pv
 from solarfleet.functions.solar import with_sun_position
 from solarfleet.operators.weather import FILL_VALUE, current_weather
 from solarfleet.schemas import IRRADIANCE, MEASURES, POWER_PAYLOADS, WEATHER_HOURLY
+from solarfleet.sources.batches import BatchTable
 from solarfleet.sources.payloads import latest_delivery, parse_power_documents
 
 
 class KeyedDeltaTable:
-    """A table of row versions partitioned by micro-batch id; the current view keeps the latest per key."""
+    """Row versions committed per micro-batch; the current view keeps the latest version per key."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = BatchTable(spark, path)
         self.keys = keys
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+        """Commit one micro-batch; a replayed batch id is already committed and is skipped."""
+        self.table.write_once(rows, f"b{int(batch_id):012d}")
 
     def current(self, columns: list[str]) -> DataFrame:
-        versions = self.spark.read.parquet(self.path)
+        versions = self.table.read()
+        if versions is None:
+            raise RuntimeError(f"no committed batch under {self.table.path}")
         values = [c for c in columns if c not in self.keys]
-        latest = F.max(F.struct(F.col("batch_id").alias("_b"), *[F.col(c) for c in values]))
+        latest = F.max(F.struct(F.col("batch").alias("_b"), *[F.col(c) for c in values]))
         return (versions.groupBy(*self.keys).agg(latest.alias("_v"))
                 .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
@@ -116,12 +118,9 @@ def stream_array_daily_energy(spark: SparkSession, folder: str, sites: DataFrame
     current = current_weather(landed_stream(spark, folder, "weather_hourly", WEATHER_HOURLY))
 
     def commit(rows: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its instants and its rows), so it is held for the commit.
-        rows.persist()
-        try:
-            table.write_batch(hourly_power_rows(rows, sites, arrays), batch_id)
-        finally:
-            rows.unpersist()
+        # The batch is read twice (its instants and its rows), so it is written to the
+        # checkpoint folder once and both reads use that copy.
+        table.write_batch(hourly_power_rows(rows.checkpoint(eager=True), sites, arrays), batch_id)
 
     query = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(commit).trigger(availableNow=True).start())

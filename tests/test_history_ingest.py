@@ -140,3 +140,26 @@ def test_weather_stream_equals_batch_current_weather(spark, odd_dir):
     cols = ["site_id", "ts", *MEASURES, "loaded_at"]
     assert streamed.count() == batch.count() == restarted.count()
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+
+
+def test_payload_stream_equals_batch_ingest(spark, odd_dir):
+    streamed = jobs.stream_payload_ingest(spark, odd_dir)
+    batch, _ = payloads.ingest_power_payloads(Tables(spark, odd_dir).power_payloads)
+    cols = ["site_id", "ts", *MEASURES, "payload_id"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+
+
+def test_daily_energy_stream_equals_batch(spark, sf_small):
+    from solarfleet.plans.fleet import Fleet
+    from solarfleet.streaming.landing import hourly_power_rows
+    streamed = jobs.stream_array_daily_energy(spark, sf_small)
+    fleet = Fleet(spark, sf_small)
+    hours = hourly_power_rows(weather.current_weather(fleet.t.weather_hourly), fleet.sites, fleet.arrays)
+    batch = hours.groupBy("array_id", F.to_date("ts").alias("date")).agg(F.sum("ac_kw").alias("kwh"),
+                                                                          F.count(F.lit(1)).alias("hours"))
+    got = {(r.array_id, r.date): (r.kwh, r.hours) for r in streamed.collect()}
+    want = {(r.array_id, r.date): (r.kwh, r.hours) for r in batch.collect()}
+    assert got.keys() == want.keys()
+    for k, (kwh, n) in want.items():
+        assert got[k][1] == n and got[k][0] == pytest.approx(kwh, rel=1e-9, abs=1e-9)

@@ -33,3 +33,16 @@ def test_point_tiles_union_keeps_repeats(spark, tmp_path):
         spark.createDataFrame(rows, "dataset_id long, tile_id long, lon double, lat double, z double") \
             .write.parquet(str(tmp_path / name))
     assert read_point_tiles(spark, [str(tmp_path / "a"), str(tmp_path / "b")]).count() == 4
+
+
+def test_batch_table_commits_once_and_hides_unfinished_attempts(spark, tmp_path):
+    from solarfleet.sources.batches import BatchTable
+    table = BatchTable(spark, str(tmp_path / "t"))
+    assert table.read() is None
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
+    assert table.write_once(rows, "b1") is True
+    assert table.write_once(rows, "b1") is False
+    # An attempt whose data landed but whose commit record never did, as after a crash.
+    rows.write.parquet(str(tmp_path / "t" / "data" / "batch=b2" / "attempt=aunfinished"))
+    got = table.read()
+    assert sorted((r.k, r.batch) for r in got.collect()) == [(1, "b1"), (2, "b1")]
