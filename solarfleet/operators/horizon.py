@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarfleet.operators.lidar import OBSTACLE_ANGLES_SQL
+
 FOV = 240.0
 BINS = 1000
 FLOOR_ELEVATION = -5.0
@@ -28,6 +30,96 @@ WHERE t.elevation IS NOT NULL
 """
 
 
+# Terrain on the 1,000-bin view grid: neighbours found by brute force over each site's samples.
+RESAMPLE_HORIZON_SQL = f"""
+WITH prof AS ({LOAD_HORIZON_PROFILES_SQL}),
+samples AS (SELECT site_id, rel_azimuth AS x, avg(elevation) AS y FROM prof GROUP BY site_id, rel_azimuth),
+grid AS (
+  SELECT s.site_id, b.bin, -120.0 + 240.0 * b.bin / 999.0 AS g
+  FROM (SELECT DISTINCT site_id FROM samples) s, (SELECT CAST(range AS INTEGER) AS bin FROM range(1000)) b
+), pairs AS (
+  SELECT g.site_id, g.bin, g.g,
+         max(s.x) FILTER (WHERE s.x <= g.g) AS x0, arg_max(s.y, s.x) FILTER (WHERE s.x <= g.g) AS y0,
+         min(s.x) FILTER (WHERE s.x > g.g) AS x1, arg_min(s.y, s.x) FILTER (WHERE s.x > g.g) AS y1
+  FROM grid g JOIN samples s ON g.site_id = s.site_id
+  GROUP BY g.site_id, g.bin, g.g
+)
+SELECT site_id, bin, g AS rel_azimuth,
+       CASE WHEN x0 IS NULL THEN y1 WHEN x1 IS NULL THEN y0
+            ELSE y0 + (y1 - y0) * ((g - x0) / (x1 - x0)) END AS elevation
+FROM pairs
+"""
+
+# Highest obstacle per band and bin; the bin is the first grid angle at or above the point.
+BAND_SKYLINE_SQL_TEMPLATE = """
+WITH ob AS ({obstacles}),
+rel AS (
+  SELECT ob.site_id, ob.elevation, ob.distance,
+         (((ob.azimuth - s.view_centre + 180) % 360 + 360) % 360) - 180 AS r
+  FROM ob JOIN sites s ON ob.site_id = s.site_id
+), banded AS (
+  SELECT site_id, elevation, r,
+         CASE WHEN distance > 0 AND distance <= 50 THEN 50 WHEN distance > 50 AND distance <= 100 THEN 100
+              WHEN distance > 100 AND distance <= 250 THEN 250 WHEN distance > 250 AND distance <= 500 THEN 500
+              WHEN distance > 500 AND distance <= 1000 THEN 1000 END AS band,
+         CAST(ceil((r + 120.0) * 999.0 / 240.0) AS INTEGER) AS guess
+  FROM rel WHERE abs(r) <= 120.0
+), binned AS (
+  SELECT site_id, elevation, band,
+         CASE WHEN -120.0 + 240.0 * (guess - 1) / 999.0 >= r THEN guess - 1
+              WHEN -120.0 + 240.0 * guess / 999.0 < r THEN guess + 1 ELSE guess END AS bin
+  FROM banded WHERE band IS NOT NULL
+)
+SELECT site_id, CAST(band AS INTEGER) AS band, CAST(bin AS INTEGER) AS bin, greatest(max(elevation), -5.0) AS elevation
+FROM binned GROUP BY site_id, band, bin
+"""
+
+DILATE_SKYLINE_SQL_TEMPLATE = """
+WITH bs AS ({bands}),
+dense AS (
+  SELECT k.site_id, k.band, b.bin, coalesce(bs.elevation, -5.0) AS elevation
+  FROM (SELECT DISTINCT site_id, band FROM bs) k
+  CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(1000)) b
+  LEFT JOIN bs ON bs.site_id = k.site_id AND bs.band = k.band AND bs.bin = b.bin
+)
+SELECT site_id, band, bin,
+       max(elevation) OVER (PARTITION BY site_id, band ORDER BY bin ROWS BETWEEN 4 PRECEDING AND 3 FOLLOWING)
+         AS elevation
+FROM dense
+"""
+
+LAYER_SKYLINE_SQL_TEMPLATE = """
+WITH terrain AS ({terrain}), dil AS ({dilated}),
+present AS (
+  SELECT site_id, band, CAST(row_number() OVER (PARTITION BY site_id ORDER BY band DESC) AS INTEGER) AS layer
+  FROM (SELECT DISTINCT site_id, band FROM dil) WHERE site_id IN (SELECT site_id FROM terrain)
+), stacked AS (
+  SELECT site_id, 0 AS layer, CAST(NULL AS INTEGER) AS band, bin, elevation FROM terrain
+  UNION ALL
+  SELECT d.site_id, p.layer, d.band, d.bin, d.elevation FROM dil d JOIN present p ON d.site_id = p.site_id AND d.band = p.band
+), upper AS (
+  SELECT *, max(elevation) OVER (PARTITION BY site_id, bin ORDER BY layer ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upper
+  FROM stacked
+)
+SELECT site_id, CAST(layer AS INTEGER) AS layer, band, bin,
+       coalesce(lag(upper) OVER (PARTITION BY site_id, bin ORDER BY layer), upper) AS lower, upper
+FROM upper
+"""
+
+SITE_HORIZON_SQL_TEMPLATE = """
+WITH layers AS ({layers}),
+top AS (SELECT site_id, max(layer) AS layer FROM layers GROUP BY site_id)
+SELECT l.site_id, l.bin, (((-120.0 + 240.0 * l.bin / 999.0 + s.view_centre) % 360) + 360) % 360 AS azimuth,
+       l.upper AS elevation
+FROM layers l JOIN top t ON l.site_id = t.site_id AND l.layer = t.layer JOIN sites s ON l.site_id = s.site_id
+"""
+
+BAND_SKYLINE_SQL = BAND_SKYLINE_SQL_TEMPLATE.format(obstacles=OBSTACLE_ANGLES_SQL)
+DILATE_SKYLINE_SQL = DILATE_SKYLINE_SQL_TEMPLATE.format(bands=BAND_SKYLINE_SQL)
+LAYER_SKYLINE_SQL = LAYER_SKYLINE_SQL_TEMPLATE.format(terrain=RESAMPLE_HORIZON_SQL, dilated=DILATE_SKYLINE_SQL)
+SITE_HORIZON_SQL = SITE_HORIZON_SQL_TEMPLATE.format(layers=LAYER_SKYLINE_SQL)
+
+
 def relative_azimuth(azimuth: Column, centre: Column) -> Column:
     """Azimuth relative to the view centre in [-180, 180)."""
     return F.pmod(azimuth - centre + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)

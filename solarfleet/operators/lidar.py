@@ -58,6 +58,61 @@ JOIN lidar_points p ON p.tile_id = mt.tile_id AND p.dataset_id = mt.dataset_id
 WHERE p.lon BETWEEN b.min_lon AND b.max_lon AND p.lat BETWEEN b.min_lat AND b.max_lat
 """
 
+LOCATE_POINTS_SQL = f"""
+WITH cp AS ({CROP_POINTS_SQL}),
+g AS (
+  SELECT cp.site_id, cp.lon, cp.lat, cp.z, radians((s.lat + cp.lat) / 2) AS phi,
+         radians(cp.lat - s.lat) AS dlat, radians(cp.lon - s.lon) AS dlon
+  FROM cp JOIN sites s ON cp.site_id = s.site_id
+), en AS (
+  SELECT *, 6378137.0 * cos(phi) * dlon / sqrt(1 - 0.00669437999014 * pow(sin(phi), 2)) AS east,
+         6378137.0 * (1 - 0.00669437999014) * dlat / pow(1 - 0.00669437999014 * pow(sin(phi), 2), 1.5) AS north
+  FROM g
+)
+SELECT site_id, lon, lat, z,
+       ((degrees(atan2(east, north) - dlon * sin(phi) / 2) % 360) + 360) % 360 AS azimuth,
+       sqrt(east * east + north * north) AS distance
+FROM en
+"""
+
+GROUND_LEVEL_SQL = f"""
+WITH lp AS ({LOCATE_POINTS_SQL})
+SELECT site_id,
+       CASE WHEN count(*) FILTER (WHERE distance < 10) > 0
+            THEN quantile_cont(z, 0.05) FILTER (WHERE distance < 10) ELSE min(z) END AS ground_z,
+       count(*) FILTER (WHERE distance < 10) AS near_points
+FROM lp GROUP BY site_id
+"""
+
+OBSTACLE_ANGLES_SQL = f"""
+WITH lp AS ({LOCATE_POINTS_SQL}), gl AS ({GROUND_LEVEL_SQL})
+SELECT lp.site_id, lp.azimuth, lp.distance, degrees(atan2(lp.z - gl.ground_z - 2.0, lp.distance)) AS elevation
+FROM lp JOIN gl ON lp.site_id = gl.site_id
+WHERE lp.distance > 1
+"""
+
+LIDAR_COVERAGE_REPORT_SQL = f"""
+WITH boxes AS ({SITE_SEARCH_BOXES_SQL}), picked AS ({PICK_SURVEY_DATASET_SQL}),
+seen AS (
+  SELECT b.site_id, p.usable, t.url
+  FROM boxes b JOIN picked p ON b.site_id = p.site_id JOIN lidar_tiles t ON t.dataset_id = p.dataset_id
+  WHERE t.min_lon <= b.max_lon AND t.max_lon >= b.min_lon AND t.min_lat <= b.max_lat AND t.max_lat >= b.min_lat
+), tiles AS (
+  SELECT site_id, sum(CASE WHEN usable AND url IS NOT NULL THEN 1 ELSE 0 END) AS tiles,
+         sum(CASE WHEN url IS NULL THEN 1 ELSE 0 END) AS tiles_without_url
+  FROM seen GROUP BY site_id
+), pts AS (SELECT site_id, count(*) AS points FROM ({CROP_POINTS_SQL}) GROUP BY site_id),
+gl AS ({GROUND_LEVEL_SQL})
+SELECT s.site_id, p.dataset_id, p.usable,
+       CAST(coalesce(t.tiles, 0) AS BIGINT) AS tiles, CAST(coalesce(t.tiles_without_url, 0) AS BIGINT) AS tiles_without_url,
+       CAST(coalesce(pts.points, 0) AS BIGINT) AS points, CAST(coalesce(gl.near_points, 0) AS BIGINT) AS near_points,
+       CASE WHEN coalesce(gl.near_points, 0) > 0 THEN 'near' WHEN coalesce(pts.points, 0) > 0 THEN 'fallback' END
+         AS ground_source
+FROM sites s LEFT JOIN picked p ON s.site_id = p.site_id LEFT JOIN tiles t ON s.site_id = t.site_id
+LEFT JOIN pts ON s.site_id = pts.site_id LEFT JOIN gl ON s.site_id = gl.site_id
+"""
+
+
 def site_search_boxes(sites: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """A square box in degrees around each site; no wrapping at the poles or the 180th meridian."""
     d_lat = F.lit(radius_m) / F.lit(METRES_PER_DEGREE)

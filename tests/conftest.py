@@ -75,8 +75,8 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
     e = expected.sort_values(keys).reset_index(drop=True)
     for c in actual.columns:
         for i, (x, y) in enumerate(zip(a[c].tolist(), e[c].tolist())):
-            x = None if x is pd.NaT else x
-            y = None if y is pd.NaT else y
+            x = None if x is pd.NaT or x is pd.NA else x
+            y = None if y is pd.NaT or y is pd.NA else y
             assert _same(x, y, rel, abs_tol), f"column {c} row {i}: {x!r} != {y!r}"
 
 

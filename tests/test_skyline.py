@@ -124,3 +124,33 @@ def test_survey_pick_tiles_and_crop_match_oracles(spark, sf_small):
     got = to_pandas(jobs.crop_points(spark, sf_small))
     want = duck(lidar.CROP_POINTS_SQL, sf_small)
     assert_frames_match(got, want, ["site_id", "tile_id", "lon", "lat", "z"])
+
+
+def test_located_points_ground_and_obstacles_match_oracles(spark, sf_small):
+    got = to_pandas(jobs.locate_points(spark, sf_small))
+    want = duck(lidar.LOCATE_POINTS_SQL, sf_small)
+    assert_frames_match(got, want, ["site_id", "lon", "lat", "z", "azimuth"], rel=1e-9, abs_tol=1e-7)
+    assert_frames_match(to_pandas(jobs.ground_level(spark, sf_small)),
+                        duck(lidar.GROUND_LEVEL_SQL, sf_small), ["site_id"])
+    got = to_pandas(jobs.obstacle_angles(spark, sf_small))
+    want = duck(lidar.OBSTACLE_ANGLES_SQL, sf_small)
+    assert_frames_match(got, want, ["site_id", "azimuth", "distance", "elevation"], rel=1e-9, abs_tol=1e-7)
+
+
+def test_resampled_horizon_matches_oracle(spark, sf_small):
+    got = to_pandas(jobs.resample_horizon(spark, sf_small))
+    want = duck(hz.RESAMPLE_HORIZON_SQL, sf_small)
+    assert_frames_match(got, want, ["site_id", "bin"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_band_dilate_layer_horizon_and_coverage_match_oracles(spark, sf_small):
+    assert_frames_match(to_pandas(jobs.band_skyline(spark, sf_small)), duck(hz.BAND_SKYLINE_SQL, sf_small),
+                        ["site_id", "band", "bin"])
+    assert_frames_match(to_pandas(jobs.dilate_skyline(spark, sf_small)), duck(hz.DILATE_SKYLINE_SQL, sf_small),
+                        ["site_id", "band", "bin"])
+    assert_frames_match(to_pandas(jobs.layer_skyline(spark, sf_small)), duck(hz.LAYER_SKYLINE_SQL, sf_small),
+                        ["site_id", "layer", "bin"])
+    assert_frames_match(to_pandas(jobs.site_horizon(spark, sf_small)), duck(hz.SITE_HORIZON_SQL, sf_small),
+                        ["site_id", "bin"])
+    assert_frames_match(to_pandas(jobs.lidar_coverage_report(spark, sf_small)),
+                        duck(lidar.LIDAR_COVERAGE_REPORT_SQL, sf_small), ["site_id"])
