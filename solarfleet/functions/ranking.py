@@ -22,7 +22,8 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     sub-group are kept, and the final ranking runs over at most ``k * salt_buckets``
     rows per group. The result equals a plain ``row_number`` over the whole group.
     """
-    salt = F.pmod(F.xxhash64(salt_key if salt_key is not None else F.struct(*order)), F.lit(salt_buckets))
+    key = salt_key if salt_key is not None else F.struct(*[F.col(c) for c in df.columns])
+    salt = F.pmod(F.xxhash64(key), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     first = Window.partitionBy(*group, "_salt").orderBy(*order)
     survivors = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r", "_salt")
