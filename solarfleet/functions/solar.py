@@ -387,3 +387,73 @@ def with_sun_position(df: DataFrame, ts: str = "ts", lat: str = "lat", lon: str
 def day_of_year_angle(ts: Column) -> Column:
     """Spencer's day angle B = 2 pi (day_of_year - 1) / 365."""
     return F.lit(2.0 * math.pi) * (F.dayofyear(ts) - F.lit(1)).cast("double") / F.lit(365.0)
+
+
+def _duck_series(terms, jme: str) -> str:
+    return " + ".join(f"{a!r} * cos({b!r} + {c!r} * {jme})" for a, b, c in terms)
+
+
+def _duck_poly(groups, jme: str) -> str:
+    parts = []
+    for power, terms in enumerate(groups):
+        part = f"({_duck_series(terms, jme)})"
+        if power:
+            part = f"{part} * pow({jme}, {power})"
+        parts.append(part)
+    return f"(({' + '.join(parts)}) / 1e8)"
+
+
+def _duck_pmod(x: str) -> str:
+    return f"(CASE WHEN ({x}) % 360 < 0 THEN (({x}) % 360 + 360) % 360 ELSE ({x}) % 360 END)"
+
+
+def sun_position_duckdb_sql(source: str) -> str:
+    """DuckDB statement adding sun azimuth, apparent elevation and zenith to ``source``.
+
+    ``source`` is a query with ``ts``, ``lat``, ``lon`` and ``temp_c`` columns. The
+    statement restates :func:`with_sun_position` for DuckDB, as a test oracle.
+    """
+    l_poly = _duck_poly([L0_TERMS, L1_TERMS, L2_TERMS, L3_TERMS, L4_TERMS, L5_TERMS], "jme")
+    b_poly = _duck_poly([B0_TERMS, B1_TERMS], "jme")
+    r_poly = _duck_poly([R0_TERMS, R1_TERMS, R2_TERMS, R3_TERMS, R4_TERMS], "jme")
+    u = "(jme / 10.0)"
+    eps0 = (f"(84381.448 - 4680.93 * {u} - 1.55 * pow({u}, 2) + 1999.25 * pow({u}, 3) - 51.38 * pow({u}, 4)"
+            f" - 249.67 * pow({u}, 5) - 39.05 * pow({u}, 6) + 7.12 * pow({u}, 7) + 27.87 * pow({u}, 8)"
+            f" + 5.79 * pow({u}, 9) + 2.45 * pow({u}, 10))")
+    return f"""
+WITH s0 AS (SELECT *, epoch_us(ts) / 86400e6 + 2440587.5 AS jd FROM ({source})),
+s1 AS (SELECT *, (jd - 2451545.0) / 36525.0 AS jc, (jd + {DEFAULT_DELTA_T / 86400.0!r} - 2451545.0) / 36525.0 AS jce
+       FROM s0),
+s2 AS (SELECT *, jce / 10.0 AS jme FROM s1),
+s3 AS (SELECT *, {_duck_pmod(f"degrees({l_poly})")} AS l, degrees({b_poly}) AS b, {r_poly} AS r,
+              125.04452 - 1934.136261 * jce + 0.0020708 * jce * jce AS omega,
+              280.4665 + 36000.7698 * jce AS lsun, 218.3165 + 481267.8813 * jce AS lmoon FROM s2),
+s4 AS (SELECT *, {_duck_pmod("l + 180.0")} AS theta, -b AS beta,
+              (-17.20 * sin(radians(omega)) - 1.32 * sin(radians(2.0 * lsun)) - 0.23 * sin(radians(2.0 * lmoon))
+               + 0.21 * sin(radians(2.0 * omega))) / 3600.0 AS dpsi,
+              (9.20 * cos(radians(omega)) + 0.57 * cos(radians(2.0 * lsun)) + 0.10 * cos(radians(2.0 * lmoon))
+               - 0.09 * cos(radians(2.0 * omega))) / 3600.0 AS deps FROM s3),
+s5 AS (SELECT *, {eps0} / 3600.0 + deps AS eps FROM s4),
+s6 AS (SELECT *, theta + dpsi - 20.4898 / (3600.0 * r) AS lam,
+              {_duck_pmod("280.46061837 + 360.98564736629 * (jd - 2451545.0) + 0.000387933 * jc * jc"
+                          " - jc * jc * jc / 38710000.0")} + dpsi * cos(radians(eps)) AS nu FROM s5),
+s7 AS (SELECT *, {_duck_pmod("degrees(atan2(sin(radians(lam)) * cos(radians(eps))"
+                             " - tan(radians(beta)) * sin(radians(eps)), cos(radians(lam))))")} AS alpha,
+              degrees(asin(sin(radians(beta)) * cos(radians(eps))
+                           + cos(radians(beta)) * sin(radians(eps)) * sin(radians(lam)))) AS delta FROM s6),
+o1 AS (SELECT *, {_duck_pmod("nu + lon - alpha")} AS h, 8.794 / (3600.0 * r) AS xi,
+              atan(0.99664719 * tan(radians(lat))) AS u FROM s7),
+o2 AS (SELECT *, cos(u) + 0.0 * cos(radians(lat)) AS x, 0.99664719 * sin(u) + 0.0 * sin(radians(lat)) AS y FROM o1),
+o3 AS (SELECT *, cos(radians(delta)) - x * sin(radians(xi)) * cos(radians(h)) AS den FROM o2),
+o4 AS (SELECT *, degrees(atan2(-x * sin(radians(xi)) * sin(radians(h)), den)) AS dalpha FROM o3),
+o5 AS (SELECT *, degrees(atan2((sin(radians(delta)) - y * sin(radians(xi))) * cos(radians(dalpha)), den)) AS delta_p,
+              h - dalpha AS h_p FROM o4),
+o6 AS (SELECT *, degrees(asin(greatest(-1.0, least(1.0, sin(radians(lat)) * sin(radians(delta_p))
+              + cos(radians(lat)) * cos(radians(delta_p)) * cos(radians(h_p)))))) AS e0 FROM o5),
+o7 AS (SELECT *, e0 + CASE WHEN e0 >= {REFRACTION_LIMIT!r}
+              THEN ({DEFAULT_PRESSURE_HPA!r} / 1010.0) * (283.0 / (273.0 + temp_c)) * 1.02
+                   / (60.0 * tan(radians(e0 + 10.3 / (e0 + 5.11)))) ELSE 0.0 END AS app_el,
+              {_duck_pmod("degrees(atan2(sin(radians(h_p)), cos(radians(h_p)) * sin(radians(lat))"
+                          " - tan(radians(delta_p)) * cos(radians(lat)))) + 180.0")} AS az FROM o6)
+SELECT *, az AS azimuth, app_el AS apparent_elevation, 90.0 - app_el AS apparent_zenith FROM o7
+"""

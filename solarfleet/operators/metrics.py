@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL, ASSESSABLE_ARRAYS_SQL
 from solarfleet.operators.weather import drop_leap_days
 
 TIE_DECIMALS = 9
@@ -17,6 +18,70 @@ TIE_DECIMALS = 9
 SEASONS = [("March Equinox", 3), ("June Solstice", 6), ("September Equinox", 9), ("December Solstice", 12)]
 
 
+# DuckDB restatements over the landed tables, used as test oracles.
+ANNUAL_SUMMARY_SQL = f"""
+WITH gen AS ({ARRAY_HOURLY_POWER_SQL}), arr AS ({ASSESSABLE_ARRAYS_SQL})
+SELECT g.array_id, arr.stc_capacity_kw, g.annual_output_kwh, g.max_hour_output_kw
+FROM (SELECT array_id, sum(ac_kw) AS annual_output_kwh, max(ac_kw) AS max_hour_output_kw FROM gen
+      WHERE NOT (month(ts AT TIME ZONE 'UTC') = 2 AND day(ts AT TIME ZONE 'UTC') = 29) GROUP BY array_id) g
+JOIN arr ON g.array_id = arr.array_id
+"""
+
+DAILY_ENERGY_SQL = f"""
+WITH gen AS ({ARRAY_HOURLY_POWER_SQL}),
+daily AS (SELECT array_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, sum(ac_kw) AS kwh FROM gen GROUP BY ALL),
+span AS (SELECT array_id, min(date) AS d0, max(date) AS d1 FROM daily GROUP BY array_id),
+days AS (SELECT array_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT days.array_id, days.date, coalesce(daily.kwh, 0.0) AS kwh
+FROM days LEFT JOIN daily ON days.array_id = daily.array_id AND days.date = daily.date
+"""
+
+ROLLING_ENERGY_SQL = f"""
+WITH d AS ({DAILY_ENERGY_SQL})
+SELECT a.array_id, a.date,
+       CASE WHEN count(b.date) = 3 THEN sum(b.kwh) END AS total_kwh
+FROM d a LEFT JOIN d b ON a.array_id = b.array_id AND b.date BETWEEN a.date - 2 AND a.date
+GROUP BY a.array_id, a.date
+"""
+
+EXTREME_DAYS_SQL = f"""
+WITH d AS ({DAILY_ENERGY_SQL})
+SELECT array_id,
+       arg_min(date, (-round(kwh, 9), date)) AS best_date, arg_min(kwh, (-round(kwh, 9), date)) AS best_kwh,
+       arg_min(date, (round(kwh, 9), date)) AS worst_date, arg_min(kwh, (round(kwh, 9), date)) AS worst_kwh
+FROM d GROUP BY array_id
+"""
+
+WORST_SPELL_SQL = f"""
+WITH r AS ({ROLLING_ENERGY_SQL})
+SELECT array_id, arg_min(date, (round(total_kwh, 9), date)) - 2 AS start_date,
+       arg_min(date, (round(total_kwh, 9), date)) AS end_date,
+       arg_min(total_kwh, (round(total_kwh, 9), date)) AS total_kwh
+FROM r WHERE total_kwh IS NOT NULL GROUP BY array_id
+"""
+
+MONTH_HOUR_PROFILE_SQL = f"""
+WITH gen AS ({ARRAY_HOURLY_POWER_SQL})
+SELECT array_id, CAST(month(ts AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       'Month_' || CAST(month(ts AT TIME ZONE 'UTC') AS VARCHAR) AS label, avg(ac_kw) AS mean_kw
+FROM gen GROUP BY ALL
+"""
+
+SEASONAL_PROFILES_SQL = f"""
+WITH gen AS ({ARRAY_HOURLY_POWER_SQL}),
+seasons AS (
+  SELECT * FROM (VALUES ('March Equinox', DATE '2023-03-21'), ('June Solstice', DATE '2023-06-21'),
+                        ('September Equinox', DATE '2023-09-21'), ('December Solstice', DATE '2023-12-21')) v(season, d)
+), keys AS (SELECT DISTINCT array_id FROM gen)
+SELECT k.array_id, s.season,
+       coalesce((SELECT list(g.ac_kw ORDER BY g.ts) FROM gen g
+                 WHERE g.array_id = k.array_id AND CAST(g.ts AT TIME ZONE 'UTC' AS DATE) = s.d), []::DOUBLE[])
+         AS profile_kw
+FROM keys k CROSS JOIN seasons s
+"""
+
+
 def typical_year_generation(generation: DataFrame, key: str = "array_id", label_year: int = 2023) -> DataFrame:
     """Drop 29 February and average kW per month, day and hour, labelled ``label_year``."""
     return (drop_leap_days(generation)

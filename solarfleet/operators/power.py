@@ -7,14 +7,77 @@ an equi-join on ``site_id``; adaptive execution splits a site with very many arr
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.functions import pv
-from solarfleet.functions.solar import with_sun_position
+from solarfleet.functions.solar import sun_position_duckdb_sql, with_sun_position
+from solarfleet.operators.weather import BUILD_TYPICAL_WEATHER_SQL
 
 ARRAY_COLUMNS = ["array_id", "site_id", "azimuth", "tilt", "area_m2", "capacity_w", "gamma_pdc"]
 
+# DuckDB restatement of the model chain over the landed tables, used as test oracles.
+SITE_HOURS_SQL = sun_position_duckdb_sql(f"""
+  SELECT t.*, s.lat, s.lon, t.temp_air AS temp_c
+  FROM ({BUILD_TYPICAL_WEATHER_SQL}) t JOIN sites s ON t.site_id = s.site_id""")
+
+SUN_POSITION_SQL = f"""
+SELECT site_id, ts, azimuth, apparent_elevation, apparent_zenith FROM ({SITE_HOURS_SQL})
+"""
+
+ASSESSABLE_ARRAYS_SQL = """
+SELECT a.array_id, a.site_id, a.project_id, a.requested_at, a.panel_type, a.azimuth AS surface_azimuth,
+       a.tilt, a.width, a.length, a.width * a.length AS area_m2,
+       a.width * a.length * 1000.0 * p.efficiency AS capacity_w,
+       a.width * a.length * 1000.0 * p.efficiency / 1000.0 AS stc_capacity_kw, p.gamma_pdc
+FROM pv_arrays a JOIN panels p ON a.panel_type = p.panel_type
+WHERE a.site_id IN (SELECT site_id FROM sites) AND a.width IS NOT NULL AND a.length IS NOT NULL
+"""
+
+MODEL_HOURS_SQL = f"""
+WITH sh AS ({SITE_HOURS_SQL}), arr AS ({ASSESSABLE_ARRAYS_SQL}),
+h1 AS (
+  SELECT arr.array_id, arr.site_id, sh.ts, sh.ghi, sh.dni, sh.dhi, sh.temp_air, sh.wind_speed, arr.tilt,
+         arr.capacity_w, arr.gamma_pdc, sh.apparent_zenith AS zen,
+         greatest(-1.0, least(1.0, cos(radians(sh.apparent_zenith)) * cos(radians(arr.tilt))
+           + sin(radians(sh.apparent_zenith)) * sin(radians(arr.tilt))
+             * cos(radians(sh.azimuth - arr.surface_azimuth)))) AS cos_aoi,
+         {2.0 * math.pi!r} * CAST(dayofyear(sh.ts AT TIME ZONE 'UTC') - 1 AS DOUBLE) / 365.0 AS b
+  FROM sh JOIN arr ON sh.site_id = arr.site_id
+), h2 AS (
+  SELECT *, 1366.1 * (1.00011 + 0.034221 * cos(b) + 0.00128 * sin(b) + 0.000719 * cos(2.0 * b)
+                      + 0.000077 * sin(2.0 * b)) AS e0 FROM h1
+), h3 AS (
+  SELECT *, greatest(dni * cos_aoi, 0.0) AS poa_beam,
+         greatest(dhi * (1.0 - dni / e0) * (1.0 + cos(radians(tilt))) / 2.0, 0.0)
+           + greatest(dhi * (dni / e0) * (greatest(cos_aoi, 0.0) / greatest(cos(radians(zen)), 0.01745)), 0.0)
+           AS poa_sky,
+         ghi * 0.25 * (1.0 - cos(radians(tilt))) / 2.0 AS poa_ground
+  FROM h2
+), h4 AS (SELECT *, poa_beam + poa_sky + poa_ground AS poa_global FROM h3),
+h5 AS (SELECT *, poa_global * exp(-3.47 + -0.0594 * wind_speed) + temp_air + poa_global / 1000.0 * 3.0 AS t_cell
+       FROM h4),
+h6 AS (SELECT *, capacity_w * (poa_global / 1000.0) * (1.0 + gamma_pdc * (t_cell - 25.0)) AS dc_w FROM h5),
+h7 AS (
+  SELECT *, CASE WHEN dc_w > 0.0 THEN greatest(0.0, least(0.96 * capacity_w,
+              {0.96 / 0.9637!r} * (0.9858 - 0.0162 * (dc_w / capacity_w) - 0.0059 / (dc_w / capacity_w)) * dc_w))
+            ELSE 0.0 END / 1000.0 AS ac_raw FROM h6
+)
+SELECT *, CASE WHEN ac_raw IS NULL OR isnan(ac_raw) THEN 0.0 ELSE ac_raw END AS ac_kw FROM h7
+"""
+
+PLANE_IRRADIANCE_SQL = f"""
+SELECT array_id, ts, cos_aoi, poa_beam, poa_sky, poa_ground, poa_global FROM ({MODEL_HOURS_SQL})
+"""
+
+CELL_TEMPERATURE_SQL = f"SELECT array_id, ts, t_cell FROM ({MODEL_HOURS_SQL})"
+
+DC_POWER_SQL = f"SELECT array_id, ts, dc_w FROM ({MODEL_HOURS_SQL})"
+
+ARRAY_HOURLY_POWER_SQL = f"SELECT array_id, site_id, ts, ac_kw FROM ({MODEL_HOURS_SQL})"
+
 
 def site_hour_sun(weather: DataFrame, sites: DataFrame, instants: DataFrame | None = None) -> DataFrame:
     """Weather rows of known sites with the sun's azimuth, apparent elevation and zenith.

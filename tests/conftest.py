@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -46,6 +47,10 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        sample = out[c].dropna()
+        first = sample.iloc[0] if len(sample) else None
+        if isinstance(first, dt.date) and not isinstance(first, dt.datetime):
+            out[c] = pd.to_datetime(out[c])
         if isinstance(out[c].dtype, pd.DatetimeTZDtype):
             out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
