@@ -7,10 +7,69 @@ from pyspark.sql import functions as F
 
 from solarfleet.functions import pv
 from solarfleet.functions.ranking import top_k_per_group
+from solarfleet.operators.metrics import ANNUAL_SUMMARY_SQL
+from solarfleet.operators.power import MODEL_HOURS_SQL
+from solarfleet.operators.results import ASSESSMENT_STATUS_SQL
 from solarfleet.operators.weather import drop_leap_days
 
 QUANTILE_ACCURACY = 10_000
 
+# DuckDB restatements over the landed tables, used as test oracles.
+PROJECT_PORTFOLIO_SUMMARY_SQL = f"""
+WITH st AS ({ASSESSMENT_STATUS_SQL}), an AS ({ANNUAL_SUMMARY_SQL}),
+j AS (
+  SELECT a.project_id, st.status, an.stc_capacity_kw, an.annual_output_kwh
+  FROM pv_arrays a LEFT JOIN st ON a.array_id = st.array_id LEFT JOIN an ON a.array_id = an.array_id
+), agg AS (
+  SELECT project_id, count(*) AS requests,
+         CAST(sum(CASE WHEN status = 'success' THEN 1 ELSE 0 END) AS BIGINT) AS assessed,
+         CAST(sum(CASE WHEN status = 'success' THEN 0 ELSE 1 END) AS BIGINT) AS failed,
+         coalesce(sum(CASE WHEN status = 'success' THEN stc_capacity_kw END), 0.0) AS capacity_kw,
+         coalesce(sum(CASE WHEN status = 'success' THEN annual_output_kwh END), 0.0) AS annual_kwh
+  FROM j GROUP BY project_id
+)
+SELECT *, CASE WHEN capacity_kw <> 0 THEN annual_kwh / capacity_kw END AS kwh_per_kwp FROM agg
+"""
+
+SPECIFIC_YIELD_RANKING_SQL = f"""
+WITH an AS ({ANNUAL_SUMMARY_SQL}),
+y AS (SELECT a.project_id, an.array_id, an.annual_output_kwh / an.stc_capacity_kw AS specific_yield
+      FROM an JOIN pv_arrays a ON an.array_id = a.array_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY specific_yield DESC, array_id) AS rank FROM y)
+SELECT project_id, CAST(rank AS INTEGER) AS rank, array_id, specific_yield FROM r WHERE rank <= 10
+"""
+
+PANEL_TYPE_COMPARISON_SQL = f"""
+WITH mh AS ({MODEL_HOURS_SQL}),
+areas AS (SELECT array_id, width * length AS area_m2 FROM pv_arrays),
+hours AS (
+  SELECT mh.site_id, mh.array_id, areas.area_m2, mh.poa_global, mh.t_cell
+  FROM mh JOIN areas ON mh.array_id = areas.array_id
+  WHERE NOT (month(mh.ts AT TIME ZONE 'UTC') = 2 AND day(mh.ts AT TIME ZONE 'UTC') = 29)
+), crossed AS (
+  SELECT h.*, p.panel_type AS what_if_panel, h.area_m2 * 1000.0 * p.efficiency AS cap, p.gamma_pdc
+  FROM hours h CROSS JOIN panels p
+), dc AS (SELECT *, cap * (poa_global / 1000.0) * (1.0 + gamma_pdc * (t_cell - 25.0)) AS dc_w FROM crossed),
+ac AS (
+  SELECT *, CASE WHEN dc_w > 0.0 THEN greatest(0.0, least(0.96 * cap,
+              0.9961606309017329 * (0.9858 - 0.0162 * (dc_w / cap) - 0.0059 / (dc_w / cap)) * dc_w))
+            ELSE 0.0 END / 1000.0 AS ac_raw FROM dc
+), per_array AS (
+  SELECT site_id, array_id, what_if_panel,
+         sum(CASE WHEN ac_raw IS NULL OR isnan(ac_raw) THEN 0.0 ELSE ac_raw END) AS annual_kwh,
+         max(cap) / 1000.0 AS capacity_kw
+  FROM ac GROUP BY site_id, array_id, what_if_panel
+), per_site AS (
+  SELECT site_id, what_if_panel AS panel_type, count(*) AS arrays, sum(capacity_kw) AS capacity_kw,
+         sum(annual_kwh) AS annual_kwh
+  FROM per_array GROUP BY site_id, what_if_panel
+)
+SELECT site_id, panel_type, arrays, capacity_kw, annual_kwh,
+       CASE WHEN capacity_kw <> 0 THEN annual_kwh / capacity_kw END AS kwh_per_kwp,
+       CAST(dense_rank() OVER (PARTITION BY site_id ORDER BY annual_kwh DESC) AS INTEGER) AS rank
+FROM per_site
+"""
+
 
 def panel_what_if(model_hours: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typical-year kWh of every array under every catalog panel.

@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL
+
 HOURS = list(range(24))
 DAYS_PER_SURFACE = 365
 SURFACE_VALUES = DAYS_PER_SURFACE * 24
 
 
+def _grid_sql(source: str, key: str, value: str) -> str:
+    cells = ", ".join(f"max({value}) FILTER (WHERE hour(ts AT TIME ZONE 'UTC') = {h}) AS h{h}" for h in HOURS)
+    return f"""
+WITH src AS ({source}),
+dups AS (SELECT DISTINCT {key} FROM (SELECT {key}, ts, count(*) AS n FROM src GROUP BY ALL) WHERE n > 1)
+SELECT {key}, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, {cells}
+FROM src WHERE {key} NOT IN (SELECT {key} FROM dups) GROUP BY ALL
+"""
+
+
+# DuckDB restatement of the generation grid, used as a test oracle.
+DAY_HOUR_GRID_SQL = _grid_sql(ARRAY_HOURLY_POWER_SQL, "array_id", "ac_kw")
+
+
 def day_hour_grid(series: DataFrame, key: str, value: str, ts: str = "ts") -> tuple[DataFrame, DataFrame]:
     """One row per key and UTC date with columns ``h0``..``h23``. Returns ``(grid, duplicates)``.
 

@@ -10,11 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.operators import metrics
+from solarfleet.operators.metrics import ANNUAL_SUMMARY_SQL
+from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL
+from solarfleet.operators.weather import BUILD_TYPICAL_WEATHER_SQL
 
 INPUT_COLUMNS = ["latitude", "longitude", "azimuth", "tilt", "width", "length", "area_m2", "panel_type",
                  "stc_capacity_kw"]
 
 
+# DuckDB restatements over the landed tables, used as test oracles.
+ALIGN_GENERATION_WITH_WEATHER_SQL = f"""
+WITH gen AS ({ARRAY_HOURLY_POWER_SQL}), typ AS ({BUILD_TYPICAL_WEATHER_SQL})
+SELECT g.array_id, g.site_id, g.ts, t.ghi, t.dni, t.dhi, t.temp_air, t.wind_speed, g.ac_kw
+FROM gen g JOIN typ t ON g.site_id = t.site_id AND g.ts = t.ts
+"""
+
+ASSESSMENT_STATUS_SQL = f"""
+WITH typ_sites AS (SELECT DISTINCT site_id FROM ({BUILD_TYPICAL_WEATHER_SQL})),
+annual AS ({ANNUAL_SUMMARY_SQL}),
+checked AS (
+  SELECT a.array_id,
+    CASE WHEN a.site_id NOT IN (SELECT site_id FROM sites) THEN 'Site ' || CAST(a.site_id AS VARCHAR) || ' not found.'
+         WHEN a.panel_type NOT IN (SELECT panel_type FROM panels)
+           THEN 'Panel type ' || chr(39) || a.panel_type || chr(39) || ' not found in configuration.'
+         WHEN a.width IS NULL OR a.length IS NULL THEN 'Array dimensions missing.'
+         WHEN a.site_id NOT IN (SELECT site_id FROM typ_sites)
+           THEN 'Weather incomplete for site ' || CAST(a.site_id AS VARCHAR) || '.'
+    END AS message
+  FROM pv_arrays a
+)
+SELECT c.array_id, CASE WHEN c.message IS NULL THEN 'success' ELSE 'error' END AS status, c.message,
+       CASE WHEN c.message IS NULL THEN an.annual_output_kwh END AS annual_output_kwh,
+       CASE WHEN c.message IS NULL THEN an.max_hour_output_kw END AS max_hour_output_kw
+FROM checked c LEFT JOIN annual an ON c.array_id = an.array_id
+"""
+
+
 def hourly_series(generation: DataFrame, key: str = "array_id") -> DataFrame:
     """The hourly kW of each key as one list in time order."""
     return (generation.groupBy(key)

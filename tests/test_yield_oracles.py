@@ -35,3 +35,15 @@ def test_energy_metrics_match_oracles(spark, sf_small):
     got["profile_kw"] = got["profile_kw"].map(list)
     want["profile_kw"] = want["profile_kw"].map(list)
     assert_frames_match(got, want, ["array_id", "season"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_reports_match_oracles(spark, sf_small):
+    from solarfleet.operators import portfolio, reshape, results
+    cases = [(jobs.align_generation_with_weather, results.ALIGN_GENERATION_WITH_WEATHER_SQL, ["array_id", "ts"]),
+             (jobs.assessment_status, results.ASSESSMENT_STATUS_SQL, ["array_id"]),
+             (jobs.project_portfolio_summary, portfolio.PROJECT_PORTFOLIO_SUMMARY_SQL, ["project_id"]),
+             (jobs.specific_yield_ranking, portfolio.SPECIFIC_YIELD_RANKING_SQL, ["project_id", "rank"]),
+             (jobs.panel_type_comparison, portfolio.PANEL_TYPE_COMPARISON_SQL, ["site_id", "panel_type"]),
+             (jobs.day_hour_grid, reshape.DAY_HOUR_GRID_SQL, ["array_id", "date"])]
+    for job, sql, keys in cases:
+        assert_frames_match(to_pandas(job(spark, sf_small)), duck(sql, sf_small), keys, rel=1e-9, abs_tol=1e-9)
