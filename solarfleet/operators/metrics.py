@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL, ASSESSABLE_ARRAYS_SQL
-from solarfleet.operators.weather import drop_leap_days
+from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL, ASSESSABLE_ARRAYS_SQL, model_hours_sql
+from solarfleet.operators.weather import CURRENT_WITH_DEFAULTS_SQL, REAL_WEATHER_SQL, drop_leap_days
 
 TIE_DECIMALS = 9
 
@@ -27,8 +27,10 @@ FROM (SELECT array_id, sum(ac_kw) AS annual_output_kwh, max(ac_kw) AS max_hour_o
 JOIN arr ON g.array_id = arr.array_id
 """
 
-DAILY_ENERGY_SQL = f"""
-WITH gen AS ({ARRAY_HOURLY_POWER_SQL}),
+def daily_energy_sql(generation_sql: str) -> str:
+    """DuckDB: kWh per array and date over ``generation_sql``, empty dates in the span as 0."""
+    return f"""
+WITH gen AS ({generation_sql}),
 daily AS (SELECT array_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, sum(ac_kw) AS kwh FROM gen GROUP BY ALL),
 span AS (SELECT array_id, min(date) AS d0, max(date) AS d1 FROM daily GROUP BY array_id),
 days AS (SELECT array_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
@@ -36,30 +38,62 @@ SELECT days.array_id, days.date, coalesce(daily.kwh, 0.0) AS kwh
 FROM days LEFT JOIN daily ON days.array_id = daily.array_id AND days.date = daily.date
 """
 
-ROLLING_ENERGY_SQL = f"""
-WITH d AS ({DAILY_ENERGY_SQL})
+
+def rolling_energy_sql(daily_sql: str) -> str:
+    """DuckDB: trailing three-day kWh, NULL unless all three dates exist."""
+    return f"""
+WITH d AS ({daily_sql})
 SELECT a.array_id, a.date,
        CASE WHEN count(b.date) = 3 THEN sum(b.kwh) END AS total_kwh
 FROM d a LEFT JOIN d b ON a.array_id = b.array_id AND b.date BETWEEN a.date - 2 AND a.date
 GROUP BY a.array_id, a.date
 """
 
-EXTREME_DAYS_SQL = f"""
-WITH d AS ({DAILY_ENERGY_SQL})
+
+def extreme_days_sql(daily_sql: str) -> str:
+    """DuckDB: best and worst date per array after rounding to 9 decimals, earliest winning ties."""
+    return f"""
+WITH d AS ({daily_sql})
 SELECT array_id,
        arg_min(date, (-round(kwh, 9), date)) AS best_date, arg_min(kwh, (-round(kwh, 9), date)) AS best_kwh,
        arg_min(date, (round(kwh, 9), date)) AS worst_date, arg_min(kwh, (round(kwh, 9), date)) AS worst_kwh
 FROM d GROUP BY array_id
 """
 
-WORST_SPELL_SQL = f"""
-WITH r AS ({ROLLING_ENERGY_SQL})
+
+def worst_spell_sql(rolling_sql: str) -> str:
+    """DuckDB: lowest complete three-day window per array."""
+    return f"""
+WITH r AS ({rolling_sql})
 SELECT array_id, arg_min(date, (round(total_kwh, 9), date)) - 2 AS start_date,
        arg_min(date, (round(total_kwh, 9), date)) AS end_date,
        arg_min(total_kwh, (round(total_kwh, 9), date)) AS total_kwh
 FROM r WHERE total_kwh IS NOT NULL GROUP BY array_id
 """
 
+
+DAILY_ENERGY_SQL = daily_energy_sql(ARRAY_HOURLY_POWER_SQL)
+ROLLING_ENERGY_SQL = rolling_energy_sql(DAILY_ENERGY_SQL)
+EXTREME_DAYS_SQL = extreme_days_sql(DAILY_ENERGY_SQL)
+WORST_SPELL_SQL = worst_spell_sql(ROLLING_ENERGY_SQL)
+
+_REAL_GENERATION_SQL = f"SELECT array_id, site_id, ts, ac_kw FROM ({model_hours_sql(REAL_WEATHER_SQL)})"
+_REAL_DAILY_SQL = daily_energy_sql(_REAL_GENERATION_SQL)
+
+# Extremes over the real weather years rather than the averaged year.
+MULTI_YEAR_EXTREMES_SQL = f"""
+WITH e AS ({extreme_days_sql(_REAL_DAILY_SQL)}), w AS ({worst_spell_sql(rolling_energy_sql(_REAL_DAILY_SQL))})
+SELECT e.array_id, e.best_date, e.best_kwh, e.worst_date, e.worst_kwh,
+       w.start_date AS spell_start, w.end_date AS spell_end, w.total_kwh AS spell_kwh
+FROM e LEFT JOIN w ON e.array_id = w.array_id
+"""
+
+# Daily kWh on every current hour with fixed defaults for missing values (the landing stream's result).
+STREAM_ARRAY_DAILY_ENERGY_SQL = f"""
+SELECT array_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, sum(ac_kw) AS kwh, CAST(count(*) AS INTEGER) AS hours
+FROM ({model_hours_sql(CURRENT_WITH_DEFAULTS_SQL)}) GROUP BY ALL
+"""
+
 MONTH_HOUR_PROFILE_SQL = f"""
 WITH gen AS ({ARRAY_HOURLY_POWER_SQL})
 SELECT array_id, CAST(month(ts AT TIME ZONE 'UTC') AS INTEGER) AS month,

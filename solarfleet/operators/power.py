@@ -19,9 +19,16 @@ from solarfleet.operators.weather import BUILD_TYPICAL_WEATHER_SQL
 ARRAY_COLUMNS = ["array_id", "site_id", "azimuth", "tilt", "area_m2", "capacity_w", "gamma_pdc"]
 
 # DuckDB restatement of the model chain over the landed tables, used as test oracles.
-SITE_HOURS_SQL = sun_position_duckdb_sql(f"""
+
+
+def site_hours_sql(weather_sql: str) -> str:
+    """DuckDB: weather rows of known sites with the sun's position, for test oracles."""
+    return sun_position_duckdb_sql(f"""
   SELECT t.*, s.lat, s.lon, t.temp_air AS temp_c
-  FROM ({BUILD_TYPICAL_WEATHER_SQL}) t JOIN sites s ON t.site_id = s.site_id""")
+  FROM ({weather_sql}) t JOIN sites s ON t.site_id = s.site_id""")
+
+
+SITE_HOURS_SQL = site_hours_sql(BUILD_TYPICAL_WEATHER_SQL)
 
 SUN_POSITION_SQL = f"""
 SELECT site_id, ts, azimuth, apparent_elevation, apparent_zenith FROM ({SITE_HOURS_SQL})
@@ -36,8 +43,10 @@ FROM pv_arrays a JOIN panels p ON a.panel_type = p.panel_type
 WHERE a.site_id IN (SELECT site_id FROM sites) AND a.width IS NOT NULL AND a.length IS NOT NULL
 """
 
-MODEL_HOURS_SQL = f"""
-WITH sh AS ({SITE_HOURS_SQL}), arr AS ({ASSESSABLE_ARRAYS_SQL}),
+def model_hours_sql(weather_sql: str) -> str:
+    """DuckDB: the model chain per array and hour over ``weather_sql``, for test oracles."""
+    return f"""
+WITH sh AS ({site_hours_sql(weather_sql)}), arr AS ({ASSESSABLE_ARRAYS_SQL}),
 h1 AS (
   SELECT arr.array_id, arr.site_id, sh.ts, sh.ghi, sh.dni, sh.dhi, sh.temp_air, sh.wind_speed, arr.tilt,
          arr.capacity_w, arr.gamma_pdc, sh.apparent_zenith AS zen,
@@ -68,6 +77,9 @@ h7 AS (
 SELECT *, CASE WHEN ac_raw IS NULL OR isnan(ac_raw) THEN 0.0 ELSE ac_raw END AS ac_kw FROM h7
 """
 
+
+MODEL_HOURS_SQL = model_hours_sql(BUILD_TYPICAL_WEATHER_SQL)
+
 PLANE_IRRADIANCE_SQL = f"""
 SELECT array_id, ts, cos_aoi, poa_beam, poa_sky, poa_ground, poa_global FROM ({MODEL_HOURS_SQL})
 """

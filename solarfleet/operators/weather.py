@@ -18,6 +18,8 @@ FILL_VALUE = -999.0
 DEFAULT_TEMP_AIR = 15.0
 DEFAULT_WIND_SPEED = 0.0
 
+LEAP_DAY_FILTER = "WHERE NOT (month(ts AT TIME ZONE 'UTC') = 2 AND day(ts AT TIME ZONE 'UTC') = 29)"
+
 # DuckDB statement of current_weather over the landed table, used as a test oracle.
 CURRENT_WEATHER_SQL = """
 WITH latest AS (
@@ -140,8 +142,8 @@ SELECT p.site_id, CAST(rows_landed AS BIGINT) AS rows_landed, CAST(exact_repeats
 FROM per_site p
 """
 
-# Typical 2023 year of each known site with all 8,760 month-day-hours, from 2019-2023.
-BUILD_TYPICAL_WEATHER_SQL = """
+# Cleaned current weather of known sites in 2019-2023, gaps filled by row position.
+_FILLED_WINDOW_SQL = """
 WITH windowed AS (
   SELECT * FROM weather_hourly
   WHERE site_id IN (SELECT site_id FROM sites)
@@ -159,7 +161,7 @@ WITH windowed AS (
          nullif(wind_speed, -999.0) AS wind_speed,
          row_number() OVER (PARTITION BY site_id ORDER BY ts) AS r
   FROM cur
-  WHERE NOT (month(ts AT TIME ZONE 'UTC') = 2 AND day(ts AT TIME ZONE 'UTC') = 29)
+  {leap_filter}
 ), neighbours AS (
   SELECT *,
     last_value(temp_air IGNORE NULLS) OVER w_before AS t_pv,
@@ -182,7 +184,14 @@ WITH windowed AS (
          WHEN w_pr IS NOT NULL AND w_nr IS NOT NULL THEN w_pv + (w_nv - w_pv) * (r - w_pr) / (w_nr - w_pr)
          WHEN w_pr IS NOT NULL THEN w_pv ELSE 0.0 END AS wind_speed
   FROM neighbours
-), grouped AS (
+)
+SELECT * FROM filled
+"""
+
+# Typical 2023 year of each known site with all 8,760 month-day-hours, from 2019-2023.
+BUILD_TYPICAL_WEATHER_SQL = f"""
+WITH filled AS ({_FILLED_WINDOW_SQL.format(leap_filter=LEAP_DAY_FILTER)}),
+grouped AS (
   SELECT site_id, month(ts AT TIME ZONE 'UTC') AS m, day(ts AT TIME ZONE 'UTC') AS d,
          hour(ts AT TIME ZONE 'UTC') AS h, avg(ghi) AS ghi, avg(dni) AS dni, avg(dhi) AS dhi,
          avg(temp_air) AS temp_air, avg(wind_speed) AS wind_speed
@@ -192,6 +201,19 @@ SELECT site_id, make_timestamptz(2023, m, d, h, 0, 0, 'UTC') AS ts, ghi, dni, dh
 FROM grouped WHERE site_id IN (SELECT site_id FROM complete)
 """
 
+# The real hours of 2019-2023 per known site, cleaned and gap-filled with 29 February kept.
+REAL_WEATHER_SQL = _FILLED_WINDOW_SQL.format(leap_filter="")
+
+# Every current hour with fill values and NULLs replaced by fixed defaults, no interpolation.
+CURRENT_WITH_DEFAULTS_SQL = f"""
+WITH cur AS ({CURRENT_WEATHER_SQL})
+SELECT site_id, ts,
+       coalesce(nullif(ghi, -999.0), 0.0) AS ghi, coalesce(nullif(dni, -999.0), 0.0) AS dni,
+       coalesce(nullif(dhi, -999.0), 0.0) AS dhi, coalesce(nullif(temp_air, -999.0), 15.0) AS temp_air,
+       coalesce(nullif(wind_speed, -999.0), 0.0) AS wind_speed
+FROM cur WHERE site_id IN (SELECT site_id FROM sites)
+"""
+
 def current_weather(weather_hourly: DataFrame) -> DataFrame:
     """One current row per ``(site_id, ts)``: the latest ``loaded_at`` wins.
 

@@ -47,3 +47,12 @@ def test_reports_match_oracles(spark, sf_small):
              (jobs.day_hour_grid, reshape.DAY_HOUR_GRID_SQL, ["array_id", "date"])]
     for job, sql, keys in cases:
         assert_frames_match(to_pandas(job(spark, sf_small)), duck(sql, sf_small), keys, rel=1e-9, abs_tol=1e-9)
+
+
+def test_real_weather_queries_match_oracles(spark, sf_small):
+    from solarfleet.operators import metrics
+    assert_frames_match(to_pandas(jobs.multi_year_extremes(spark, sf_small)),
+                        duck(metrics.MULTI_YEAR_EXTREMES_SQL, sf_small), ["array_id"], rel=1e-9, abs_tol=1e-9)
+    assert_frames_match(to_pandas(jobs.stream_array_daily_energy(spark, sf_small)),
+                        duck(metrics.STREAM_ARRAY_DAILY_ENERGY_SQL, sf_small), ["array_id", "date"],
+                        rel=1e-9, abs_tol=1e-9)
