@@ -42,6 +42,33 @@ FROM h GROUP BY project_id
 """
 
 
+COMBINE_PROJECT_ARRAYS_SQL = f"""
+WITH h AS ({READ_RUN_HISTORY_SQL}),
+runs AS (SELECT project_id, count(*) AS runs FROM h GROUP BY project_id),
+cells AS (
+  SELECT project_id, pos, sum(coalesce(kw, 0.0)) AS kw
+  FROM (SELECT project_id, unnest(raw_hourly_kw) AS kw, generate_subscripts(raw_hourly_kw, 1) - 1 AS pos FROM h)
+  WHERE pos < 8760 GROUP BY project_id, pos
+), grid AS (
+  SELECT r.project_id, p.pos FROM runs r CROSS JOIN (SELECT range AS pos FROM range(8760)) p
+), combined AS (
+  SELECT g.project_id, list(coalesce(c.kw, 0.0) ORDER BY g.pos) AS combined_kw
+  FROM grid g LEFT JOIN cells c ON g.project_id = c.project_id AND g.pos = c.pos
+  GROUP BY g.project_id
+)
+SELECT r.project_id, r.runs, list_sum(c.combined_kw) AS annual_output_kwh,
+       list_max(c.combined_kw) AS max_hour_output_kw, c.combined_kw
+FROM runs r JOIN combined c ON r.project_id = c.project_id
+"""
+
+ANNUAL_SURFACE_SQL = f"""
+WITH h AS ({READ_RUN_HISTORY_SQL})
+SELECT line_no, run_id, CAST(d AS INTEGER) AS day, raw_hourly_kw[24 * (d - 1) + 1 : 24 * d] AS kw
+FROM h, range(1, 366) AS t(d)
+WHERE n_hourly >= 8760
+"""
+
+
 def history_counts(history: DataFrame) -> DataFrame:
     """Number of stored records per exact project_id."""
     return history.groupBy("project_id").agg(F.count(F.lit(1)).alias("_earlier"))

@@ -163,3 +163,18 @@ def test_daily_energy_stream_equals_batch(spark, sf_small):
     assert got.keys() == want.keys()
     for k, (kwh, n) in want.items():
         assert got[k][1] == n and got[k][0] == pytest.approx(kwh, rel=1e-9, abs=1e-9)
+
+
+def test_history_views_match_oracles(spark):
+    from conftest import DATA_ROOT
+    folder = f"{DATA_ROOT}/sf0.1"
+    got = to_pandas(jobs.combine_project_arrays(spark, folder))
+    want = duck(history_ops.COMBINE_PROJECT_ARRAYS_SQL, folder)
+    got["combined_kw"] = got["combined_kw"].map(list)
+    want["combined_kw"] = want["combined_kw"].map(list)
+    assert_frames_match(got, want, ["project_id"], rel=1e-9, abs_tol=1e-9)
+    got = to_pandas(jobs.annual_surface(spark, folder))
+    want = duck(history_ops.ANNUAL_SURFACE_SQL, folder)
+    got["kw"] = got["kw"].map(list)
+    want["kw"] = want["kw"].map(list)
+    assert_frames_match(got, want, ["line_no", "day"])
