@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.functions.ranking import ordinal_within_group
+from solarfleet.operators.metrics import ANNUAL_SUMMARY_SQL
 
 COMBINED_HOURS = 8760
 
@@ -69,6 +70,20 @@ WHERE n_hourly >= 8760
 """
 
 
+ASSIGN_RUN_IDS_SQL = f"""
+WITH h AS ({READ_RUN_HISTORY_SQL}), an AS ({ANNUAL_SUMMARY_SQL}),
+counts AS (SELECT project_id, count(*) AS c FROM h GROUP BY project_id),
+new AS (
+  SELECT a.array_id, a.project_id,
+         row_number() OVER (PARTITION BY a.project_id ORDER BY a.requested_at, a.array_id) AS pos
+  FROM an JOIN pv_arrays a ON an.array_id = a.array_id
+)
+SELECT n.array_id, n.project_id, CAST(coalesce(c.c, 0) + n.pos AS BIGINT) AS seq,
+       printf('%s-%03d', n.project_id, coalesce(c.c, 0) + n.pos) AS run_id
+FROM new n LEFT JOIN counts c ON n.project_id = c.project_id
+"""
+
+
 def history_counts(history: DataFrame) -> DataFrame:
     """Number of stored records per exact project_id."""
     return history.groupBy("project_id").agg(F.count(F.lit(1)).alias("_earlier"))

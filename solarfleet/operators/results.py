@@ -46,6 +46,13 @@ FROM checked c LEFT JOIN annual an ON c.array_id = an.array_id
 """
 
 
+RESUME_FLEET_ASSESSMENT_SQL = f"""
+WITH an AS ({ANNUAL_SUMMARY_SQL})
+SELECT an.array_id, a.project_id, an.stc_capacity_kw, an.annual_output_kwh, an.max_hour_output_kw
+FROM an JOIN pv_arrays a ON an.array_id = a.array_id
+"""
+
+
 def hourly_series(generation: DataFrame, key: str = "array_id") -> DataFrame:
     """The hourly kW of each key as one list in time order."""
     return (generation.groupBy(key)

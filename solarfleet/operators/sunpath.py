@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.functions import pv
-from solarfleet.functions.solar import with_sun_position
-from solarfleet.operators.horizon import horizon_at
+from solarfleet.functions.solar import sun_position_duckdb_sql, with_sun_position
+from solarfleet.operators.horizon import SITE_HORIZON_SQL, horizon_at
+from solarfleet.operators.power import SUN_POSITION_SQL
 from solarfleet.operators.weather import drop_leap_days
 
 # Season names with the local date of their sun path.
@@ -17,6 +18,65 @@ PATH_MIN_ELEVATION = -5.0
 SCORE_PER_DEGREE = 0.08
 
 
+def _local_instants_sql(step_minutes: int) -> str:
+    per_day = 24 * 60 // step_minutes
+    days = ", ".join(f"('{name}', TIMESTAMP '{day} 00:00:00')" for name, day in SEASON_DATES)
+    return f"""
+SELECT s.site_id, s.lat, s.lon, 12.0 AS temp_c, d.season,
+       printf('%02d', CAST(k * {step_minutes} // 60 AS INTEGER)) AS local_hour,
+       (d.midnight + to_minutes(CAST(k * {step_minutes} AS BIGINT))) AT TIME ZONE s.tz AS ts
+FROM sites s, (VALUES {days}) d(season, midnight), range({per_day}) r(k)
+WHERE s.tz IS NOT NULL
+"""
+
+
+def _horizon_lookup_sql(probes_sql: str) -> str:
+    """DuckDB: horizon elevation at each probe's azimuth mod 360, ends held, no wrap (brute force)."""
+    return f"""
+WITH p AS ({probes_sql}),
+samples AS (SELECT site_id, azimuth AS x, avg(elevation) AS y FROM ({SITE_HORIZON_SQL}) GROUP BY site_id, azimuth),
+pairs AS (
+  SELECT p.site_id, p.ts, ((p.azimuth % 360) + 360) % 360 AS probe_az,
+         max(s.x) FILTER (WHERE s.x <= ((p.azimuth % 360) + 360) % 360) AS x0,
+         arg_max(s.y, s.x) FILTER (WHERE s.x <= ((p.azimuth % 360) + 360) % 360) AS y0,
+         min(s.x) FILTER (WHERE s.x > ((p.azimuth % 360) + 360) % 360) AS x1,
+         arg_min(s.y, s.x) FILTER (WHERE s.x > ((p.azimuth % 360) + 360) % 360) AS y1
+  FROM p JOIN samples s ON p.site_id = s.site_id GROUP BY p.site_id, p.ts, p.azimuth
+)
+SELECT p.*, CASE WHEN x0 IS NULL THEN y1 WHEN x1 IS NULL THEN y0
+                 ELSE y0 + (y1 - y0) * ((probe_az - x0) / (x1 - x0)) END AS horizon_elevation
+FROM p JOIN pairs ON p.site_id = pairs.site_id AND p.ts = pairs.ts
+"""
+
+
+# DuckDB restatements over the landed tables, used as test oracles.
+SEASONAL_SUN_PATHS_SQL = f"""
+SELECT site_id, season, ts, azimuth, apparent_elevation
+FROM ({sun_position_duckdb_sql(_local_instants_sql(10))}) WHERE apparent_elevation > -5.0
+"""
+
+CLASSIFY_SUN_PATHS_SQL = f"""
+SELECT site_id, season, ts, azimuth, apparent_elevation, horizon_elevation,
+       NOT (apparent_elevation < horizon_elevation) AS visible
+FROM ({_horizon_lookup_sql(SEASONAL_SUN_PATHS_SQL)})
+"""
+
+HOURLY_SHADE_MARKERS_SQL = f"""
+WITH m AS ({_horizon_lookup_sql(
+    "SELECT site_id, season, ts, local_hour, azimuth, apparent_elevation FROM ("
+    + sun_position_duckdb_sql(_local_instants_sql(60)) + ") WHERE apparent_elevation >= 0.0")})
+SELECT site_id, season, ts, local_hour, azimuth, apparent_elevation, horizon_elevation,
+       apparent_elevation < horizon_elevation AS shaded,
+       CASE WHEN NOT (apparent_elevation < horizon_elevation) THEN greatest(0.0, 0.08 * apparent_elevation) END AS score
+FROM m
+"""
+
+HORIZON_AT_SQL = f"""
+SELECT site_id, ts, azimuth, horizon_elevation, apparent_elevation < horizon_elevation AS shaded
+FROM ({_horizon_lookup_sql(SUN_POSITION_SQL)})
+"""
+
+
 def local_instants(sites: DataFrame, step_minutes: int, seasons=SEASON_DATES) -> DataFrame:
     """Every ``step_minutes`` of local time over each season's date, as UTC instants.
 

@@ -56,3 +56,15 @@ def test_real_weather_queries_match_oracles(spark, sf_small):
     assert_frames_match(to_pandas(jobs.stream_array_daily_energy(spark, sf_small)),
                         duck(metrics.STREAM_ARRAY_DAILY_ENERGY_SQL, sf_small), ["array_id", "date"],
                         rel=1e-9, abs_tol=1e-9)
+
+
+def test_paths_lookups_runs_and_resume_match_oracles(spark, sf_small):
+    from solarfleet.operators import history, results, sunpath
+    cases = [(jobs.seasonal_sun_paths, sunpath.SEASONAL_SUN_PATHS_SQL, ["site_id", "season", "ts"]),
+             (jobs.classify_sun_paths, sunpath.CLASSIFY_SUN_PATHS_SQL, ["site_id", "season", "ts"]),
+             (jobs.hourly_shade_markers, sunpath.HOURLY_SHADE_MARKERS_SQL, ["site_id", "season", "ts"]),
+             (jobs.horizon_at, sunpath.HORIZON_AT_SQL, ["site_id", "ts"]),
+             (jobs.assign_run_ids, history.ASSIGN_RUN_IDS_SQL, ["array_id"]),
+             (jobs.resume_fleet_assessment, results.RESUME_FLEET_ASSESSMENT_SQL, ["array_id"])]
+    for job, sql, keys in cases:
+        assert_frames_match(to_pandas(job(spark, sf_small)), duck(sql, sf_small), keys, rel=1e-9, abs_tol=1e-9)
