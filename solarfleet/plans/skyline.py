@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solarfleet.operators import horizon as hz
 from solarfleet.operators import lidar
+from solarfleet.plans.fleet import write_table
 from solarfleet.session import use_utc
 from solarfleet.sources.tables import Tables
 
@@ -50,7 +51,8 @@ class Skyline:
 
     @cached_property
     def located(self) -> DataFrame:
-        return lidar.locate_points(self.cropped, self.sites)
+        """Located returns, written once: ground level, its size check and obstacles all read them."""
+        return write_table(self.spark, lidar.locate_points(self.cropped, self.sites), "located_points")
 
     def ground(self, approximate: bool = False) -> DataFrame:
         return lidar.ground_level(self.located, approximate)
