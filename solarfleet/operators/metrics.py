@@ -116,6 +116,16 @@ FROM keys k CROSS JOIN seasons s
 """
 
 
+# Rounding half away from zero on the shortest decimal text of the double, as Spark does.
+SEASONAL_PEAKS_SQL = f"""
+WITH p AS ({SEASONAL_PROFILES_SQL})
+SELECT array_id, season, coalesce(list_max(profile_kw), 0.0) AS peak_kw,
+       CAST(round(CAST(CAST(coalesce(list_max(profile_kw), 0.0) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+         AS peak_kw_2dp
+FROM p
+"""
+
+
 def typical_year_generation(generation: DataFrame, key: str = "array_id", label_year: int = 2023) -> DataFrame:
     """Drop 29 February and average kW per month, day and hour, labelled ``label_year``."""
     return (drop_leap_days(generation)

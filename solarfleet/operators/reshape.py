@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL
+from solarfleet.operators.weather import BUILD_TYPICAL_WEATHER_SQL
 
 HOURS = list(range(24))
 DAYS_PER_SURFACE = 365
@@ -22,6 +23,25 @@ FROM src WHERE {key} NOT IN (SELECT {key} FROM dups) GROUP BY ALL
 """
 
 
+def _metric_grid_sql() -> str:
+    measures = ["ghi", "dni", "dhi", "temp_air", "wind_speed"]
+    weather = " UNION ALL ".join(
+        f"SELECT '{m}' AS metric, site_id AS series_key, ts, {m} AS value FROM typ" for m in measures)
+    cells = ", ".join(f"max(value) FILTER (WHERE hour(ts AT TIME ZONE 'UTC') = {h}) AS h{h}" for h in HOURS)
+    return f"""
+WITH typ AS ({BUILD_TYPICAL_WEATHER_SQL}), gen AS ({ARRAY_HOURLY_POWER_SQL}),
+src AS ({weather} UNION ALL SELECT 'ac_kw' AS metric, array_id AS series_key, ts, ac_kw AS value FROM gen),
+dups AS (SELECT DISTINCT metric, series_key FROM (SELECT metric, series_key, ts, count(*) AS n FROM src GROUP BY ALL)
+         WHERE n > 1)
+SELECT metric, series_key, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, {cells}
+FROM src WHERE (metric, series_key) NOT IN (SELECT (metric, series_key) FROM dups) GROUP BY ALL
+"""
+
+
+# DuckDB restatement of the exported grids, used as a test oracle.
+EXPORT_METRIC_GRIDS_SQL = _metric_grid_sql()
+
+
 # DuckDB restatement of the generation grid, used as a test oracle.
 DAY_HOUR_GRID_SQL = _grid_sql(ARRAY_HOURLY_POWER_SQL, "array_id", "ac_kw")
 

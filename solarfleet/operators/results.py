@@ -53,6 +53,20 @@ FROM an JOIN pv_arrays a ON an.array_id = a.array_id
 """
 
 
+ASSESSMENT_REPORT_SQL = f"""
+WITH an AS ({ANNUAL_SUMMARY_SQL})
+SELECT a.array_id, s.lat AS latitude, s.lon AS longitude, a.panel_type, a.width, a.length,
+       a.width * a.length AS area_m2, a.tilt, a.azimuth,
+       CAST(round(CAST(CAST(coalesce(an.stc_capacity_kw, 0.0) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+         AS capacity_kw_2dp,
+       CAST(round(CAST(CAST(coalesce(an.annual_output_kwh, 0.0) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+         AS annual_kwh_2dp,
+       CAST(round(CAST(CAST(coalesce(an.max_hour_output_kw, 0.0) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+         AS peak_kw_2dp
+FROM an JOIN pv_arrays a ON an.array_id = a.array_id JOIN sites s ON a.site_id = s.site_id
+"""
+
+
 def hourly_series(generation: DataFrame, key: str = "array_id") -> DataFrame:
     """The hourly kW of each key as one list in time order."""
     return (generation.groupBy(key)

@@ -68,3 +68,12 @@ def test_paths_lookups_runs_and_resume_match_oracles(spark, sf_small):
              (jobs.resume_fleet_assessment, results.RESUME_FLEET_ASSESSMENT_SQL, ["array_id"])]
     for job, sql, keys in cases:
         assert_frames_match(to_pandas(job(spark, sf_small)), duck(sql, sf_small), keys, rel=1e-9, abs_tol=1e-9)
+
+
+def test_grids_peaks_and_report_match_oracles(spark, sf_small):
+    from solarfleet.operators import metrics, reshape, results
+    cases = [(jobs.export_metric_grids, reshape.EXPORT_METRIC_GRIDS_SQL, ["metric", "series_key", "date"]),
+             (jobs.seasonal_peaks, metrics.SEASONAL_PEAKS_SQL, ["array_id", "season"]),
+             (jobs.assessment_report, results.ASSESSMENT_REPORT_SQL, ["array_id"])]
+    for job, sql, keys in cases:
+        assert_frames_match(to_pandas(job(spark, sf_small)), duck(sql, sf_small), keys, rel=1e-9, abs_tol=1e-9)
