@@ -156,8 +156,15 @@ def pick_survey_dataset(boxes: DataFrame, datasets: DataFrame, dataset_rows: int
     """
     cat = datasets.select("dataset_id", "short_name", "catalog_rank", "min_lon", "min_lat", "max_lon", "max_lat")
     if dataset_rows is not None and dataset_rows <= MAX_BROADCAST_DATASETS:
-        cat = F.broadcast(cat)
-    pairs = boxes.alias("b").join(cat.alias("d"), _overlaps("b", "d"), "inner")
+        pairs = boxes.alias("b").join(F.broadcast(cat).alias("d"), _overlaps("b", "d"), "inner")
+    else:
+        # A catalog too large to broadcast is matched like tiles: equi-join on grid cells.
+        site_cells = boxes.withColumn("_c", F.explode(_cells())).select("*", "_c.cx", "_c.cy").drop("_c")
+        cat_cells = cat.withColumn("_c", F.explode(_cells())).select("*", "_c.cx", "_c.cy").drop("_c")
+        pairs = (site_cells.alias("b").join(
+            cat_cells.alias("d"),
+            (F.col("b.cx") == F.col("d.cx")) & (F.col("b.cy") == F.col("d.cy")) & _overlaps("b", "d"), "inner")
+            .filter(_owning_cell("b", "d")))
     first = F.min(F.struct(F.col("d.catalog_rank").alias("r"), F.col("d.dataset_id").alias("i"),
                            F.col("d.short_name").alias("n")))
     picked = pairs.groupBy(F.col("b.site_id").alias("site_id")).agg(first.alias("_f"))

@@ -154,3 +154,12 @@ def test_band_dilate_layer_horizon_and_coverage_match_oracles(spark, sf_small):
                         ["site_id", "bin"])
     assert_frames_match(to_pandas(jobs.lidar_coverage_report(spark, sf_small)),
                         duck(lidar.LIDAR_COVERAGE_REPORT_SQL, sf_small), ["site_id"])
+
+
+def test_survey_pick_without_broadcast_matches(spark, sf_small):
+    from solarfleet.sources.tables import Tables
+    t = Tables(spark, sf_small)
+    boxes = lidar.site_search_boxes(t.sites)
+    small = {tuple(r) for r in lidar.pick_survey_dataset(boxes, t.lidar_datasets, 60).collect()}
+    large = {tuple(r) for r in lidar.pick_survey_dataset(boxes, t.lidar_datasets, None).collect()}
+    assert small == large and small
