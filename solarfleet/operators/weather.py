@@ -381,3 +381,41 @@ def weather_quality_report(weather_hourly: DataFrame, sites: DataFrame,
             .select("site_id", "rows_landed", "exact_repeats", "corrected_hours", "hours", "missing_hours",
                     "fill_values", "null_values", "late_rows",
                     F.coalesce(F.col("known_site"), F.lit(False)).alias("known_site")))
+
+
+def weather_coverage_by_year(weather_hourly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per known site and UTC year: hours present, hours missing and values cleaning has to fill.
+
+    Shows which years can enter a typical year: ``missing_hours`` against the calendar,
+    ``filled_irradiance`` measures set to 0 and the temperature and wind gaps that gap
+    filling interpolates.
+    """
+    cleaned = clean_sentinels(current_weather(weather_hourly)).join(sites.select("site_id"), "site_id", "left_semi")
+    year = F.year("ts")
+    hours_in_year = F.when(F.expr("(year(ts) % 4 = 0 AND year(ts) % 100 != 0) OR year(ts) % 400 = 0"), 8784) \
+        .otherwise(8760)
+    return (cleaned.groupBy("site_id", year.alias("year"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.max(hours_in_year).alias("_calendar"),
+                 F.sum("filled_irradiance").cast("bigint").alias("filled_irradiance"),
+                 F.sum(F.col("temp_air").isNull().cast("int")).cast("bigint").alias("temp_gaps"),
+                 F.sum(F.col("wind_speed").isNull().cast("int")).cast("bigint").alias("wind_gaps"))
+            .select("site_id", F.col("year").cast("int").alias("year"), F.col("hours").cast("bigint").alias("hours"),
+                    (F.col("_calendar") - F.col("hours")).cast("bigint").alias("missing_hours"),
+                    "filled_irradiance", "temp_gaps", "wind_gaps"))
+
+
+WEATHER_COVERAGE_BY_YEAR_SQL = f"""
+WITH c AS ({CLEAN_SENTINELS_SQL}), raw AS ({CURRENT_WEATHER_SQL}),
+k AS (
+  SELECT c.site_id, CAST(year(c.ts AT TIME ZONE 'UTC') AS INTEGER) AS year, c.filled_irradiance,
+         (nullif(raw.temp_air, -999.0) IS NULL)::INT AS tg, (nullif(raw.wind_speed, -999.0) IS NULL)::INT AS wg
+  FROM c JOIN raw ON c.site_id = raw.site_id AND c.ts = raw.ts
+  WHERE c.site_id IN (SELECT site_id FROM sites)
+)
+SELECT site_id, year, count(*) AS hours,
+       CAST(CASE WHEN (year % 4 = 0 AND year % 100 != 0) OR year % 400 = 0 THEN 8784 ELSE 8760 END - count(*)
+            AS BIGINT) AS missing_hours,
+       CAST(sum(filled_irradiance) AS BIGINT) AS filled_irradiance, CAST(sum(tg) AS BIGINT) AS temp_gaps,
+       CAST(sum(wg) AS BIGINT) AS wind_gaps
+FROM k GROUP BY site_id, year
+"""

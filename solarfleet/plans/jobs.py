@@ -494,3 +494,10 @@ def assess_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """One nested assessment record per array: inputs, metrics, profiles and the 8,760-hour series."""
     fleet = Fleet(spark, folder, END_YEAR, NUM_YEARS)
     return fleet.results().drop("requested_at")
+
+
+def weather_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and year: hours present and missing, and the values cleaning must fill."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    return weather.weather_coverage_by_year(t.weather_hourly, t.sites)

@@ -113,3 +113,10 @@ def test_typical_weather_matches_oracle(spark, odd_dir):
     got = to_pandas(jobs.build_typical_weather(spark, odd_dir))
     want = duck(weather.BUILD_TYPICAL_WEATHER_SQL, odd_dir)
     assert_frames_match(got, want, ["site_id", "ts"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_weather_coverage_by_year_matches_oracle(spark, odd_dir):
+    got = to_pandas(jobs.weather_coverage_by_year(spark, odd_dir))
+    want = duck(weather.WEATHER_COVERAGE_BY_YEAR_SQL, odd_dir)
+    assert_frames_match(got, want, ["site_id", "year"])
+    assert (got["hours"] + got["missing_hours"]).isin([8760, 8784]).all()
