@@ -118,7 +118,7 @@ WITH copies AS (
   GROUP BY w.site_id, w.ts
 ), per_hour AS (
   SELECT site_id, ts, sum(n) AS rows_landed, sum(n - 1) AS repeats, count(*) AS versions,
-         sum(CASE WHEN loaded_at > ts + INTERVAL 7 DAY THEN n ELSE 0 END) AS late
+         sum(CASE WHEN loaded_at > ts + INTERVAL 168 HOUR THEN n ELSE 0 END) AS late
   FROM copies GROUP BY site_id, ts
 ), per_site AS (
   SELECT h.site_id, sum(rows_landed) AS rows_landed, sum(repeats) AS exact_repeats,
