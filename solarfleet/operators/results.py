@@ -14,9 +14,6 @@ from solarfleet.operators.metrics import ANNUAL_SUMMARY_SQL
 from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL
 from solarfleet.operators.weather import BUILD_TYPICAL_WEATHER_SQL
 
-INPUT_COLUMNS = ["latitude", "longitude", "azimuth", "tilt", "width", "length", "area_m2", "panel_type",
-                 "stc_capacity_kw"]
-
 
 # DuckDB restatements over the landed tables, used as test oracles.
 ALIGN_GENERATION_WITH_WEATHER_SQL = f"""
