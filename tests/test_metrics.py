@@ -133,3 +133,40 @@ def test_exact_percentile_by_rank_selection(spark):
     out = {r.site_id: r.p for r in exact_percentile(df, ["site_id"], "z", 0.05, "p", in_memory_limit=10).collect()}
     assert abs(out[1] - float(np.percentile(values, 5))) < 1e-9
     assert out[2] == 5.0
+
+
+def _rank_ok(values, got, p, tol):
+    import numpy as np
+    s = np.sort(values)
+    target = p * (len(s) - 1)
+    lo, hi = np.searchsorted(s, got, "left"), np.searchsorted(s, got, "right") - 1
+    return min(abs(lo - target), abs(hi - target)) <= tol * len(s) or lo <= target <= hi
+
+
+def test_specific_yield_quantiles_within_rank_error(spark):
+    import numpy as np
+
+    from solarfleet.operators.portfolio import specific_yield_quantiles
+    rng = np.random.default_rng(3)
+    rows = [("A" if i % 3 else "B", float(v)) for i, v in enumerate(rng.gamma(5.0, 250.0, 3000))]
+    df = spark.createDataFrame(rows, "panel_type string, specific_yield double").repartition(6)
+    out = {r.panel_type: r for r in specific_yield_quantiles(df).collect()}
+    groups = {"A": [v for k, v in rows if k == "A"], "B": [v for k, v in rows if k == "B"],
+              "ALL": [v for _, v in rows]}
+    for name, values in groups.items():
+        assert out[name].n == len(values)
+        for p, col in [(0.1, "q10"), (0.5, "q50"), (0.9, "q90")]:
+            assert _rank_ok(np.array(values), out[name][col], p, 0.01)
+
+
+def test_approximate_ground_within_rank_error(spark):
+    import numpy as np
+
+    from solarfleet.operators.lidar import ground_level
+    rng = np.random.default_rng(11)
+    z = rng.normal(300.0, 3.0, 5000).round(2)
+    rows = [(1, float(v), float(d), 0.0) for v, d in zip(z, rng.uniform(0.0, 9.9, 5000))] + [(1, 250.0, 50.0, 0.0)]
+    df = spark.createDataFrame(rows, "site_id long, z double, distance double, azimuth double").repartition(4)
+    r = ground_level(df, approximate=True).first()
+    assert r.near_points == 5000
+    assert _rank_ok(z, r.ground_z, 0.05, 0.01)
