@@ -170,3 +170,20 @@ def test_approximate_ground_within_rank_error(spark):
     r = ground_level(df, approximate=True).first()
     assert r.near_points == 5000
     assert _rank_ok(z, r.ground_z, 0.05, 0.01)
+
+
+def test_metric_grid_csv_round_trip(spark, tmp_path):
+    long = spark.createDataFrame(
+        [("ghi", 7, dt.datetime(2023, 1, 1, h), float(h)) for h in range(24)]
+        + [("ac_kw", 9, dt.datetime(2023, 1, 1, 5), 1.5)],
+        "metric string, series_key long, ts timestamp, value double")
+    grids, dups = reshape.metric_grids(long)
+    assert dups.count() == 0
+    out = str(tmp_path / "grids")
+    reshape.write_metric_grids(grids, out)
+    folders = sorted(p.name for p in (tmp_path / "grids").iterdir() if p.name.startswith("metric="))
+    assert folders == ["metric=ac_kw", "metric=ghi"]
+    header = next(p for p in (tmp_path / "grids" / "metric=ghi").glob("*.csv")).read_text().splitlines()[0]
+    assert header == ",".join(["series_key", "date"] + [str(h) for h in range(24)])
+    back = spark.read.option("header", True).csv(out).filter("metric = 'ghi'").first()
+    assert back["23"] == "23.0" and back["date"] == "2023-01-01"
