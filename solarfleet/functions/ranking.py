@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarfleet.session import checkpoint_dir
+
 DEFAULT_SALT_BUCKETS = 64
 
 
@@ -47,6 +49,7 @@ def ordinal_within_group(df: DataFrame, group: list[str], order: list[str], out_
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     if checkpoint:
+        checkpoint_dir(df.sparkSession)
         ranked = ranked.checkpoint(eager=True)
     pieces = ranked.groupBy("_part", *group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
