@@ -88,10 +88,14 @@ def metric_grids(long: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_metric_grids(grids: DataFrame, path: str) -> None:
-    """CSV grids, one folder per metric, header ``series_key,date,0,...,23``."""
+    """CSV grids, one folder per metric, header ``series_key,date,0,...,23``.
+
+    Every task writes its own rows into the metric folders, sorted by series and date;
+    no task gathers a whole metric, which at fleet scale is every array's year.
+    """
     renamed = grids.select("metric", "series_key", F.date_format("date", "yyyy-MM-dd").alias("date"),
                            *[F.col(f"h{h}").alias(str(h)) for h in HOURS])
-    (renamed.repartition("metric").sortWithinPartitions("metric", "series_key", "date")
+    (renamed.sortWithinPartitions("metric", "series_key", "date")
      .write.partitionBy("metric").option("header", True).mode("errorifexists").csv(path))
 
 
