@@ -178,3 +178,16 @@ def test_history_views_match_oracles(spark):
     got["kw"] = got["kw"].map(list)
     want["kw"] = want["kw"].map(list)
     assert_frames_match(got, want, ["line_no", "day"])
+
+
+def test_one_bad_variable_does_not_reject_a_document(spark):
+    # Made-up payload bodies for the test: a non-object variable, a non-numeric value, an empty block.
+    bodies = [{"properties": {"parameter": {"T2M": 5, "ALLSKY_SFC_SW_DWN": {"2023010100": 1.0}}}},
+              {"properties": {"parameter": {"ALLSKY_SFC_SW_DWN": {"2023010100": "x", "2023010101": 2.0}}}},
+              {"properties": {"parameter": {}}}]
+    rows = [(i, 1, dt.datetime(2023, 1, 1), json.dumps(b)) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "payload_id long, site_id long, received_at timestamp, body string")
+    hours, rejects = payloads.parse_power_documents(df)
+    got = sorted((r.payload_id, r.ts.hour, r.ghi) for r in hours.collect())
+    assert got == [(0, 0, 1.0), (1, 0, None), (1, 1, 2.0)]
+    assert rejects.count() == 0
