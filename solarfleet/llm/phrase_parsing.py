@@ -9,9 +9,13 @@ distinct phrases with few distinct surroundings, so most of it is settled per ph
 * What follows a phrase is found once in the corpus: no string that starts in the phrase
   is repeated.
 * A phrase with everything that strings from it reach is found again: all are repeated.
-* Else, at the edges of repeated passages, the suffixes that start in the phrase are
-  sorted by the rest of the phrase, then by what follows, and compared with their
-  neighbours. One phrase stands for all that look alike.
+* Else, at the edges of repeated passages, the phrase is cut into cells of a few bytes, and
+  the same two questions are asked for each cell.
+* The suffixes that start in cells still open are sorted by the rest of the phrase, then
+  by what follows, and compared with their neighbours.
+
+Of phrases and cells that look alike in all that strings from them reach, one stands for
+all in the next step.
 
 Strings without a phrase end nearby, as in runs of one character, are always sorted. The
 orders are those of hashes, which keep equal suffixes together as the order of bytes does.
@@ -32,8 +36,10 @@ from solarfleet.llm.fingerprints import blocks, byte_sums, span_hashes, text_byt
 from solarfleet.llm.storage import written
 from solarfleet.llm.suffix_trees import list_values, repeated_leaves
 
-TRIGGER, PHRASE = 16, 64
-"""Bytes whose hash decides where phrases end, and the mean length of a phrase."""
+TRIGGER, PHRASE, CELL = 16, 64, 16
+"""Bytes whose hash decides where phrases end, the mean length of a phrase, and that of a cell."""
+
+_PLACE = "follows long, reach long, doc_id long, start int, stop int"
 
 
 class Parse:
@@ -73,15 +79,9 @@ def _phrases(texts: DataFrame, length: int) -> DataFrame:
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             parse = Parse(block.column("text"), length)
-            start = parse.offsets[parse.texts]
-            columns = [span_hashes(parse.sums, parse.ends, parse.ends + parse.follow).view(np.int64),
-                       span_hashes(parse.sums, parse.first, parse.last + length).view(np.int64)]
-            places = [(x - start).astype(np.int32) for x in (parse.first, parse.last)]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, columns), block.column("doc_id").take(pa.array(parse.texts)), *map(pa.array, places)],
-                ["follows", "reach", "doc_id", "start", "stop"])
+            yield _place_rows(block, parse, span_hashes(parse.sums, parse.ends, parse.ends + parse.follow), parse.first, parse.last)
 
-    return texts.mapInArrow(phrases, "follows long, reach long, doc_id long, start int, stop int")
+    return texts.mapInArrow(phrases, _PLACE)
 
 
 def _suffix_rows(block: pa.RecordBatch, parse: Parse, at: np.ndarray, border: np.ndarray) -> pa.RecordBatch:
@@ -103,21 +103,63 @@ def _loose_suffixes(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(suffixes, _SUFFIX)
 
 
+def _steps(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges from ``first`` to ``last``, and the range of each."""
+    sizes = last - first + 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(len(owner)), owner
+
+
+def _place_rows(block: pa.RecordBatch, parse: Parse, follows: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    text = np.searchsorted(parse.offsets, first, side="right") - 1
+    reach = span_hashes(parse.sums, first, last + parse.length)
+    places = [(x - parse.offsets[text]).astype(np.int32) for x in (first, last)]
+    return pa.RecordBatch.from_arrays([pa.array(follows.view(np.int64)), pa.array(reach.view(np.int64)), block.column("doc_id").take(pa.array(text)),
+                                       *map(pa.array, places)], ["follows", "reach", "doc_id", "start", "stop"])
+
+
+def _cells(marked: DataFrame, length: int) -> DataFrame:
+    """The cells of the phrases listed in ``edges`` by their last places, counted back from each phrase's end."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            parse = Parse(block.column("text"), length)
+            stop, text = list_values(block.column("edges"))
+            chosen = np.flatnonzero(np.isin(parse.last, stop + parse.offsets[text]))
+            ends, first, last = parse.ends[chosen], parse.first[chosen], parse.last[chosen]
+            number, owner = _steps((ends - last) // CELL, (ends - first) // CELL)
+            high = ends[owner] - number * CELL
+            low = high - CELL + 1
+            yield _place_rows(block, parse, span_hashes(parse.sums, high, low + length), np.maximum(low, first[owner]), np.minimum(high, last[owner]))
+
+    return marked.mapInArrow(cells, _PLACE)
+
+
 def _edge_suffixes(marked: DataFrame, length: int) -> DataFrame:
-    """The suffixes that start in the phrases listed in ``edges`` (places of their last starts)."""
+    """The suffixes that start in the cells listed in ``edges`` by their last places."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             parse = Parse(block.column("text"), length)
             stop, text = list_values(block.column("edges"))
-            chosen = np.flatnonzero(np.isin(parse.last, stop + parse.offsets[text]))
-            sizes = parse.last[chosen] - parse.first[chosen] + 1
-            step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield _suffix_rows(block, parse, np.repeat(parse.first[chosen], sizes) + step, np.repeat(parse.ends[chosen], sizes))
+            stop = stop + parse.offsets[text]
+            phrase = np.searchsorted(parse.last, stop)
+            low = parse.ends[phrase] - (parse.ends[phrase] - stop) // CELL * CELL - CELL + 1
+            at, owner = _steps(np.maximum(low, parse.first[phrase]), stop)
+            yield _suffix_rows(block, parse, at, parse.ends[phrase][owner])
 
     return marked.mapInArrow(suffixes, _SUFFIX)
 
 
+def _settle(places: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of places (phrases or cells) whose strings are all repeated, and the places still open, by document."""
+    alike = places.groupBy("follows", "reach").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "stop")).alias("one"))
+    various = alike.groupBy("follows").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    edges = alike.join(various, "follows").select("one.*").groupBy("doc_id").agg(F.collect_list("stop").alias("edges"))
+    whole = places.join(alike.where("copies > 1").select("follows", "reach"), ["follows", "reach"])
+    return whole.select("doc_id", "start", (F.col("stop") + length).alias("end")), edges
+
+
 def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept`` (binary) of every document, without repeated strings.
 
@@ -128,15 +170,12 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     phrases = _phrases(texts, length)
     shared = phrases.groupBy("follows").agg(F.count("*").alias("n")).where("n > 1").select("follows")
     phrases = written(phrases.join(shared, "follows"), "phrases")
-    alike = phrases.groupBy("follows", "reach").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "stop")).alias("one"))
-    various = alike.groupBy("follows").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    edges = alike.join(various, "follows").select("one.*").groupBy("doc_id").agg(F.collect_list("stop").alias("edges"))
-    whole = phrases.join(alike.where("copies > 1").select("follows", "reach"), ["follows", "reach"]).select(
-        "doc_id", "start", (F.col("stop") + length).alias("end"))
+    whole, edges = _settle(phrases, length)
+    more, edges = _settle(_cells(texts.join(edges, "doc_id"), length), length)
     suffixes = _edge_suffixes(texts.join(edges, "doc_id"), length).unionByName(_loose_suffixes(texts, length))
     ordered = suffixes.repartition("first", "rest").sortWithinPartitions("first", "rest")
     single = ordered.mapInArrow(repeated_leaves, "doc_id long, at int").select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
-    spans = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = whole.unionByName(more).unionByName(single).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
