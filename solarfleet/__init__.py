@@ -9,17 +9,7 @@ of landed Parquet tables.
 
 from __future__ import annotations
 
-import functools
-import hashlib
-import pathlib
+__version__ = "0.2.0"
 
-__version__ = "0.1.0"
-
-
-@functools.lru_cache(maxsize=1)
-def build_id() -> str:
-    """A fingerprint of this package's source, so stored job state never outlives the code that made it."""
-    digest = hashlib.sha1(__version__.encode())
-    for path in sorted(pathlib.Path(__file__).parent.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+STATE_VERSION = 2
+"""Part of the path of everything jobs store. Raise it only when stored data changes its meaning."""

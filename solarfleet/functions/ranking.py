@@ -59,36 +59,14 @@ def ordinal_within_group(df: DataFrame, group: list[str], order: list[str], out_
             .drop("_part", "_mid", "_first", "_before"))
 
 
-# Largest group whose values may be held in one task's memory by Spark's exact percentile.
-IN_MEMORY_GROUP_LIMIT = 1_000_000
-
-
 def exact_percentile(df: DataFrame, group: list[str], value: str, q: float, out_col: str = "percentile",
-                     count_col: str = "n", in_memory_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
+                     count_col: str = "n") -> DataFrame:
     """Exact ``q`` percentile of ``value`` per group, interpolating linearly between neighbours.
 
-    Group sizes are counted first. When every group is within ``in_memory_limit``
-    values, Spark's exact ``percentile`` aggregate is used, its per-group buffer bounded
-    by that checked count. Otherwise the position ``q (n - 1)`` is located with
-    skew-safe ordinals, so only the rows at the neighbouring ranks are gathered per
-    group and no task holds a whole group. NULL values are ignored; ``count_col`` is
-    the number of values.
+    Equal values are counted first, across tasks, so what comes together for a group is
+    each distinct value with its count. NULL values are ignored; ``count_col`` is the
+    number of values.
     """
-    vals = df.select(*group, value).filter(F.col(value).isNotNull())
-    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col))
-    largest = counts.agg(F.max(count_col)).first()[0] or 0
-    if largest <= in_memory_limit:
-        return vals.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col),
-                                        F.percentile(F.col(value), F.lit(q)).alias(out_col))
-    ranked = ordinal_within_group(vals.withColumn("_tb", F.monotonically_increasing_id()), group,
-                                  [value, "_tb"], "_pos")
-    pos = F.lit(q) * (F.col(count_col) - F.lit(1)).cast("double")
-    lo, hi = F.floor(pos) + F.lit(1), F.ceil(pos) + F.lit(1)
-    picked = (ranked.join(counts, group, "inner")
-              .withColumns({"_lo": lo, "_hi": hi, "_frac": pos - F.floor(pos)})
-              .filter((F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi"))))
-    agg = picked.groupBy(*group, count_col, "_frac").agg(
-        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col(value))).alias("_vhi"))
-    return agg.select(*group, count_col,
-                      (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias(out_col))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_times"))
+    return counts.groupBy(*group).agg(F.sum("_times").alias(count_col),
+                                      F.percentile(F.col(value), F.lit(q), F.col("_times")).alias(out_col))

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The catalog is broadcast to every task; beyond this many rows it is joined normally.
-MAX_BROADCAST_PANELS = 100_000
-
 LOAD_PANEL_CATALOG_SQL = "SELECT panel_type, efficiency, gamma_pdc, description FROM panels"
 
 ATTACH_PANEL_SPECS_SQL = """
@@ -28,37 +25,26 @@ class CatalogError(ValueError):
     """The panel catalog is missing or empty."""
 
 
-def load_panel_catalog(panels: DataFrame) -> tuple[DataFrame, int]:
-    """Validate the catalog: one row per exact ``panel_type``; empty is an error.
-
-    Returns the catalog and its row count. The count is the size bound that lets
-    lookups broadcast it.
-    """
+def load_panel_catalog(panels: DataFrame) -> DataFrame:
+    """The catalog, validated: one row per exact ``panel_type``; empty is an error."""
     catalog = panels.select("panel_type", "efficiency", "gamma_pdc", "description")
     stats = catalog.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("panel_type").alias("names")).first()
     if stats is None or stats["n"] == 0:
         raise CatalogError("the panel catalog is empty")
     if stats["names"] != stats["n"]:
         raise CatalogError("the panel catalog repeats a panel_type")
-    return catalog, int(stats["n"])
-
-
-def _panel_side(catalog: DataFrame, catalog_rows: int | None) -> DataFrame:
-    if catalog_rows is not None and catalog_rows <= MAX_BROADCAST_PANELS:
-        return F.broadcast(catalog)
     return catalog
 
 
-def attach_panel_specs(arrays: DataFrame, catalog: DataFrame,
-                       catalog_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+def attach_panel_specs(arrays: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exact, case- and space-sensitive panel lookup. Returns ``(matched, rejects)``.
 
     ``matched`` keeps every array column plus ``efficiency`` and ``gamma_pdc``;
     ``rejects`` lists ``array_id`` and the unknown ``panel_type``.
     """
-    specs = _panel_side(catalog.select("panel_type", "efficiency", "gamma_pdc"), catalog_rows)
+    specs = catalog.select("panel_type", "efficiency", "gamma_pdc")
     matched = arrays.join(specs, "panel_type", "inner")
-    rejects = (arrays.join(_panel_side(catalog.select("panel_type"), catalog_rows), "panel_type", "left_anti")
+    rejects = (arrays.join(catalog.select("panel_type"), "panel_type", "left_anti")
                .select("array_id", "panel_type"))
     return matched, rejects
 
@@ -72,24 +58,22 @@ def size_arrays(matched: DataFrame) -> DataFrame:
     }).withColumn("stc_capacity_kw", F.col("capacity_w") / F.lit(1000.0))
 
 
-def assessable_arrays(arrays: DataFrame, sites: DataFrame, catalog: DataFrame,
-                      catalog_rows: int | None = None) -> DataFrame:
+def assessable_arrays(arrays: DataFrame, sites: DataFrame, catalog: DataFrame) -> DataFrame:
     """Arrays whose site exists, whose panel matches exactly and whose dimensions are known, sized."""
-    matched, _ = attach_panel_specs(arrays, catalog, catalog_rows)
+    matched, _ = attach_panel_specs(arrays, catalog)
     known = (matched.join(sites.select("site_id"), "site_id", "left_semi")
              .filter(F.col("width").isNotNull() & F.col("length").isNotNull()))
     return size_arrays(known)
 
 
-def request_status(arrays: DataFrame, sites: DataFrame, catalog: DataFrame, weather_sites: DataFrame,
-                   catalog_rows: int | None = None) -> DataFrame:
+def request_status(arrays: DataFrame, sites: DataFrame, catalog: DataFrame, weather_sites: DataFrame) -> DataFrame:
     """First failing check per request, or NULL when it can be assessed.
 
     Order: unknown site, unknown panel, missing dimensions, incomplete weather.
     ``weather_sites`` lists the sites that have a typical year.
     """
     site_ok = sites.select("site_id").distinct().withColumn("_site_ok", F.lit(True))
-    panel_ok = _panel_side(catalog.select("panel_type").withColumn("_panel_ok", F.lit(True)), catalog_rows)
+    panel_ok = catalog.select("panel_type").withColumn("_panel_ok", F.lit(True))
     weather_ok = weather_sites.select("site_id").distinct().withColumn("_weather_ok", F.lit(True))
     checked = (arrays.join(site_ok, "site_id", "left").join(panel_ok, "panel_type", "left")
                .join(weather_ok, "site_id", "left"))

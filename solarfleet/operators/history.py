@@ -125,10 +125,12 @@ def combine_project_arrays(history: DataFrame, hours: int = COMBINED_HOURS) -> D
     cells = (history.select("project_id", F.posexplode("raw_hourly_kw").alias("pos", "kw"))
              .filter(F.col("pos") < hours)
              .groupBy("project_id", "pos").agg(F.sum(F.coalesce(F.col("kw"), F.lit(0.0))).alias("kw")))
-    gathered = cells.groupBy("project_id").agg(F.map_from_entries(F.collect_list(F.struct("pos", "kw"))).alias("_m"))
-    combined = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)),
-                           lambda p: F.coalesce(F.try_element_at(F.col("_m"), p), F.lit(0.0)))
-    out = runs.join(gathered, "project_id", "left").withColumn("combined_kw", combined)
+    absent = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda p: F.struct(p.alias("pos"), F.lit(0.0).alias("kw")))
+    calendar = runs.select("project_id", "runs", F.explode(absent).alias("_c")).select("project_id", "_c.*", "runs")
+    out = (cells.withColumn("runs", F.lit(0).cast("long")).unionByName(calendar)
+           .groupBy("project_id", "pos").agg(F.sum("kw").alias("kw"), F.max("runs").alias("runs"))
+           .groupBy("project_id").agg(F.max("runs").alias("runs"), F.sort_array(F.collect_list(F.struct("pos", "kw"))).alias("_cells"))
+           .withColumn("combined_kw", F.transform("_cells", lambda c: c["kw"])))
     return out.select("project_id", F.col("runs").cast("bigint").alias("runs"),
                       F.aggregate("combined_kw", F.lit(0.0), lambda a, x: a + x).alias("annual_output_kwh"),
                       F.array_max("combined_kw").alias("max_hour_output_kw"), "combined_kw")

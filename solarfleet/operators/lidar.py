@@ -21,8 +21,8 @@ MIN_OBSTACLE_DISTANCE_M = 1.0
 GROUND_PERCENTILE = 0.05
 # Side of the matching grid in degrees; a search box spans a few cells.
 CELL_DEG = 0.01
-# The survey catalog is broadcast below this many rows and joined normally above it.
-MAX_BROADCAST_DATASETS = 100_000
+# Surveys cover far more ground than a search box, so they are matched on wider cells.
+SURVEY_CELL_DEG = 1.0
 APPROX_ACCURACY = 10_000
 
 SITE_SEARCH_BOXES_SQL = """
@@ -127,44 +127,35 @@ def _overlaps(a: str, b: str) -> Column:
             & (F.col(f"{a}.min_lat") <= F.col(f"{b}.max_lat")) & (F.col(f"{a}.max_lat") >= F.col(f"{b}.min_lat")))
 
 
-def _cells(prefix: str = "") -> Column:
-    """Grid cells ``struct(cx, cy)`` covered by the box columns (with ``prefix``)."""
+def _cells(degrees: float = CELL_DEG) -> Column:
+    """Grid cells ``struct(cx, cy)`` covered by the box columns."""
     def cell(c):
-        return F.floor(F.col(prefix + c) / F.lit(CELL_DEG)).cast("long")
+        return F.floor(F.col(c) / F.lit(degrees)).cast("long")
     xs = F.sequence(cell("min_lon"), cell("max_lon"))
     ys = F.sequence(cell("min_lat"), cell("max_lat"))
     return F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(x.alias("cx"), y.alias("cy")))))
 
 
-def _owning_cell(a: str, b: str) -> Column:
+def _owning_cell(a: str, b: str, degrees: float = CELL_DEG) -> Column:
     """The pair is kept in the cell holding the south-west corner of the two boxes' overlap."""
     x = F.greatest(F.col(f"{a}.min_lon"), F.col(f"{b}.min_lon"))
     y = F.greatest(F.col(f"{a}.min_lat"), F.col(f"{b}.min_lat"))
-    return ((F.floor(x / F.lit(CELL_DEG)).cast("long") == F.col(f"{a}.cx"))
-            & (F.floor(y / F.lit(CELL_DEG)).cast("long") == F.col(f"{a}.cy")))
+    return ((F.floor(x / F.lit(degrees)).cast("long") == F.col(f"{a}.cx"))
+            & (F.floor(y / F.lit(degrees)).cast("long") == F.col(f"{a}.cy")))
 
 
-def check_catalog(datasets: DataFrame) -> int:
-    """Row count of the survey catalog, the bound that lets it be broadcast."""
-    return datasets.count()
-
-
-def pick_survey_dataset(boxes: DataFrame, datasets: DataFrame, dataset_rows: int | None = None) -> DataFrame:
+def pick_survey_dataset(boxes: DataFrame, datasets: DataFrame) -> DataFrame:
     """Per site, the first overlapping catalog entry by ``(catalog_rank, dataset_id)``.
 
     ``usable`` is false when that entry has no short name; later entries are not tried.
     """
     cat = datasets.select("dataset_id", "short_name", "catalog_rank", "min_lon", "min_lat", "max_lon", "max_lat")
-    if dataset_rows is not None and dataset_rows <= MAX_BROADCAST_DATASETS:
-        pairs = boxes.alias("b").join(F.broadcast(cat).alias("d"), _overlaps("b", "d"), "inner")
-    else:
-        # A catalog too large to broadcast is matched like tiles: equi-join on grid cells.
-        site_cells = boxes.withColumn("_c", F.explode(_cells())).select("*", "_c.cx", "_c.cy").drop("_c")
-        cat_cells = cat.withColumn("_c", F.explode(_cells())).select("*", "_c.cx", "_c.cy").drop("_c")
-        pairs = (site_cells.alias("b").join(
-            cat_cells.alias("d"),
-            (F.col("b.cx") == F.col("d.cx")) & (F.col("b.cy") == F.col("d.cy")) & _overlaps("b", "d"), "inner")
-            .filter(_owning_cell("b", "d")))
+    site_cells = boxes.withColumn("_c", F.explode(_cells(SURVEY_CELL_DEG))).select("*", "_c.cx", "_c.cy").drop("_c")
+    cat_cells = cat.withColumn("_c", F.explode(_cells(SURVEY_CELL_DEG))).select("*", "_c.cx", "_c.cy").drop("_c")
+    pairs = (site_cells.alias("b").join(
+        cat_cells.alias("d"),
+        (F.col("b.cx") == F.col("d.cx")) & (F.col("b.cy") == F.col("d.cy")) & _overlaps("b", "d"), "inner")
+        .filter(_owning_cell("b", "d", SURVEY_CELL_DEG)))
     first = F.min(F.struct(F.col("d.catalog_rank").alias("r"), F.col("d.dataset_id").alias("i"),
                            F.col("d.short_name").alias("n")))
     picked = pairs.groupBy(F.col("b.site_id").alias("site_id")).agg(first.alias("_f"))
@@ -220,8 +211,8 @@ def locate_points(cropped: DataFrame, sites: DataFrame) -> DataFrame:
 def ground_level(located: DataFrame, approximate: bool = False) -> DataFrame:
     """Ground height per site: 5th percentile of heights within 10 m, else the lowest height.
 
-    The exact percentile interpolates between neighbouring ranks, found by a
-    range-partitioned ordinal, so a very dense survey is never gathered into one task.
+    The exact percentile interpolates between neighbouring ranks; equal heights are
+    counted before they come together, so a very dense survey costs its distinct heights.
     The approximate form keeps a bounded sketch per site instead (rank error at most
     1 / 10,000 of the near points).
     """

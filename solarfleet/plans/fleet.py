@@ -42,16 +42,8 @@ class Fleet:
         self.t = Tables(spark, folder)
 
     @cached_property
-    def catalog_and_rows(self) -> tuple[DataFrame, int]:
-        return arr.load_panel_catalog(self.t.panels)
-
-    @property
     def catalog(self) -> DataFrame:
-        return self.catalog_and_rows[0]
-
-    @property
-    def catalog_rows(self) -> int:
-        return self.catalog_and_rows[1]
+        return arr.load_panel_catalog(self.t.panels)
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -60,7 +52,7 @@ class Fleet:
     @cached_property
     def arrays(self) -> DataFrame:
         """Assessable arrays, sized."""
-        return arr.assessable_arrays(self.t.pv_arrays, self.sites, self.catalog, self.catalog_rows)
+        return arr.assessable_arrays(self.t.pv_arrays, self.sites, self.catalog)
 
     @cached_property
     def typical_and_rejects(self) -> tuple[DataFrame, DataFrame]:
@@ -118,8 +110,7 @@ class Fleet:
 
     def checked_requests(self) -> DataFrame:
         """Every landed request with the message of its first failing check (NULL when assessable)."""
-        return arr.request_status(self.t.pv_arrays, self.sites, self.catalog, self.weather_sites(),
-                                  self.catalog_rows)
+        return arr.request_status(self.t.pv_arrays, self.sites, self.catalog, self.weather_sites())
 
     def status(self, annual: DataFrame | None = None) -> DataFrame:
         return results.assessment_status(self.checked_requests(), annual if annual is not None else self.annual())

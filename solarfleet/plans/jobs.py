@@ -84,14 +84,14 @@ def weather_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_panel_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The validated panel catalog; an empty or absent catalog fails the job."""
-    catalog, _ = arr.load_panel_catalog(Tables(spark, folder).panels)
+    catalog = arr.load_panel_catalog(Tables(spark, folder).panels)
     return catalog
 
 
 def attach_panel_specs(spark: SparkSession, folder: str) -> DataFrame:
     """Arrays with their panel's efficiency and temperature coefficient; unknown names written as rejects."""
     fleet = Fleet(spark, folder)
-    matched, rejects = arr.attach_panel_specs(fleet.t.pv_arrays, fleet.catalog, fleet.catalog_rows)
+    matched, rejects = arr.attach_panel_specs(fleet.t.pv_arrays, fleet.catalog)
     write_table(spark, rejects, "panel_rejects")
     return matched.select("array_id", "site_id", "panel_type", "efficiency", "gamma_pdc")
 
@@ -451,8 +451,7 @@ def upsert_weather(spark: SparkSession, folder: str) -> DataFrame:
 def save_assessment_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Append every new assessment to the run history under its assigned id; safe to rerun after a stop."""
     fleet = Fleet(spark, folder, END_YEAR, NUM_YEARS)
-    return assessment.save_assessment_runs(fleet, assessment.history_path_for(spark, folder),
-                                           f"assess-{assessment.stable_key(folder, END_YEAR)}")
+    return assessment.save_assessment_runs(fleet, assessment.history_path_for(spark, folder))
 
 
 def resume_fleet_assessment(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,13 +29,9 @@ class Skyline:
     def boxes(self) -> DataFrame:
         return lidar.site_search_boxes(self.sites)
 
-    @cached_property
-    def dataset_rows(self) -> int:
-        return lidar.check_catalog(self.t.lidar_datasets)
-
     @cached_property
     def picks(self) -> DataFrame:
-        return lidar.pick_survey_dataset(self.boxes, self.t.lidar_datasets, self.dataset_rows)
+        return lidar.pick_survey_dataset(self.boxes, self.t.lidar_datasets)
 
     @cached_property
     def tiles_seen(self) -> DataFrame:

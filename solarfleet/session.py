@@ -56,7 +56,9 @@ def work_dir(spark: SparkSession) -> str:
     explicit = spark.conf.get(WORK_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    folder = f"{_configured_checkpoint_base(spark).rstrip('/')}/solarfleet-tables"
+    # A folder set in code is known only with the context's own subfolder.
+    base = _configured_checkpoint_base(spark) or spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
+    folder = f"{base.rstrip('/')}/solarfleet-tables"
     spark.conf.set(WORK_DIR_CONF, folder)
     return folder
 

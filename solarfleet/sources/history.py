@@ -50,26 +50,11 @@ class RunHistory:
         self.spark = spark
         self.table = BatchTable(spark, path)
 
-    def lines(self, exclude_batch: str | None = None) -> DataFrame:
-        """All committed lines ``(line_no, line, batch)``, optionally without one batch."""
+    def lines(self) -> DataFrame:
+        """All committed lines ``(line_no, line, batch)``."""
         df = self.table.read()
-        if df is None:
-            return self.spark.createDataFrame([], HISTORY_TABLE)
-        df = df.select("line_no", "line", "batch")
-        if exclude_batch is not None:
-            df = df.filter(F.col("batch") != F.lit(exclude_batch))
-        return df
-
-    def batch_lines(self, batch: str) -> DataFrame:
-        return self.lines().filter(F.col("batch") == F.lit(batch))
-
-    def is_committed(self, batch: str) -> bool:
-        return self.table.is_committed(batch)
+        return self.spark.createDataFrame([], HISTORY_TABLE) if df is None else df.select("line_no", "line", "batch")
 
     def write_batch(self, lines: DataFrame, batch: str) -> bool:
         """Commit ``(line_no, line)`` rows as ``batch`` unless it is already committed."""
         return self.table.write_once(lines.select("line_no", "line"), batch)
-
-    def seed(self, run_log: DataFrame, batch: str = "landed") -> None:
-        """Start the history from landed lines, once."""
-        self.write_batch(run_log, batch)

@@ -44,10 +44,14 @@ class KeyedDeltaTable:
                 .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
 
-def landed_stream(spark: SparkSession, folder: str, table: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Landed Parquet files of one table, read in landing order with a declared schema."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+def landed_stream(spark: SparkSession, folder: str, table: str, schema, files_per_trigger: int = 1_000) -> DataFrame:
+    """One landed table, a single Parquet file or a folder of them, read as a stream with a declared schema.
+
+    Old files come first; ``files_per_trigger`` bounds the files of a micro-batch. The path
+    is a pattern that matches this table alone: Spark streams a single file only so.
+    """
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{folder.rstrip('/')}/{table}[.]parquet"))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -113,18 +117,11 @@ def hourly_power_rows(current: DataFrame, sites: DataFrame, arrays: DataFrame) -
 
 def stream_array_daily_energy(spark: SparkSession, folder: str, sites: DataFrame, arrays: DataFrame,
                               table_path: str, checkpoint: str) -> DataFrame:
-    """Daily kWh per array on real weather, recomputed for every hour a landed row changes."""
-    table = KeyedDeltaTable(spark, table_path, ["array_id", "ts"])
-    current = current_weather(landed_stream(spark, folder, "weather_hourly", WEATHER_HOURLY))
-
-    def commit(rows: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its instants and its rows), so it is written to the
-        # checkpoint folder once and both reads use that copy.
-        table.write_batch(hourly_power_rows(rows.checkpoint(eager=True), sites, arrays), batch_id)
+    """Daily kWh per array on real weather as it stands after all landed input.
 
-    query = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(commit).trigger(availableNow=True).start())
-    _run(query)
-    hours = table.current(["array_id", "ts", "ac_kw"])
-    return (hours.groupBy("array_id", F.to_date("ts").alias("date"))
+    The stream keeps the current weather; arrays join it when the totals are built, so
+    requests that arrive later get their days as well.
+    """
+    current = stream_weather_landing(spark, folder, table_path, checkpoint)
+    return (hourly_power_rows(current, sites, arrays).groupBy("array_id", F.to_date("ts").alias("date"))
             .agg(F.sum("ac_kw").alias("kwh"), F.count(F.lit(1)).cast("int").alias("hours")))

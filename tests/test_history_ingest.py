@@ -118,9 +118,10 @@ def test_saving_runs_twice_appends_once(spark, sf_small):
     from solarfleet.plans import assessment
     hist = history_src.RunHistory(spark, assessment.history_path_for(spark, sf_small)).lines()
     records = history_src.read_run_history(hist)
-    landed = jobs.read_run_history(spark, sf_small).count()
-    assert records.count() == landed + len(first)
-    assert records.filter(F.col("n_hourly") == 8760).count() >= len(first)
+    assert records.count() == len(first)
+    assert records.filter(F.col("n_hourly") == 8760).count() == len(first)
+    landed = {r.run_id for r in jobs.read_run_history(spark, sf_small).select("run_id").collect()}
+    assert not landed & {run_id for _, run_id in first}
 
 
 def test_resume_after_partial_commit(spark, sf_small):
@@ -165,6 +166,27 @@ def test_daily_energy_stream_equals_batch(spark, sf_small):
         assert got[k][1] == n and got[k][0] == pytest.approx(kwh, rel=1e-9, abs=1e-9)
 
 
+def test_reruns_take_in_what_landed_since(spark, sf_small, tmp_path):
+    folder = str(tmp_path)
+    tables = {name: spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("sites", "panels", "run_log", "weather_hourly", "pv_arrays")}
+    moved = {"site_id": F.col("site_id") + 1_000_000}
+    tables["sites"] = tables["sites"].unionByName(tables["sites"].withColumns(moved))
+    for name in ("sites", "panels", "run_log"):
+        tables[name].write.parquet(f"{folder}/{name}.parquet")
+    seen = []
+    for columns, again in (({}, {}), (moved, {"array_id": F.col("array_id") + 1_000_000})):  # then the same once more, at other sites
+        tables["weather_hourly"].withColumns(columns).repartition(3).write.mode("append").parquet(f"{folder}/weather_hourly.parquet")
+        tables["pv_arrays"].withColumns(columns | again).write.mode("append").parquet(f"{folder}/pv_arrays.parquet")
+        want = sorted(r.array_id for r in jobs.annual_summary(spark, folder).select("array_id").collect())
+        seen.append(len(want))
+        for job in (jobs.save_assessment_runs, jobs.resume_fleet_assessment):
+            assert sorted(r.array_id for r in job(spark, folder).select("array_id").collect()) == want
+        daily = jobs.stream_array_daily_energy(spark, folder).select("array_id").distinct()
+        assert sorted(r.array_id for r in daily.collect()) == want
+    assert seen[0] > 0 and seen[1] == 2 * seen[0]
+    assert jobs.stream_weather_landing(spark, folder).count() == jobs.current_weather(spark, folder).count()
+
+
 def test_history_views_match_oracles(spark):
     from conftest import DATA_ROOT
     folder = f"{DATA_ROOT}/sf0.1"

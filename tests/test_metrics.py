@@ -124,13 +124,13 @@ def test_exact_percentile_matches_numpy(spark):
         assert abs(out[k][0] - float(np.percentile(vs, 5))) < 1e-9
 
 
-def test_exact_percentile_by_rank_selection(spark):
+def test_exact_percentile_of_unsorted_partitions(spark):
     import numpy as np
 
     from solarfleet.functions.ranking import exact_percentile
     values = np.arange(0, 301, dtype=float)[::-1]
     df = spark.createDataFrame([(1, float(v)) for v in values] + [(2, 5.0)], "site_id long, z double").repartition(4)
-    out = {r.site_id: r.p for r in exact_percentile(df, ["site_id"], "z", 0.05, "p", in_memory_limit=10).collect()}
+    out = {r.site_id: r.p for r in exact_percentile(df, ["site_id"], "z", 0.05, "p").collect()}
     assert abs(out[1] - float(np.percentile(values, 5))) < 1e-9
     assert out[2] == 5.0
 

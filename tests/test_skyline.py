@@ -52,8 +52,7 @@ def test_crop_points_equals_brute_force(spark, sf_small):
 def test_tile_and_point_joins_are_equi_joins(spark, sf_small):
     plan = jobs.crop_points(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
-    # The only nested-loop join is the survey pick against the small, size-checked catalog.
-    assert plan.count("BroadcastNestedLoopJoin") == 1
+    assert "BroadcastNestedLoopJoin" not in plan
 
 
 def _located(spark, rows):
@@ -156,10 +155,9 @@ def test_band_dilate_layer_horizon_and_coverage_match_oracles(spark, sf_small):
                         duck(lidar.LIDAR_COVERAGE_REPORT_SQL, sf_small), ["site_id"])
 
 
-def test_survey_pick_without_broadcast_matches(spark, sf_small):
-    from solarfleet.sources.tables import Tables
-    t = Tables(spark, sf_small)
-    boxes = lidar.site_search_boxes(t.sites)
-    small = {tuple(r) for r in lidar.pick_survey_dataset(boxes, t.lidar_datasets, 60).collect()}
-    large = {tuple(r) for r in lidar.pick_survey_dataset(boxes, t.lidar_datasets, None).collect()}
-    assert small == large and small
+def test_a_survey_over_many_cells_is_picked_once(spark):
+    boxes = spark.createDataFrame([(1, 9.99, 49.99, 10.01, 50.01), (2, 30.0, 10.0, 30.02, 10.02)],
+                                  "site_id long, min_lon double, min_lat double, max_lon double, max_lat double")
+    surveys = spark.createDataFrame([(7, "wide", 2, -5.0, 40.0, 25.0, 60.0), (8, None, 1, 10.005, 50.005, 10.5, 50.5)],
+                                    "dataset_id long, short_name string, catalog_rank int, min_lon double, min_lat double, max_lon double, max_lat double")
+    assert [tuple(r) for r in lidar.pick_survey_dataset(boxes, surveys).collect()] == [(1, 8, None, False)]

@@ -13,8 +13,8 @@ def test_panel_catalog_from_a_json_object(spark, tmp_path):
                " Mono A": {"efficiency": 0.1, "gamma_pdc": -0.002, "description": "b"}}
     path = tmp_path / "panels.json"
     path.write_text(json.dumps(catalog, indent=2))
-    df, rows = arr.load_panel_catalog(read_panel_catalog_json(spark, str(path)))
-    assert rows == 2
+    df = arr.load_panel_catalog(read_panel_catalog_json(spark, str(path)))
+    assert df.count() == 2
     assert {r.panel_type: r.efficiency for r in df.collect()} == {"Mono A": 0.2, " Mono A": 0.1}
 
 
