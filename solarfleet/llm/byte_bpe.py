@@ -46,13 +46,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class PairMap:
     """Joined id by pair of ids, as a hash table without collisions in two arrays.
 
-    A pair's number modulo ``len(shifts)`` gives a shift; its number modulo ``spread``,
-    plus that shift, the slot. A slot holds the pair and the joined id in one number.
+    A pair's number modulo ``len(shifts)`` gives a shift; its number modulo ``size``, plus
+    that shift, the slot. A slot holds the pair and the joined id in one number.
     """
 
     shifts: np.ndarray
     slots: np.ndarray
-    spread: int
+    size: int
 
     @classmethod
     def of(cls, ranks: dict[bytes, int]) -> PairMap:
@@ -60,24 +60,23 @@ class PairMap:
                  for cut in range(1, len(piece)) if piece[:cut] in ranks and piece[cut:] in ranks}
         pairs = np.fromiter(found, dtype=np.int64, count=len(found))
         joined = np.fromiter(found.values(), dtype=np.int64, count=len(found))
-        groups, size, spread = len(pairs) // 2 + 1 | 1, len(pairs) * 2 + 11 | 1, len(pairs) * 2 + 1_000_003
-        while True:
-            group, home = pairs % groups, pairs % spread
-            if len(np.unique(group * spread + home % size)) == len(pairs):
-                break
-            spread += 2
+        groups, size = len(pairs) // 2 + 1 | 1, len(pairs) * 2 + 11 | 1
+        while len(np.unique(pairs % groups * size + pairs % size)) < len(pairs):
+            size += 2
+        group, home = pairs % groups, pairs % size
         order = np.argsort(group, kind="stable")
         parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []
-        table, taken = cls(np.zeros(groups, dtype=np.int64), np.full(size, -1), spread), bytearray(size)
+        shifts, taken = np.zeros(groups, dtype=np.int64), {}
         for part in sorted(parts, key=len, reverse=True):
             homes, shift = home[part].tolist(), 0
-            while any(taken[(h + shift) % size] for h in homes):
+            while any(h + shift in taken for h in homes):
                 shift += 1
-            table.shifts[group[part[0]]] = shift
-            for h, n in zip(homes, part.tolist()):
-                taken[(h + shift) % size] = 1
-                table.slots[(h + shift) % size] = pairs[n] * _SHIFT + joined[n]
-        return table
+            shifts[group[part[0]]] = shift
+            taken.update((h + shift, n) for h, n in zip(homes, part.tolist()))
+        slots = np.full(size + int(shifts.max(initial=0)), -1)
+        for slot, n in taken.items():
+            slots[slot] = pairs[n] * _SHIFT + joined[n]
+        return cls(shifts, slots, size)
 
 
 def _literal(values: np.ndarray) -> Column:
@@ -103,18 +102,19 @@ class BytePairCodec:
 
         def lookup(shifts: Column, slots: Column) -> Callable[[Column, Column], Column]:
             def joined(left: Column, right: Column) -> Column:
-                pair = left * _SHIFT + right
-                slot = (pair % table.spread + F.get(shifts, (pair % len(table.shifts)).cast("int"))) % len(table.slots)
-                return _let(F.get(slots, slot.cast("int")), lambda found: F.when(F.shiftright(found, 20) == pair, found % _SHIFT))
+                pair = F.shiftleft(left, 20).bitwiseOR(right)
+                slot = pair % table.size + F.get(shifts, (pair % len(table.shifts)).cast("int"))
+                return _let(F.get(slots, slot.cast("int")), lambda found: F.when(F.shiftright(found, 20) == pair, found.bitwiseAND(_SHIFT - 1)))
 
             return joined
 
         return _let(_literal(table.shifts), lambda shifts: _let(_literal(table.slots), lambda slots: body(lookup(shifts, slots))))
 
-    def encode_word(self, letters: Column, joined: Callable[[Column, Column], Column]) -> Column:
-        """Ids of a word given as the array of its bytes' ids: join the pair of lowest rank until none is left.
+    def encode_word(self, word: Column, joined: Callable[[Column, Column], Column]) -> Column:
+        """Ids of a word: join the pair of lowest rank until none is left.
 
-        Beside each id stands the id that joins it with the next one, null where none does.
+        ``word`` holds the array of its bytes' ids, and beside each id, in ``ranks``, the id
+        that joins it with the next one, null where none does.
         """
         no_ranks = F.expr("CAST(array() AS array<bigint>)")
 
@@ -130,17 +130,18 @@ class BytePairCodec:
             lowest = F.array_position(ranks, F.array_min(ranks)).cast("int")
             return F.when(F.array_min(ranks).isNull(), state).otherwise(_let(lowest, at))
 
-        ranks = F.zip_with(letters, F.slice(letters, 2, _MOST), joined)
-        return F.aggregate(letters, F.struct(letters.alias("ids"), ranks.alias("ranks")), join, lambda state: state["ids"])
-
+        return F.aggregate(word["ids"], word, join, lambda state: state["ids"])
 
     def words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block of texts, its distinct words as arrays of ids, and its rows with the numbers of their words.
+        """For each block of texts, its distinct words as ``encode_word`` takes them, and its rows with the numbers of their words.
 
         A word that is a piece itself has one id already; of others each byte has one.
         """
         ranks, split = self.ranks, regex.compile(self.pattern)
         single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
+        byte = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        byte[single] = np.arange(256)
+        pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
         for block in blocks(batches, block_bytes=BLOCK_BYTES):
             numbers: dict[str, int] = {}
             found, sizes = [], []
@@ -149,21 +150,30 @@ class BytePairCodec:
                 found += [numbers.setdefault(word, len(numbers)) for word in split.findall(text or "")]
                 sizes.append(len(found) - before)
             pieces = [word.encode() for word in numbers]
-            letters = [[ranks[piece]] if piece in ranks else single[np.frombuffer(piece, dtype=np.uint8)] for piece in pieces]
+            sizes_of = np.array([1 if piece in ranks else len(piece) for piece in pieces], dtype=np.int64)
+            ids = np.concatenate([np.zeros(0, dtype=np.int64), *([ranks[piece]] if piece in ranks else single[np.frombuffer(piece, dtype=np.uint8)] for piece in pieces)])
+            joined = np.full(len(ids), -1)
+            if len(ids):
+                inside = np.ones(len(ids), dtype=bool)
+                inside[np.cumsum(sizes_of) - 1] = False
+                at = np.flatnonzero(inside)
+                joined[at] = pairs[byte[ids[at]], byte[ids[at + 1]]]
             offsets = lambda counts: pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            words = pa.ListArray.from_arrays(offsets([*map(len, letters)]), pa.array(np.concatenate(letters) if letters else [], pa.int64()))
+            words = pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets(sizes_of), pa.array(ids.astype(np.int64))),
+                                                pa.ListArray.from_arrays(offsets(sizes_of), pa.array(joined, mask=joined < 0))], ["ids", "ranks"])
             rows = pa.StructArray.from_arrays(
                 [*block.columns, pa.ListArray.from_arrays(offsets(sizes), pa.array(found, pa.int32()))], [*block.schema.names, "words"])
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(offsets([len(words)]), words), pa.ListArray.from_arrays(offsets([len(rows)]), rows)], ["letters", "rows"])
+                [pa.ListArray.from_arrays(offsets([len(words)]), words), pa.ListArray.from_arrays(offsets([len(rows)]), rows)], ["distinct", "rows"])
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``ids``, the array of token ids of ``text``; other columns stay as they are."""
         documents = documents.select(*[name for name in documents.columns if name not in ("ids", "words")])
         row = StructType([*documents.schema, StructField("words", ArrayType(IntegerType()))])
+        word = StructType([StructField("ids", ArrayType(LongType())), StructField("ranks", ArrayType(LongType()))])
         parts = documents.mapInArrow(self.words, StructType([
-            StructField("letters", ArrayType(ArrayType(LongType()))), StructField("rows", ArrayType(row))]))
-        encoded = self.with_tables(lambda joined: F.transform("letters", lambda word: self.encode_word(word, joined)))
+            StructField("distinct", ArrayType(word)), StructField("rows", ArrayType(row))]))
+        encoded = self.with_tables(lambda joined: F.transform("distinct", lambda word: self.encode_word(word, joined)))
         texts = _let(encoded, lambda ids: F.transform("rows", lambda row: F.struct(
             *[row[name].alias(name) for name in documents.columns],
             F.flatten(F.transform(row["words"], lambda word: F.get(ids, word))).alias("ids"))))

@@ -152,36 +152,42 @@ def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _kernel(words: list[np.ndarray], landmarks: list[np.ndarray]) -> np.ndarray:
-    """Kernel values of words (rows) against landmarks (columns)."""
+    """Kernel values of words (rows) against landmarks (columns), a few landmarks at a time to bound memory."""
     flat = lambda part: (np.concatenate(part), np.cumsum([0, *map(len, part)])[:-1], np.cumsum([*map(len, part)]))
-    padded, begin = _padded(*flat(landmarks))
-    owner = np.repeat(np.arange(len(landmarks)), np.diff(np.append(begin, len(padded) - REACH)))
-    found = [(weight, triple) for weight, triple in _triples(padded)]
-    known = np.unique(np.concatenate([triple for _, triple in found]))
-    table = np.zeros((len(known), len(landmarks)), dtype=np.float32)
-    for weight, triple in found:
-        np.add.at(table, (np.searchsorted(known, triple), owner), weight)
-    table /= _lengths(np.array([*map(len, landmarks)]))
-    table[known == 0] = 0
-    place = np.full(1 << 18, np.searchsorted(known, 0), dtype=np.int64)
-    place[known] = np.arange(len(known))
-    out = []
-    for n in range(0, len(words), 500):
-        part = words[n:n + 500]
-        padded, begin = _padded(*flat(part))
-        sums = sum(weight * table[place[triple]] for weight, triple in _triples(padded))
-        out.append(np.add.reduceat(sums, begin, axis=0) / _lengths(np.array([*map(len, part)]))[:, None])
-    return np.concatenate(out).astype(np.float64)
+    out = np.empty((len(words), len(landmarks)), dtype=np.float32)
+    for left in range(0, len(landmarks), 125):
+        some = landmarks[left:left + 125]
+        padded, begin = _padded(*flat(some))
+        owner = np.repeat(np.arange(len(some)), np.diff(np.append(begin, len(padded) - REACH)))
+        found = [*_triples(padded)]
+        known = np.unique(np.concatenate([triple for _, triple in found]))
+        table = np.zeros((len(known), len(some)), dtype=np.float32)
+        for weight, triple in found:
+            np.add.at(table, (np.searchsorted(known, triple), owner), weight)
+        table /= _lengths(np.array([*map(len, some)]))
+        table[known == 0] = 0
+        place = np.full(1 << 18, np.searchsorted(known, 0), dtype=np.int64)
+        place[known] = np.arange(len(known))
+        for n in range(0, len(words), 1_000):
+            part = words[n:n + 1_000]
+            padded, begin = _padded(*flat(part))
+            sums = np.zeros((len(padded) - REACH, len(some)), dtype=np.float32)
+            for weight, triple in _triples(padded):
+                sums += np.float32(weight) * table[place[triple]]
+            out[n:n + 1_000, left:left + 125] = np.add.reduceat(sums, begin, axis=0) / _lengths(np.array([*map(len, part)]))[:, None]
+    return out
 
 
 def _fit_words(examples: pd.DataFrame, toxic: int, clean: int) -> Model:
     """A machine on words: ``toxic_texts`` and ``clean_texts`` say how many texts of each kind hold a word."""
     words = [np.frombuffer(word, dtype=np.uint8).astype(np.int64) for word in examples["word"]]
     landmarks = words[:LANDMARKS // 2] + words[-(LANDMARKS // 2):] if len(words) > LANDMARKS else words
-    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks))
-    kept = values > 1e-6 * values.max()
+    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(np.float64))
+    kept = values > 1e-5 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.column_stack([_kernel(words, landmarks) @ root, np.ones(len(words))])
+    features = np.ones((len(words), root.shape[1] + 1), dtype=np.float32)
+    for n in range(0, len(words), 4_000):
+        features[n:n + 4_000, :-1] = _kernel(words[n:n + 4_000], landmarks) @ root.astype(np.float32)
     for_toxic = examples["toxic_texts"].to_numpy() / toxic
     for_clean = CLEAN_WEIGHT * examples["clean_texts"].to_numpy() / clean
     frequent = (for_toxic + for_clean) ** DAMPING  # else a few very common words would decide alone
@@ -191,7 +197,11 @@ def _fit_words(examples: pd.DataFrame, toxic: int, clean: int) -> Model:
     for _ in range(30):
         scores = features @ machine
         up, down = for_toxic * (scores < 1), for_clean * (scores > -1)
-        new = np.linalg.solve((features * (up + down)[:, None]).T @ features + ridge, features.T @ (up - down))
+        square, counted = ridge.copy(), np.flatnonzero(up + down)
+        for part in np.array_split(counted, len(counted) // 2_000 + 1):
+            rows = features[part].astype(np.float64)
+            square += (rows * (up + down)[part, None]).T @ rows
+        new = np.linalg.solve(square, (up - down).astype(np.float32) @ features)
         if np.abs(new - machine).max() < 1e-6:
             break
         machine = new
