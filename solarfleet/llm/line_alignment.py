@@ -1,11 +1,13 @@
 """Removal of lines that a document shares, in order, with an earlier one.
 
-Documents that overlap are found through the lines they share. Each line names one
-earlier partner only, the first document that holds it, so a line in very many documents
-costs no more than a row for each. The two documents' shared lines are aligned by patience
-diff: lines that are rare in both (found once in each) anchor the alignment, and the gaps
-between anchors are aligned in the same way. Runs of aligned lines that follow each other
-in both documents are common blocks, and blocks long enough go from the later document.
+Documents that overlap are found through the blocks they share: the shortest runs of
+lines that are long enough to go. Each block names one partner, the first document that
+holds it, so a block in very many documents costs no more than a row for each, and none
+is missed. The two documents' shared lines are aligned by patience diff: lines that are
+rare in both (found once in each) anchor the alignment, and the gaps between anchors are
+aligned in the same way. Runs of aligned lines that follow each other in both documents
+are common blocks, and blocks long enough go from the later document. An alignment keeps
+one order, so blocks that stand in another order are then looked up by their hashes.
 
 Earlier means a smaller doc_id. Blank lines are neither compared nor removed. A null text
 stays null, a text without shared lines as it is; a text of which all lines go is empty.
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from solarfleet.llm.fingerprints import Words, blocks, text_bytes
+from solarfleet.llm.fingerprints import Words, blocks, running_sums, span_hashes, text_bytes
 
 LEAST_BYTES = 100
 """Bytes of text that a common block holds at least."""
@@ -47,6 +49,35 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(lines, "line long, doc_id long, number int, size int")
 
 
+def least_blocks(lines: np.ndarray, sizes: np.ndarray, runs: np.ndarray, least_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first place and end of the shortest blocks of ``least_bytes`` that start or end at each line.
+
+    ``runs`` numbers the runs of lines that a block can't leave. Every line of a longer
+    block lies in one of these, and equal longer blocks consist of equal ones.
+    """
+    least_bytes = max(least_bytes, 1)
+    here, total = np.arange(len(lines)), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    starts = np.concatenate([here, np.searchsorted(total, total[1:] - least_bytes, "right") - 1])
+    ends = np.concatenate([np.searchsorted(total, total[:-1] + least_bytes), here + 1])
+    inside = np.flatnonzero((starts >= 0) & (ends <= len(lines)))
+    inside = inside[runs[starts[inside]] == runs[ends[inside] - 1]]
+    starts, ends = np.divmod(np.unique(starts[inside] * (len(lines) + 1) + ends[inside]), len(lines) + 1)
+    return span_hashes(running_sums(lines), starts, ends), starts, ends
+
+
+def _blocks(documents: DataFrame, least_bytes: int) -> DataFrame:
+    """A row for each of the ``least_blocks`` of a document: hash and document."""
+
+    def found_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            data, offsets = text_bytes(block.column("text"))
+            found = Words(data, offsets, _LINE_END)
+            hashes, starts, _ = least_blocks(found.hashes(data), found.ends - found.starts, found.texts, least_bytes)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), block.column("doc_id").take(pa.array(found.texts[starts]))], ["block", "doc_id"])
+
+    return documents.select("doc_id", "text").mapInArrow(found_blocks, "block long, doc_id long")
+
+
 def _longest_rising(values: list[int]) -> list[int]:
     """Places of a longest rising subsequence."""
     tails, places, before = [], [], []
@@ -85,8 +116,16 @@ def patience_pairs(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _numbered_blocks(lines: list[dict], least_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``least_blocks`` of some of a document's lines; a missing number ends a run."""
+    line, number, size = (np.array([x[name] for x in lines], dtype=np.int64) for name in ("line", "number", "size"))
+    return least_blocks(line.view(np.uint64), size, number - np.arange(len(lines)), least_bytes)
+
+
 def common_lines(early: list[dict], late: list[dict], least_bytes: int) -> list[int]:
     """Numbers of the later document's lines that lie in a common block of ``least_bytes`` or more."""
+    held, wanted = {x["line"] for x in early}, {x["line"] for x in late}
+    early, late = [x for x in early if x["line"] in wanted], [x for x in late if x["line"] in held]
     out, block, size, last = [], [], 0, (-2, -2)
     for a, b in [*patience_pairs([x["line"] for x in early], [x["line"] for x in late]), (None, None)]:
         here = (early[a]["number"], late[b]["number"]) if a is not None else (-9, -9)
@@ -97,7 +136,11 @@ def common_lines(early: list[dict], late: list[dict], least_bytes: int) -> list[
             block.append(here[1])
             size += late[b]["size"]
         last = here
-    return out
+    if len(out) < len(late):
+        (known, _, _), (hashes, starts, ends) = (_numbered_blocks(x, least_bytes) for x in (early, late))
+        same = np.isin(hashes, known)
+        out += [late[n]["number"] for start, end in zip(starts[same], ends[same]) for n in range(start, end)]
+    return sorted(set(out))
 
 
 def shared_blocks(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -105,7 +148,9 @@ def shared_blocks(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataF
     lines = _lines(documents)
     holders = lines.groupBy("line").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
     shared = lines.join(holders.select("line", "holder"), "line")
-    pairs = shared.where("doc_id > holder").select("holder", "doc_id").distinct()
+    found = _blocks(documents, least_bytes)
+    firsts = found.groupBy("block").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
+    pairs = found.join(firsts.select("block", "holder"), "block").where("doc_id > holder").select("holder", "doc_id").distinct()
     outlines = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("number", "line", "size"))).alias("lines"))
     both = (pairs.join(outlines, "doc_id").withColumnRenamed("lines", "late")
             .join(outlines.select(F.col("doc_id").alias("holder"), F.col("lines").alias("early")), "holder").select("doc_id", "early", "late"))

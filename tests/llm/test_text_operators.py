@@ -87,6 +87,21 @@ def test_shared_lines_go_from_the_later_document(spark):
     assert got == {1: (rows[0][1], 3, 0), 2: (own, 3, 2), 3: (f"{own} more", 2, 1), 4: (rows[3][1], 2, 0), 5: (None, 0, 0), 6: ("", 0, 0)}
 
 
+def test_every_block_of_an_earlier_document_goes(spark):
+    """Few lines in many orders: first holders differ from line to line, and blocks change places."""
+    chance = random.Random(8)
+    lines = [sentence(chance, words) for words in (1, 2, 4, 5, 8, 9, 12, 30, 30, 40)]
+    texts = [[chance.choice(lines) if chance.random() < 0.8 else sentence(chance, 6) for _ in range(chance.randint(1, 14))] for _ in range(60)]
+    rows = [(n, "\n".join(own), 0, 0) for n, own in enumerate(texts)]
+    got = {r.doc_id: r.removed for r in line_alignment.shared_blocks(spark.createDataFrame(rows, DOCUMENT).repartition(3)).collect()}
+    seen = set()
+    for number, own in enumerate(texts):
+        spans = [(a, b) for a in range(len(own)) for b in range(a + 1, len(own) + 1) if sum(map(len, own[a:b])) >= 100]
+        gone = {n for a, b in spans if tuple(own[a:b]) in seen for n in range(a, b)}
+        assert got.get(number, []) == sorted(gone)
+        seen |= {tuple(own[a:b]) for a, b in spans}
+
+
 def test_patience_diff_anchors_on_rare_lines():
     assert line_alignment.patience_pairs([1, 9, 2, 9, 3], [9, 1, 2, 9, 9, 3]) == [(0, 1), (2, 2), (3, 4), (4, 5)]
     assert line_alignment.patience_pairs([], [1]) == []
