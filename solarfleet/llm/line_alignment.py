@@ -5,9 +5,10 @@ lines that are long enough to go. Each block names one partner, the first docume
 holds it, so a block in very many documents costs no more than a row for each, and none
 is missed. The two documents' shared lines are aligned by patience diff: lines that are
 rare in both (found once in each) anchor the alignment, and the gaps between anchors are
-aligned in the same way. Runs of aligned lines that follow each other in both documents
-are common blocks, and blocks long enough go from the later document. An alignment keeps
-one order, so blocks that stand in another order are then looked up by their hashes.
+aligned in the same way; a gap without anchors is aligned by a longest common subsequence.
+Runs of aligned lines that follow each other in both documents are common blocks, and
+blocks long enough go from the later document. An alignment keeps one order, so blocks
+that stand in another order are then looked up by their hashes.
 
 Earlier means a smaller doc_id. Blank lines are neither compared nor removed. A null text
 stays null, a text without shared lines as it is; a text of which all lines go is empty.
@@ -92,6 +93,39 @@ def _longest_rising(values: list[int]) -> list[int]:
     return out[::-1]
 
 
+def _common_lengths(left: list[int], right: list[int]) -> np.ndarray:
+    """Length of a longest common subsequence of ``left`` and the first n items of ``right``, for each n.
+
+    A row of the usual table is one integer: bit n is 0 where item n makes the length grow.
+    """
+    places: dict[int, int] = {}
+    for n, item in enumerate(right):
+        places[item] = places.get(item, 0) | 1 << n
+    every = row = (1 << len(right)) - 1
+    for item in left:
+        same = row & places.get(item, 0)
+        row = (row + same | row - same) & every
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(right) // 8 + 1, "little"), dtype=np.uint8), bitorder="little")
+    return np.concatenate([[0], np.cumsum(1 - bits[:len(right)].astype(np.int64))])
+
+
+def longest_common(left: list[int], right: list[int]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence, found by halving ``left`` so that memory stays linear."""
+    pairs, waiting = [], [(0, len(left), 0, len(right))]
+    while waiting:
+        a, b, c, d = waiting.pop()
+        if a == b or c == d:
+            continue
+        if b - a == 1:
+            pairs += [(a, right.index(left[a], c, d))] if left[a] in right[c:d] else []
+            continue
+        half = (a + b) // 2
+        lengths = _common_lengths(left[a:half], right[c:d]) + _common_lengths(left[half:b][::-1], right[c:d][::-1])[::-1]
+        cut = c + int(np.argmax(lengths))
+        waiting += [(a, half, c, cut), (half, b, cut, d)]
+    return sorted(pairs)
+
+
 def patience_pairs(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     """Places of equal items that patience diff aligns, in order."""
     pairs, waiting = [], [(0, len(left), 0, len(right))]
@@ -113,6 +147,8 @@ def patience_pairs(left: list[int], right: list[int]) -> list[tuple[int, int]]:
             pairs += anchors
             for (x, y), (z, w) in zip([(a - 1, c - 1), *anchors], [*anchors, (b, d)]):
                 waiting.append((x + 1, z, y + 1, w))
+        else:
+            pairs += [(a + x, c + y) for x, y in longest_common(left[a:b], right[c:d])]
     return sorted(pairs)
 
 

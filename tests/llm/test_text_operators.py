@@ -107,6 +107,20 @@ def test_patience_diff_anchors_on_rare_lines():
     assert line_alignment.patience_pairs([], [1]) == []
 
 
+def test_gaps_without_rare_lines_are_aligned():
+    assert line_alignment.patience_pairs([1, 5, 2, 5, 3], [7, 5, 8]) in ([(1, 1)], [(3, 1)])
+    chance = random.Random(9)
+    for _ in range(200):
+        left, right = ([chance.randrange(4) for _ in range(chance.randrange(20))] for _ in range(2))
+        lengths = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for a, x in enumerate(left):
+            for b, y in enumerate(right):
+                lengths[a + 1][b + 1] = lengths[a][b] + 1 if x == y else max(lengths[a][b + 1], lengths[a + 1][b])
+        pairs = line_alignment.longest_common(left, right)
+        assert len(pairs) == lengths[-1][-1] and all(left[a] == right[b] for a, b in pairs)
+        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+
+
 def test_leaks_are_found_and_verified(spark):
     chance = random.Random(2)
     items = [(n, f"{sentence(chance, 25)}? {sentence(chance, 8)}.") for n in range(30)] + [(30, None), (31, ""), (32, f"{sentence(chance, 150)}.")]
