@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample of vectors and sent to every task. Each v
 the table goes down to one leaf. A query walks the tree best bin first: a priority queue
 holds the centres seen so far, and the most promising one is opened next. How many leaves
 a query opens is not guessed: queries whose true neighbours were found by a full scan
-show how many leaves the wanted recall takes, up to all of them.
+show how many leaves the wanted recall takes, up to all of them. Where these hold too few
+vectors for a full answer, the query goes on opening leaves.
 
 Rows take no part when their vector is null, zero, holds a null or non-finite component,
 or has another length than most vectors. A query with fewer candidates gets all of them.
@@ -64,14 +65,18 @@ class Tree:
                 open_nodes += [n for n in below if len(self.children[n])]
         return at
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves that best-bin-first traversal opens for a query."""
+    def visits(self, query: np.ndarray, count: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``count`` leaves that best-bin-first traversal opens for a query.
+
+        With ``sizes``, the vectors in each node's leaf, it goes on until the leaves hold ``least`` of them.
+        """
         nearness = self.centres @ query
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or held < least):
             _, node = heapq.heappop(queue)
             if not len(self.children[node]):
                 found.append(node)
+                held += least if sizes is None else int(sizes[node])
             for below in self.children[node]:
                 heapq.heappush(queue, (-nearness[below], int(below)))
         return found
@@ -175,11 +180,14 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: flo
         return pd.Series(tree.leaf_of(_matrix(vectors)))
 
     vectors = written(usable.withColumn("leaf", leaf_of("vector")), "vectors")
-    most = leaves_needed(tree, vectors, k, recall)
+    count = leaves_needed(tree, vectors, k, recall)
+    sizes = np.zeros(len(tree.children), dtype=np.int64)
+    for row in vectors.groupBy("leaf").agg(F.count("*").alias("size")).collect():  # the bounded sample bounds the leaves
+        sizes[row["leaf"]] = row["size"]
 
     @F.pandas_udf("array<long>")
     def visits(queries: pd.Series) -> pd.Series:
-        return pd.Series([tree.visits(q, most) for q in _matrix(queries)])
+        return pd.Series([tree.visits(q, count, sizes, k + 1) for q in _matrix(queries)])
 
     parts = vectors.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
     parts = F.broadcast(parts)  # a row for each leaf; the bounded sample bounds the leaves

@@ -185,6 +185,16 @@ def test_neighbours_are_the_nearest(spark):
     assert hits >= 0.9 * 600 and {r.query_id for r in found} == set(range(0, 600, 20))
 
 
+def test_isolated_vectors_get_all_their_neighbours(spark):
+    """Most vectors are copies, whose neighbours all lie in one leaf; the others point away from them."""
+    isolated = np.random.default_rng(11).normal(size=(80, 8)).round(3)
+    isolated[:, :3] = -1
+    vectors = np.concatenate([np.repeat(np.eye(3, 8) * 4, 1000, axis=0), isolated])
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in vector_tree.nearest_neighbours(table, "vec_id >= 3000").collect())
+    assert found == {n: 20 for n in range(3000, 3080)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts: the toxic ones hold one of a few made-up insults, some with inserted characters."""
     chance, rows, labels = random.Random(6), [], []
