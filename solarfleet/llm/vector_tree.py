@@ -35,6 +35,9 @@ CALIBRATION_QUERIES = 128
 BLOCK_ROWS = 4_096
 """Vectors of one leaf that a task compares at once; larger leaves are split."""
 
+QUERY_ROWS = 4_096
+"""Queries that a task compares with them; more queries of one leaf are split."""
+
 BRANCHES, LEAF_SAMPLE, TARGET_RECALL = 12, 60, 0.96
 
 HIT = "query_id long, vec_id long, score double"
@@ -167,6 +170,22 @@ def leaves_needed(tree: Tree, vectors: DataFrame, k: int, recall: float = TARGET
     return int(opened[int(np.ceil(recall * len(opened))) - 1])
 
 
+def dealt(queries: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``part`` and ``share``: a leaf's vectors in parts, its queries in shares.
+
+    Each query meets each vector of its leaf in one group of leaf, part and share, and no
+    group grows with the table.
+    """
+    parts = vectors.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    shares = queries.groupBy("leaf").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("shares"))
+    split = F.broadcast(parts.join(shares, "leaf"))  # a row for each leaf; the bounded sample bounds the leaves
+    part, share = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("parts", "shares"))
+    return (queries.join(split, "leaf").withColumn("share", F.pmod(F.xxhash64("query_id", F.lit(3)), "shares"))
+            .select("query_id", "query", "leaf", "share", part.alias("part")),
+            vectors.join(split, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(2)), "parts"))
+            .select("vec_id", "vector", "leaf", "part", share.alias("share")))
+
+
 def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: float = TARGET_RECALL) -> DataFrame:
     """For each row that ``is_query`` (SQL) picks, its k nearest other rows: query_id, rank, vec_id, score."""
     usable = usable_vectors(table)
@@ -189,11 +208,8 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: flo
     def visits(queries: pd.Series) -> pd.Series:
         return pd.Series([tree.visits(q, count, sizes, k + 1) for q in _matrix(queries)])
 
-    parts = vectors.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    parts = F.broadcast(parts)  # a row for each leaf; the bounded sample bounds the leaves
-    queries = (vectors.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode(visits("vector")).alias("leaf"))
-               .join(parts, "leaf").select("query_id", "query", "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
-    members = vectors.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(2)), "parts"))
+    opened = written(vectors.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), visits("vector").alias("leaves")), "queries")
+    queries, members = dealt(opened.select("query_id", "query", F.explode("leaves").alias("leaf")), vectors)
 
     def compare(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or there.empty:
@@ -203,5 +219,5 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: flo
         return pd.concat(_nearest(part["query_id"].to_numpy(), _matrix(part["query"]), ids, rows, k)
                          for part in (asked.iloc[n:n + step] for n in range(0, len(asked), step)))
 
-    hits = queries.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part")).applyInPandas(compare, HIT)
+    hits = queries.groupBy("leaf", "part", "share").cogroup(members.groupBy("leaf", "part", "share")).applyInPandas(compare, HIT)
     return _top(hits, k).select("query_id", "rank", "vec_id", "score")

@@ -195,6 +195,18 @@ def test_isolated_vectors_get_all_their_neighbours(spark):
     assert found == {n: 20 for n in range(3000, 3080)}
 
 
+def test_queries_and_vectors_of_a_leaf_are_split(spark, monkeypatch):
+    monkeypatch.setattr(vector_tree, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_tree, "QUERY_ROWS", 50)
+    vectors = spark.range(400).selectExpr("id AS vec_id", "array(1D) AS vector", "id % 2 AS leaf")
+    queries = spark.range(300).selectExpr("id AS query_id", "array(1D) AS query", "0L AS leaf")
+    asked, members = vector_tree.dealt(queries, vectors)
+    group = ["leaf", "part", "share"]
+    assert max(r["count"] for r in asked.groupBy(group).count().collect()) < 100
+    pairs = asked.join(members, group).select("query_id", "vec_id")
+    assert pairs.count() == pairs.distinct().count() == 300 * 200
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts: the toxic ones hold one of a few made-up insults, some with inserted characters."""
     chance, rows, labels = random.Random(6), [], []
