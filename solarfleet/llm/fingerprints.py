@@ -113,3 +113,16 @@ class Words:
 
     def hashes(self, data: np.ndarray) -> np.ndarray:
         return span_hashes(byte_sums(data), self.starts, self.ends)
+
+    def joined(self, data: np.ndarray, stay: np.ndarray) -> list[bytes]:
+        """Each text's words that ``stay`` marks, joined by one space."""
+        kept = np.flatnonzero(stay)
+        lengths = self.ends[kept] - self.starts[kept]
+        begin = np.cumsum(lengths + 1) - lengths - 1
+        out = np.full(int((lengths + 1).sum()), 0x20, dtype=np.uint8)
+        shift = np.repeat(self.starts[kept] - begin, lengths)
+        to = np.arange(len(shift)) + np.repeat(np.arange(len(kept)), lengths)
+        out[to] = data[to + shift]
+        cuts = np.append(begin, len(out))[np.searchsorted(kept, self.first)].tolist()
+        whole = out.tobytes()
+        return [whole[start:max(start, end - 1)] for start, end in zip(cuts, cuts[1:])]

@@ -37,10 +37,15 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, sorted within each, and where each text's begin (and end)."""
     data, offsets = text_bytes(texts)
-    data = _LOWER[data]
+    data = lower_case(data)
     found = Words(data, offsets)
     sums = running_sums(found.hashes(data))
     counts = np.where(found.counts > 0, np.maximum(found.counts - words + 1, 1), 0)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarfleet.llm import decontamination, jaccard_join, line_alignment, phrase_parsing, suffix_trees, toxicity, vector_tree
+from solarfleet.llm import decontamination, jaccard_join, line_alignment, phrase_parsing, simhash, suffix_trees, toxicity, vector_tree
 from solarfleet.llm.byte_bpe import BytePairCodec, read_ranks, token_digests
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -47,6 +47,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.similar_documents(_table(spark, folder, "documents"), words=3, percent=90)
 
 
+def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near ones that it belongs to."""
+    return simhash.near_documents(_table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty nearest neighbours of every twentieth vector."""
     return vector_tree.nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
