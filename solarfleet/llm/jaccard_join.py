@@ -1,14 +1,20 @@
 """Documents whose sets of word shingles overlap almost wholly, and the groups they form.
 
-A grouped prefix join: texts with the same shingles are one row from the start. Each
-set's rarest shingles are its prefix, and two sets can only be similar enough when their
-prefixes meet. Sets that meet, over any number of steps, are a candidate group. Within
-a group the sets themselves are compared, exactly. A large group is split into blocks,
-and every pair of blocks is a task of its own, so no task and no row grows with a group;
-a task returns only as many links as it takes to connect what is connected.
+A grouped prefix join. Each set's rarest shingles are its prefix, and two sets can only be
+similar enough when their prefixes meet. Sets with the same prefix and size are one group,
+which stands for its members while groups are looked up by the shingles of their prefixes;
+most shingles belong to one group only and end there. Where groups meet, their members are
+compared by size and by a small sketch that can rule a pair out but never wrongly. What is
+left hangs together in clusters, and within a cluster the sets themselves are compared.
+
+Meetings and clusters of any size are split into blocks, and each pair of blocks is handled
+by itself, so no task grows with a group. A task returns only as many links as it takes to
+connect what is connected.
 
 Null texts and texts without words have no shingles and are linked with nothing. Texts
-with fewer words than a shingle have their whole sequence as the only one.
+with fewer words than a shingle have their whole sequence as the only one. Rows that repeat
+a doc_id are one document: what one of them is linked with, all are. Rows with a null doc_id
+get their number of shingles and the component of equal sets, and link nothing themselves.
 """
 
 from __future__ import annotations
@@ -24,11 +30,20 @@ from pyspark.sql import functions as F
 
 from solarfleet.llm.components import connected_components
 from solarfleet.llm.fingerprints import Words, blocks, mix, running_sums, span_hashes, text_bytes
+from solarfleet.llm.forest import Forest, pairs_between
+from solarfleet.llm.grouping import group_starts, whole_groups
+from solarfleet.llm.hot_keys import with_facts
 from solarfleet.llm.storage import written
 
 COUNTERS = 1 << 20
 """Counters for how many documents hold a shingle; their number is fixed, so they fit every task."""
 
+SKETCH = 128
+"""Bytes of a set's sketch: how many of its shingles fall on each of as many places, modulo 256."""
+
+BLOCK_SETS = 4_096
+"""Sets in a block of a large meeting."""
+
 _SLICES = 16
 BLOCK_SHINGLES = 250_000
 """Shingles in a block of a large group; a pair of blocks is compared in one task."""
@@ -84,7 +99,7 @@ def shingle_counts(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def set_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit ``digest`` of the set and ``prefix``, its rarest shingles."""
+    """doc_id, n_shingles, a 128-bit ``digest`` of the set, its ``sketch`` and ``prefix``, its rarest shingles."""
     counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(documents, words))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,33 +110,98 @@ def set_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
             order = np.lexsort((hashes, counts.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], owner))
             length = np.where(sizes > 0, sizes + (-percent * sizes // 100) + 1, 0)
             kept = np.arange(len(owner)) - np.repeat(first[:-1], sizes) < np.repeat(length, sizes)
-            sums = [np.concatenate([[0], np.cumsum(x)]).astype(np.uint64) for x in (hashes, mix(hashes + np.uint64(1)))]
+            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (hashes, mix(hashes + np.uint64(1)))]
             digest = np.stack([x[first[1:]] - x[first[:-1]] for x in sums], axis=1)
+            sketch = np.bincount(owner * SKETCH + (hashes >> np.uint64(57)).astype(np.int64), minlength=len(sizes) * SKETCH).astype(np.uint8).reshape(-1, SKETCH)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([x.tobytes() for x in digest], pa.binary()),
+                 pa.array([x.tobytes() for x in sketch], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(hashes[order][kept].view(np.int64)))],
-                ["doc_id", "n_shingles", "digest", "prefix"])
+                ["doc_id", "n_shingles", "digest", "sketch", "prefix"])
+
+    return documents.select("doc_id", "text").mapInArrow(prefixes, "doc_id long, n_shingles long, digest binary, sketch binary, prefix array<bigint>")
+
 
-    return documents.select("doc_id", "text").mapInArrow(prefixes, "doc_id long, n_shingles long, digest binary, prefix array<bigint>")
+def _meetings(groups: DataFrame) -> DataFrame:
+    """(meeting, group) of groups whose prefixes share a shingle; the same groups meet once, however many they share."""
 
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["shingle"]):
+            starts = group_starts(table, ["shingle"])
+            ids = table.column("group").to_numpy()
+            sizes = np.diff(np.append(starts, len(ids)))
+            name = np.repeat(np.add.reduceat(mix(ids.view(np.uint64)), starts), sizes).view(np.int64)
+            met = np.repeat(sizes > 1, sizes)
+            rows = np.unique(np.stack([name[met], ids[met]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1])], ["meeting", "group"])
 
-def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """id and component of sets whose prefixes meet, directly or over others of like size.
+    entries = groups.select(F.explode("prefix").alias("shingle"), "group")
+    met = entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(shared, "meeting long, group long").distinct()
+    return met.unionByName(groups.where("members > 1").select(F.col("group").alias("meeting"), "group"))
 
-    Two similar sets differ in size by the threshold at most, so both fall into the same
-    size class or into neighbouring ones; each set stands in its own and the next.
+
+def _in_blocks(rows: DataFrame, key: str, size: DataFrame) -> DataFrame:
+    """Each row once for every pair of blocks (first, second) that its own block belongs to.
+
+    ``size`` has the number of ``blocks`` of each key.
     """
-    size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / percent) + 1e-9)
-    entries = (sets.select("id", F.explode("prefix").alias("shingle"), size_class.alias("own"))
-               .select("id", "shingle", F.explode(F.array("own", F.col("own") + 1)).alias("class")))
-    firsts = entries.groupBy("shingle", "class").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-    links = entries.join(firsts, ["shingle", "class"]).select(F.col("id").alias("a"), "b").where("a <> b").distinct()
-    return connected_components(links)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (rows.join(size, key).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).withColumn("other", other)
+            .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")).drop("blocks", "other"))
+
+
+def _possible_pairs(sizes: np.ndarray, sketches: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of rows can be similar: similar sets differ in few shingles, and in no more on any place of their sketches."""
+    away = sketches[a] - sketches[b]
+    differ = np.minimum(away, -away).sum(axis=-1, dtype=np.int64)
+    differ = np.maximum(differ, np.abs(sizes[a] - sizes[b]))
+    return (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+
+
+def _clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """id and component of sets that may be similar to others of their cluster, by sizes and sketches."""
+    keyed = sets.withColumn("group", F.xxhash64("prefix", "n_shingles"))
+    members = written(keyed.select(F.col("group").alias("key"), "id", "n_shingles", "sketch"), "group_members")
+    groups = written(keyed.groupBy("group").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members")), "prefix_groups")
+    meetings = written(_meetings(groups), "meetings")
+    there = meetings.join(members, F.col("group") == F.col("key")).select("meeting", "id", "n_shingles", "sketch")
+    sizes = meetings.join(groups.select("group", "members"), "group").groupBy("meeting").agg(F.ceil(F.sum("members") / BLOCK_SETS).alias("blocks"))
+    keys = ["meeting", "first", "second"]
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, keys, 20_000):
+            starts = group_starts(table, keys)
+            counts = np.diff(np.append(starts, table.num_rows))
+            ids, row = np.unique(table.column("id").to_numpy(), return_inverse=True)
+            held = table.column("n_shingles").to_numpy()
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+            forest = Forest(len(ids))
+            few = counts <= 32
+            for part in np.array_split(np.flatnonzero(few), 1 + int((counts[few] ** 2).sum()) // 200_000):
+                a, b = pairs_between(starts[part], starts[part], counts[part], counts[part])
+                a, b = a[a < b], b[a < b]
+                possible = _possible_pairs(held, sketches, a, b, percent)
+                forest.link(row[a[possible]], row[b[possible]])
+            for start, count in zip(starts[~few], counts[~few]):
+                rows = np.arange(start, start + count)
+                for one in rows:
+                    apart = rows[forest.root[row[rows]] != forest.root[row[one]]]
+                    if not len(apart):
+                        if (forest.root[row[rows]] == forest.root[row[one]]).all():
+                            break
+                        continue
+                    near = apart[_possible_pairs(held, sketches, apart, np.full(len(apart), one), percent)]
+                    forest.link(row[near], np.full(len(near), row[one]))
+            linked = np.flatnonzero(forest.root != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[forest.root[linked]])], ["a", "b"])
+
+    found = _in_blocks(there, "meeting", sizes).select(*keys, "id", "n_shingles", "sketch")
+    return connected_components(found.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long"))
 
 
 def _links_between(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of two blocks, as few as it takes."""
-    rows = pd.concat([left, right]).drop_duplicates("id") if left is not right else left
+    rows = pd.concat([left, right]) if left is not right else left
     ids = rows["id"].to_numpy()
     sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"]]
     sizes = np.array([*map(len, sets)])
@@ -150,25 +230,20 @@ def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFra
     more; ``component_id`` is the smallest doc_id reachable over links.
     """
     prefixes = written(set_prefixes(documents, words, percent), "shingle_prefixes")
-    same = prefixes.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
+    same = prefixes.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
     sets = prefixes.join(same.select("id"), F.col("doc_id") == F.col("id"), "left_semi").where("n_shingles > 0").withColumnRenamed("doc_id", "id")
-    groups = _candidate_groups(sets.select("id", "n_shingles", "prefix"), percent)
-    members = written(groups.join(sets.select("id", "n_shingles"), "id"), "candidate_groups")
-    split = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(split, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    clusters = _clusters(sets.select("id", "n_shingles", "sketch", "prefix"), percent)
+    members = written(clusters.join(sets.select("id", "n_shingles"), "id"), "clusters")
+    blocks_of = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             hashes, first = shingle_sets(block.column("text"), words)
-            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in ("id", "component", "blocks", "block")),
-                                              pa.array([hashes[s:e].tobytes() for s, e in zip(first, first[1:])], pa.binary())],
-                                             ["id", "component", "blocks", "block", "shingles"])
+            yield pa.RecordBatch.from_arrays([block.column("id"), block.column("component"), pa.array([hashes[s:e].tobytes() for s, e in zip(first, first[1:])], pa.binary())],
+                                             ["id", "component", "shingles"])
 
-    texts = placed.join(documents.select(F.col("doc_id").alias("id"), "text"), "id").select("id", "component", "blocks", "block", "text")
-    texts = texts.mapInArrow(shingles, "id long, component long, blocks long, block long, shingles binary")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = (texts.withColumn("other", other).withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-             .select("id", "component", "block", "first", "second", "shingles"))
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(members.select("id", "component").distinct(), "id")
+    pairs = _in_blocks(texts.select("id", "component", "text").mapInArrow(shingles, "id long, component long, shingles binary"), "component", blocks_of)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         first, second = rows["first"].iloc[0], rows["second"].iloc[0]
@@ -178,6 +253,6 @@ def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFra
 
     links = pairs.groupBy("component", "first", "second").applyInPandas(compare, "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "linked")
-    classes = same.join(found, F.col("id") == F.col("linked"), "left").select("digest", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    return prefixes.select("doc_id", "digest", "n_shingles").join(classes, ["digest", "n_shingles"], "left").select(
+    classes = written(same.join(found, F.col("id") == F.col("linked"), "left").select("digest", F.coalesce("component", "id").alias("component_id"), "n"), "set_classes")
+    return with_facts(prefixes.select("doc_id", "digest", "n_shingles"), classes, "digest", "n").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from solarfleet.llm.components import connected_components
 from solarfleet.llm.fingerprints import Words, blocks, text_bytes
+from solarfleet.llm.forest import Forest, pairs_between
+from solarfleet.llm.grouping import group_starts, whole_groups
 from solarfleet.llm.hot_keys import with_facts
 from solarfleet.llm.jaccard_join import lower_case
 from solarfleet.llm.storage import written
@@ -78,30 +80,6 @@ def with_fingerprints(documents: DataFrame, words: int = 3) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, fingerprint long")
 
 
-class Forest:
-    """Which of ``size`` rows are connected; the smallest row of each tree stands for it."""
-
-    def __init__(self, size: int):
-        self.root = np.arange(size)
-
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            a, b = self.root[a], self.root[b]
-            apart = a != b
-            a, b = a[apart], b[apart]
-            np.minimum.at(self.root, np.maximum(a, b), np.minimum(a, b))
-            while (self.root[self.root] != self.root).any():
-                self.root = self.root[self.root]
-
-
-def _pairs_within(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every row of node a with every row of node b, for small nodes given by first row and size."""
-    count = sizes_a * sizes_b
-    node = np.repeat(np.arange(len(a)), count)
-    n = np.arange(len(node)) - np.repeat(np.cumsum(count) - count, count)
-    return a[node] + n // sizes_b[node], b[node] + n % sizes_b[node]
-
-
 def near_in_trie(prints: np.ndarray, open_bits: int, near: int = NEAR, small: int = 16) -> np.ndarray:
     """For sorted 64-bit fingerprints, the first row that each is connected with.
 
@@ -129,7 +107,7 @@ def near_in_trie(prints: np.ndarray, open_bits: int, near: int = NEAR, small: in
         pairs = pairs[:, ~joined]
         a, a_end, b, b_end, _ = pairs
         few = (a_end - a) * (b_end - b) <= (small if bits else PAIRS)
-        left, right = _pairs_within(a[few], b[few], (a_end - a)[few], (b_end - b)[few])
+        left, right = pairs_between(a[few], b[few], (a_end - a)[few], (b_end - b)[few])
         hit = np.bitwise_count(prints[left] ^ prints[right]) <= near
         forest.link(left[hit], right[hit])
         a, a_end, b, b_end, differ = pairs = pairs[:, ~few]
@@ -159,36 +137,15 @@ def _cut(rows: DataFrame, level: int) -> DataFrame:
 def _walk(open_bits: int):
     """Walk the groups of a sorted partition, whole groups at a time."""
 
-    def links(trie: pa.Table) -> pa.RecordBatch:
-        bits, prints = (trie.column(c).to_numpy() for c in ("bits", "fingerprint"))
-        order = np.argsort(bits.view(np.uint64))
-        root = near_in_trie(bits.view(np.uint64)[order], open_bits)
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        return pa.RecordBatch.from_arrays([pa.array(prints[order[linked]]), pa.array(prints[order[root[linked]]])], ["a", "b"])
-
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            group = [batch.column(c).to_numpy() for c in ("trie", "front")]
-            ends = np.flatnonzero((np.diff(group[0]) != 0) | (np.diff(group[1]) != 0)) + 1
-            if held and (held[-1].column("trie")[-1], held[-1].column("front")[-1]) != (batch.column("trie")[0], batch.column("front")[0]):
-                ends = np.append(0, ends)
-            if len(ends):
-                yield from whole(held + [batch.slice(0, ends[-1])])
-                held = []
-                batch = batch.slice(ends[-1])
-            held.append(batch)
-        yield from whole(held)
-
-    def whole(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts:
-            table = pa.Table.from_batches(parts)
-            tries = table.column("trie").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(tries)) + 1), len(tries)]
+        for table in whole_groups(batches, ["trie", "front"]):
+            cuts = [*group_starts(table, ["trie"]), table.num_rows]
+            bits, prints = (table.column(c).to_numpy() for c in ("bits", "fingerprint"))
             for start, end in zip(cuts, cuts[1:]):
-                yield links(table.slice(start, end - start))
+                order = start + np.argsort(bits[start:end].view(np.uint64))
+                root = near_in_trie(bits[order].view(np.uint64), open_bits)
+                linked = np.flatnonzero(root != np.arange(len(root)))
+                yield pa.RecordBatch.from_arrays([pa.array(prints[order[linked]]), pa.array(prints[order[root[linked]]])], ["a", "b"])
 
     return walk
 

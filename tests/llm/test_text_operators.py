@@ -241,3 +241,21 @@ def test_empty_tables(spark):
                    decontamination.find_leaks(none, spark.createDataFrame([], "item_id long, text string")),
                    vector_tree.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true")):
         assert result.count() == 0
+
+
+def test_large_meetings_of_sets_are_split_without_losing_links(spark, monkeypatch):
+    """A chain of near copies, each with a few more changes, beside texts that share rare shingles only."""
+    chance = random.Random(12)
+    words, other = sentence(chance, 300).split(), sentence(chance, 40)
+    rows = []
+    for n in range(120):
+        words[n * 2] = f"new{n}"
+        rows.append((n, " ".join(words), 0, 0))
+        rows.append((n + 500, f"{sentence(chance, 60)} {other} {sentence(chance, 60)}", 0, 0))
+    rows += [(119, "another text under a known id", 0, 0), (900, "another text under a known id", 0, 0), (None, "another text under a known id", 0, 0)]
+    table = spark.createDataFrame(rows, DOCUMENT).repartition(3)
+    for sets, shingles in ((4_096, 250_000), (10, 3_000)):
+        monkeypatch.setattr(jaccard_join, "BLOCK_SETS", sets)
+        monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", shingles)
+        got = Counter(r.component_id for r in jaccard_join.similar_documents(table, 3, 90).collect())
+        assert got[0] == 123 and len(got) == 121
