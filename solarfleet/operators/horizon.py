@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarfleet.operators.lidar import OBSTACLE_ANGLES_SQL
+from solarfleet.operators.lidar import MIN_OBSTACLE_DISTANCE_M, OBSTACLE_ANGLES_SQL, elevation_angle
 
 FOV = 240.0
 BINS = 1000
@@ -195,21 +195,50 @@ def band_of(distance: Column) -> Column:
     return out
 
 
+def in_view(returns: DataFrame, sites: DataFrame, fov: float = FOV, bins: int = BINS) -> DataFrame:
+    """Returns inside the view and the farthest band, with their distance ``band`` and view ``bin``."""
+    rel = relative_azimuth(F.col("azimuth"), F.col("view_centre"))
+    return (returns.join(sites.select("site_id", "view_centre"), "site_id", "inner")
+            .withColumns({"_rel": rel, "band": band_of(F.col("distance")).cast("int")})
+            .filter(F.col("band").isNotNull() & (F.abs(F.col("_rel")) <= F.lit(fov / 2.0)))
+            .withColumn("bin", bin_at_or_above(F.col("_rel"), fov, bins).cast("int")).drop("_rel", "view_centre"))
+
+
 def band_skyline(obstacles: DataFrame, sites: DataFrame, fov: float = FOV, bins: int = BINS) -> DataFrame:
     """Highest obstacle elevation per site, distance band and view bin, floored at -5 degrees.
 
     Points outside the view or beyond the farthest band are dropped. The aggregate is
     partial per task, so a dense survey is reduced before the shuffle.
     """
-    rel = relative_azimuth(F.col("azimuth"), F.col("view_centre"))
-    located = (obstacles.join(sites.select("site_id", "view_centre"), "site_id", "inner")
-               .select("site_id", "elevation", rel.alias("_rel"), band_of(F.col("distance")).alias("band"))
-               .filter(F.col("band").isNotNull() & (F.abs(F.col("_rel")) <= F.lit(fov / 2.0))))
-    binned = located.withColumn("bin", bin_at_or_above(F.col("_rel"), fov, bins))
-    return (binned.groupBy("site_id", F.col("band").cast("int").alias("band"), F.col("bin").cast("int").alias("bin"))
+    return (in_view(obstacles, sites, fov, bins).groupBy("site_id", "band", "bin")
             .agg(F.greatest(F.max("elevation"), F.lit(FLOOR_ELEVATION)).alias("elevation")))
 
 
+def band_skylines(located: DataFrame, ground: DataFrame, sites: DataFrame, heights: list[int]) -> DataFrame:
+    """``band_skyline`` seen from several heights above the ground, from one pass over the returns.
+
+    Each height has its own maximum in one aggregate. ``site_id`` becomes a struct of ``site``
+    and ``height_m``, which later steps take as the key of a skyline.
+    """
+    beyond = located.filter(F.col("distance") > F.lit(MIN_OBSTACLE_DISTANCE_M)).join(ground.select("site_id", "ground_z"), "site_id", "inner")
+    above = F.col("z") - F.col("ground_z")
+    highest = [F.greatest(F.max(elevation_angle(above - F.lit(float(h)), F.col("distance"))), F.lit(FLOOR_ELEVATION)).alias(f"_{h}") for h in heights]
+    bands = in_view(beyond, sites).groupBy("site_id", "band", "bin").agg(*highest)
+    views = F.array(*[F.struct(F.lit(h).alias("height_m"), F.col(f"_{h}").alias("elevation")) for h in heights])
+    return bands.select("site_id", "band", "bin", F.inline(views)).select(viewpoint("site_id", "height_m"), "band", "bin", "elevation")
+
+
+def viewpoint(site: str, height: str) -> Column:
+    """Key of a skyline seen from one height at a site."""
+    return F.struct(F.col(site).alias("site"), F.col(height).alias("height_m")).alias("site_id")
+
+
+def at_heights(rows: DataFrame, heights: list[int]) -> DataFrame:
+    """Rows keyed by site, repeated for each height under its viewpoint."""
+    others = [c for c in rows.columns if c != "site_id"]
+    return rows.withColumn("height_m", F.explode(F.array(*map(F.lit, heights)))).select(viewpoint("site_id", "height_m"), *others)
+
+
 def dense_grid(keys: DataFrame, bins: int = BINS) -> DataFrame:
     return keys.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
 

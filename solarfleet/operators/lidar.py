@@ -229,13 +229,17 @@ def ground_level(located: DataFrame, approximate: bool = False) -> DataFrame:
                       .alias("ground_z"), F.col("near_points").cast("bigint").alias("near_points"))
 
 
+def elevation_angle(height_above: Column, distance: Column) -> Column:
+    """Degrees above the horizontal of something ``height_above`` the eye at ``distance``."""
+    return F.degrees(F.atan2(height_above, distance))
+
+
 def obstacle_angles(located: DataFrame, ground: DataFrame, sensor_height: float = SENSOR_HEIGHT_M) -> DataFrame:
     """Elevation angle of each return beyond 1 m, seen from ``sensor_height`` above the ground."""
     return (located.filter(F.col("distance") > F.lit(MIN_OBSTACLE_DISTANCE_M))
             .join(ground.select("site_id", "ground_z"), "site_id", "inner")
             .select("site_id", "azimuth", "distance",
-                    F.degrees(F.atan2(F.col("z") - F.col("ground_z") - F.lit(sensor_height), F.col("distance")))
-                    .alias("elevation")))
+                    elevation_angle(F.col("z") - F.col("ground_z") - F.lit(sensor_height), F.col("distance")).alias("elevation")))
 
 
 def lidar_coverage_report(sites: DataFrame, picks: DataFrame, tiles_seen: DataFrame, cropped: DataFrame,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from solarfleet.operators import arrays as arr
 from solarfleet.operators import history as history_ops
 from solarfleet.operators import horizon as hz
-from solarfleet.operators import lidar, metrics, portfolio, power, reshape, results, sunpath, weather
+from solarfleet.operators import lidar, metrics, orientation, portfolio, power, representative_year, reshape, results
+from solarfleet.operators import source_comparison, sun_access, sunpath, weather
 from solarfleet.plans import assessment
 from solarfleet.plans.fleet import Fleet, write_table
 from solarfleet.plans.skyline import Skyline
@@ -26,6 +27,7 @@ from solarfleet.streaming import landing
 
 END_YEAR = 2023
 NUM_YEARS = 5
+MOUNTING_HEIGHTS_M = [2, 5, 10, 20]
 
 
 # ---------------------------------------------------------------- weather
@@ -72,6 +74,23 @@ def build_typical_weather(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, typical, "typical_weather")
 
 
+def representative_year_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical year of real months, written with the list of sites that lack a month."""
+    fleet = Fleet(spark, folder, END_YEAR, NUM_YEARS)
+    cleaned = write_table(spark, weather.clean_weather_window(fleet.t.weather_hourly, fleet.sites, END_YEAR, NUM_YEARS), "cleaned_weather")
+    hours, lacking = representative_year.representative_year(cleaned, fleet.sites, END_YEAR)
+    write_table(spark, lacking, "representative_year_rejects")
+    return write_table(spark, hours, "representative_year")
+
+
+def compare_weather_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far landed readings, keyed documents and interval responses disagree per site and measure."""
+    use_utc(spark)
+    t = Tables(spark, folder)
+    documents, _ = payloads.parse_power_documents(t.power_documents)
+    return source_comparison.compare_weather_sources(t.weather_hourly, documents, payloads.expand_meteo_payloads(t.meteo_payloads))
+
+
 def weather_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed site: repeats, corrections, missing hours, fill values, NULLs and late rows."""
     use_utc(spark)
@@ -417,13 +436,32 @@ def shaded_yield(spark: SparkSession, folder: str) -> DataFrame:
     return sunpath.shaded_yield(fleet.model_hours(), horizon)
 
 
+def orientation_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical-year energy of each array as requested against the best fixed plane at its site."""
+    fleet = Fleet(spark, folder)
+    best = orientation.best_orientations(fleet.site_hours(materialized=True), fleet.arrays)
+    return orientation.orientation_potential(fleet.annual(fleet.generation(materialized=True)), fleet.arrays, best)
+
+
+def solar_access_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """When direct sun reaches each site on every day of a year, and how long the skyline hides it."""
+    sky = Skyline(spark, folder)
+    return sun_access.solar_access_calendar(sky.sites, sky.horizon_table)
+
+
+def mounting_height_shading(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct sun lost behind each site's skyline at several mounting heights."""
+    horizons = write_table(spark, Skyline(spark, folder).horizons_at(MOUNTING_HEIGHTS_M), "height_horizons")
+    return sun_access.mounting_height_shading(Fleet(spark, folder).site_hours(), horizons)
+
+
 # ---------------------------------------------------------------- payload ingest
 
 
 def ingest_power_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly weather rows from keyed documents, written as a table; bad documents quarantined."""
     use_utc(spark)
-    rows, rejects = payloads.ingest_power_payloads(Tables(spark, folder).power_payloads)
+    rows, rejects = payloads.ingest_power_payloads(Tables(spark, folder).power_documents)
     write_table(spark, rejects, "power_payload_quarantine")
     return write_table(spark, rows.drop("received_at"), "power_weather")
 

@@ -80,3 +80,14 @@ class Skyline:
     @cached_property
     def horizon(self) -> DataFrame:
         return hz.site_horizon(self.layers, self.sites)
+
+    @cached_property
+    def horizon_table(self) -> DataFrame:
+        """The horizon written once, for plans that look it up more than once."""
+        return write_table(self.spark, self.horizon, "site_horizon")
+
+    def horizons_at(self, heights: list[int]) -> DataFrame:
+        """Horizons seen from several heights above the ground, keyed by viewpoint, from one pass over the returns."""
+        bands = hz.band_skylines(self.located, self.ground(), self.sites, heights)
+        layers = hz.layer_skyline(hz.at_heights(self.terrain_bins, heights), hz.dilate_skyline(bands))
+        return hz.site_horizon(layers, hz.at_heights(self.sites.select("site_id", "view_centre"), heights))

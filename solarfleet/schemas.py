@@ -109,6 +109,7 @@ TABLES = {
     "panels": PANELS,
     "weather_hourly": WEATHER_HOURLY,
     "power_payloads": POWER_PAYLOADS,
+    "power_documents": POWER_PAYLOADS,
     "meteo_payloads": METEO_PAYLOADS,
     "terrain_profiles": TERRAIN_PROFILES,
     "lidar_datasets": LIDAR_DATASETS,

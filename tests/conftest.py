@@ -14,8 +14,8 @@ import pytest
 from solarfleet.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["sites", "pv_arrays", "panels", "weather_hourly", "power_payloads", "meteo_payloads",
-          "terrain_profiles", "lidar_datasets", "lidar_tiles", "lidar_points", "run_log"]
+TABLES = ["sites", "pv_arrays", "panels", "weather_hourly", "power_payloads", "power_documents",
+          "meteo_payloads", "terrain_profiles", "lidar_datasets", "lidar_tiles", "lidar_points", "run_log"]
 
 
 @pytest.fixture(scope="session")
