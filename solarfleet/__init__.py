@@ -11,5 +11,5 @@ from __future__ import annotations
 
 __version__ = "0.2.0"
 
-STATE_VERSION = 2
+STATE_VERSION = 3
 """Part of the path of everything jobs store. Raise it only when stored data changes its meaning."""

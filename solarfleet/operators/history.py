@@ -89,17 +89,22 @@ def history_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("project_id").agg(F.count(F.lit(1)).alias("_earlier"))
 
 
-def assign_run_ids(new_runs: DataFrame, history: DataFrame) -> DataFrame:
+def assign_run_ids(new_runs: DataFrame, history: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """``<project>-NNN`` numbering after the project's stored records, by request time then array_id.
 
     NNN is the count of earlier records plus the run's position, zero-padded to at
     least three digits. Positions come from a skew-safe ordinal, so one fleet-wide
-    project never lands in a single task.
+    project never lands in a single task. ``numbered`` holds runs with their ``seq``; numbers
+    go on after the highest of them, which matters where a stopped run left gaps.
     """
     positioned = ordinal_within_group(new_runs.select("array_id", "project_id", "requested_at"),
                                       ["project_id"], ["requested_at", "array_id"], "_pos")
     counted = positioned.join(history_counts(history), "project_id", "left")
-    seq = (F.coalesce(F.col("_earlier"), F.lit(0)) + F.col("_pos")).cast("bigint")
+    taken = F.coalesce(F.col("_earlier"), F.lit(0))
+    if numbered is not None:
+        counted = counted.join(numbered.groupBy("project_id").agg(F.max("seq").alias("_highest")), "project_id", "left")
+        taken = F.greatest(taken, F.coalesce(F.col("_highest"), F.lit(0)))
+    seq = (taken + F.col("_pos")).cast("bigint")
     return counted.select("array_id", "project_id", seq.alias("seq"),
                           F.format_string("%s-%03d", F.col("project_id"), seq).alias("run_id"))
 

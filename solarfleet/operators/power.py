@@ -137,11 +137,15 @@ def with_ac_power(hours: DataFrame) -> DataFrame:
     return hours.withColumn("ac_kw", pv.clean_kw(pv.ac_power_w(F.col("dc_w"), F.col("capacity_w"))))
 
 
+def modelled(hours: DataFrame) -> DataFrame:
+    """Array hours through the whole model chain: every intermediate column kept."""
+    return with_ac_power(with_dc_power(with_cell_temperature(with_plane_irradiance(hours))))
+
+
 def model_hours(weather: DataFrame, sites: DataFrame, arrays: DataFrame,
                 instants: DataFrame | None = None) -> DataFrame:
     """Site weather through the whole model chain: every intermediate column kept."""
-    hours = array_hours(site_hour_sun(weather, sites, instants), arrays)
-    return with_ac_power(with_dc_power(with_cell_temperature(with_plane_irradiance(hours))))
+    return modelled(array_hours(site_hour_sun(weather, sites, instants), arrays))
 
 
 def generation(weather: DataFrame, sites: DataFrame, arrays: DataFrame,

@@ -6,7 +6,7 @@ values, four seasonal days), so collecting them per array never grows with the f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.operators import metrics
@@ -64,63 +64,86 @@ FROM an JOIN pv_arrays a ON an.array_id = a.array_id JOIN sites s ON a.site_id =
 """
 
 
-def hourly_series(generation: DataFrame, key: str = "array_id") -> DataFrame:
-    """The hourly kW of each key as one list in time order."""
-    return (generation.groupBy(key)
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("ts").alias("t"), F.col("ac_kw").alias("v"))))
-                 .alias("_s"))
-            .select(key, F.transform("_s", lambda x: x["v"]).alias("raw_hourly_kw")))
+def days_of_arrays(generation: DataFrame, key: str = "array_id") -> DataFrame:
+    """One row per key with ``days``: each date in order with its 24 hours in kW (NULL where absent) and total.
 
+    Hours are put together by key and date first, within each task as far as they lie there,
+    so what is shuffled is whole days. A key has as many days as its series, at most a year's.
+    """
+    hour = F.hour("ts")
+    slots = F.array(*[F.max(F.when(hour == h, F.col("ac_kw"))) for h in range(24)])
+    days = generation.groupBy(key, F.to_date("ts").alias("date")).agg(slots.alias("kw"), F.sum("ac_kw").alias("kwh"))
+    return days.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("date", "kw", "kwh"))).alias("days"))
+
+
+def _extremes(daily: Column) -> Column:
+    """Best day, worst day and worst three days of daily totals; the earliest date wins ties."""
+    def lowest(values: Column) -> Column:
+        return F.array_min(F.filter(values, lambda x: x["kwh"].isNotNull()))
+
+    def ranked(sign: int) -> Column:
+        return F.transform(daily, lambda d: F.struct((F.round(d["kwh"], metrics.TIE_DECIMALS) * sign).alias("rank"), d["date"].alias("date"), d["kwh"].alias("kwh")))
+
+    def day(found: Column) -> Column:
+        return F.struct(F.date_format(found["date"], "yyyy-MM-dd").alias("date"), found["kwh"].alias("kwh"))
+
+    total = lambda i: F.get(daily, i - 2)["kwh"] + F.get(daily, i - 1)["kwh"] + F.get(daily, i)["kwh"]
+    spells = F.when(F.size(daily) > 2, F.transform(F.sequence(F.lit(2), F.size(daily) - 1), lambda i: F.struct(
+        F.round(total(i), metrics.TIE_DECIMALS).alias("rank"), F.get(daily, i)["date"].alias("date"), total(i).alias("kwh"))))
+    spell = lowest(spells)
+    return F.struct(
+        day(lowest(ranked(-1))).alias("best_day"), day(lowest(ranked(1))).alias("worst_day"),
+        F.struct(F.date_format(F.date_sub(spell["date"], 2), "yyyy-MM-dd").alias("start_date"),
+                 F.date_format(spell["date"], "yyyy-MM-dd").alias("end_date"), spell["kwh"].alias("total_kwh")).alias("worst_3_consecutive_days"))
 
-def monthly_profile_maps(generation: DataFrame, key: str = "array_id") -> DataFrame:
-    """``Month_<m>`` to the 24 hourly means of that month, per key."""
-    prof = metrics.month_hour_profile(generation, key)
-    per_month = (prof.groupBy(key, "label")
-                 .agg(F.array_sort(F.collect_list(F.struct(F.col("hour").alias("h"), F.col("mean_kw").alias("v"))))
-                      .alias("_p")))
-    return (per_month.groupBy(key)
-            .agg(F.map_from_entries(F.collect_list(F.struct("label", F.transform("_p", lambda x: x["v"]))))
-                 .alias("monthly_hourly_profiles_kw")))
 
+def _monthly_profiles(days: Column) -> Column:
+    """``Month_<m>`` to the mean kW of each hour that the month has."""
+    none = F.array_repeat(F.struct(F.lit(0.0).alias("kw"), F.lit(0).alias("n")), 24)
 
-def seasonal_profile_maps(profiles: DataFrame, key: str = "array_id") -> DataFrame:
-    return (profiles.groupBy(key)
-            .agg(F.map_from_entries(F.collect_list(F.struct("season", "profile_kw")))
-                 .alias("seasonal_daily_profiles_kw")))
+    def add(sums: Column, day: Column) -> Column:
+        return F.zip_with(sums, day["kw"], lambda s, kw: F.struct((s["kw"] + F.coalesce(kw, F.lit(0.0))).alias("kw"), (s["n"] + kw.isNotNull().cast("int")).alias("n")))
+
+    def profile(month: Column) -> Column:
+        sums = F.aggregate(F.filter(days, lambda d: F.month(d["date"]) == month), none, add)
+        return F.transform(F.filter(sums, lambda s: s["n"] > 0), lambda s: s["kw"] / s["n"])
+
+    months = F.array_distinct(F.transform(days, lambda d: F.month(d["date"])))
+    return F.map_from_entries(F.transform(months, lambda m: F.struct(F.concat(F.lit("Month_"), m.cast("string")), profile(m))))
+
+
+def _seasonal_profiles(days: Column, label_year: int) -> Column:
+    """Hourly kW of the solstices and equinoxes; an absent date has an empty list."""
+    def profile(month: int) -> Column:
+        found = F.filter(days, lambda d: d["date"] == F.make_date(F.lit(label_year), F.lit(month), F.lit(21)))
+        return F.flatten(F.transform(found, lambda d: F.filter(d["kw"], lambda kw: kw.isNotNull())))
+
+    return F.map_from_arrays(F.array(*[F.lit(name) for name, _ in metrics.SEASONS]), F.array(*[profile(m) for _, m in metrics.SEASONS]))
 
 
 def result_documents(requests: DataFrame, generation: DataFrame, label_year: int,
                      key: str = "array_id") -> DataFrame:
     """One assessment record per array with generation: inputs, metrics and the hourly series.
 
-    ``requests`` carries each sized array with ``project_id``, ``requested_at``, the
-    site's ``lat``/``lon`` and its geometry.
+    ``requests`` carries each sized array with ``project_id``, ``requested_at``, the site's
+    ``lat``/``lon`` and its geometry. ``generation`` is a typical year, read once: every
+    metric comes from the array's days. Dates missing within the series count as 0 kWh.
     """
-    annual = metrics.annual_summary(generation, requests.select(key, "stc_capacity_kw"), key)
-    daily = metrics.daily_energy(generation, key)
-    ext = metrics.extreme_days(daily, key)
-    spell = metrics.worst_spell(metrics.rolling_energy(daily, 3, key), 3, key)
-    monthly = monthly_profile_maps(generation, key)
-    seasonal = seasonal_profile_maps(metrics.seasonal_profiles(generation, label_year, key), key)
-    series = hourly_series(generation, key)
-    day = "yyyy-MM-dd"
-    joined = (annual.drop("stc_capacity_kw")
-              .join(requests, key, "inner")
-              .join(ext, key, "left").join(spell, key, "left")
-              .join(monthly, key, "left").join(seasonal, key, "left").join(series, key, "left"))
+    days = F.col("days")
+    known = F.map_from_entries(F.transform(days, lambda d: F.struct(d["date"], d["kwh"])))
+    dates = F.sequence(F.get(days, F.lit(0))["date"], F.element_at(days, -1)["date"])
+    daily = F.transform(dates, lambda d: F.struct(d.alias("date"), F.coalesce(F.try_element_at(F.col("_known"), d), F.lit(0.0)).alias("kwh")))
+    series = F.filter(F.flatten(F.transform(days, lambda d: d["kw"])), lambda kw: kw.isNotNull())
+    told = (days_of_arrays(generation, key).withColumn("_known", known).withColumns({"_daily": daily, "raw_hourly_kw": series})
+            .join(requests, key, "inner"))
     inputs = F.struct(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "azimuth", "tilt", "width",
                       "length", "area_m2", "panel_type", "stc_capacity_kw")
-    extremes = F.struct(
-        F.struct(F.date_format("best_date", day).alias("date"), F.col("best_kwh").alias("kwh")).alias("best_day"),
-        F.struct(F.date_format("worst_date", day).alias("date"), F.col("worst_kwh").alias("kwh")).alias("worst_day"),
-        F.struct(F.date_format("start_date", day).alias("start_date"),
-                 F.date_format("end_date", day).alias("end_date"),
-                 F.col("total_kwh").alias("total_kwh")).alias("worst_3_consecutive_days"),
-    )
-    metrics_col = F.struct("annual_output_kwh", "max_hour_output_kw", extremes.alias("extremes"),
-                           "monthly_hourly_profiles_kw", "seasonal_daily_profiles_kw")
-    return joined.select(key, "project_id", "requested_at", inputs.alias("inputs"), metrics_col.alias("metrics"),
-                         "raw_hourly_kw")
+    metrics_col = F.struct(
+        F.aggregate("days", F.lit(0.0), lambda total, d: total + d["kwh"]).alias("annual_output_kwh"),
+        F.array_max("raw_hourly_kw").alias("max_hour_output_kw"), _extremes(F.col("_daily")).alias("extremes"),
+        _monthly_profiles(days).alias("monthly_hourly_profiles_kw"),
+        _seasonal_profiles(days, label_year).alias("seasonal_daily_profiles_kw"))
+    return told.select(key, "project_id", "requested_at", inputs.alias("inputs"), metrics_col.alias("metrics"), "raw_hourly_kw")
 
 
 def flat_results(results: DataFrame) -> DataFrame:

@@ -123,17 +123,17 @@ def classify_sun_paths(paths: DataFrame, horizon: DataFrame) -> DataFrame:
                          (~(F.col("apparent_elevation") < F.col("horizon_elevation"))).alias("visible"))
 
 
-def shaded_yield(model_hours: DataFrame, horizon: DataFrame) -> DataFrame:
+def shaded_yield(model_hours: DataFrame) -> DataFrame:
     """Typical-year energy with and without shading, and the loss, per array.
 
     While the sun is strictly below the site's skyline the beam term is cut; sky and
     ground diffuse light still reach the plane. Sites without a skyline lose nothing.
+    ``model_hours`` carries ``horizon_elevation``, looked up once per site and hour.
     """
-    probed = horizon_at(model_hours, horizon, azimuth="sun_azimuth", how="left")
     shaded = F.coalesce(F.col("sun_apparent_elevation") < F.col("horizon_elevation"), F.lit(False))
     poa = F.when(shaded, F.col("poa_sky") + F.col("poa_ground")).otherwise(F.col("poa_global"))
     t_cell = pv.cell_temperature(F.col("_poa"), F.col("temp_air"), F.col("wind_speed"))
-    hours = (drop_leap_days(probed).withColumn("_shaded", shaded).withColumn("_poa", poa)
+    hours = (drop_leap_days(model_hours).withColumn("_shaded", shaded).withColumn("_poa", poa)
              .withColumn("_dc", pv.dc_power(F.col("_poa"), t_cell, F.col("capacity_w"), F.col("gamma_pdc")))
              .withColumn("_ac", pv.clean_kw(pv.ac_power_w(F.col("_dc"), F.col("capacity_w")))))
     agg = hours.groupBy("array_id", "site_id").agg(

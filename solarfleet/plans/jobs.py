@@ -207,8 +207,7 @@ def seasonal_peaks(spark: SparkSession, folder: str) -> DataFrame:
 def multi_year_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Best day, worst day and worst three-day spell per array over the real weather years."""
     fleet = Fleet(spark, folder)
-    gen = write_table(spark, fleet.real_generation(), "real_generation")
-    daily = metrics.daily_energy(gen)
+    daily = write_table(spark, metrics.daily_energy(fleet.real_generation()), "real_daily_energy")
     ext = metrics.extreme_days(daily)
     spell = metrics.worst_spell(metrics.rolling_energy(daily, 3), 3)
     return ext.join(spell, "array_id", "left").select(
@@ -234,10 +233,7 @@ def assessment_report(spark: SparkSession, folder: str) -> DataFrame:
 def align_generation_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Typical-year power beside the site's typical weather, hour by hour."""
     fleet = Fleet(spark, folder)
-    typical = fleet.typical_table
-    gen = fleet.generation(materialized=True)
-    return gen.join(typical, ["site_id", "ts"], "inner").select(
-        "array_id", "site_id", "ts", *MEASURES, "ac_kw")
+    return fleet.model_hours(materialized=True).select("array_id", "site_id", "ts", *MEASURES, "ac_kw")
 
 
 def day_hour_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,7 +401,7 @@ def horizon_at(spark: SparkSession, folder: str) -> DataFrame:
     """Horizon elevation at the sun's azimuth for every site and typical hour, with the shade flag."""
     sky = Skyline(spark, folder)
     probes = sun_position(spark, folder)
-    marked = hz.horizon_at(probes, sky.horizon)
+    marked = hz.horizon_at(probes, sky.horizon_table)
     return marked.select("site_id", "ts", "azimuth", "horizon_elevation",
                          (F.col("apparent_elevation") < F.col("horizon_elevation")).alias("shaded"))
 
@@ -419,21 +415,21 @@ def seasonal_sun_paths(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_shade_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly sun markers on the seasonal dates, shaded or not by the site's horizon."""
     sky = Skyline(spark, folder)
-    return sunpath.hourly_shade_markers(sky.sites, sky.horizon)
+    return sunpath.hourly_shade_markers(sky.sites, sky.horizon_table)
 
 
 def classify_sun_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every ten-minute sun path sample labelled visible or hidden by the horizon."""
     sky = Skyline(spark, folder)
-    return sunpath.classify_sun_paths(sunpath.seasonal_sun_paths(sky.sites), sky.horizon)
+    return sunpath.classify_sun_paths(sunpath.seasonal_sun_paths(sky.sites), sky.horizon_table)
 
 
 def shaded_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Typical-year energy per array with the beam cut behind the skyline, and the loss."""
     fleet = Fleet(spark, folder)
     sky = Skyline(spark, folder)
-    horizon = write_table(spark, sky.horizon, "site_horizon")
-    return sunpath.shaded_yield(fleet.model_hours(), horizon)
+    marked = hz.horizon_at(fleet.site_hours(), sky.horizon_table, azimuth="sun_azimuth", how="left")
+    return sunpath.shaded_yield(power.modelled(power.array_hours(marked, fleet.arrays)))
 
 
 def orientation_potential(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,6 +482,12 @@ def upsert_weather(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, merged, "merged_weather")
 
 
+def whole_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of the whole history: the landed lines and all runs saved since."""
+    saved = history_src.saved_runs(spark, assessment.history_path_for(spark, folder))
+    return history_src.read_run_history(history_src.whole_history(Tables(spark, folder).run_log, saved))
+
+
 def save_assessment_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Append every new assessment to the run history under its assigned id; safe to rerun after a stop."""
     fleet = Fleet(spark, folder, END_YEAR, NUM_YEARS)

@@ -159,3 +159,11 @@ RUN_RECORD = T.StructType([
     T.StructField("metrics", RUN_METRICS),
     T.StructField("raw_hourly_kw", T.ArrayType(T.DoubleType())),
 ])
+
+# One assessment result before it is given a run id.
+RESULT_DOCUMENT = T.StructType([
+    T.StructField("array_id", T.LongType()),
+    T.StructField("project_id", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    *[field for field in RUN_RECORD.fields if field.name in ("inputs", "metrics", "raw_hourly_kw")],
+])

@@ -1,9 +1,7 @@
-"""The append-only assessment history: parse landed JSON lines and append new records.
+"""The append-only assessment history: landed JSON lines and the records added to them.
 
-The history table holds one JSON record per line, ``(line_no, line)``, committed batch
-by batch: an append becomes visible whole when its batch is committed, and rerunning
-an append after a stop finds the batch committed instead of adding it twice. Existing
-records are never rewritten or removed.
+Added records lie in a table of their own, one JSON line each with its keys beside it.
+``whole_history`` puts them after the landed lines, so every reader of the history sees both.
 """
 
 from __future__ import annotations
@@ -13,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solarfleet.schemas import RUN_LOG, RUN_RECORD
-from solarfleet.sources.batches import BatchTable
+from solarfleet.sources.tables import read_appended
 
 BLANK_LINE = r"^\s*$"
-# The history table: landed or appended JSON lines with the append batch they came in.
-HISTORY_TABLE = T.StructType(RUN_LOG.fields + [T.StructField("batch", T.StringType())])
+SAVED_RUNS = T.StructType(RUN_LOG.fields + [
+    T.StructField("array_id", T.LongType()),
+    T.StructField("project_id", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
 
 
 def parse_records(run_log: DataFrame) -> DataFrame:
@@ -43,18 +45,11 @@ def read_run_history(run_log: DataFrame) -> DataFrame:
                  .otherwise(F.col("n_hourly")))
 
 
-class RunHistory:
-    """A history table at ``path``: JSON lines committed batch by batch, never rewritten."""
+def saved_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Records added to the history: their line, and array, project, run id and number in the project."""
+    return read_appended(spark, path, SAVED_RUNS)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = BatchTable(spark, path)
 
-    def lines(self) -> DataFrame:
-        """All committed lines ``(line_no, line, batch)``."""
-        df = self.table.read()
-        return self.spark.createDataFrame([], HISTORY_TABLE) if df is None else df.select("line_no", "line", "batch")
-
-    def write_batch(self, lines: DataFrame, batch: str) -> bool:
-        """Commit ``(line_no, line)`` rows as ``batch`` unless it is already committed."""
-        return self.table.write_once(lines.select("line_no", "line"), batch)
+def whole_history(run_log: DataFrame, saved: DataFrame) -> DataFrame:
+    """Lines of the history as landed, then those added since."""
+    return run_log.select("line_no", "line").unionByName(saved.select("line_no", "line"))

@@ -1,47 +1,33 @@
 """Structured Streaming jobs that keep keyed tables current as landed files arrive.
 
-Each stream reduces rows with the same associative rule as its batch job (latest
-stamp wins, ties merged by greatest value), held in Spark's state store, so late rows
-of any age are applied and replayed input changes nothing. Updated keys of every
-micro-batch are committed by ``foreachBatch`` into a keyed table, one commit per batch
-id; a batch replayed after a restart is found committed and skipped. Readers take,
-per key, the row of the highest committed batch.
+A stream only adds what has landed since the last run, through Spark's own file sink: its
+log and the checkpoint see to it that every delivery is stored once, also after a stop.
+Nothing is kept as state, however many site-hours there are. Readers reduce deliveries by
+the same rule as the batch jobs (the latest stamp wins), so late rows of any age count and
+repeated ones change nothing. Tables are partitioned by year, so a reader of some years
+skips the others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from solarfleet.functions import pv
 from solarfleet.functions.solar import with_sun_position
 from solarfleet.operators.weather import FILL_VALUE, current_weather
 from solarfleet.schemas import IRRADIANCE, MEASURES, POWER_PAYLOADS, WEATHER_HOURLY
-from solarfleet.sources.batches import BatchTable
 from solarfleet.sources.payloads import latest_delivery, parse_power_documents
+from solarfleet.sources.tables import read_appended
 
 
-class KeyedDeltaTable:
-    """Row versions committed per micro-batch; the current view keeps the latest version per key."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark = spark
-        self.table = BatchTable(spark, path)
-        self.keys = keys
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Commit one micro-batch; a replayed batch id is already committed and is skipped."""
-        self.table.write_once(rows, f"b{int(batch_id):012d}")
-
-    def current(self, columns: list[str]) -> DataFrame:
-        versions = self.table.read()
-        if versions is None:
-            raise RuntimeError(f"no committed batch under {self.table.path}")
-        values = [c for c in columns if c not in self.keys]
-        latest = F.max(F.struct(F.col("batch").alias("_b"), *[F.col(c) for c in values]))
-        return (versions.groupBy(*self.keys).agg(latest.alias("_v"))
-                .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
+DOCUMENT_HOURS = T.StructType([
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    *[field for field in WEATHER_HOURLY.fields if field.name != "loaded_at"],
+])
+REJECTS = T.StructType([field for field in POWER_PAYLOADS.fields if field.name != "body"] + [T.StructField("reason", T.StringType())])
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, schema, files_per_trigger: int = 1_000) -> DataFrame:
@@ -54,41 +40,31 @@ def landed_stream(spark: SparkSession, folder: str, table: str, schema, files_pe
             .parquet(f"{folder.rstrip('/')}/{table}[.]parquet"))
 
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def add_new_rows(rows: DataFrame, path: str, checkpoint: str, partition_by: list[str]) -> None:
+    """Add what has landed since the last run to the table at ``path``, each row once."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
+    writer.partitionBy(*partition_by).trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_weather_landing(spark: SparkSession, folder: str, table_path: str, checkpoint: str) -> DataFrame:
     """Keep the current weather table up to date from landed readings; returns the table after all input."""
-    table = KeyedDeltaTable(spark, table_path, ["site_id", "ts"])
-    current = current_weather(landed_stream(spark, folder, "weather_hourly", WEATHER_HOURLY))
-    query = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda rows, batch_id: table.write_batch(rows, batch_id))
-             .trigger(availableNow=True).start())
-    _run(query)
-    return table.current(["site_id", "ts", *MEASURES, "loaded_at"])
+    landed = landed_stream(spark, folder, "weather_hourly", WEATHER_HOURLY)
+    add_new_rows(landed.withColumn("year", F.year("ts")), table_path, checkpoint, ["year"])
+    return current_weather(read_appended(spark, table_path, WEATHER_HOURLY)).select("site_id", "ts", *MEASURES, "loaded_at")
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str, table_path: str, quarantine_path: str,
                           checkpoint: str) -> DataFrame:
-    """Upsert keyed weather documents into the hourly weather table as they land; quarantine bad ones once."""
-    docs = landed_stream(spark, folder, "power_payloads", POWER_PAYLOADS)
-    hours, rejects = parse_power_documents(docs)
-    table = KeyedDeltaTable(spark, table_path, ["site_id", "ts"])
-    quarantine = KeyedDeltaTable(spark, quarantine_path, ["payload_id"])
-    weather_q = (latest_delivery(hours).writeStream.outputMode("update")
-                 .option("checkpointLocation", f"{checkpoint}/weather")
-                 .foreachBatch(lambda rows, batch_id: table.write_batch(rows, batch_id))
-                 .trigger(availableNow=True).start())
-    reject_q = (rejects.dropDuplicates(["payload_id"]).writeStream.outputMode("append")
-                .option("checkpointLocation", f"{checkpoint}/quarantine")
-                .foreachBatch(lambda rows, batch_id: quarantine.write_batch(rows, batch_id))
-                .trigger(availableNow=True).start())
-    _run(weather_q)
-    _run(reject_q)
-    return table.current(["site_id", "ts", *MEASURES, "payload_id"])
+    """Add keyed weather documents to the hourly weather table as they land, bad ones to the quarantine."""
+    hours, rejects = parse_power_documents(landed_stream(spark, folder, "power_payloads", POWER_PAYLOADS))
+    add_new_rows(hours.withColumn("year", F.year("ts")), table_path, f"{checkpoint}/weather", ["year"])
+    add_new_rows(rejects, quarantine_path, f"{checkpoint}/quarantine", ["reason"])
+    return latest_delivery(read_appended(spark, table_path, DOCUMENT_HOURS)).select("site_id", "ts", *MEASURES, "payload_id")
+
+
+def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Rejected documents, each once however often it was delivered."""
+    return read_appended(spark, quarantine_path, REJECTS).dropDuplicates(["payload_id"])
 
 
 def hourly_power_rows(current: DataFrame, sites: DataFrame, arrays: DataFrame) -> DataFrame:

@@ -6,15 +6,18 @@ import json
 import numpy as np
 import pytest
 from conftest import assert_frames_match, duck, to_pandas
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from solarfleet.operators import history as history_ops
 from solarfleet.operators import reshape, weather
-from solarfleet.plans import jobs
+from solarfleet.plans import assessment, jobs
+from solarfleet.plans.fleet import Fleet
 from solarfleet.schemas import MEASURES, RUN_LOG
 from solarfleet.sources import history as history_src
 from solarfleet.sources import payloads
-from solarfleet.sources.tables import Tables
+from solarfleet.sources.tables import Tables, append_rows
+from solarfleet.streaming import landing
 
 
 def test_read_run_history_matches_oracle(spark, sf_small):
@@ -112,16 +115,29 @@ def test_merge_is_idempotent(spark, sf_small):
 
 
 def test_saving_runs_twice_appends_once(spark, sf_small):
+    before = {r.line_no: r.run_id for r in jobs.read_run_history(spark, sf_small).collect()}
     first = {(r.array_id, r.run_id) for r in jobs.save_assessment_runs(spark, sf_small).collect()}
     second = {(r.array_id, r.run_id) for r in jobs.save_assessment_runs(spark, sf_small).collect()}
     assert first == second and first
-    from solarfleet.plans import assessment
-    hist = history_src.RunHistory(spark, assessment.history_path_for(spark, sf_small)).lines()
-    records = history_src.read_run_history(hist)
-    assert records.count() == len(first)
-    assert records.filter(F.col("n_hourly") == 8760).count() == len(first)
-    landed = {r.run_id for r in jobs.read_run_history(spark, sf_small).select("run_id").collect()}
-    assert not landed & {run_id for _, run_id in first}
+    whole = jobs.whole_run_history(spark, sf_small).collect()
+    after = {r.line_no: r.run_id for r in whole}
+    assert len(after) == len(whole) == len(before) + len(first)
+    assert before.items() <= after.items() and sorted(after[n] for n in after.keys() - before.keys()) == sorted(r for _, r in first)
+    assert all(r.n_hourly == 8760 for r in whole if r.line_no not in before)
+
+
+def test_a_stopped_save_is_finished_without_repeats(spark, sf_small, tmp_path):
+    """As if a stop had left only some of the records in the history."""
+    fleet = Fleet(spark, sf_small)
+    whole, partial = str(tmp_path / "whole"), str(tmp_path / "partial")
+    wanted = assessment.save_assessment_runs(fleet, whole).collect()
+    some = history_src.saved_runs(spark, whole).filter("array_id % 2 = 0")
+    append_rows(some, partial)
+    kept = {r.array_id: r.run_id for r in some.collect()}
+    saved = {r.array_id: r.run_id for r in assessment.save_assessment_runs(fleet, partial).collect()}
+    assert saved.keys() == {r.array_id for r in wanted} and kept.items() <= saved.items()
+    assert 0 < len(kept) < len(set(saved.values())) == len(saved)
+    assert history_src.saved_runs(spark, partial).count() == len(saved)
 
 
 def test_resume_after_partial_commit(spark, sf_small):
@@ -151,8 +167,23 @@ def test_payload_stream_equals_batch_ingest(spark, odd_dir):
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
 
 
+def test_documents_landing_late_and_again_equal_the_batch(spark, sf_small, tmp_path):
+    """Documents with true hours land in three runs, newest first, some of them twice."""
+    documents = Tables(spark, sf_small).power_documents.withColumn("part", F.ntile(3).over(Window.orderBy(F.desc("received_at"), "payload_id")))
+    folder, seen = str(tmp_path), 0
+    for part in (1, 2, 3):
+        landed = documents.filter(F.col("part").isin(part, 1) if part == 3 else F.col("part") == part)
+        landed.drop("part").repartition(2).write.mode("append").parquet(f"{folder}/power_payloads.parquet")
+        for _ in range(2):  # the second run finds nothing new
+            streamed = landing.stream_payload_ingest(spark, folder, f"{folder}/table", f"{folder}/bad", f"{folder}/checkpoint")
+        batch, rejects = payloads.ingest_power_payloads(documents.filter(F.col("part") <= part).drop("part"))
+        cols = ["site_id", "ts", *MEASURES, "payload_id"]
+        assert streamed.count() == batch.count() > seen and streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+        assert landing.quarantined(spark, f"{folder}/bad").count() == rejects.count()
+        seen = batch.count()
+
+
 def test_daily_energy_stream_equals_batch(spark, sf_small):
-    from solarfleet.plans.fleet import Fleet
     from solarfleet.streaming.landing import hourly_power_rows
     streamed = jobs.stream_array_daily_energy(spark, sf_small)
     fleet = Fleet(spark, sf_small)

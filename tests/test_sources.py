@@ -6,6 +6,7 @@ import pytest
 
 from solarfleet.operators import arrays as arr
 from solarfleet.sources.catalogs import read_panel_catalog_json, read_point_tiles
+from solarfleet.sources.tables import append_rows, read_appended
 
 
 def test_panel_catalog_from_a_json_object(spark, tmp_path):
@@ -35,14 +36,9 @@ def test_point_tiles_union_keeps_repeats(spark, tmp_path):
     assert read_point_tiles(spark, [str(tmp_path / "a"), str(tmp_path / "b")]).count() == 4
 
 
-def test_batch_table_commits_once_and_hides_unfinished_attempts(spark, tmp_path):
-    from solarfleet.sources.batches import BatchTable
-    table = BatchTable(spark, str(tmp_path / "t"))
-    assert table.read() is None
-    rows = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
-    assert table.write_once(rows, "b1") is True
-    assert table.write_once(rows, "b1") is False
-    # An attempt whose data landed but whose commit record never did, as after a crash.
-    rows.write.parquet(str(tmp_path / "t" / "data" / "batch=b2" / "attempt=aunfinished"))
-    got = table.read()
-    assert sorted((r.k, r.batch) for r in got.collect()) == [(1, "b1"), (2, "b1")]
+def test_added_rows_are_read_back(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k long, v string"
+    assert read_appended(spark, path, schema).count() == 0
+    for rows in ([(1, "x"), (2, "y")], [(3, "z")]):
+        append_rows(spark.createDataFrame(rows, schema), path)
+    assert sorted(tuple(r) for r in read_appended(spark, path, schema).collect()) == [(1, "x"), (2, "y"), (3, "z")]
