@@ -5,7 +5,8 @@ the table goes down to one leaf. A query walks the tree best bin first: a priori
 holds the centres seen so far, and the most promising one is opened next. How many leaves
 a query opens is not guessed: queries whose true neighbours were found by a full scan
 show how many leaves the wanted recall takes, up to all of them. Where these hold too few
-vectors for a full answer, the query goes on opening leaves.
+vectors for a full answer, the query goes on opening leaves. The first leaves that a query
+opens give it a score to beat, so the others return few rows.
 
 Rows take no part when their vector is null, zero, holds a null or non-finite component,
 or has another length than most vectors. A query with fewer candidates gets all of them.
@@ -38,6 +39,9 @@ BLOCK_ROWS = 4_096
 QUERY_ROWS = 4_096
 """Queries that a task compares with them; more queries of one leaf are split."""
 
+FIRST_LEAVES = 2
+"""Leaves that give a query its score to beat."""
+
 BRANCHES, LEAF_SAMPLE, TARGET_RECALL = 12, 60, 0.96
 
 HIT = "query_id long, vec_id long, score double"
@@ -124,8 +128,9 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()) if len(column) else np.zeros((0, 0))
 
 
-def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The k nearest rows for each query, ties to smaller ids, the query itself left out.
+def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+             least: np.ndarray | float = -np.inf) -> pd.DataFrame:
+    """The k nearest rows for each query, ties to smaller ids, the query itself and scores under ``least`` left out.
 
     Products are added component by component, so equal vectors have equal scores
     wherever they stand.
@@ -138,7 +143,8 @@ def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     best = order[np.argsort(-scores[:, order], axis=1, kind="stable")[:, :k]]
     found = pd.DataFrame({"query_id": np.repeat(query_ids, best.shape[1]), "vec_id": ids[best].ravel(),
                           "score": np.take_along_axis(scores, best, axis=1).ravel()})
-    return found[found["score"] > -np.inf]
+    least = np.repeat(np.broadcast_to(least, len(queries)), best.shape[1])
+    return found[(found["score"] > -np.inf) & (found["score"] >= least).to_numpy()]
 
 
 def _top(hits: DataFrame, k: int) -> DataFrame:
@@ -181,7 +187,7 @@ def dealt(queries: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]
     split = F.broadcast(parts.join(shares, "leaf"))  # a row for each leaf; the bounded sample bounds the leaves
     part, share = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("parts", "shares"))
     return (queries.join(split, "leaf").withColumn("share", F.pmod(F.xxhash64("query_id", F.lit(3)), "shares"))
-            .select("query_id", "query", "leaf", "share", part.alias("part")),
+            .select("query_id", "query", "least", "leaf", "share", part.alias("part")),
             vectors.join(split, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(2)), "parts"))
             .select("vec_id", "vector", "leaf", "part", share.alias("share")))
 
@@ -209,15 +215,22 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, recall: flo
         return pd.Series([tree.visits(q, count, sizes, k + 1) for q in _matrix(queries)])
 
     opened = written(vectors.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), visits("vector").alias("leaves")), "queries")
-    queries, members = dealt(opened.select("query_id", "query", F.explode("leaves").alias("leaf")), vectors)
 
     def compare(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or there.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids, rows = there["vec_id"].to_numpy(), _matrix(there["vector"])
         step = max(1, 4_000_000 // len(rows))
-        return pd.concat(_nearest(part["query_id"].to_numpy(), _matrix(part["query"]), ids, rows, k)
+        return pd.concat(_nearest(part["query_id"].to_numpy(), _matrix(part["query"]), ids, rows, k, part["least"].to_numpy())
                          for part in (asked.iloc[n:n + step] for n in range(0, len(asked), step)))
 
-    hits = queries.groupBy("leaf", "part", "share").cogroup(members.groupBy("leaf", "part", "share")).applyInPandas(compare, HIT)
-    return _top(hits, k).select("query_id", "rank", "vec_id", "score")
+    def hits(queries: DataFrame) -> DataFrame:
+        asked, members = dealt(queries, vectors)
+        return asked.groupBy("leaf", "part", "share").cogroup(members.groupBy("leaf", "part", "share")).applyInPandas(compare, HIT)
+
+    first = F.explode(F.slice("leaves", 1, FIRST_LEAVES)).alias("leaf")
+    found = written(_top(hits(opened.select("query_id", "query", F.lit(float("-inf")).alias("least"), first)), k).drop("rank"), "first_hits")
+    beaten = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
+    others = opened.join(beaten, "query_id", "left").select(
+        "query_id", "query", F.coalesce("least", F.lit(float("-inf"))).alias("least"), F.explode(F.slice("leaves", FIRST_LEAVES + 1, len(tree.children))).alias("leaf"))
+    return _top(found.unionByName(hits(others)), k).select("query_id", "rank", "vec_id", "score")
