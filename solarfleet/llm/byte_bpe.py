@@ -1,10 +1,13 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are split by a pattern, and each distinct word of a block of texts is encoded once:
-a fold over its byte array joins, step by step, the neighbouring pair of the lowest rank,
-looked up in a literal map from pairs of ids to the joined id. The texts' ids then are
-those of their words in order. Decoding looks up the binary piece of each id and
-concatenates the pieces.
+Texts are split by a pattern, and distinct words are encoded: a fold over a word's byte array
+joins, step by step, the neighbouring pair of the lowest rank, looked up in a literal map
+from pairs of ids to the joined id. Frequent words are found first, encoded once and sent to
+all tasks, so that a block of texts only adds its rare ones. The texts' ids then are those of
+their words in order. Decoding looks up the binary piece of each id and concatenates the pieces.
+
+A fold copies the word at each step. Words beyond ``LONGEST_FOLD`` bytes, which are rare, are
+joined in order of rank from a queue instead; the result is the same.
 
 Null and empty texts have no ids. Special tokens in a text are ordinary text.
 """
@@ -13,7 +16,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator
+import heapq
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +26,22 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from solarfleet.llm.fingerprints import blocks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 4 << 20
-"""Text whose distinct words are encoded together; a longer text is a block of its own."""
+BLOCK_BYTES = 1 << 20
+"""Text whose rare words are encoded together; a longer text is a block of its own."""
+
+FREQUENT_WORDS = 300_000
+"""Words that are encoded once for all texts, at most. They save work and don't change any result."""
+
+COUNTED_SHARE = 0.2
+"""Share of the texts in which frequent words are counted."""
+
+LONGEST_FOLD = 200
 
 _SHIFT = 1 << 20
 """Ids are below this; a pair of ids is one number."""
@@ -84,17 +97,55 @@ def _literal(values: np.ndarray) -> Column:
     return F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast("array<bigint>")
 
 
+def _offsets(sizes: Iterable[int]) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(np.array(sizes, dtype=np.int64))]), pa.int32())
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def joined_in_order(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a long word: a queue holds every pair that has a rank, the lowest first, then the leftmost."""
+    end = list(range(1, len(piece) + 1))
+    before = list(range(-1, len(piece) - 1))
+    queue: list[tuple[int, int, int]] = []
+
+    def offer(start: int) -> None:
+        if start >= 0 and end[start] < len(piece):
+            stop = end[end[start]]
+            if (rank := ranks.get(piece[start:stop])) is not None:
+                heapq.heappush(queue, (rank, start, stop))
+
+    for start in range(len(piece)):
+        offer(start)
+    while queue:
+        _, start, stop = heapq.heappop(queue)
+        middle = end[start]
+        if middle and middle < stop and end[middle] == stop:  # both halves are still as they were offered
+            end[start], end[middle] = stop, 0
+            if stop < len(piece):
+                before[stop] = start
+            offer(start)
+            offer(before[start])
+    ids, start = [], 0
+    while start < len(piece):
+        ids.append(ranks[piece[start:end[start]]])
+        start = end[start]
+    return ids
+
+
+WORD = "struct<ids: array<bigint>, ranks: array<bigint>>"
+
+
 class BytePairCodec:
     """Encodes and decodes by a table of ranks, in which every single byte has one."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, pattern
         self.table = PairMap.of(ranks)
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)], dtype=np.int32)
 
     def with_tables(self, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
         """``body`` of a function that gives the joined id of two neighbours, null where no rank joins them."""
@@ -132,51 +183,79 @@ class BytePairCodec:
 
         return F.aggregate(word["ids"], word, join, lambda state: state["ids"])
 
-    def words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block of texts, its distinct words as ``encode_word`` takes them, and its rows with the numbers of their words.
-
-        A word that is a piece itself has one id already; of others each byte has one.
-        """
-        ranks, split = self.ranks, regex.compile(self.pattern)
+    def unfolded(self, pieces: list[bytes], known: dict[bytes, bytes]) -> pa.StructArray:
+        """Words as ``encode_word`` takes them: the id of each byte, or all ids of words that need no fold."""
+        ranks = self.ranks
         single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
-        byte = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        byte = np.full(max(ranks.values()) + 1, -1)
         byte[single] = np.arange(256)
-        pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
-        for block in blocks(batches, block_bytes=BLOCK_BYTES):
-            numbers: dict[str, int] = {}
-            found, sizes = [], []
-            for text in block.column("text").to_pylist():
-                before = len(found)
-                found += [numbers.setdefault(word, len(numbers)) for word in split.findall(text or "")]
-                sizes.append(len(found) - before)
-            pieces = [word.encode() for word in numbers]
-            sizes_of = np.array([1 if piece in ranks else len(piece) for piece in pieces], dtype=np.int64)
-            ids = np.concatenate([np.zeros(0, dtype=np.int64), *([ranks[piece]] if piece in ranks else single[np.frombuffer(piece, dtype=np.uint8)] for piece in pieces)])
-            joined = np.full(len(ids), -1)
-            if len(ids):
-                inside = np.ones(len(ids), dtype=bool)
-                inside[np.cumsum(sizes_of) - 1] = False
-                at = np.flatnonzero(inside)
-                joined[at] = pairs[byte[ids[at]], byte[ids[at + 1]]]
-            offsets = lambda counts: pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            words = pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets(sizes_of), pa.array(ids.astype(np.int64))),
-                                                pa.ListArray.from_arrays(offsets(sizes_of), pa.array(joined, mask=joined < 0))], ["ids", "ranks"])
-            rows = pa.StructArray.from_arrays(
-                [*block.columns, pa.ListArray.from_arrays(offsets(sizes), pa.array(found, pa.int32()))], [*block.schema.names, "words"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(offsets([len(words)]), words), pa.ListArray.from_arrays(offsets([len(rows)]), rows)], ["distinct", "rows"])
+        found, open_words = [], []
+        for piece in pieces:
+            whole = ranks.get(piece)
+            ready = known.get(piece) if whole is None else None
+            open_words.append(whole is None and ready is None and len(piece) <= LONGEST_FOLD)
+            found.append([whole] if whole is not None else np.frombuffer(ready, dtype="<i4") if ready is not None
+                         else single[np.frombuffer(piece, dtype=np.uint8)] if open_words[-1] else joined_in_order(piece, ranks))
+        sizes = np.array([*map(len, found)], dtype=np.int64)
+        ids = np.concatenate([np.zeros(0, dtype=np.int64), *found]).astype(np.int64)
+        joined = np.full(len(ids), -1)
+        inside = np.repeat(np.array(open_words, dtype=bool), sizes)
+        inside[np.cumsum(sizes)[sizes > 0] - 1] = False
+        at = np.flatnonzero(inside)
+        joined[at] = self.byte_pairs[byte[ids[at]], byte[ids[at + 1]]] if len(at) else -1
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(_offsets(sizes), pa.array(ids)),
+                                           pa.ListArray.from_arrays(_offsets(sizes), pa.array(joined, mask=joined < 0))], ["ids", "ranks"])
+
+    def frequent_words(self, texts: DataFrame) -> dict[bytes, bytes]:
+        """Ids (4 bytes each) of the words that come most often and aren't pieces themselves."""
+        ranks, split = self.ranks, regex.compile(self.pattern)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, block_bytes=8 * BLOCK_BYTES):
+                seen = Counter(word for text in block.column("text").to_pylist() for word in split.findall(text or ""))
+                found = [(piece, n) for word, n in seen.items() if (piece := word.encode()) not in ranks and len(piece) <= LONGEST_FOLD]
+                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.binary()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+
+        def open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([batch.column("word"), self.unfolded(batch.column("word").to_pylist(), {})], ["word", "open"])
+
+        counted = texts.select("text").sample(COUNTED_SHARE, seed=1).mapInArrow(count, "word binary, n long")
+        top = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+        rows = top.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(open_words, f"word binary, open {WORD}")
+        ids = self.with_tables(lambda joined: _let(F.col("open"), lambda word: self.encode_word(word, joined)))
+        found = rows.select("word", ids.cast("array<int>").alias("ids")).toArrow()
+        return {word: ids.values.to_numpy().astype("<i4").tobytes() for word, ids in zip(found.column("word").to_pylist(), found.column("ids"))}
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``ids``, the array of token ids of ``text``; other columns stay as they are."""
-        documents = documents.select(*[name for name in documents.columns if name not in ("ids", "words")])
-        row = StructType([*documents.schema, StructField("words", ArrayType(IntegerType()))])
-        word = StructType([StructField("ids", ArrayType(LongType())), StructField("ranks", ArrayType(LongType()))])
-        parts = documents.mapInArrow(self.words, StructType([
-            StructField("distinct", ArrayType(word)), StructField("rows", ArrayType(row))]))
+        documents = documents.drop("ids")
+        place = max(documents.columns, key=len) + "_words"  # a name that no column has
+        known = documents.sparkSession.sparkContext.broadcast(self.frequent_words(documents))
+        pattern = self.pattern
+
+        def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """For each block of texts, its distinct words, and its rows with the numbers of their words."""
+            split = regex.compile(pattern)
+            for block in blocks(batches, block_bytes=BLOCK_BYTES):
+                numbers: dict[str, int] = {}
+                found, sizes = [], []
+                for text in block.column("text").to_pylist():
+                    before = len(found)
+                    found += [numbers.setdefault(word, len(numbers)) for word in split.findall(text or "")]
+                    sizes.append(len(found) - before)
+                distinct = self.unfolded([word.encode() for word in numbers], known.value)
+                rows = pa.StructArray.from_arrays(
+                    [*block.columns, pa.ListArray.from_arrays(_offsets(sizes), pa.array(found, pa.int32()))], [*block.schema.names, place])
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(_offsets([len(x)]), x) for x in (distinct, rows)], ["distinct", "rows"])
+
+        row = StructType([*documents.schema, StructField(place, ArrayType(IntegerType()))])
+        parts = documents.mapInArrow(words, StructType([
+            StructField("distinct", ArrayType(StructType.fromDDL(WORD[7:-1]))), StructField("rows", ArrayType(row))]))
         encoded = self.with_tables(lambda joined: F.transform("distinct", lambda word: self.encode_word(word, joined)))
         texts = _let(encoded, lambda ids: F.transform("rows", lambda row: F.struct(
             *[row[name].alias(name) for name in documents.columns],
-            F.flatten(F.transform(row["words"], lambda word: F.get(ids, word))).alias("ids"))))
+            F.flatten(F.transform(row[place], lambda word: F.get(ids, word))).alias("ids"))))
         return parts.select(F.inline(texts))
 
     def decoded(self, ids: Column) -> Column:

@@ -164,10 +164,14 @@ def test_token_ids_equal_the_public_tokenizer(documents, texts):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     public = tiktoken.Encoding("public", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     codec = byte_bpe.BytePairCodec(ranks)
-    some = documents.where("doc_id NOT IN (9, 13)")  # one word of 1,500 letters takes long to join
-    for row in codec.encode(some).withColumn("decoded", codec.decoded(F.col("ids"))).collect():
+    table = documents.withColumnRenamed("at", "words")  # a name that must survive
+    for row in codec.encode(table).withColumn("decoded", codec.decoded(F.col("ids"))).collect():
         text = texts[row.doc_id] or ""
-        assert row.ids == public.encode_ordinary(text) and bytes(row.decoded) == text.encode() and row.size == 1
+        assert row.ids == public.encode_ordinary(text) and bytes(row.decoded) == text.encode() and (row.size, row.words) == (1, 2)
+    chance = random.Random(3)
+    for _ in range(300):
+        piece = "".join(chance.choices("aehinorst", k=chance.randint(1, 300))).encode()
+        assert byte_bpe.joined_in_order(piece, ranks) == public.encode_ordinary(piece.decode())
 
 
 def test_neighbours_are_the_nearest(spark):
@@ -182,6 +186,10 @@ def test_neighbours_are_the_nearest(spark):
         mine = sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)
         assert [r.rank for r in mine] == list(range(1, 21))
         hits += len({r.vec_id for r in mine} & set(order))
+        assert all(r.score == pytest.approx(exact[query, r.vec_id], abs=1e-12) for r in mine)
+        assert [(-r.score, r.vec_id) for r in mine] == sorted((-r.score, r.vec_id) for r in mine)
+        if query in (100, 120):  # forty equal vectors: the smallest ids come first
+            assert [r.vec_id for r in mine] == order
     assert hits >= 0.9 * 600 and {r.query_id for r in found} == set(range(0, 600, 20))
 
 
@@ -199,7 +207,7 @@ def test_queries_and_vectors_of_a_leaf_are_split(spark, monkeypatch):
     monkeypatch.setattr(vector_tree, "BLOCK_ROWS", 100)
     monkeypatch.setattr(vector_tree, "QUERY_ROWS", 50)
     vectors = spark.range(400).selectExpr("id AS vec_id", "array(1D) AS vector", "id % 2 AS leaf")
-    queries = spark.range(300).selectExpr("id AS query_id", "array(1D) AS query", "0L AS leaf")
+    queries = spark.range(300).selectExpr("id AS query_id", "array(1D) AS query", "0D AS least", "0L AS leaf")
     asked, members = vector_tree.dealt(queries, vectors)
     group = ["leaf", "part", "share"]
     assert max(r["count"] for r in asked.groupBy(group).count().collect()) < 100
@@ -226,12 +234,16 @@ def test_toxicity_on_held_out_texts(spark):
 
 
 def test_urls_match_the_lists_of_their_day(spark):
-    entries = spark.createDataFrame([("spam", "bad.example", "2024-02-01", True), ("spam", "bad.example", "2024-03-01", False), ("adult", "x.example/a", "2024-01-01", True)],
+    entries = spark.createDataFrame([("spam", "bad.example", "2024-02-01", True), ("spam", "bad.example", "2024-03-01", False), ("adult", "x.example/a", "2024-01-01", True), ("all", "example", "2024-01-01", True)],
                                     "list string, pattern string, day string, listed boolean").withColumn("day", F.to_date("day"))
     captures = spark.createDataFrame([(1, "http://www.BAD.example/p", "2024-01-31"), (2, "http://www.bad.example/p", "2024-02-01"), (3, "http://bad.example", "2024-03-01"),
-                                      (4, "https://x.example/a/b", "2024-05-01"), (5, "https://x.example/b", "2024-05-01"), (6, None, None)], "page_id long, url string, t string")
+                                      (4, "https://x.example/a/b", "2024-05-01"), (5, "https://x.example/b", "2024-05-01"), (6, None, None),
+                                      (1, "http://www.BAD.example/p", "2024-02-02"), (None, "http://bad.example/q", "2024-02-02"), (7, "http://other.example", "2024-06-01")], "page_id long, url string, t string")
     got = url_lists.lists_at_fetch(captures.withColumn("fetched_at", F.to_timestamp("t")), entries)
-    assert {r.page_id: r.lists for r in got.collect()} == {1: [], 2: ["spam"], 3: [], 4: ["adult"], 5: [], 6: []}
+    assert sorted((r.page_id or 0, str(r.fetched_at)[:10], r.lists) for r in got.collect()) == [
+        (0, "2024-02-02", ["spam"]), (1, "2024-01-31", []), (1, "2024-02-02", ["spam"]), (2, "2024-02-01", ["spam"]), (3, "2024-03-01", []),
+        (4, "2024-05-01", ["adult"]), (5, "2024-05-01", []), (6, "None", []), (7, "2024-06-01", [])]
+    assert url_lists.lists_at_fetch(captures.limit(0).withColumn("fetched_at", F.to_timestamp("t")), entries).count() == 0
 
 
 def test_empty_tables(spark):
