@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.llm.fingerprints import blocks, byte_sums, span_hashes, text_bytes
-from solarfleet.llm.storage import written
+from solarfleet.llm.storage import keyed_texts, written
 from solarfleet.llm.suffix_trees import list_values, repeated_leaves
 
 TRIGGER, PHRASE, CELL = 16, 64, 16
@@ -164,9 +164,10 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept`` (binary) of every document, without repeated strings.
 
     A byte goes when a string of ``length`` bytes covers it that also starts elsewhere in
-    the corpus, in the same text or another one. Copies may overlap.
+    the corpus, in the same text or another one. Each row is a text of its own, also where its
+    doc_id is null or repeated. Copies may overlap.
     """
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")  # the joins below share one shuffle of the texts
+    texts = keyed_texts(documents)  # the joins below share one shuffle of the texts
     phrases = _phrases(texts, length)
     shared = phrases.groupBy("follows").agg(F.count("*").alias("n")).where("n > 1").select("follows")
     phrases = written(phrases.join(shared, "follows"), "phrases")
@@ -192,10 +193,10 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             removed, spans = (np.concatenate([[0], np.cumsum(x)]) for x in (gone, opens))
             kept = [data[s:e][~gone[s:e]].tobytes() for s, e in zip(offsets, offsets[1:])]
             counts = [np.diff(offsets), removed[offsets[1:]] - removed[offsets[:-1]], spans[offsets[1:]] - spans[offsets[:-1]]]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *(pa.array(x, pa.int64()) for x in counts), pa.array(kept, pa.binary())],
+            yield pa.RecordBatch.from_arrays([block.column("own_id"), *(pa.array(x, pa.int64()) for x in counts), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends").mapInArrow(
+    return texts.join(spans, "doc_id", "left").select("own_id", "text", "starts", "ends").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from solarfleet.session import new_run_folder
 
@@ -16,3 +17,16 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     folder = new_run_folder(spark, f"llm/{name}")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` as a key that no two different rows share, ``own_id`` as it was, and ``text``.
+
+    The key is the document's own id. Where that is null or stands in several rows, the key
+    is a hash of id and text, so such rows are told apart, and only exact repeats aren't.
+    """
+    repeated = written(documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
+                       .select(F.col("doc_id").alias("again"), F.lit(True).alias("unclear")), "repeated_ids")
+    marked = documents.select("doc_id", "text").join(repeated, F.col("doc_id").eqNullSafe(F.col("again")), "left")
+    return marked.select(F.when(F.col("unclear"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("doc_id"),
+                         F.col("doc_id").alias("own_id"), "text")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.llm.fingerprints import Words, blocks, running_sums, span_hashes, text_bytes
+from solarfleet.llm.storage import keyed_texts
 
 RUN = 8
 """Words in the short runs that passages pick from, and on the first edge of the tree."""
@@ -143,9 +144,10 @@ def without_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     """doc_id, n_words, n_removed and ``kept_text`` of every document, without repeated passages.
 
     A word goes when it lies in a run of ``window`` words that also starts elsewhere in
-    the corpus, in the same text or another one. Kept words are joined by one space.
+    the corpus, in the same text or another one. Each row is a text of its own, also where its
+    doc_id is null or repeated. Kept words are joined by one space.
     """
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")  # both joins below share one shuffle of the texts
+    texts = keyed_texts(documents)  # both joins below share one shuffle of the texts
     runs = _picked_runs(texts, window)
     shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
     shared = runs.join(shared, "run").groupBy("doc_id").agg(F.collect_list("at").alias("shared"))
@@ -165,10 +167,10 @@ def without_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
                 kept.append(b" ".join([bytes_[s:e] for s, e in zip(words.starts[stay].tolist(), words.ends[stay].tolist())]))
             removed = np.bincount(words.texts[gone], minlength=len(kept))
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+                [block.column("own_id"), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return texts.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
+    return texts.join(repeats, "doc_id", "left").select("own_id", "text", "repeats").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, round trips and held-out labels, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -40,27 +41,43 @@ def documents(spark, texts):
     return spark.createDataFrame([(n, text, 1, 2) for n, text in enumerate(texts)], DOCUMENT).repartition(3)
 
 
-def test_repeated_passages_equal_brute_force(documents, texts):
+@pytest.fixture(scope="module")
+def unclear(spark, texts):
+    """The same texts, some of them under a null id or under one that another text has too."""
+    ids = {10: None, 11: None, 12: 13, 4: 5, 8: None}
+    return spark.createDataFrame([(ids.get(n, n), text, 1, 2) for n, text in enumerate(texts)], DOCUMENT).repartition(3), ids
+
+
+def test_repeated_passages_equal_brute_force(documents, unclear, texts):
     words = [re.findall(SPACE, text or "") for text in texts]
     seen = Counter(tuple(w[n:n + 35]) for w in words for n in range(len(w) - 34))
-    got = {r.doc_id: r for r in suffix_trees.without_repeats(documents).collect()}
+    want = []
     for number, own in enumerate(words):
         gone = {n + k for n in range(len(own) - 34) if seen[tuple(own[n:n + 35])] > 1 for k in range(35)}
-        assert got[number].kept_text == " ".join(w for n, w in enumerate(own) if n not in gone)
-        assert (got[number].n_words, got[number].n_removed) == (len(own), len(gone))
+        want.append((number, len(own), len(gone), " ".join(w for n, w in enumerate(own) if n not in gone)))
+    table, ids = unclear
+    for rows, names in ((documents, {}), (table, ids)):
+        got = [tuple(r) for r in suffix_trees.without_repeats(rows).collect()]
+        assert sorted(got, key=str) == sorted([(names.get(n, n), *rest) for n, *rest in want], key=str)
+    digests = {tuple(r) for r in suffix_trees.kept_digests(suffix_trees.without_repeats(documents)).collect()}
+    assert digests == {(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in want}
 
 
-def test_repeated_bytes_equal_brute_force(documents, texts):
+def test_repeated_bytes_equal_brute_force(documents, unclear, texts):
     data = [(text or "").encode() for text in texts]
     seen = Counter(x[n:n + 400] for x in data for n in range(len(x) - 399))
-    got = {r.doc_id: r for r in phrase_parsing.without_repeats(documents).collect()}
+    want = []
     for number, own in enumerate(data):
         gone = np.zeros(len(own) + 1, dtype=bool)
         for n in range(len(own) - 399):
             if seen[own[n:n + 400]] > 1:
                 gone[n:n + 400] = True
-        assert bytes(got[number].kept) == bytes(b for b, g in zip(own, gone) if not g)
-        assert got[number].n_spans == int((gone[1:] & ~gone[:-1]).sum() + gone[0])
+        kept = bytes(b for b, g in zip(own, gone) if not g)
+        want.append((number, len(own), len(own) - len(kept), int((gone[1:] & ~gone[:-1]).sum() + gone[0]), hashlib.sha256(kept).hexdigest()))
+    table, ids = unclear
+    for rows, names in ((documents, {}), (table, ids)):
+        got = [tuple(r) for r in phrase_parsing.kept_digests(phrase_parsing.without_repeats(rows)).collect()]
+        assert sorted(got, key=str) == sorted([(names.get(n, n), *rest) for n, *rest in want], key=str)
 
 
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
