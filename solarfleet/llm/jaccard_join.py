@@ -45,7 +45,7 @@ BLOCK_SETS = 4_096
 """Sets in a block of a large meeting."""
 
 _SLICES = 16
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 1_500_000
 """Shingles in a block of a large group; a pair of blocks is compared in one task."""
 
 _LOWER = np.arange(256, dtype=np.uint8)
