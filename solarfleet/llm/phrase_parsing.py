@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.llm.fingerprints import blocks, byte_sums, span_hashes, text_bytes
-from solarfleet.llm.storage import keyed_texts, written
+from solarfleet.llm.storage import keyed_texts, own_id, written
 from solarfleet.llm.suffix_trees import list_values, repeated_leaves
 
 TRIGGER, PHRASE, CELL = 16, 64, 16
@@ -196,7 +196,7 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([block.column("own_id"), *(pa.array(x, pa.int64()) for x in counts), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").select("own_id", "text", "starts", "ends").mapInArrow(
+    return texts.join(spans, "doc_id", "left").select(own_id(texts), "text", "starts", "ends").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

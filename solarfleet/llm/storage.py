@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.session import new_run_folder
@@ -20,13 +20,21 @@ def written(rows: DataFrame, name: str) -> DataFrame:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id`` as a key that no two different rows share, ``own_id`` as it was, and ``text``.
+    """The texts with a ``doc_id`` that no two different rows share.
 
-    The key is the document's own id. Where that is null or stands in several rows, the key
-    is a hash of id and text, so such rows are told apart, and only exact repeats aren't.
+    Where an id is null or stands in several rows, they get a hash of id and text instead, so
+    only exact repeats share one; ``own_id`` then holds the ids as they were.
     """
+    texts = documents.select("doc_id", "text")
     repeated = written(documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
                        .select(F.col("doc_id").alias("again"), F.lit(True).alias("unclear")), "repeated_ids")
-    marked = documents.select("doc_id", "text").join(repeated, F.col("doc_id").eqNullSafe(F.col("again")), "left")
+    if repeated.isEmpty():
+        return texts
+    marked = texts.join(repeated, F.col("doc_id").eqNullSafe(F.col("again")), "left")
     return marked.select(F.when(F.col("unclear"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("doc_id"),
                          F.col("doc_id").alias("own_id"), "text")
+
+
+def own_id(texts: DataFrame) -> Column:
+    """The id that a row of ``keyed_texts`` had."""
+    return F.col("own_id" if "own_id" in texts.columns else "doc_id").alias("own_id")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.llm.fingerprints import Words, blocks, running_sums, span_hashes, text_bytes
-from solarfleet.llm.storage import keyed_texts
+from solarfleet.llm.storage import keyed_texts, own_id
 
 RUN = 8
 """Words in the short runs that passages pick from, and on the first edge of the tree."""
@@ -170,7 +170,7 @@ def without_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
                 [block.column("own_id"), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return texts.join(repeats, "doc_id", "left").select("own_id", "text", "repeats").mapInArrow(
+    return texts.join(repeats, "doc_id", "left").select(own_id(texts), "text", "repeats").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
