@@ -29,7 +29,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     repeated = written(documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
                        .select(F.col("doc_id").alias("again"), F.lit(True).alias("unclear")), "repeated_ids")
     if repeated.isEmpty():
-        return texts
+        return texts.where("doc_id IS NOT NULL")  # says what holds, so that inner and left joins share one shuffle
     marked = texts.join(repeated, F.col("doc_id").eqNullSafe(F.col("again")), "left")
     return marked.select(F.when(F.col("unclear"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("doc_id"),
                          F.col("doc_id").alias("own_id"), "text")
