@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 1 << 20
 """Text whose rare words are encoded together; a longer text is a block of its own."""
 
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 100_000
 """Words that are encoded once for all texts, at most. They save work and don't change any result."""
 
 COUNTED_SHARE = 0.2
