@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from solarfleet.llm.fingerprints import blocks
 
@@ -44,7 +45,12 @@ COUNTED_SHARE = 0.2
 LONGEST_FOLD = 200
 
 _SHIFT = 1 << 20
-"""Ids are below this; a pair of ids is one number."""
+"""A pair of ids is one number: the left id times this, plus the right one."""
+
+_NO_RANK = 1 << 19
+"""Stands for the joined id of a pair that has none; ids are below this."""
+
+_PLACE_AND_ID = (1 << 40) - 1
 
 _MOST = 1 << 30
 
@@ -86,7 +92,7 @@ class PairMap:
                 shift += 1
             shifts[group[part[0]]] = shift
             taken.update((h + shift, n) for h, n in zip(homes, part.tolist()))
-        slots = np.full(size + int(shifts.max(initial=0)), -1)
+        slots = np.full(size + int(shifts.max(initial=0)), -_SHIFT**3)
         for slot, n in taken.items():
             slots[slot] = pairs[n] * _SHIFT + joined[n]
         return cls(shifts, slots, size)
@@ -136,78 +142,69 @@ def joined_in_order(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-WORD = "struct<ids: array<bigint>, ranks: array<bigint>>"
-
-
 class BytePairCodec:
     """Encodes and decodes by a table of ranks, in which every single byte has one."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, pattern
         self.table = PairMap.of(ranks)
-        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)], dtype=np.int32)
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), _NO_RANK) for b in range(256)] for a in range(256)], dtype=np.int64)
 
     def with_tables(self, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-        """``body`` of a function that gives the joined id of two neighbours, null where no rank joins them."""
+        """``body`` of a function that gives the joined id of two neighbours, ``_NO_RANK`` where no rank joins them."""
         table = self.table
 
         def lookup(shifts: Column, slots: Column) -> Callable[[Column, Column], Column]:
             def joined(left: Column, right: Column) -> Column:
-                pair = F.shiftleft(left, 20).bitwiseOR(right)
-                slot = pair % table.size + F.get(shifts, (pair % len(table.shifts)).cast("int"))
-                return _let(F.get(slots, slot.cast("int")), lambda found: F.when(F.shiftright(found, 20) == pair, found.bitwiseAND(_SHIFT - 1)))
+                def find(pair: Column) -> Column:
+                    slot = pair % table.size + F.get(shifts, (pair % len(table.shifts)).cast("int"))
+                    # a slot of this pair differs from it by the joined id alone, any other slot by more
+                    return F.least(F.abs(F.get(slots, slot.cast("int")) - F.shiftleft(pair, 20)), F.lit(_NO_RANK).cast("long"))
+
+                return _let(F.shiftleft(left, 20).bitwiseOR(right), find)
 
             return joined
 
         return _let(_literal(table.shifts), lambda shifts: _let(_literal(table.slots), lambda slots: body(lookup(shifts, slots))))
 
     def encode_word(self, word: Column, joined: Callable[[Column, Column], Column]) -> Column:
-        """Ids of a word: join the pair of lowest rank until none is left.
+        """Ids of a word from ``unfolded``: join the pair of lowest rank, the leftmost of equals, until none is left."""
 
-        ``word`` holds the array of its bytes' ids, and beside each id, in ``ranks``, the id
-        that joins it with the next one, null where none does.
+        def join(parts: Column, _: Column) -> Column:
+            def at(lowest: Column, place: Column) -> Column:
+                new, before = F.shiftright(lowest, 40), F.get(parts, place - 2)
+                return F.concat(
+                    F.slice(parts, 1, place - 2),
+                    F.array(F.shiftleft(joined(before.bitwiseAND(_SHIFT - 1), new), 40).bitwiseOR(before.bitwiseAND(_PLACE_AND_ID)),
+                            F.shiftleft(joined(new, F.get(parts, place + 1).bitwiseAND(_SHIFT - 1)), 40)
+                            .bitwiseOR(lowest.bitwiseAND(_PLACE_AND_ID - _SHIFT + 1)).bitwiseOR(new)),
+                    F.slice(parts, place + 2, _MOST))
+
+            return _let(F.array_min(parts), lambda lowest: F.when(lowest >= _NO_RANK << 40, parts).otherwise(
+                _let(F.array_position(parts, lowest).cast("int"), lambda place: at(lowest, place))))
+
+        return F.aggregate(F.slice(word, 1, F.size(word) - 3), word, join, lambda parts: F.transform(
+            F.slice(parts, 2, F.size(parts) - 2), lambda part: part.bitwiseAND(_SHIFT - 1).cast("int")))
+
+    def unfolded(self, pieces: list[bytes]) -> pa.ListArray:
+        """Each word as an array with one number per byte, between two edges that nothing joins.
+
+        A number holds, from its highest bits on, the id that joins the byte with the next one,
+        the byte's place in the word, and its id. So the least number is the pair to join first.
         """
-        no_ranks = F.expr("CAST(array() AS array<bigint>)")
-
-        def join(state: Column, _: Column) -> Column:
-            ids, ranks = state["ids"], state["ranks"]
-
-            def at(place: Column) -> Column:
-                new = F.get(ranks, place - 1)
-                before = F.when(place > 1, F.concat(F.slice(ranks, 1, place - 2), F.array(joined(F.get(ids, place - 2), new)))).otherwise(no_ranks)
-                return F.struct(F.concat(F.slice(ids, 1, place - 1), F.array(new), F.slice(ids, place + 2, _MOST)).alias("ids"),
-                                F.concat(before, F.array(joined(new, F.get(ids, place + 1))), F.slice(ranks, place + 2, _MOST)).alias("ranks"))
-
-            lowest = F.array_position(ranks, F.array_min(ranks)).cast("int")
-            return F.when(F.array_min(ranks).isNull(), state).otherwise(_let(lowest, at))
-
-        return F.aggregate(word["ids"], word, join, lambda state: state["ids"])
-
-    def unfolded(self, pieces: list[bytes], known: dict[bytes, bytes]) -> pa.StructArray:
-        """Words as ``encode_word`` takes them: the id of each byte, or all ids of words that need no fold."""
-        ranks = self.ranks
-        single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
-        byte = np.full(max(ranks.values()) + 1, -1)
-        byte[single] = np.arange(256)
-        found, open_words = [], []
-        for piece in pieces:
-            whole = ranks.get(piece)
-            ready = known.get(piece) if whole is None else None
-            open_words.append(whole is None and ready is None and len(piece) <= LONGEST_FOLD)
-            found.append([whole] if whole is not None else np.frombuffer(ready, dtype="<i4") if ready is not None
-                         else single[np.frombuffer(piece, dtype=np.uint8)] if open_words[-1] else joined_in_order(piece, ranks))
-        sizes = np.array([*map(len, found)], dtype=np.int64)
-        ids = np.concatenate([np.zeros(0, dtype=np.int64), *found]).astype(np.int64)
-        joined = np.full(len(ids), -1)
-        inside = np.repeat(np.array(open_words, dtype=bool), sizes)
-        inside[np.cumsum(sizes)[sizes > 0] - 1] = False
-        at = np.flatnonzero(inside)
-        joined[at] = self.byte_pairs[byte[ids[at]], byte[ids[at + 1]]] if len(at) else -1
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(_offsets(sizes), pa.array(ids)),
-                                           pa.ListArray.from_arrays(_offsets(sizes), pa.array(joined, mask=joined < 0))], ["ids", "ranks"])
+        data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        sizes = np.array([*map(len, pieces)], dtype=np.int64)
+        word = np.repeat(np.arange(len(pieces)), sizes)
+        place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ranks = np.full(len(data), _NO_RANK, dtype=np.int64)
+        ranks[:-1] = np.where(word[1:] == word[:-1], self.byte_pairs[data[:-1], data[1:]], _NO_RANK)
+        parts = np.full(len(data) + 2 * len(pieces), (_NO_RANK << 40) + _SHIFT - 1)
+        parts[np.arange(len(data)) + 2 * word + 1] = (ranks << 40) + (place << 20) + self.single[data]
+        return pa.ListArray.from_arrays(_offsets(sizes + 2), pa.array(parts))
 
     def frequent_words(self, texts: DataFrame) -> dict[bytes, bytes]:
-        """Ids (4 bytes each) of the words that come most often and aren't pieces themselves."""
+        """Ids (as the bytes of an integer array) of the words that come most often and aren't pieces themselves."""
         ranks, split = self.ranks, regex.compile(self.pattern)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,44 +215,61 @@ class BytePairCodec:
 
         def open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch.column("word"), self.unfolded(batch.column("word").to_pylist(), {})], ["word", "open"])
+                yield pa.RecordBatch.from_arrays([batch.column("word"), self.unfolded(batch.column("word").to_pylist())], ["word", "open"])
 
         counted = texts.select("text").sample(COUNTED_SHARE, seed=1).mapInArrow(count, "word binary, n long")
         top = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-        rows = top.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(open_words, f"word binary, open {WORD}")
+        rows = top.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(open_words, "word binary, open array<long>")
         ids = self.with_tables(lambda joined: _let(F.col("open"), lambda word: self.encode_word(word, joined)))
-        found = rows.select("word", ids.cast("array<int>").alias("ids")).toArrow()
-        return {word: ids.values.to_numpy().astype("<i4").tobytes() for word, ids in zip(found.column("word").to_pylist(), found.column("ids"))}
+        found = rows.select("word", ids.alias("ids")).toArrow()
+        return {word: ids.values.to_numpy().astype("i4").tobytes() for word, ids in zip(found.column("word").to_pylist(), found.column("ids"))}
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``ids``, the array of token ids of ``text``; other columns stay as they are."""
         documents = documents.drop("ids")
         place = max(documents.columns, key=len) + "_words"  # a name that no column has
         known = documents.sparkSession.sparkContext.broadcast(self.frequent_words(documents))
-        pattern = self.pattern
+        pattern, ranks = self.pattern, self.ranks
 
         def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """For each block of texts, its distinct words, and its rows with the numbers of their words."""
+            """For each block of texts, its distinct words that are yet to be encoded, and its rows.
+
+            A row lists its ids; in place of those of a word to be encoded stands ``_SHIFT`` plus the word's number.
+            """
             split = regex.compile(pattern)
             for block in blocks(batches, block_bytes=BLOCK_BYTES):
-                numbers: dict[str, int] = {}
-                found, sizes = [], []
+                rare: list[bytes] = []
+                codes: dict[str, array] = {}
+                found, sizes = array("i"), []
                 for text in block.column("text").to_pylist():
                     before = len(found)
-                    found += [numbers.setdefault(word, len(numbers)) for word in split.findall(text or "")]
+                    for word in split.findall(text or ""):
+                        if (code := codes.get(word)) is None:
+                            piece = word.encode()
+                            if (rank := ranks.get(piece)) is not None:
+                                code = array("i", [rank])
+                            elif (ready := known.value.get(piece)) is not None:
+                                code = array("i", ready)
+                            elif len(piece) > LONGEST_FOLD:
+                                code = array("i", joined_in_order(piece, ranks))
+                            else:
+                                code = array("i", [_SHIFT + len(rare)])
+                                rare.append(piece)
+                            codes[word] = code
+                        found += code
                     sizes.append(len(found) - before)
-                distinct = self.unfolded([word.encode() for word in numbers], known.value)
                 rows = pa.StructArray.from_arrays(
-                    [*block.columns, pa.ListArray.from_arrays(_offsets(sizes), pa.array(found, pa.int32()))], [*block.schema.names, place])
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(_offsets([len(x)]), x) for x in (distinct, rows)], ["distinct", "rows"])
+                    [*block.columns, pa.ListArray.from_arrays(_offsets(sizes), pa.array(np.array(found, dtype=np.int32)))], [*block.schema.names, place])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(_offsets([len(x)]), x) for x in (self.unfolded(rare), rows)], ["rare", "rows"])
 
         row = StructType([*documents.schema, StructField(place, ArrayType(IntegerType()))])
         parts = documents.mapInArrow(words, StructType([
-            StructField("distinct", ArrayType(StructType.fromDDL(WORD[7:-1]))), StructField("rows", ArrayType(row))]))
-        encoded = self.with_tables(lambda joined: F.transform("distinct", lambda word: self.encode_word(word, joined)))
+            StructField("rare", ArrayType(ArrayType(LongType()))), StructField("rows", ArrayType(row))]))
+        encoded = self.with_tables(lambda joined: F.transform("rare", lambda word: self.encode_word(word, joined)))
         texts = _let(encoded, lambda ids: F.transform("rows", lambda row: F.struct(
             *[row[name].alias(name) for name in documents.columns],
-            F.flatten(F.transform(row[place], lambda word: F.get(ids, word))).alias("ids"))))
+            F.flatten(F.transform(row[place], lambda code: F.when(code < _SHIFT, F.array(code)).otherwise(F.get(ids, code - _SHIFT)))).alias("ids"))))
         return parts.select(F.inline(texts))
 
     def decoded(self, ids: Column) -> Column:

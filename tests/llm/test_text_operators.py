@@ -186,9 +186,11 @@ def test_token_ids_equal_the_public_tokenizer(documents, texts):
         text = texts[row.doc_id] or ""
         assert row.ids == public.encode_ordinary(text) and bytes(row.decoded) == text.encode() and (row.size, row.words) == (1, 2)
     chance = random.Random(3)
-    for _ in range(300):
-        piece = "".join(chance.choices("aehinorst", k=chance.randint(1, 300))).encode()
-        assert byte_bpe.joined_in_order(piece, ranks) == public.encode_ordinary(piece.decode())
+    words = ["".join(chance.choices(letters, k=chance.randint(1, 300))) for letters in ["aehinorst", "an", "aaaab", "0123456789", "éß漢字かな"] * 100]
+    for word in words:
+        assert byte_bpe.joined_in_order(word.encode(), ranks) == public.encode_ordinary(word)
+    for row in codec.encode(documents.sparkSession.createDataFrame([(w[:150],) for w in words], "text string")).collect():
+        assert row.ids == public.encode_ordinary(row.text)
 
 
 def test_neighbours_are_the_nearest(spark):
