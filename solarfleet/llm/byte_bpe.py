@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are split by a pattern, and distinct words are encoded: a fold over a word's byte array
-joins, step by step, the neighbouring pair of the lowest rank, looked up in a literal map
-from pairs of ids to the joined id. Frequent words are found first, encoded once and sent to
-all tasks, so that a block of texts only adds its rare ones. The texts' ids then are those of
-their words in order. Decoding looks up the binary piece of each id and concatenates the pieces.
+Texts are split by a pattern, and the distinct words of each block of texts are encoded: a fold
+over a word's byte array joins, step by step, the neighbouring pair of the lowest rank, looked up
+in a literal map from pairs of ids to the joined id. The texts' ids then are those of their words
+in order. Decoding looks up the binary piece of each id and concatenates the pieces.
 
 A fold copies the word at each step. Words beyond ``LONGEST_FOLD`` bytes, which are rare, are
 joined in order of rank from a queue instead; the result is the same.
@@ -18,7 +17,6 @@ import base64
 import hashlib
 import heapq
 from array import array
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -34,13 +32,7 @@ from solarfleet.llm.fingerprints import blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 1 << 20
-"""Text whose rare words are encoded together; a longer text is a block of its own."""
-
-FREQUENT_WORDS = 100_000
-"""Words that are encoded once for all texts, at most. They save work and don't change any result."""
-
-COUNTED_SHARE = 0.2
-"""Share of the texts in which frequent words are counted."""
+"""Text whose distinct words are encoded together; a longer text is a block of its own."""
 
 LONGEST_FOLD = 200
 
@@ -203,32 +195,10 @@ class BytePairCodec:
         parts[np.arange(len(data)) + 2 * word + 1] = (ranks << 40) + (place << 20) + self.single[data]
         return pa.ListArray.from_arrays(_offsets(sizes + 2), pa.array(parts))
 
-    def frequent_words(self, texts: DataFrame) -> dict[bytes, bytes]:
-        """Ids (as the bytes of an integer array) of the words that come most often and aren't pieces themselves."""
-        ranks, split = self.ranks, regex.compile(self.pattern)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches, block_bytes=8 * BLOCK_BYTES):
-                seen = Counter(word for text in block.column("text").to_pylist() for word in split.findall(text or ""))
-                found = [(piece, n) for word, n in seen.items() if (piece := word.encode()) not in ranks and len(piece) <= LONGEST_FOLD]
-                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.binary()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
-
-        def open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch.column("word"), self.unfolded(batch.column("word").to_pylist())], ["word", "open"])
-
-        counted = texts.select("text").sample(COUNTED_SHARE, seed=1).mapInArrow(count, "word binary, n long")
-        top = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-        rows = top.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(open_words, "word binary, open array<long>")
-        ids = self.with_tables(lambda joined: _let(F.col("open"), lambda word: self.encode_word(word, joined)))
-        found = rows.select("word", ids.alias("ids")).toArrow()
-        return {word: ids.values.to_numpy().astype("i4").tobytes() for word, ids in zip(found.column("word").to_pylist(), found.column("ids"))}
-
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``ids``, the array of token ids of ``text``; other columns stay as they are."""
         documents = documents.drop("ids")
         place = max(documents.columns, key=len) + "_words"  # a name that no column has
-        known = documents.sparkSession.sparkContext.broadcast(self.frequent_words(documents))
         pattern, ranks = self.pattern, self.ranks
 
         def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +208,7 @@ class BytePairCodec:
             """
             split = regex.compile(pattern)
             for block in blocks(batches, block_bytes=BLOCK_BYTES):
-                rare: list[bytes] = []
+                unknown: list[bytes] = []
                 codes: dict[str, array] = {}
                 found, sizes = array("i"), []
                 for text in block.column("text").to_pylist():
@@ -248,25 +218,23 @@ class BytePairCodec:
                             piece = word.encode()
                             if (rank := ranks.get(piece)) is not None:
                                 code = array("i", [rank])
-                            elif (ready := known.value.get(piece)) is not None:
-                                code = array("i", ready)
                             elif len(piece) > LONGEST_FOLD:
                                 code = array("i", joined_in_order(piece, ranks))
                             else:
-                                code = array("i", [_SHIFT + len(rare)])
-                                rare.append(piece)
+                                code = array("i", [_SHIFT + len(unknown)])
+                                unknown.append(piece)
                             codes[word] = code
                         found += code
                     sizes.append(len(found) - before)
                 rows = pa.StructArray.from_arrays(
                     [*block.columns, pa.ListArray.from_arrays(_offsets(sizes), pa.array(np.array(found, dtype=np.int32)))], [*block.schema.names, place])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(_offsets([len(x)]), x) for x in (self.unfolded(rare), rows)], ["rare", "rows"])
+                    [pa.ListArray.from_arrays(_offsets([len(x)]), x) for x in (self.unfolded(unknown), rows)], ["unknown", "rows"])
 
         row = StructType([*documents.schema, StructField(place, ArrayType(IntegerType()))])
         parts = documents.mapInArrow(words, StructType([
-            StructField("rare", ArrayType(ArrayType(LongType()))), StructField("rows", ArrayType(row))]))
-        encoded = self.with_tables(lambda joined: F.transform("rare", lambda word: self.encode_word(word, joined)))
+            StructField("unknown", ArrayType(ArrayType(LongType()))), StructField("rows", ArrayType(row))]))
+        encoded = self.with_tables(lambda joined: F.transform("unknown", lambda word: self.encode_word(word, joined)))
         texts = _let(encoded, lambda ids: F.transform("rows", lambda row: F.struct(
             *[row[name].alias(name) for name in documents.columns],
             F.flatten(F.transform(row[place], lambda code: F.when(code < _SHIFT, F.array(code)).otherwise(F.get(ids, code - _SHIFT)))).alias("ids"))))
