@@ -1,9 +1,8 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are split by a pattern, and the distinct words of each block of texts are encoded: a fold
-over a word's byte array joins, step by step, the neighbouring pair of the lowest rank, looked up
-in a literal map from pairs of ids to the joined id. The texts' ids then are those of their words
-in order. Decoding looks up the binary piece of each id and concatenates the pieces.
+Texts are split by a pattern, and each task encodes its distinct words: a fold over a word's
+byte array joins, step by step, the neighbouring pair of the lowest rank, looked up in a literal
+map from pairs of ids to the joined id. The texts' ids then are those of their words in order. Decoding looks up the binary piece of each id and concatenates the pieces.
 
 A fold copies the word at each step. Words beyond ``LONGEST_FOLD`` bytes, which are rare, are
 joined in order of rank from a queue instead; the result is the same.
@@ -16,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -25,14 +25,23 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from solarfleet.llm.fingerprints import blocks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 1 << 20
-"""Text whose distinct words are encoded together; a longer text is a block of its own."""
+"""Text that is split at once; a longer text is a block of its own."""
+
+STRETCHES = re.compile("[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+"""White space with what follows it. No match of a split pattern may go on from other characters to white space,
+so that each stretch is split by itself, and once if it repeats."""
+
+MOST_WORDS = 500_000
+"""Stretches that a task remembers before it starts anew, to bound its memory."""
+
+WORDS_PER_ROW = 1_000
 
 LONGEST_FOLD = 200
 
@@ -134,6 +143,60 @@ def joined_in_order(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class WordCodes(dict):
+    """Codes of the words in a stretch of text, as 32-bit integers.
+
+    The code of a word that is one token is its id, else ``_SHIFT`` plus the word's number, in
+    order of appearance.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], split: regex.Pattern):
+        super().__init__()
+        self.ranks, self.split, self.numbers, self.new = ranks, split, {}, []
+
+    def __missing__(self, stretch: str) -> bytes:
+        codes = array("i")
+        for word in self.split.findall(stretch):
+            piece = word.encode()
+            code = self.ranks.get(piece)
+            if code is None:
+                code = self.numbers.get(piece)
+                if code is None:
+                    code = self.numbers[piece] = _SHIFT + len(self.numbers)
+                    self.new.append(piece)
+            codes.append(code)
+        self[stretch] = found = codes.tobytes()
+        return found
+
+
+class WordIds:
+    """Token ids of numbered words, one after the other in one array."""
+
+    def __init__(self) -> None:
+        self.flat, self.starts, self.sizes = (np.zeros(1, np.int64) for _ in range(3))  # place 0 stands for single tokens
+
+    def add(self, first: int, words: pa.ListArray) -> None:
+        """Take in the ids of the words from number ``first`` on; number 0 starts anew."""
+        if first == 0:
+            self.__init__()
+        ends = words.offsets.to_numpy().astype(np.int64)
+        self.starts = np.concatenate([self.starts, ends[:-1] - ends[0] + len(self.flat)])
+        self.sizes = np.concatenate([self.sizes, np.diff(ends)])
+        self.flat = np.concatenate([self.flat, words.flatten().to_numpy()])
+
+    def ids(self, texts: list[np.ndarray]) -> pa.ListArray:
+        """Token ids of texts given as codes."""
+        codes = np.concatenate(texts)
+        number = np.maximum(codes - (_SHIFT - 1), 0)
+        single = number == 0
+        sizes = np.where(single, 1, self.sizes[number])
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        found = self.flat[np.where(np.repeat(single, sizes), 0, np.arange(ends[-1]) - np.repeat(ends[:-1] - self.starts[number], sizes))]
+        found[ends[:-1][single]] = codes[single]
+        rows = np.concatenate([[0], np.cumsum([*map(len, texts)])])
+        return pa.ListArray.from_arrays(pa.array(ends[rows], pa.int32()), pa.array(found, pa.int32()))
+
+
 class BytePairCodec:
     """Encodes and decodes by a table of ranks, in which every single byte has one."""
 
@@ -166,17 +229,18 @@ class BytePairCodec:
         def join(parts: Column, _: Column) -> Column:
             def at(lowest: Column, place: Column) -> Column:
                 new, before = F.shiftright(lowest, 40), F.get(parts, place - 2)
-                return F.concat(
+                return F.flatten(F.array(
                     F.slice(parts, 1, place - 2),
                     F.array(F.shiftleft(joined(before.bitwiseAND(_SHIFT - 1), new), 40).bitwiseOR(before.bitwiseAND(_PLACE_AND_ID)),
                             F.shiftleft(joined(new, F.get(parts, place + 1).bitwiseAND(_SHIFT - 1)), 40)
                             .bitwiseOR(lowest.bitwiseAND(_PLACE_AND_ID - _SHIFT + 1)).bitwiseOR(new)),
-                    F.slice(parts, place + 2, _MOST))
+                    F.slice(parts, place + 2, _MOST)))
 
-            return _let(F.array_min(parts), lambda lowest: F.when(lowest >= _NO_RANK << 40, parts).otherwise(
-                _let(F.array_position(parts, lowest).cast("int"), lambda place: at(lowest, place))))
+            return _let(F.array_min(parts), lambda lowest: F.call_function(
+                "if", lowest >= _NO_RANK << 40, parts, _let(F.array_position(parts, lowest).cast("int"), lambda place: at(lowest, place))))
 
-        return F.aggregate(F.slice(word, 1, F.size(word) - 3), word, join, lambda parts: F.transform(
+        steps = F.when(F.array_min(word) < _NO_RANK << 40, F.size(word) - 3).otherwise(0)
+        return F.aggregate(F.slice(word, 1, steps), word, join, lambda parts: F.transform(
             F.slice(parts, 2, F.size(parts) - 2), lambda part: part.bitwiseAND(_SHIFT - 1).cast("int")))
 
     def unfolded(self, pieces: list[bytes]) -> pa.ListArray:
@@ -184,7 +248,13 @@ class BytePairCodec:
 
         A number holds, from its highest bits on, the id that joins the byte with the next one,
         the byte's place in the word, and its id. So the least number is the pair to join first.
+        Words beyond ``LONGEST_FOLD`` come joined, with one number per token.
         """
+        if any(len(piece) > LONGEST_FOLD for piece in pieces):
+            edge = (_NO_RANK << 40) + _SHIFT - 1
+            words = [[edge, *((_NO_RANK << 40) + i for i in joined_in_order(piece, self.ranks)), edge] if len(piece) > LONGEST_FOLD
+                     else self.unfolded([piece])[0].as_py() for piece in pieces]
+            return pa.array(words, pa.list_(pa.int64()))
         data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         sizes = np.array([*map(len, pieces)], dtype=np.int64)
         word = np.repeat(np.arange(len(pieces)), sizes)
@@ -196,49 +266,55 @@ class BytePairCodec:
         return pa.ListArray.from_arrays(_offsets(sizes + 2), pa.array(parts))
 
     def encode(self, documents: DataFrame) -> DataFrame:
-        """Add ``ids``, the array of token ids of ``text``; other columns stay as they are."""
-        documents = documents.drop("ids")
-        place = max(documents.columns, key=len) + "_words"  # a name that no column has
-        pattern, ranks = self.pattern, self.ranks
+        """Add ``ids``, the array of token ids of ``text``; other columns stay as they are.
 
-        def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """For each block of texts, its distinct words that are yet to be encoded, and its rows.
+        The rows of a partition stay in order, so that new words can go ahead of the texts that
+        have them: the words are folded on their way, and the texts then find them encoded.
+        """
+        documents = documents.drop("ids")
+        columns = documents.columns
+        longest = max(columns, key=len)
+        words, codes = longest + "_words", longest + "_codes"  # names that no column has
+        pattern, ranks, unfolded = self.pattern, self.ranks, self.unfolded
 
-            A row lists its ids; in place of those of a word to be encoded stands ``_SHIFT`` plus the word's number.
-            """
+        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Each text as codes of its words; before it, rows with the words that weren't met yet."""
             split = regex.compile(pattern)
+            known = WordCodes(ranks, split)
             for block in blocks(batches, block_bytes=BLOCK_BYTES):
-                unknown: list[bytes] = []
-                codes: dict[str, array] = {}
-                found, sizes = array("i"), []
-                for text in block.column("text").to_pylist():
-                    before = len(found)
-                    for word in split.findall(text or ""):
-                        if (code := codes.get(word)) is None:
-                            piece = word.encode()
-                            if (rank := ranks.get(piece)) is not None:
-                                code = array("i", [rank])
-                            elif len(piece) > LONGEST_FOLD:
-                                code = array("i", joined_in_order(piece, ranks))
-                            else:
-                                code = array("i", [_SHIFT + len(unknown)])
-                                unknown.append(piece)
-                            codes[word] = code
-                        found += code
-                    sizes.append(len(found) - before)
-                rows = pa.StructArray.from_arrays(
-                    [*block.columns, pa.ListArray.from_arrays(_offsets(sizes), pa.array(np.array(found, dtype=np.int32)))], [*block.schema.names, place])
+                if len(known) > MOST_WORDS:
+                    known = WordCodes(ranks, split)
+                first = len(known.numbers)
+                texts = pa.array([b"".join(map(known.__getitem__, STRETCHES.findall(text or "")))
+                                  for text in block.column("text").to_pylist()], pa.binary())
+                new, known.new = known.new, []
+                for start in range(0, len(new), WORDS_PER_ROW):
+                    some = unfolded(new[start:start + WORDS_PER_ROW])
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.nulls(1, column.type) for column in block.columns), pa.ListArray.from_arrays(_offsets([len(some)]), some),
+                         pa.array([np.int32(first + start).tobytes()], pa.binary())], [*columns, words, codes])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(_offsets([len(x)]), x) for x in (self.unfolded(unknown), rows)], ["unknown", "rows"])
-
-        row = StructType([*documents.schema, StructField(place, ArrayType(IntegerType()))])
-        parts = documents.mapInArrow(words, StructType([
-            StructField("unknown", ArrayType(ArrayType(LongType()))), StructField("rows", ArrayType(row))]))
-        encoded = self.with_tables(lambda joined: F.transform("unknown", lambda word: self.encode_word(word, joined)))
-        texts = _let(encoded, lambda ids: F.transform("rows", lambda row: F.struct(
-            *[row[name].alias(name) for name in documents.columns],
-            F.flatten(F.transform(row[place], lambda code: F.when(code < _SHIFT, F.array(code)).otherwise(F.get(ids, code - _SHIFT)))).alias("ids"))))
-        return parts.select(F.inline(texts))
+                    [*block.columns, pa.nulls(len(block), pa.list_(pa.list_(pa.int64()))), texts], [*columns, words, codes])
+
+        def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = WordIds()
+            for batch in batches:
+                is_text = batch.column(words).is_null().to_numpy(zero_copy_only=False)
+                bounds = [0, *(np.flatnonzero(np.diff(is_text)) + 1).tolist(), len(batch)]
+                for start, stop in zip(bounds, bounds[1:]):
+                    rows = batch.slice(start, stop - start)
+                    numbers = [np.frombuffer(code.as_buffer(), np.int32) for code in rows.column(codes)]
+                    if stop > start and is_text[start]:
+                        yield pa.RecordBatch.from_arrays([*map(rows.column, columns), known.ids(numbers)], [*columns, "ids"])
+                    else:
+                        known.add(int(numbers[0][0]), rows.column(words).flatten())
+
+        nullable = [StructField(field.name, field.dataType) for field in documents.schema]
+        parts = documents.mapInArrow(numbered, StructType([
+            *nullable, StructField(words, ArrayType(ArrayType(LongType()))), StructField(codes, BinaryType())]))
+        folded = self.with_tables(lambda joined: F.transform(words, lambda word: self.encode_word(word, joined)))
+        return parts.withColumn(words, folded).mapInArrow(
+            assembled, StructType([*nullable, StructField("ids", ArrayType(IntegerType()))]))
 
     def decoded(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for: the ids' pieces, concatenated."""

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from solarfleet.llm import (byte_bpe, chat_format, decontamination, jaccard_join, line_alignment, phrase_parsing,
@@ -189,10 +190,26 @@ def test_token_ids_equal_the_public_tokenizer(documents, texts):
     words = ["".join(chance.choices(letters, k=chance.randint(1, 300))) for letters in ["aehinorst", "an", "aaaab", "0123456789", "éß漢字かな"] * 100]
     for word in words:
         assert byte_bpe.joined_in_order(word.encode(), ranks) == public.encode_ordinary(word)
-    for row in codec.encode(documents.sparkSession.createDataFrame([(w[:150],) for w in words], "text string")).collect():
+    for row in codec.encode(documents.sparkSession.createDataFrame([(w,) for w in words], "text string")).collect():
         assert row.ids == public.encode_ordinary(row.text)
 
 
+def test_texts_split_alike_in_stretches():
+    split, chance = regex.compile(byte_bpe.SPLIT_PATTERN), random.Random(4)
+    for _ in range(20_000):
+        text = "".join(chance.choices(" \n\t'sta1!é\u3000\x1c\xa0", k=chance.randint(0, 12)))
+        assert split.findall(text) == [word for part in byte_bpe.STRETCHES.findall(text) for word in split.findall(part)]
+
+
+def test_word_numbers_start_anew():
+    known = byte_bpe.WordIds()
+    code = byte_bpe._SHIFT
+    for first, words in [(0, [[5, 6], [7]]), (2, [[8, 9, 10]]), (0, [[1, 2]])]:
+        known.add(first, pa.array(words, pa.list_(pa.int32())))
+        number = np.array([3, code + first, 4], np.int32)
+        assert known.ids([number, number[:0], number[:1]]).to_pylist() == [[3, *words[0], 4], [], [3]]
+
+
 def test_neighbours_are_the_nearest(spark):
     chance = np.random.default_rng(4)
     vectors = chance.normal(size=(600, 8)).astype("float32").round(3)
