@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarfleet.operators.power import ARRAY_HOURLY_POWER_SQL, ASSESSABLE_ARRAYS_SQL, model_hours_sql
-from solarfleet.operators.weather import CURRENT_WITH_DEFAULTS_SQL, REAL_WEATHER_SQL, drop_leap_days
+from solarfleet.operators.weather import CURRENT_WITH_DEFAULTS_SQL, REAL_WEATHER_SQL, WHOLE_HOURS_SQL, drop_leap_days
 
 TIE_DECIMALS = 9
 
@@ -88,6 +88,13 @@ SELECT e.array_id, e.best_date, e.best_kwh, e.worst_date, e.worst_kwh,
 FROM e LEFT JOIN w ON e.array_id = w.array_id
 """
 
+ENERGY_BY_WEATHER_YEAR_SQL = f"""
+SELECT y.*, a.annual_output_kwh AS typical_kwh, y.energy_kwh / nullif(a.annual_output_kwh, 0.0) AS ratio
+FROM (SELECT array_id, CAST(year(ts AT TIME ZONE 'UTC') AS INTEGER) AS year, count(*) AS hours, sum(ac_kw) AS energy_kwh
+      FROM ({model_hours_sql(WHOLE_HOURS_SQL)}) GROUP BY ALL) y
+LEFT JOIN ({ANNUAL_SUMMARY_SQL}) a ON y.array_id = a.array_id
+"""
+
 # Daily kWh on every current hour with fixed defaults for missing values (the landing stream's result).
 STREAM_ARRAY_DAILY_ENERGY_SQL = f"""
 SELECT array_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, sum(ac_kw) AS kwh, CAST(count(*) AS INTEGER) AS hours
@@ -147,6 +154,20 @@ def annual_summary(generation: DataFrame, arrays: DataFrame, key: str = "array_i
             .select(key, "stc_capacity_kw", "annual_output_kwh", "max_hour_output_kw"))
 
 
+def energy_by_year(generation: DataFrame, annual: DataFrame) -> DataFrame:
+    """Energy per array and UTC year of real generation, beside the array's typical year.
+
+    ``hours`` tells a part year from a poor one: missing hours add nothing and aren't scaled
+    up. Without a typical year, or with one of no energy, there is no ratio.
+    """
+    years = generation.groupBy("array_id", F.year("ts").alias("year")).agg(
+        F.count("*").alias("hours"), F.sum("ac_kw").alias("energy_kwh"))
+    typical = annual.select("array_id", F.col("annual_output_kwh").alias("typical_kwh"))
+    return (years.join(typical, "array_id", "left")
+            .select("array_id", "year", "hours", "energy_kwh", "typical_kwh",
+                    (F.col("energy_kwh") / F.nullif("typical_kwh", F.lit(0.0))).alias("ratio")))
+
+
 def daily_energy(generation: DataFrame, key: str = "array_id") -> DataFrame:
     """kWh per key and UTC date, with empty dates inside each key's span as 0.
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarfleet.operators.weather import LEAP_DAY_FILTER, _FILLED_WINDOW_SQL, label_year_for
+from solarfleet.operators.weather import FIVE_YEARS, LEAP_DAY_FILTER, _FILLED_WINDOW_SQL, label_year_for
 from solarfleet.schemas import MEASURES
 
 # Distribution functions by counting, over every pair of days of a site and month.
 REPRESENTATIVE_YEAR_SQL = f"""
 WITH hours AS (
   SELECT *, CAST(year(ts AT TIME ZONE 'UTC') AS INTEGER) AS y, month(ts AT TIME ZONE 'UTC') AS m,
-         day(ts AT TIME ZONE 'UTC') AS d FROM ({_FILLED_WINDOW_SQL.format(leap_filter=LEAP_DAY_FILTER)})
+         day(ts AT TIME ZONE 'UTC') AS d FROM ({_FILLED_WINDOW_SQL.format(span=FIVE_YEARS, leap_filter=LEAP_DAY_FILTER)})
 ), days AS (SELECT site_id, y, m, d, round(sum(ghi), 6) AS total FROM hours GROUP BY site_id, y, m, d),
 full_months AS (
   SELECT site_id, y, m FROM days GROUP BY site_id, y, m

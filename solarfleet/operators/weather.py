@@ -142,12 +142,14 @@ SELECT p.site_id, CAST(rows_landed AS BIGINT) AS rows_landed, CAST(exact_repeats
 FROM per_site p
 """
 
+FIVE_YEARS = "ts >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+
 # Cleaned current weather of known sites in 2019-2023, gaps filled by row position.
 _FILLED_WINDOW_SQL = """
 WITH windowed AS (
   SELECT * FROM weather_hourly
   WHERE site_id IN (SELECT site_id FROM sites)
-    AND ts >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+    AND {span}
 ), latest AS (
   SELECT site_id, ts, max(loaded_at) AS loaded_at FROM windowed GROUP BY site_id, ts
 ), cur AS (
@@ -190,7 +192,7 @@ SELECT * FROM filled
 
 # Typical 2023 year of each known site with all 8,760 month-day-hours, from 2019-2023.
 BUILD_TYPICAL_WEATHER_SQL = f"""
-WITH filled AS ({_FILLED_WINDOW_SQL.format(leap_filter=LEAP_DAY_FILTER)}),
+WITH filled AS ({_FILLED_WINDOW_SQL.format(span=FIVE_YEARS, leap_filter=LEAP_DAY_FILTER)}),
 grouped AS (
   SELECT site_id, month(ts AT TIME ZONE 'UTC') AS m, day(ts AT TIME ZONE 'UTC') AS d,
          hour(ts AT TIME ZONE 'UTC') AS h, avg(ghi) AS ghi, avg(dni) AS dni, avg(dhi) AS dhi,
@@ -202,7 +204,10 @@ FROM grouped WHERE site_id IN (SELECT site_id FROM complete)
 """
 
 # The real hours of 2019-2023 per known site, cleaned and gap-filled with 29 February kept.
-REAL_WEATHER_SQL = _FILLED_WINDOW_SQL.format(leap_filter="")
+REAL_WEATHER_SQL = _FILLED_WINDOW_SQL.format(span=FIVE_YEARS, leap_filter="")
+
+# Every whole hour that has landed, cleaned and gap-filled in the same way.
+WHOLE_HOURS_SQL = _FILLED_WINDOW_SQL.format(span="ts = date_trunc('hour', ts)", leap_filter="")
 
 # Every current hour with fill values and NULLs replaced by fixed defaults, no interpolation.
 CURRENT_WITH_DEFAULTS_SQL = f"""
@@ -315,6 +320,13 @@ def clean_weather_window(weather_hourly: DataFrame, sites: DataFrame, end_year:
     return interpolate_gaps(clean_sentinels(known).drop("filled_irradiance"))
 
 
+def clean_whole_hours(weather_hourly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Current weather of known sites on every whole UTC hour that landed, fill values removed and gaps filled."""
+    hours = weather_hourly.where(F.date_trunc("hour", "ts") == F.col("ts"))
+    known = current_weather(hours).join(sites.select("site_id"), "site_id", "left_semi")
+    return interpolate_gaps(clean_sentinels(known).drop("filled_irradiance"))
+
+
 def typical_year_weather(weather_hourly: DataFrame, sites: DataFrame, end_year: int = 2023,
                          num_years: int = 5) -> tuple[DataFrame, DataFrame]:
     """Average cleaned hourly weather per site over the years into one 8,760-hour year.

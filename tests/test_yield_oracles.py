@@ -1,8 +1,9 @@
 """The yield chain against its DuckDB restatement over the landed tables."""
 
+import pytest
 from conftest import assert_frames_match, duck, to_pandas
 
-from solarfleet.operators import power
+from solarfleet.operators import metrics, power
 from solarfleet.plans import jobs
 
 
@@ -21,7 +22,6 @@ def test_plane_irradiance_and_power_match_oracles(spark, sf_small):
 
 
 def test_energy_metrics_match_oracles(spark, sf_small):
-    from solarfleet.operators import metrics
     cases = [(jobs.annual_summary, metrics.ANNUAL_SUMMARY_SQL, ["array_id"]),
              (jobs.daily_energy, metrics.DAILY_ENERGY_SQL, ["array_id", "date"]),
              (jobs.rolling_energy, metrics.ROLLING_ENERGY_SQL, ["array_id", "date"]),
@@ -50,7 +50,6 @@ def test_reports_match_oracles(spark, sf_small):
 
 
 def test_real_weather_queries_match_oracles(spark, sf_small):
-    from solarfleet.operators import metrics
     assert_frames_match(to_pandas(jobs.multi_year_extremes(spark, sf_small)),
                         duck(metrics.MULTI_YEAR_EXTREMES_SQL, sf_small), ["array_id"], rel=1e-9, abs_tol=1e-9)
     assert_frames_match(to_pandas(jobs.stream_array_daily_energy(spark, sf_small)),
@@ -58,6 +57,21 @@ def test_real_weather_queries_match_oracles(spark, sf_small):
                         rel=1e-9, abs_tol=1e-9)
 
 
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_energy_by_weather_year_matches_oracle(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_frames_match(to_pandas(jobs.energy_by_weather_year(spark, folder)),
+                        duck(metrics.ENERGY_BY_WEATHER_YEAR_SQL, folder), ["array_id", "year"])
+
+
+def test_years_without_a_typical_year_have_no_ratio(spark):
+    hours = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP '2020-12-31 23:00:00Z', 2D), (1L, TIMESTAMP '2021-01-01 00:00:00Z', 3D),
+                         (2L, TIMESTAMP '2021-01-01 00:00:00Z', 1D), (3L, TIMESTAMP '2021-01-01 00:00:00Z', 1D) AS t(array_id, ts, ac_kw)""")
+    annual = spark.createDataFrame([(1, 4.0), (2, 0.0)], "array_id long, annual_output_kwh double")
+    found = sorted(tuple(row) for row in metrics.energy_by_year(hours, annual).collect())
+    assert found == [(1, 2020, 1, 2.0, 4.0, 0.5), (1, 2021, 1, 3.0, 4.0, 0.75), (2, 2021, 1, 1.0, 0.0, None), (3, 2021, 1, 1.0, None, None)]
+
+
 def test_paths_lookups_runs_and_resume_match_oracles(spark, sf_small):
     from solarfleet.operators import history, results, sunpath
     cases = [(jobs.seasonal_sun_paths, sunpath.SEASONAL_SUN_PATHS_SQL, ["site_id", "season", "ts"]),
