@@ -206,34 +206,32 @@ class BytePairCodec:
         self.single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
         self.byte_pairs = np.array([[ranks.get(bytes([a, b]), _NO_RANK) for b in range(256)] for a in range(256)], dtype=np.int64)
 
-    def with_tables(self, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-        """``body`` of a function that gives the joined id of two neighbours, ``_NO_RANK`` where no rank joins them."""
+    def with_tables(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+        """``body`` of a function that gives the joined id of a pair, ``_NO_RANK`` where no rank joins it."""
         table = self.table
 
-        def lookup(shifts: Column, slots: Column) -> Callable[[Column, Column], Column]:
-            def joined(left: Column, right: Column) -> Column:
-                def find(pair: Column) -> Column:
-                    slot = pair % table.size + F.get(shifts, (pair % len(table.shifts)).cast("int"))
-                    # a slot of this pair differs from it by the joined id alone, any other slot by more
-                    return F.least(F.abs(F.get(slots, slot.cast("int")) - F.shiftleft(pair, 20)), F.lit(_NO_RANK).cast("long"))
-
-                return _let(F.shiftleft(left, 20).bitwiseOR(right), find)
+        def lookup(shifts: Column, slots: Column) -> Callable[[Column], Column]:
+            def joined(pair: Column) -> Column:
+                slot = pair % table.size + F.get(shifts, (pair % len(table.shifts)).cast("int"))
+                # a slot of this pair differs from it by the joined id alone, any other slot by more
+                return F.least(F.abs(F.get(slots, slot.cast("int")) - F.shiftleft(pair, 20)), F.lit(_NO_RANK).cast("long"))
 
             return joined
 
         return _let(_literal(table.shifts), lambda shifts: _let(_literal(table.slots), lambda slots: body(lookup(shifts, slots))))
 
-    def encode_word(self, word: Column, joined: Callable[[Column, Column], Column]) -> Column:
+    def encode_word(self, word: Column, joined: Callable[[Column], Column]) -> Column:
         """Ids of a word from ``unfolded``: join the pair of lowest rank, the leftmost of equals, until none is left."""
 
         def join(parts: Column, _: Column) -> Column:
             def at(lowest: Column, place: Column) -> Column:
                 new, before = F.shiftright(lowest, 40), F.get(parts, place - 2)
+                pairs = F.array(F.shiftleft(before.bitwiseAND(_SHIFT - 1), 20).bitwiseOR(new),
+                                F.shiftleft(new, 20).bitwiseOR(F.get(parts, place + 1).bitwiseAND(_SHIFT - 1)))
+                rest = F.array(before.bitwiseAND(_PLACE_AND_ID), lowest.bitwiseAND(_PLACE_AND_ID - _SHIFT + 1).bitwiseOR(new))
                 return F.flatten(F.array(
                     F.slice(parts, 1, place - 2),
-                    F.array(F.shiftleft(joined(before.bitwiseAND(_SHIFT - 1), new), 40).bitwiseOR(before.bitwiseAND(_PLACE_AND_ID)),
-                            F.shiftleft(joined(new, F.get(parts, place + 1).bitwiseAND(_SHIFT - 1)), 40)
-                            .bitwiseOR(lowest.bitwiseAND(_PLACE_AND_ID - _SHIFT + 1)).bitwiseOR(new)),
+                    F.zip_with(pairs, rest, lambda pair, low: F.shiftleft(joined(pair), 40).bitwiseOR(low)),
                     F.slice(parts, place + 2, _MOST)))
 
             return _let(F.array_min(parts), lambda lowest: F.call_function(
