@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,21 @@ from solarfleet.operators.sunpath import PATH_TEMP_C
 
 STEP_MINUTES = 10
 
+INSTANTS_PER_PIECE = 1_000
+"""Instants of one site that a task takes at once."""
+
+
+def calendar_length(year: int, step_minutes: int = STEP_MINUTES) -> int:
+    """Number of UTC instants that fall on a date of ``year`` in some time zone."""
+    return int((_first_instant(year + 1) - _first_instant(year) + dt.timedelta(hours=30)) / dt.timedelta(minutes=step_minutes)) + 1
+
 
-def calendar_instants(year: int, step_minutes: int = STEP_MINUTES) -> Column:
-    """Every UTC instant that falls on a date of ``year`` in some time zone, as an array."""
-    return F.expr(f"sequence(timestamp'{year - 1}-12-31 08:00:00+00:00', timestamp'{year + 1}-01-01 14:00:00+00:00', INTERVAL {step_minutes} MINUTES)")
+def _first_instant(year: int) -> dt.datetime:
+    return dt.datetime(year - 1, 12, 31, 8, tzinfo=dt.timezone.utc)
+
+
+def _instant(number: Column, year: int, step_minutes: int) -> Column:
+    return F.timestamp_seconds(F.lit(int(_first_instant(year).timestamp())) + number * F.lit(60 * step_minutes))
 
 
 def solar_access_calendar(sites: DataFrame, horizon: DataFrame, year: int = 2026, step_minutes: int = STEP_MINUTES) -> DataFrame:
@@ -23,20 +36,27 @@ def solar_access_calendar(sites: DataFrame, horizon: DataFrame, year: int = 2026
     The sun is up above elevation 0, and hidden while it is up and strictly below the skyline.
     Each date of the year has a row, also when the sun never rises; a date with a clock change
     has its true number of instants. Sites without a time zone or a skyline give no rows.
+
+    Each site's year is cut into pieces that are dealt over all tasks. Skylines grow with the
+    sites, so they are joined by a shuffle, never sent whole to every task.
     """
-    each = F.explode(calendar_instants(year, step_minutes)).alias("ts")
-    zoned = sites.filter(F.col("tz").isNotNull()).select("site_id", "lat", "lon", "tz")
-    local = (zoned.join(horizon.select("site_id").distinct(), "site_id", "left_semi")
-             .select("*", each).withColumn("local_date", F.to_date(F.from_utc_timestamp("ts", F.col("tz"))))
-             .filter(F.year("local_date") == year))
-    instants = sites.sparkSession.range(1).select(each)  # a calendar: its size is known in advance
+    spark = sites.sparkSession
+    length = calendar_length(year, step_minutes)
+    known = (sites.filter("tz IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL").select("site_id", "lat", "lon", "tz")
+             .join(horizon.select("site_id").distinct().hint("merge"), "site_id", "left_semi"))
+    pieces = (known.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(length - 1), F.lit(INSTANTS_PER_PIECE))))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "site_id", "first"))
+    last = F.least(F.col("first") + INSTANTS_PER_PIECE, F.lit(length)) - 1
+    local = (pieces.select("site_id", "lat", "lon", "tz", F.explode(F.sequence("first", last)).alias("number"))
+             .withColumn("ts", _instant(F.col("number"), year, step_minutes)).drop("number")
+             .withColumn("local_date", F.to_date(F.from_utc_timestamp("ts", F.col("tz")))).filter(F.year("local_date") == year))
+    instants = spark.range(length).select(_instant(F.col("id"), year, step_minutes).alias("ts"))  # a calendar: its size is known in advance
     sun = with_sun_position(local, temp_air=PATH_TEMP_C, instants=instants, broadcast_instants=True)
-    up = F.col("apparent_elevation") > 0
-    night = sun.filter(~up).groupBy("site_id", "local_date").agg(*_access(F.lit(False), F.lit(False), step_minutes))
+    up = sun.filter("apparent_elevation > 0").select("site_id", "ts", "local_date", "azimuth", "apparent_elevation")
     hidden = F.col("apparent_elevation") < F.col("horizon_elevation")
-    day = horizon_at(sun.filter(up).select("site_id", "ts", "local_date", "azimuth", "apparent_elevation"), horizon)
-    day = day.groupBy("site_id", "local_date").agg(*_access(~hidden, hidden, step_minutes))
-    return day.unionByName(night).groupBy("site_id", "local_date").agg(
+    day = horizon_at(up.hint("merge"), horizon).groupBy("site_id", "local_date").agg(*_access(~hidden, hidden, step_minutes))
+    dates = local.groupBy("site_id", "local_date").agg(*_access(F.lit(False), F.lit(False), step_minutes))
+    return day.unionByName(dates).groupBy("site_id", "local_date").agg(
         F.min("first_clear").alias("first_clear"), F.max("last_clear").alias("last_clear"),
         F.sum("clear_minutes").cast("int").alias("clear_minutes"), F.sum("hidden_minutes").cast("int").alias("hidden_minutes"))
 

@@ -39,6 +39,16 @@ def test_calendar_equals_plain_python(spark):
     assert got[2, dt.date(2026, 12, 21)].first_clear is None and got[2, dt.date(2026, 6, 21)].clear_minutes > 1000
 
 
+def test_only_the_calendar_is_sent_whole_to_tasks(spark):
+    """Sites and skylines grow with the fleet: joins on them shuffle, and the one broadcast join is on the instant."""
+    sites = spark.createDataFrame([(n, 40.0, float(n), "UTC") for n in range(3)], "site_id long, lat double, lon double, tz string")
+    horizon = spark.createDataFrame([(n, float(a), 5.0) for n in range(3) for a in range(0, 360, 40)], "site_id long, azimuth double, elevation double")
+    days = sun_access.solar_access_calendar(sites, horizon)
+    assert len(days.collect()) == 3 * 365
+    joins = [line for line in days._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin [" in line]
+    assert joins and all("BroadcastHashJoin [ts#" in line for line in joins)
+
+
 def test_heights_in_one_pass_equal_single_heights(spark, sf_small):
     sky = Skyline(spark, sf_small)
     together = hz.band_skylines(sky.located, sky.ground(), sky.sites, [2, 20]).select("site_id.*", "band", "bin", "elevation").toPandas()
