@@ -195,7 +195,7 @@ def _fit_words(examples: pd.DataFrame, toxic: int, clean: int) -> Model:
     ridge = np.eye(features.shape[1]) * SMOOTHNESS
     machine = np.zeros(features.shape[1])
     for _ in range(30):
-        scores = features @ machine
+        scores = np.concatenate([part @ machine for part in np.array_split(features, len(features) // 1_000 + 1)])  # in parts, as each is copied as doubles
         up, down = for_toxic * (scores < 1), for_clean * (scores > -1)
         square, counted = ridge.copy(), np.flatnonzero(up + down)
         for part in np.array_split(counted, len(counted) // 2_000 + 1):

@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import regex
@@ -251,6 +253,20 @@ def test_queries_and_vectors_of_a_leaf_are_split(spark, monkeypatch):
     assert pairs.count() == pairs.distinct().count() == 300 * 200
 
 
+def test_toxicity_learns_without_a_second_copy_of_its_features(monkeypatch):
+    monkeypatch.setattr(toxicity, "LANDMARKS", 200)
+    chance = np.random.default_rng(5)
+    words = sorted({bytes(chance.integers(1, 27, 8).astype(np.uint8)) for _ in range(60_000)})
+    examples = pd.DataFrame({"word": words, "toxic_texts": chance.integers(1, 9, len(words)), "clean_texts": chance.integers(1, 9, len(words))})
+    tracemalloc.start()
+    try:
+        toxicity._fit_words(examples, 3_000, 5_000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * 4 * 201 * len(words)
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts: the toxic ones hold one of a few made-up insults, some with inserted characters."""
     chance, rows, labels = random.Random(6), [], []
