@@ -38,8 +38,11 @@ STRETCHES = re.compile("[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u200
 """White space with what follows it. No match of a split pattern may go on from other characters to white space,
 so that each stretch is split by itself, and once if it repeats."""
 
-MOST_WORDS = 500_000
-"""Stretches that a task remembers before it starts anew, to bound its memory."""
+MOST_STRETCHES, MOST_WORDS = 200_000, 500_000
+"""Stretches, and words in them, that a task remembers, to bound its memory. Stretches are then split again; words are also encoded again."""
+
+BATCH_BYTES = 8 << 20
+"""Rows that Spark hands to a Python worker at once; both hold them in memory, so a large batch counts several times."""
 
 WORDS_PER_ROW = 1_000
 
@@ -169,29 +172,37 @@ class WordCodes(dict):
         return found
 
 
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with ``size`` places at least; it grows by doubling, so that many small additions stay cheap."""
+    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size - len(values), len(values)), values.dtype)])
+
+
 class WordIds:
-    """Token ids of numbered words, one after the other in one array."""
+    """Token ids of numbered words, one after the other in one array: word ``n`` has ``flat[ends[n]:ends[n + 1]]``."""
 
     def __init__(self) -> None:
-        self.flat, self.starts, self.sizes = (np.zeros(1, np.int64) for _ in range(3))  # place 0 stands for single tokens
+        self.flat, self.ends, self.count = np.zeros(1 << 12, np.int32), np.zeros(1 << 10, np.int64), 0
 
     def add(self, first: int, words: pa.ListArray) -> None:
         """Take in the ids of the words from number ``first`` on; number 0 starts anew."""
         if first == 0:
-            self.__init__()
-        ends = words.offsets.to_numpy().astype(np.int64)
-        self.starts = np.concatenate([self.starts, ends[:-1] - ends[0] + len(self.flat)])
-        self.sizes = np.concatenate([self.sizes, np.diff(ends)])
-        self.flat = np.concatenate([self.flat, words.flatten().to_numpy()])
+            self.count = 0
+        ends, ids = words.offsets.to_numpy().astype(np.int64), words.flatten().to_numpy()
+        filled, count = self.ends[self.count], self.count + len(words)
+        self.flat, self.ends = _with_room(self.flat, filled + len(ids)), _with_room(self.ends, count + 1)
+        self.flat[filled:filled + len(ids)] = ids
+        self.ends[self.count + 1:count + 1] = ends[1:] - ends[0] + filled
+        self.count = count
 
     def ids(self, texts: list[np.ndarray]) -> pa.ListArray:
         """Token ids of texts given as codes."""
         codes = np.concatenate(texts)
-        number = np.maximum(codes - (_SHIFT - 1), 0)
-        single = number == 0
-        sizes = np.where(single, 1, self.sizes[number])
+        single = codes < _SHIFT
+        number = np.where(single, 0, codes - _SHIFT)
+        starts = self.ends[number]
+        sizes = np.where(single, 1, self.ends[number + 1] - starts)
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        found = self.flat[np.where(np.repeat(single, sizes), 0, np.arange(ends[-1]) - np.repeat(ends[:-1] - self.starts[number], sizes))]
+        found = self.flat[np.where(np.repeat(single, sizes), 0, np.arange(ends[-1]) - np.repeat(ends[:-1] - starts, sizes))]
         found[ends[:-1][single]] = codes[single]
         rows = np.concatenate([[0], np.cumsum([*map(len, texts)])])
         return pa.ListArray.from_arrays(pa.array(ends[rows], pa.int32()), pa.array(found, pa.int32()))
@@ -268,7 +279,9 @@ class BytePairCodec:
 
         The rows of a partition stay in order, so that new words can go ahead of the texts that
         have them: the words are folded on their way, and the texts then find them encoded.
+        The session's Arrow batches are set to ``BATCH_BYTES``, as texts and their words are large rows.
         """
+        documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         documents = documents.drop("ids")
         columns = documents.columns
         longest = max(columns, key=len)
@@ -280,8 +293,10 @@ class BytePairCodec:
             split = regex.compile(pattern)
             known = WordCodes(ranks, split)
             for block in blocks(batches, block_bytes=BLOCK_BYTES):
-                if len(known) > MOST_WORDS:
+                if len(known.numbers) > MOST_WORDS:
                     known = WordCodes(ranks, split)
+                elif len(known) > MOST_STRETCHES:
+                    known.clear()  # the words keep their numbers
                 first = len(known.numbers)
                 texts = pa.array([b"".join(map(known.__getitem__, STRETCHES.findall(text or "")))
                                   for text in block.column("text").to_pylist()], pa.binary())

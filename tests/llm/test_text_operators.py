@@ -253,6 +253,17 @@ def test_queries_and_vectors_of_a_leaf_are_split(spark, monkeypatch):
     assert pairs.count() == pairs.distinct().count() == 300 * 200
 
 
+def test_large_texts_come_in_bounded_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    codec = byte_bpe.BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"  ": 256, b"    ": 257})
+    texts = spark.range(0, 60, 1, 1).select("id", F.expr("repeat(' ', 300000)").alias("text"))
+    found = [row.size for row in codec.encode(texts).select("id", "text").mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 60 * 300_000 and max(found) < 2 * byte_bpe.BATCH_BYTES
+
+
 def test_toxicity_learns_without_a_second_copy_of_its_features(monkeypatch):
     monkeypatch.setattr(toxicity, "LANDMARKS", 200)
     chance = np.random.default_rng(5)
