@@ -1,11 +1,17 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are split by a pattern, and each task encodes its distinct words: a fold over a word's
-byte array joins, step by step, the neighbouring pair of the lowest rank, looked up in a literal
-map from pairs of ids to the joined id. The texts' ids then are those of their words in order. Decoding looks up the binary piece of each id and concatenates the pieces.
+Texts are split by a pattern, and each task encodes its distinct words: a fold joins, step by
+step, the neighbouring pair of the lowest rank. The texts' ids then are those of their words in order. Decoding looks up the binary piece of each id and concatenates the pieces.
 
-A fold copies the word at each step. Words beyond ``LONGEST_FOLD`` bytes, which are rare, are
-joined in order of rank from a queue instead; the result is the same.
+There are two folds, with the same result:
+
+* Words of up to ``SHORT_WORD`` bytes: over the pieces that stand anywhere in the word, by
+  rank. A piece is joined if just two parts make it up at its turn. The borders between parts
+  are the bits of one number. This takes ranks by which no join makes an earlier one possible,
+  which holds for trained tables and is checked.
+* Other words: over the word's byte array, where pairs are looked up in a literal map from pairs
+  of ids to the joined id. This copies the word at each step. Words beyond ``LONGEST_FOLD`` bytes,
+  which are rare, are joined in order of rank from a queue instead.
 
 Null and empty texts have no ids. Special tokens in a text are ordinary text.
 """
@@ -44,9 +50,13 @@ MOST_STRETCHES, MOST_WORDS = 200_000, 500_000
 BATCH_BYTES = 8 << 20
 """Rows that Spark hands to a Python worker at once; both hold them in memory, so a large batch counts several times."""
 
-WORDS_PER_ROW = 1_000
+WORDS_PER_ROW, WORDS_AT_ONCE = 1_000, 16_000
+"""Words in a row that Spark folds, and words that are made ready for it at once."""
+
+SHORT_WORD, LONGEST_FOLD = 20, 200
 
-LONGEST_FOLD = 200
+_BORDERS = SHORT_WORD + 1
+"""Places at which a short word can have a border."""
 
 _SHIFT = 1 << 20
 """A pair of ids is one number: the left id times this, plus the right one."""
@@ -146,6 +156,70 @@ def joined_in_order(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def joins_by_rank(ranks: dict[bytes, int]) -> bool:
+    """Whether lower ranks join each piece to just two parts, so that any word's pairs are joined by rising rank."""
+    lower = {piece: rank for piece, rank in ranks.items() if len(piece) == 1}
+    for piece in sorted(ranks, key=ranks.__getitem__):
+        if len(piece) > 1 and len(joined_in_order(piece, lower)) != 2:
+            return False
+        lower[piece] = ranks[piece]
+    return True
+
+
+class PieceFinder:
+    """Finds all pieces in short words, by a hash that grows byte by byte for as long as a piece may begin so."""
+
+    _BEGINS, _ENDS, _SHIFT = 1, 2, np.uint64(44)
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pieces = [piece for piece in ranks if len(piece) <= SHORT_WORD]
+        data, sizes = np.frombuffer(b"".join(pieces), dtype=np.uint8), np.array([*map(len, pieces)])
+        starts, hashes = np.cumsum(sizes) - sizes, np.zeros(len(pieces), dtype=np.uint64)
+        self.marks = np.zeros(1 << 20, dtype=np.uint8)  # by a hash's highest bits
+        for length in range(1, SHORT_WORD + 1):
+            long = np.flatnonzero(sizes >= length)
+            hashes[long] = self._longer(hashes[long], data[starts[long] + length - 1])
+            self.marks[hashes[long] >> self._SHIFT] |= self._BEGINS
+        self.marks[hashes >> self._SHIFT] |= self._ENDS
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], np.array([*map(ranks.__getitem__, pieces)])[order]
+
+    @staticmethod
+    def _longer(hashes: np.ndarray, data: np.ndarray) -> np.ndarray:
+        return (hashes + data + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+    def find(self, words: list[bytes]) -> pa.ListArray:
+        """For each word -1, then its pieces by rank and place.
+
+        A piece's number holds, from its highest bits on, its id, its two borders, and the places between them.
+        """
+        data, sizes = np.frombuffer(b"".join(words), dtype=np.uint8), np.array([*map(len, words)], dtype=np.int64)
+        word, ends = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+        at = np.arange(len(data))
+        left, place = ends[word] - at, at - (ends - sizes)[word]
+        found = [word << 30 | self.single[data] << 10 | place << 5 | 1]
+        at = at[left > 1]
+        hashes = self._longer(np.zeros(len(at), dtype=np.uint64), data[at])
+        for length in range(2, SHORT_WORD + 1):
+            hashes = self._longer(hashes, data[at + length - 1])
+            marks = self.marks[hashes >> self._SHIFT]
+            some = np.flatnonzero(marks & self._ENDS)
+            number = np.minimum(np.searchsorted(self.hashes, hashes[some]), len(self.hashes) - 1)
+            equal = self.hashes[number] == hashes[some]
+            some, number = at[some[equal]], number[equal]
+            found.append(word[some] << 30 | self.ids[number] << 10 | place[some] << 5 | length)
+            on = np.flatnonzero((marks & self._BEGINS > 0) & (left[at] > length))
+            at, hashes = at[on], hashes[on]
+        pieces = np.sort(np.concatenate(found))
+        word, start = pieces >> 30, pieces >> 5 & 31
+        end = start + (pieces & 31)
+        out = np.full(len(pieces) + len(words), -1)
+        out[np.arange(len(pieces)) + word + 1] = (
+            (pieces >> 10 & _SHIFT - 1) << 2 * _BORDERS | (1 << start | 1 << end) << _BORDERS | (1 << end) - (2 << start))
+        return pa.ListArray.from_arrays(_offsets(np.bincount(word, minlength=len(words)) + 1), pa.array(out))
+
+
 class WordCodes(dict):
     """Codes of the words in a stretch of text, as 32-bit integers.
 
@@ -214,6 +288,7 @@ class BytePairCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, pattern
         self.table = PairMap.of(ranks)
+        self.finder = PieceFinder(ranks) if joins_by_rank(ranks) else None
         self.single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
         self.byte_pairs = np.array([[ranks.get(bytes([a, b]), _NO_RANK) for b in range(256)] for a in range(256)], dtype=np.int64)
 
@@ -233,6 +308,31 @@ class BytePairCodec:
 
     def encode_word(self, word: Column, joined: Callable[[Column], Column]) -> Column:
         """Ids of a word from ``unfolded``: join the pair of lowest rank, the leftmost of equals, until none is left."""
+        return F.when(F.get(word, F.lit(0)) < 0, self.encode_short(word)).otherwise(self.encode_long(word, joined))
+
+    def encode_short(self, word: Column) -> Column:
+        """Ids of a word that is given by its pieces.
+
+        The lower half of the state has a bit for each border that there is, the upper one for each
+        that is gone. What it shares with a piece is one lower bit if two parts make up the piece, and
+        nothing if the piece is a part.
+        """
+
+        def join(state: Column, piece: Column) -> Column:
+            shared = state.bitwiseAND(piece)
+            return F.call_function("if", (shared < 1 << _BORDERS) & (F.bit_count(shared) == 1),
+                                   state.bitwiseXOR(shared.bitwiseOR(F.shiftleft(shared, _BORDERS))), state)
+
+        def parts(state: Column) -> Column:
+            found = F.filter(word, lambda piece: state.bitwiseAND(piece) == 0)
+            placed = F.transform(found, lambda piece: F.shiftleft(F.shiftright(piece, _BORDERS).bitwiseAND((1 << _BORDERS) - 1), 20)
+                                 .bitwiseOR(F.shiftright(piece, 2 * _BORDERS)))
+            return F.transform(F.sort_array(placed), lambda part: part.bitwiseAND(_SHIFT - 1).cast("int"))
+
+        return F.aggregate(word, F.lit((1 << _BORDERS) - 1).cast("long"), join, parts)
+
+    def encode_long(self, word: Column, joined: Callable[[Column], Column]) -> Column:
+        """Ids of a word that is given by its bytes."""
 
         def join(parts: Column, _: Column) -> Column:
             def at(lowest: Column, place: Column) -> Column:
@@ -252,7 +352,19 @@ class BytePairCodec:
         return F.aggregate(F.slice(word, 1, steps), word, join, lambda parts: F.transform(
             F.slice(parts, 2, F.size(parts) - 2), lambda part: part.bitwiseAND(_SHIFT - 1).cast("int")))
 
-    def unfolded(self, pieces: list[bytes]) -> pa.ListArray:
+    def unfolded(self, words: list[bytes]) -> pa.ListArray:
+        """Each word as an array of numbers for ``encode_word``: short ones by their pieces, others by their bytes."""
+        if self.finder is None:
+            return self.unfolded_bytes(words)
+        is_short = np.array([len(word) <= SHORT_WORD for word in words], dtype=bool)
+        if is_short.all():
+            return self.finder.find(words)
+        kinds = [self.finder.find([word for word in words if len(word) <= SHORT_WORD]),
+                 self.unfolded_bytes([word for word in words if len(word) > SHORT_WORD])]
+        place = np.where(is_short, np.cumsum(is_short) - 1, len(kinds[0]) + np.cumsum(~is_short) - 1)
+        return pa.concat_arrays(kinds).take(pa.array(place))
+
+    def unfolded_bytes(self, pieces: list[bytes]) -> pa.ListArray:
         """Each word as an array with one number per byte, between two edges that nothing joins.
 
         A number holds, from its highest bits on, the id that joins the byte with the next one,
@@ -262,7 +374,7 @@ class BytePairCodec:
         if any(len(piece) > LONGEST_FOLD for piece in pieces):
             edge = (_NO_RANK << 40) + _SHIFT - 1
             words = [[edge, *((_NO_RANK << 40) + i for i in joined_in_order(piece, self.ranks)), edge] if len(piece) > LONGEST_FOLD
-                     else self.unfolded([piece])[0].as_py() for piece in pieces]
+                     else self.unfolded_bytes([piece])[0].as_py() for piece in pieces]
             return pa.array(words, pa.list_(pa.int64()))
         data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         sizes = np.array([*map(len, pieces)], dtype=np.int64)
@@ -302,7 +414,9 @@ class BytePairCodec:
                                   for text in block.column("text").to_pylist()], pa.binary())
                 new, known.new = known.new, []
                 for start in range(0, len(new), WORDS_PER_ROW):
-                    some = unfolded(new[start:start + WORDS_PER_ROW])
+                    if start % WORDS_AT_ONCE == 0:
+                        ready = unfolded(new[start:start + WORDS_AT_ONCE])
+                    some = ready.slice(start % WORDS_AT_ONCE, WORDS_PER_ROW)
                     yield pa.RecordBatch.from_arrays(
                         [*(pa.nulls(1, column.type) for column in block.columns), pa.ListArray.from_arrays(_offsets([len(some)]), some),
                          pa.array([np.int32(first + start).tobytes()], pa.binary())], [*columns, words, codes])

@@ -196,6 +196,23 @@ def test_token_ids_equal_the_public_tokenizer(documents, texts):
         assert row.ids == public.encode_ordinary(row.text)
 
 
+def test_short_words_are_joined_by_their_pieces(spark):
+    import tiktoken
+    single = {bytes([byte]): byte for byte in range(256)}
+    trained = single | {b"ab": 256, b"bc": 257, b"aba": 258, b"abab": 259, b"  ": 260}
+    late = single | {b"abc": 256, b"ab": 257, b"ca": 258}  # made up: only a later join makes the first one possible
+    chance = random.Random(7)
+    words = ["".join(chance.choices("abc", k=chance.randint(1, 26))) for _ in range(300)] + ["a" * 20, "ab" * 10, "ab" * 11, "  " * 12, "é"]
+    table = spark.createDataFrame([(word,) for word in words], "text string")
+    for ranks, by_pieces in ((trained, True), (late, False)):
+        codec = byte_bpe.BytePairCodec(ranks)
+        assert byte_bpe.joins_by_rank(ranks) == by_pieces
+        public = tiktoken.Encoding("public", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        assert all(row.ids == public.encode_ordinary(row.text) for row in codec.encode(table).collect())
+    found = byte_bpe.BytePairCodec(trained).unfolded([b"xaba", b"", b"q"]).to_pylist()
+    assert [len(word) for word in found] == [1 + 4 + 2, 1, 2]  # a mark, single bytes, "ab" and "aba"
+
+
 def test_texts_split_alike_in_stretches():
     split, chance = regex.compile(byte_bpe.SPLIT_PATTERN), random.Random(4)
     for _ in range(20_000):
