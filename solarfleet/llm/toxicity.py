@@ -18,6 +18,7 @@ labels of both kinds every text gets the share of toxic labels (0 without any).
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -151,10 +152,15 @@ def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                  pa.array(toxic[words.texts[once]].astype(np.int64))], ["word", "toxic"])
 
 
-def _kernel(words: list[np.ndarray], landmarks: list[np.ndarray]) -> np.ndarray:
-    """Kernel values of words (rows) against landmarks (columns), a few landmarks at a time to bound memory."""
+def _on_disk(rows: int, columns: int) -> np.ndarray:
+    """An array in a temporary file that goes with it, for what would take most of the memory."""
+    with tempfile.TemporaryFile() as file:
+        return np.asarray(np.memmap(file, np.float32, "w+", shape=(rows, columns)))
+
+
+def _kernel(words: list[np.ndarray], landmarks: list[np.ndarray], out: np.ndarray) -> np.ndarray:
+    """Fill ``out`` with kernel values of words (rows) against landmarks (columns), a few landmarks at a time to bound memory."""
     flat = lambda part: (np.concatenate(part), np.cumsum([0, *map(len, part)])[:-1], np.cumsum([*map(len, part)]))
-    out = np.empty((len(words), len(landmarks)), dtype=np.float32)
     for left in range(0, len(landmarks), 125):
         some = landmarks[left:left + 125]
         padded, begin = _padded(*flat(some))
@@ -182,12 +188,16 @@ def _fit_words(examples: pd.DataFrame, toxic: int, clean: int) -> Model:
     """A machine on words: ``toxic_texts`` and ``clean_texts`` say how many texts of each kind hold a word."""
     words = [np.frombuffer(word, dtype=np.uint8).astype(np.int64) for word in examples["word"]]
     landmarks = words[:LANDMARKS // 2] + words[-(LANDMARKS // 2):] if len(words) > LANDMARKS else words
-    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(np.float64))
+    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks, np.empty((len(landmarks), len(landmarks)), np.float32)).astype(np.float64))
     kept = values > 1e-5 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.ones((len(words), root.shape[1] + 1), dtype=np.float32)
+    del vectors
+    kernel, to_features = _kernel(words, landmarks, _on_disk(len(words), len(landmarks))), root.astype(np.float32)
+    features = _on_disk(len(words), root.shape[1] + 1)
     for n in range(0, len(words), 4_000):
-        features[n:n + 4_000, :-1] = _kernel(words[n:n + 4_000], landmarks) @ root.astype(np.float32)
+        features[n:n + 4_000, :-1] = kernel[n:n + 4_000] @ to_features
+    features[:, -1] = 1
+    del kernel
     for_toxic = examples["toxic_texts"].to_numpy() / toxic
     for_clean = CLEAN_WEIGHT * examples["clean_texts"].to_numpy() / clean
     frequent = (for_toxic + for_clean) ** DAMPING  # else a few very common words would decide alone
@@ -195,10 +205,10 @@ def _fit_words(examples: pd.DataFrame, toxic: int, clean: int) -> Model:
     ridge = np.eye(features.shape[1]) * SMOOTHNESS
     machine = np.zeros(features.shape[1])
     for _ in range(30):
-        scores = np.concatenate([part @ machine for part in np.array_split(features, len(features) // 1_000 + 1)])  # in parts, as each is copied as doubles
+        scores = np.concatenate([part @ machine for part in np.array_split(features, len(features) // 500 + 1)])  # in parts, as each is copied as doubles
         up, down = for_toxic * (scores < 1), for_clean * (scores > -1)
         square, counted = ridge.copy(), np.flatnonzero(up + down)
-        for part in np.array_split(counted, len(counted) // 2_000 + 1):
+        for part in np.array_split(counted, len(counted) // 500 + 1):
             rows = features[part].astype(np.float64)
             square += (rows * (up + down)[part, None]).T @ rows
         new = np.linalg.solve(square, (up - down).astype(np.float32) @ features)

@@ -295,6 +295,20 @@ def test_toxicity_learns_without_a_second_copy_of_its_features(monkeypatch):
     assert peak < 2.5 * 4 * 201 * len(words)
 
 
+def test_toxicity_learns_from_features_on_disk(monkeypatch):
+    monkeypatch.setattr(toxicity, "LANDMARKS", 200)
+    chance = np.random.default_rng(6)
+    words = sorted({bytes(chance.integers(1, 27, 8).astype(np.uint8)) for _ in range(60_000)})  # made up for this test
+    examples = pd.DataFrame({"word": words, "toxic_texts": chance.integers(1, 9, len(words)), "clean_texts": chance.integers(1, 9, len(words))})
+    tracemalloc.start()
+    try:
+        model = toxicity._fit_words(examples, 3_000, 5_000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.isfinite(model.weights).all() and model.weights.any() and peak < 0.9 * 4 * 201 * len(words)
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts: the toxic ones hold one of a few made-up insults, some with inserted characters."""
     chance, rows, labels = random.Random(6), [], []
