@@ -74,8 +74,16 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(counts)))])
 
 
+def commonness(counts: np.ndarray) -> np.ndarray:
+    """Numbers of documents as bytes that rise with them, by an eighth of a doubling each; the last stands for all from 4 billion on."""
+    return np.minimum(8 * np.log2(1 + counts), 255).astype(np.uint8)
+
+
 def shingle_counts(documents: DataFrame, words: int) -> np.ndarray:
-    """For each counter, how many documents hold a shingle that falls on it; over all documents."""
+    """For each counter, how common the shingles are that fall on it; over all documents.
+
+    One byte each, on a scale of ``commonness``, as the driver and every task hold them all.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -88,13 +96,13 @@ def shingle_counts(documents: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
                 total[number] = total.get(number, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["slice", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([commonness(x).tobytes() for x in total.values()], pa.binary())], ["slice", "counts"])
 
     kind = "slice int, counts binary"
     rows = documents.select("text").mapInArrow(count, kind).repartition(_SLICES, "slice").mapInArrow(add, kind).collect()
-    total = np.zeros((_SLICES, COUNTERS // _SLICES), dtype=np.int64)
+    total = np.zeros((_SLICES, COUNTERS // _SLICES), dtype=np.uint8)
     for row in rows:
-        total[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
+        total[row["slice"]] = np.frombuffer(row["counts"], dtype=np.uint8)
     return total.ravel()
 
 

@@ -250,9 +250,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     words = (texts.mapInArrow(_words_of_texts, "word binary, toxic long").groupBy("word")
              .agg(F.sum("toxic").alias("toxic_texts"), F.sum(1 - F.col("toxic")).alias("clean_texts"))
              .withColumn("lean", F.col("toxic_texts") / toxic - CLEAN_WEIGHT * F.col("clean_texts") / clean))
-    suspects = words.orderBy(F.desc("lean"), "word").limit(SUSPECT_WORDS).toPandas()
-    others = words.orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS).toPandas()
-    examples = pd.concat([suspects, others]).drop_duplicates("word")
+    suspects = words.orderBy(F.desc("lean"), "word").limit(SUSPECT_WORDS)
+    others = words.orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS)
+    examples = suspects.unionByName(others).toPandas().drop_duplicates("word")  # one job picks both
     if examples.empty:
         return flat
     model = _fit_words(examples, toxic, clean)

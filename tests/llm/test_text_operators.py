@@ -281,6 +281,16 @@ def test_large_texts_come_in_bounded_batches(spark):
     assert sum(found) > 60 * 300_000 and max(found) < 2 * byte_bpe.BATCH_BYTES
 
 
+def test_shingle_counts_take_a_byte_each(documents):
+    counts = jaccard_join.shingle_counts(documents, 3)
+    assert counts.nbytes == jaccard_join.COUNTERS and counts.max() > counts.min() == 0
+
+
+def test_common_shingles_stay_apart_from_rare_ones():
+    levels = jaccard_join.commonness(np.array([0, 1, 2, 3, 10, 100, 110, 10**6, 2 * 10**6, 10**12]))
+    assert (np.diff(levels.astype(int)) > 0).all() and levels[-1] == 255
+
+
 def test_toxicity_learns_without_a_second_copy_of_its_features(monkeypatch):
     monkeypatch.setattr(toxicity, "LANDMARKS", 200)
     chance = np.random.default_rng(5)
