@@ -14,7 +14,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from solarfleet.llm import (byte_bpe, chat_format, decontamination, jaccard_join, line_alignment, phrase_parsing,
+from solarfleet.llm import (byte_bpe, chat_format, components, decontamination, jaccard_join, line_alignment, phrase_parsing,
                             suffix_trees, toxicity, url_lists, vector_tree)
 
 DOCUMENT = "doc_id long, text string, size int, at int"
@@ -291,6 +291,24 @@ def test_common_shingles_stay_apart_from_rare_ones():
     assert (np.diff(levels.astype(int)) > 0).all() and levels[-1] == 255
 
 
+@pytest.mark.parametrize("links, steps", [
+    ([], 0),
+    ([(1, 4), (4, 1), (5, 1), (7, 7), (3, 2)], 0),
+    ([(n, n + 1) for n in range(1, 9)] + [(20, 12), (20, 11), (30, 20)], None),
+])
+def test_components_take_no_step_once_all_links_lead_to_the_smallest(spark, monkeypatch, links, steps):
+    tables = []
+    monkeypatch.setattr(components, "written", lambda rows, name, write=components.written: tables.append(name) or write(rows, name))
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    least = {end: end for link in links if link[0] != link[1] for end in link}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    assert sorted(map(tuple, found)) == sorted(least.items())
+    assert steps is None or len(tables) == 1 + steps
+
+
 def test_toxicity_learns_without_a_second_copy_of_its_features(monkeypatch):
     monkeypatch.setattr(toxicity, "LANDMARKS", 200)
     chance = np.random.default_rng(5)
