stream_array_daily_energy: keep the power model small enough for the JVM to compile

Symptom: stream_array_daily_energy used 2,110 s of JVM CPU per GB of input, two thirds of it in the stage that models power.
Evidence: the DC formula was repeated inside the AC formula, so the generated method of that stage had 10,228 bytes of code. HotSpot only interprets methods above 8,000.
Fix: DC and AC power are columns of their own, worked out once each. A test checks the size of the generated method.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 702 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 80 -> 20 s, peak JVM execution memory of a task 605 -> 605 MB; at 6 GB of input CPU 6623 -> 2656 s, shuffle 15.52 -> 15.52 GB, spill 0.97 -> 0.95 GB, read 4.25 -> 4.25 GB, longest task 93 -> 26 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 1362 -> 626 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 80 -> 14 s, peak JVM execution memory of a task 605 -> 605 MB.

@@ -68,7 +68,11 @@ def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def hourly_power_rows(current: DataFrame, sites: DataFrame, arrays: DataFrame) -> DataFrame:
-    """AC kW per array for each current site-hour; missing values take fixed defaults, no interpolation."""
+    """AC kW per array for each current site-hour; missing values take fixed defaults, no interpolation.
+
+    DC and AC power are columns of their own: written out inside one expression they repeat in it,
+    and the method Spark generates for the stage outgrows what the JVM compiles.
+    """
     cleaned = current.select(
         "site_id", "ts",
         *[F.coalesce(F.when(F.col(m) != F.lit(FILL_VALUE), F.col(m)), F.lit(0.0)).alias(m) for m in IRRADIANCE],
@@ -87,8 +91,9 @@ def hourly_power_rows(current: DataFrame, sites: DataFrame, arrays: DataFrame) -
            + pv.poa_ground_diffuse(F.col("ghi"), F.col("tilt")))
     hours = hours.withColumn("_poa", poa)
     t_cell = pv.cell_temperature(F.col("_poa"), F.col("temp_air"), F.col("wind_speed"))
-    dc = pv.dc_power(F.col("_poa"), t_cell, F.col("capacity_w"), F.col("gamma_pdc"))
-    return hours.select("array_id", "ts", pv.clean_kw(pv.ac_power_w(dc, F.col("capacity_w"))).alias("ac_kw"))
+    hours = hours.withColumn("_dc", pv.dc_power(F.col("_poa"), t_cell, F.col("capacity_w"), F.col("gamma_pdc")))
+    hours = hours.withColumn("_ac", pv.ac_power_w(F.col("_dc"), F.col("capacity_w")))
+    return hours.select("array_id", "ts", pv.clean_kw(F.col("_ac")).alias("ac_kw"))
 
 
 def stream_array_daily_energy(spark: SparkSession, folder: str, sites: DataFrame, arrays: DataFrame,
