panel_type_comparison: work out AC power in steps the JVM can compile

Symptom: panel_type_comparison used 1,198 s of JVM CPU per GB of input, most of it in the stage that models power.
Evidence: checks for missing values repeated the whole AC formula, so the generated method of that stage had over 8,000 bytes of code, which HotSpot only interprets. energy_by_weather_year had the same.
Fix: AC watts, and in the panel comparison DC watts too, are columns of their own. A test checks the size of the generated methods.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 415 s, shuffle 1.24 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 409 -> 325 MB; at 6 GB of input CPU 3994 -> 1051 s, shuffle 7.53 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 762 -> 560 MB; with hot keys, at 1 GB of input CPU 899 -> 424 s, shuffle 1.24 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 409 -> 325 MB.

@@ -83,8 +83,8 @@ def panel_what_if(model_hours: DataFrame, catalog: DataFrame) -> DataFrame:
                                         F.col("efficiency").alias("_eff"), F.col("gamma_pdc").alias("_gamma")))
     crossed = hours.crossJoin(panels).withColumn("_cap", F.col("area_m2") * F.lit(1000.0) * F.col("_eff"))
     dc = pv.dc_power(F.col("poa_global"), F.col("t_cell"), F.col("_cap"), F.col("_gamma"))
-    ac_kw = pv.clean_kw(pv.ac_power_w(dc, F.col("_cap")))
-    return (crossed.withColumn("_ac", ac_kw)
+    return (crossed.withColumn("_dc", dc).withColumn("_ac_w", pv.ac_power_w(F.col("_dc"), F.col("_cap")))
+            .withColumn("_ac", pv.clean_kw(F.col("_ac_w")))
             .groupBy("site_id", "array_id", "what_if_panel")
             .agg(F.sum("_ac").alias("annual_kwh"), F.max("_cap").alias("_cap"))
             .withColumn("capacity_kw", F.col("_cap") / F.lit(1000.0)).drop("_cap"))

@@ -134,7 +134,9 @@ def with_dc_power(hours: DataFrame) -> DataFrame:
 
 
 def with_ac_power(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("ac_kw", pv.clean_kw(pv.ac_power_w(F.col("dc_w"), F.col("capacity_w"))))
+    """AC power in kW. The watts are a column first: inside ``clean_kw`` their formula would be repeated."""
+    watts = hours.withColumn("_ac_w", pv.ac_power_w(F.col("dc_w"), F.col("capacity_w")))
+    return watts.withColumn("ac_kw", pv.clean_kw(F.col("_ac_w"))).drop("_ac_w")
 
 
 def modelled(hours: DataFrame) -> DataFrame:

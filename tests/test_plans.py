@@ -23,11 +23,12 @@ def test_plan_has_no_python_or_cartesian_nodes(spark, sf_small, name):
             assert "min_lon" in line or "Cross" in line, line
 
 
-def test_generated_code_of_the_power_model_can_be_compiled(spark, sf_small):
-    daily = jobs.stream_array_daily_energy(spark, sf_small)
-    daily.collect()
+@pytest.mark.parametrize("name", ["stream_array_daily_energy", "panel_type_comparison", "energy_by_weather_year"])
+def test_generated_code_of_the_power_model_can_be_compiled(spark, sf_small, name):
+    energy = getattr(jobs, name)(spark, sf_small)
+    energy.collect()
     debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
-    stages = debug.codegenStringSeq(daily._jdf.queryExecution().executedPlan())
+    stages = debug.codegenStringSeq(energy._jdf.queryExecution().executedPlan())
     stages = [stages.apply(i) for i in range(stages.size())]
-    sizes = [stage._3().maxMethodCodeSize() for stage in stages if "AS ac_kw" in stage._1()]
+    sizes = [stage._3().maxMethodCodeSize() for stage in stages if "AS ac_kw#" in stage._1() or "AS _ac#" in stage._1()]
     assert sizes and max(sizes) <= 8000  # HotSpot only interprets methods above 8,000 bytes
