energy_by_weather_year: shuffle the weather of all years once instead of three times

Symptom: energy_by_weather_year shuffled 320 MB for 0.03 GB of input.
Evidence: landed weather was shuffled by site and hour as wide aggregation buffers, then by site to fill gaps, then by hour to meet the sun's positions.
Fix: landed rows are dealt by site first, and reduced and filled there. The landed whole hours, at most 8,784 a year for any number of sites, are broadcast as the sun's calendar. Gap filling handles temperature and wind together, so it sorts each site twice, not four times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 899 -> 619 s, shuffle 3.24 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.68 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 848 -> 546 MB; at 6 GB of input CPU 3547 -> 2044 s, shuffle 19.59 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.09 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 1394 -> 790 MB; with hot keys, at 1 GB of input CPU 815 -> 632 s, shuffle 3.24 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.68 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 848 -> 546 MB.

@@ -276,7 +276,8 @@ def interpolate_gaps(weather: DataFrame, key: str = "site_id", ts: str = "ts",
     Rows are ranked by ``ts`` within each key; missing hours are not rows and do not
     count. After the last known value it is repeated; before the first, and in a key
     with none, the default is used (15 degrees C, 0 m/s). Two running frames, one
-    ascending and one descending, find the neighbouring known values in linear time.
+    ascending and one descending, find the neighbouring known values in linear time, for all
+    columns at once, so rows are sorted once in each order.
     """
     columns = columns or {"temp_air": DEFAULT_TEMP_AIR, "wind_speed": DEFAULT_WIND_SPEED}
     order = Window.partitionBy(key).orderBy(F.col(ts))
@@ -284,22 +285,22 @@ def interpolate_gaps(weather: DataFrame, key: str = "site_id", ts: str = "ts",
     after = Window.partitionBy(key).orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding,
                                                                           Window.currentRow)
     out = weather.withColumn("_rank", F.row_number().over(order))
+    known, filled = {}, {}
     for name, default in columns.items():
         known_rank = F.when(F.col(name).isNotNull(), F.col("_rank"))
-        out = out.withColumns({
-            "_pv": F.last(F.col(name), ignorenulls=True).over(before),
-            "_pr": F.last(known_rank, ignorenulls=True).over(before),
-            "_nv": F.last(F.col(name), ignorenulls=True).over(after),
-            "_nr": F.last(known_rank, ignorenulls=True).over(after),
-        })
-        between = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("_rank") - F.col("_pr")).cast("double") / (
-            F.col("_nr") - F.col("_pr")).cast("double")
-        filled = (F.when(F.col(name).isNotNull(), F.col(name))
-                  .when(F.col("_pr").isNotNull() & F.col("_nr").isNotNull(), between)
-                  .when(F.col("_pr").isNotNull(), F.col("_pv"))
-                  .otherwise(F.lit(float(default))))
-        out = out.withColumn(name, filled).drop("_pv", "_pr", "_nv", "_nr")
-    return out.drop("_rank")
+        known |= {
+            f"_pv_{name}": F.last(F.col(name), ignorenulls=True).over(before),
+            f"_pr_{name}": F.last(known_rank, ignorenulls=True).over(before),
+            f"_nv_{name}": F.last(F.col(name), ignorenulls=True).over(after),
+            f"_nr_{name}": F.last(known_rank, ignorenulls=True).over(after),
+        }
+        pv, pr, nv, nr = (F.col(f"_{part}_{name}") for part in ("pv", "pr", "nv", "nr"))
+        between = pv + (nv - pv) * (F.col("_rank") - pr).cast("double") / (nr - pr).cast("double")
+        filled[name] = (F.when(F.col(name).isNotNull(), F.col(name))
+                        .when(pr.isNotNull() & nr.isNotNull(), between)
+                        .when(pr.isNotNull(), pv)
+                        .otherwise(F.lit(float(default))))
+    return out.withColumns(known).withColumns(filled).drop("_rank", *known)
 
 
 def label_year_for(end_year: int) -> int:
@@ -310,6 +311,16 @@ def label_year_for(end_year: int) -> int:
 HOURS_PER_TYPICAL_YEAR = 8760
 
 
+def current_weather_by_site(weather_hourly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Current weather of known sites with all hours of a site in one partition, as gap filling needs them.
+
+    Landed rows are dealt by site before they are reduced. Reducing first would shuffle them twice,
+    and the first time as aggregation buffers that are wider than the rows.
+    """
+    known = weather_hourly.join(sites.select("site_id"), "site_id", "left_semi")
+    return current_weather(known.repartition("site_id"))
+
+
 def clean_weather_window(weather_hourly: DataFrame, sites: DataFrame, end_year: int = 2023,
                          num_years: int = 5, keep_leap_days: bool = False) -> DataFrame:
     """Current weather of known sites in the year window, fill values removed and gaps filled."""
@@ -320,11 +331,13 @@ def clean_weather_window(weather_hourly: DataFrame, sites: DataFrame, end_year:
     return interpolate_gaps(clean_sentinels(known).drop("filled_irradiance"))
 
 
+def whole_hours(weather_hourly: DataFrame) -> DataFrame:
+    return weather_hourly.where(F.date_trunc("hour", "ts") == F.col("ts"))
+
+
 def clean_whole_hours(weather_hourly: DataFrame, sites: DataFrame) -> DataFrame:
     """Current weather of known sites on every whole UTC hour that landed, fill values removed and gaps filled."""
-    hours = weather_hourly.where(F.date_trunc("hour", "ts") == F.col("ts"))
-    known = current_weather(hours).join(sites.select("site_id"), "site_id", "left_semi")
-    return interpolate_gaps(clean_sentinels(known).drop("filled_irradiance"))
+    return interpolate_gaps(clean_sentinels(current_weather_by_site(whole_hours(weather_hourly), sites)).drop("filled_irradiance"))
 
 
 def typical_year_weather(weather_hourly: DataFrame, sites: DataFrame, end_year: int = 2023,

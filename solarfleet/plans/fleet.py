@@ -76,6 +76,10 @@ class Fleet:
         start, end = weather.year_window_bounds(self.end_year, self.num_years)
         return hourly_instants(self.spark, start, end)
 
+    def landed_instants(self) -> DataFrame:
+        """Every whole hour with landed weather: at most 8,784 a year, however many sites there are."""
+        return weather.whole_hours(self.t.weather_hourly).select("ts").distinct()
+
     def site_hours(self, materialized: bool = False) -> DataFrame:
         return power.site_hour_sun(self.typical_table if materialized else self.typical, self.sites,
                                    self.typical_instants())

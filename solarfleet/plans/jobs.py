@@ -219,7 +219,8 @@ def multi_year_extremes(spark: SparkSession, folder: str) -> DataFrame:
 def energy_by_weather_year(spark: SparkSession, folder: str) -> DataFrame:
     """Energy of every array in each real weather year against its typical year, to show how far years stray."""
     fleet = Fleet(spark, folder)
-    real = power.generation(weather.clean_whole_hours(fleet.t.weather_hourly, fleet.sites), fleet.sites, fleet.arrays)
+    real = power.generation(weather.clean_whole_hours(fleet.t.weather_hourly, fleet.sites), fleet.sites, fleet.arrays,
+                            fleet.landed_instants())
     return metrics.energy_by_year(real, fleet.annual())
 
 

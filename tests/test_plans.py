@@ -32,3 +32,8 @@ def test_generated_code_of_the_power_model_can_be_compiled(spark, sf_small, name
     stages = [stages.apply(i) for i in range(stages.size())]
     sizes = [stage._3().maxMethodCodeSize() for stage in stages if "AS ac_kw#" in stage._1() or "AS _ac#" in stage._1()]
     assert sizes and max(sizes) <= 8000  # HotSpot only interprets methods above 8,000 bytes
+
+
+def test_weather_of_all_years_is_not_shuffled_by_hour(spark, sf_small):
+    plan = jobs.energy_by_weather_year(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [ts" not in plan
