panel_type_comparison: shuffle typical-year weather once instead of twice

Symptom: panel_type_comparison shuffled 123 MB for 0.03 GB of input.
Evidence: landed weather was shuffled by site and hour as aggregation buffers wider than the rows (81 MB), then again by site to fill gaps (42 MB).
Fix: landed rows of known sites are dealt by site first. Reducing them to current hours, filling gaps and averaging the year then need no other shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 415 s, shuffle 1.24 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 409 -> 325 MB; at 6 GB of input CPU 3994 -> 1051 s, shuffle 7.53 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 762 -> 560 MB; with hot keys, at 1 GB of input CPU 899 -> 424 s, shuffle 1.24 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 409 -> 325 MB.

@@ -324,11 +324,10 @@ def current_weather_by_site(weather_hourly: DataFrame, sites: DataFrame) -> Data
 def clean_weather_window(weather_hourly: DataFrame, sites: DataFrame, end_year: int = 2023,
                          num_years: int = 5, keep_leap_days: bool = False) -> DataFrame:
     """Current weather of known sites in the year window, fill values removed and gaps filled."""
-    current = current_weather(select_year_window(weather_hourly, end_year, num_years))
+    landed = select_year_window(weather_hourly, end_year, num_years)
     if not keep_leap_days:
-        current = drop_leap_days(current)
-    known = current.join(sites.select("site_id"), "site_id", "left_semi")
-    return interpolate_gaps(clean_sentinels(known).drop("filled_irradiance"))
+        landed = drop_leap_days(landed)
+    return interpolate_gaps(clean_sentinels(current_weather_by_site(landed, sites)).drop("filled_irradiance"))
 
 
 def whole_hours(weather_hourly: DataFrame) -> DataFrame:

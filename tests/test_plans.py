@@ -2,7 +2,9 @@
 
 import pytest
 
+from solarfleet.operators import weather
 from solarfleet.plans import jobs
+from solarfleet.sources.tables import Tables
 
 JOBS = ["current_weather", "build_typical_weather", "annual_summary", "daily_energy", "extreme_days",
         "worst_spell", "seasonal_profiles", "assessment_status", "project_portfolio_summary",
@@ -37,3 +39,11 @@ def test_generated_code_of_the_power_model_can_be_compiled(spark, sf_small, name
 def test_weather_of_all_years_is_not_shuffled_by_hour(spark, sf_small):
     plan = jobs.energy_by_weather_year(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [ts" not in plan
+
+
+def test_gap_filling_shuffles_weather_once_and_sorts_once_per_order(spark, sf_small):
+    tables = Tables(spark, sf_small)
+    cleaned = weather.clean_weather_window(tables.weather_hourly, tables.sites)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("- Sort [") == 2

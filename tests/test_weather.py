@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solarfleet.operators import weather
 from solarfleet.plans import jobs
+from solarfleet.schemas import MEASURES
 
 
 def test_current_weather_matches_oracle(spark, sf_small):
@@ -120,3 +121,23 @@ def test_weather_coverage_by_year_matches_oracle(spark, odd_dir):
     want = duck(weather.WEATHER_COVERAGE_BY_YEAR_SQL, odd_dir)
     assert_frames_match(got, want, ["site_id", "year"])
     assert (got["hours"] + got["missing_hours"]).isin([8760, 8784]).all()
+
+
+def test_cleaning_keeps_one_row_per_hour_of_known_sites(spark):
+    # Made-up readings: repeated, corrected, on 29 February, of an unknown site, without site or hour.
+    landed = spark.sql("""SELECT * FROM VALUES
+        (1L, TIMESTAMP '2020-02-28 23:00:00Z', 5D, NULL, -999D, 10D, NULL, TIMESTAMP '2024-01-01 00:00:00Z'),
+        (1L, TIMESTAMP '2020-02-28 23:00:00Z', 5D, NULL, -999D, 10D, NULL, TIMESTAMP '2024-01-01 00:00:00Z'),
+        (1L, TIMESTAMP '2020-02-28 23:00:00Z', 3D, NULL, -999D, 10D, NULL, TIMESTAMP '2024-01-02 00:00:00Z'),
+        (1L, TIMESTAMP '2020-02-29 00:00:00Z', 1D, 1D, 1D, 99D, 9D, TIMESTAMP '2024-01-01 00:00:00Z'),
+        (1L, TIMESTAMP '2020-03-01 00:00:00Z', 1D, 1D, 1D, -999D, 2D, NULL),
+        (1L, TIMESTAMP '2020-03-01 01:00:00Z', 1D, 1D, 1D, 20D, 4D, TIMESTAMP '2024-01-01 00:00:00Z'),
+        (2L, TIMESTAMP '2020-03-01 01:00:00Z', 1D, 1D, 1D, 20D, 4D, TIMESTAMP '2024-01-01 00:00:00Z'),
+        (NULL, TIMESTAMP '2020-03-01 01:00:00Z', 1D, 1D, 1D, 20D, 4D, TIMESTAMP '2024-01-01 00:00:00Z'),
+        (1L, NULL, 1D, 1D, 1D, 20D, 4D, TIMESTAMP '2024-01-01 00:00:00Z')
+        AS t(site_id, ts, ghi, dni, dhi, temp_air, wind_speed, loaded_at)""")
+    sites = spark.createDataFrame([(1,), (1,), (None,)], "site_id long")
+    cleaned = weather.clean_weather_window(landed, sites).orderBy("ts").select("site_id", *MEASURES)
+    assert [tuple(row) for row in cleaned.collect()] == [
+        (1, 3.0, 0.0, 0.0, 10.0, 0.0), (1, 1.0, 1.0, 1.0, 15.0, 2.0), (1, 1.0, 1.0, 1.0, 20.0, 4.0)]
+    assert weather.clean_weather_window(landed.limit(0), sites).count() == 0
